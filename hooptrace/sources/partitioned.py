@@ -1,0 +1,65 @@
+"""Parquet tables that are updated by replacing whole partitions."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+from hooptrace import settings
+from hooptrace.sources.season import empty_table
+from hooptrace.storage import Location
+
+_PLACEHOLDER = "is_placeholder"
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """The table at ``path``, partitioned by the columns ``partition_by`` of its ``schema``."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition_by: Sequence[str]
+
+    def read(self) -> DataFrame:
+        """All rows; none if the table has not been written yet."""
+        return self._read([self.path])
+
+    def read_partitions(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose first partition column, a number, has a value that occurs in ``wanted``.
+
+        A short list of partitions is opened directly, so the cost does not grow with the table.
+        """
+        name = self.partition_by[0]
+        most_listed = settings.LISTED_KEYS.of(self.spark)
+        values = wanted.select(name).take(most_listed + 1)
+        if len(values) > most_listed:
+            return self.read().join(wanted, name, "left_semi").select(self.schema.fieldNames())
+        return self._read(sorted({f"{self.path}/{name}={value}" for (value,) in values}))
+
+    def replace(self, rows: DataFrame, partitions: DataFrame | None = None) -> None:
+        """Replace the partitions that occur in ``rows`` or ``partitions``, and no others.
+
+        Spark only replaces a partition that it writes a row to. Each of ``partitions`` therefore
+        gets a placeholder row, which empties it if ``rows`` has nothing for it.
+        """
+        rows = rows.select(*self.schema.fieldNames(), F.lit(False).alias(_PLACEHOLDER))
+        if partitions is not None:
+            placeholders = partitions.select(*self.partition_by, F.lit(True).alias(_PLACEHOLDER))
+            rows = rows.unionByName(placeholders, allowMissingColumns=True)
+        # Rebalancing gives a small partition one file and shares a huge one out among many tasks.
+        (
+            rows.hint("rebalance", *self.partition_by)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
+        )
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        present = [folder for folder in folders if Location(self.spark, folder).exists()]
+        if not present:
+            return empty_table(self.spark, self.schema)
+        stored = StructType([*self.schema, StructField(_PLACEHOLDER, BooleanType())])
+        rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*present)
+        return rows.where(~F.col(_PLACEHOLDER)).select(self.schema.fieldNames())
