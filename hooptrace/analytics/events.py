@@ -50,7 +50,9 @@ def versioned_events(log: DataFrame) -> DataFrame:
 
 def event_clock_seconds(log: DataFrame) -> DataFrame:
     """Every line's game clock, as written and in seconds."""
-    return log.select(*EVENT, "pctimestring", clock_to_seconds("pctimestring").alias("clock_seconds"))
+    return log.select(
+        *EVENT, "pctimestring", clock_to_seconds("pctimestring").alias("clock_seconds")
+    )
 
 
 def player_rebounds(events: DataFrame) -> DataFrame:

@@ -27,7 +27,9 @@ def court_heatmap(positions: DataFrame) -> DataFrame:
             F.floor("y_m").cast("int").alias("cell_y"),
         )
         .agg(F.count("*").alias("frames"))
-        .withColumn("share", F.col("frames") / F.sum("frames").over(Window.partitionBy("player_id")))
+        .withColumn(
+            "share", F.col("frames") / F.sum("frames").over(Window.partitionBy("player_id"))
+        )
     )
 
 
@@ -65,7 +67,9 @@ def court_control(tracking: Tracking) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, _FRAMES_AT_ONCE):
                 part = batch.slice(start, _FRAMES_AT_ONCE)
-                x, y = (part[axis].flatten().to_numpy().reshape(-1, size) for axis in ("x_m", "y_m"))
+                x, y = (
+                    part[axis].flatten().to_numpy().reshape(-1, size) for axis in ("x_m", "y_m")
+                )
                 yield pa.record_batch(
                     {
                         "game_id": np.repeat(part["game_id"].to_numpy(), size),
@@ -121,7 +125,9 @@ def _border_lengths(normal_x: np.ndarray, normal_y: np.ndarray, limit: np.ndarra
     is_border = (normal_x != 0) | (normal_y != 0)
     survives = is_border.copy()
     for other in range(limit.shape[1]):
-        cut_x, cut_y, cut_limit = (part[:, other : other + 1] for part in (normal_x, normal_y, limit))
+        cut_x, cut_y, cut_limit = (
+            part[:, other : other + 1] for part in (normal_x, normal_y, limit)
+        )
         facing = normal_x * cut_x + normal_y * cut_y
         slope = normal_x * cut_y - normal_y * cut_x
         room = cut_limit - limit * facing

@@ -7,7 +7,7 @@ from hooptrace import court
 from hooptrace.analytics.possession import possession_frames
 from hooptrace.analytics.workload import live_move_length
 from hooptrace.functions.columns import add_up, holds
-from hooptrace.functions.geometry import distance, hull_area, position_of, team_of
+from hooptrace.functions.geometry import POSITION, distance, hull_area, position_of, team_of
 from hooptrace.operators.blocks import BLOCK, frame_order
 from hooptrace.operators.sequences import Sequences
 from hooptrace.operators.tracking import Tracking
@@ -19,14 +19,19 @@ def team_spacing(tracking: Tracking) -> DataFrame:
 
     The area is that of their convex hull, and the spread their mean distance from their middle.
     """
-    spots = F.transform(
-        team_of("players", "team_id"),
-        lambda player: F.struct(player["x_m"].alias("x_m"), player["y_m"].alias("y_m")),
-    )
-    five = [position_of(F.col("spots")[index]) for index in range(court.TEAM_SIZE)]
+
+    def formation(team_id: Column) -> Column:
+        team = team_of("players", team_id)
+        spots = F.transform(
+            team, lambda player: F.struct(*(player[axis].alias(axis) for axis in POSITION))
+        )
+        return F.struct(team_id.alias("team_id"), F.sort_array(spots).alias("spots"))
+
+    teams = F.transform(F.array_distinct("players.team_id"), formation)
+    formations = F.filter(teams, lambda team: F.size(team["spots"]) == court.TEAM_SIZE)
+    five = [position_of(F.get("spots", index)) for index in range(court.TEAM_SIZE)]
     middle = tuple(add_up(axis) / court.TEAM_SIZE for axis in zip(*five))
     spread = add_up(distance(spot, middle) for spot in five) / court.TEAM_SIZE
-    is_formation = F.size("spots") == court.TEAM_SIZE
     phase = (
         F.when(F.col("holder").isNull(), "loose")
         .when(F.col("holder.team_id") == F.col("team_id"), "offence")
@@ -35,17 +40,15 @@ def team_spacing(tracking: Tracking) -> DataFrame:
     return (
         possession_frames(tracking)
         .where("is_own")
-        .withColumn("team_id", F.explode(F.array_distinct("players.team_id")))
-        .withColumn("spots", F.sort_array(spots))
-        .withColumns({"area": F.when(is_formation, hull_area(five)), "spread": F.when(is_formation, spread)})
+        .select("game_id", "holder", F.inline(formations))
+        .withColumns({"area": hull_area(five), "spread": spread})
         .groupBy("game_id", "team_id", phase.alias("phase"))
         .agg(
-            F.count("area").alias("frames"),
+            F.count("*").alias("frames"),
             F.avg("area").alias("mean_area_m2"),
             F.max("area").alias("max_area_m2"),
             F.avg("spread").alias("mean_spread_m"),
         )
-        .where(F.col("frames") > 0)
     )
 
 
@@ -65,7 +68,10 @@ def lineup_stints(tracking: Tracking) -> DataFrame:
         .withColumn("move_m", live_move_length())
         .where("is_own")
         .groupBy("frame_seq", "team_id", *BLOCK)
-        .agg(F.sort_array(F.collect_list("player_id")).alias("lineup"), F.sum("move_m").alias("metres"))
+        .agg(
+            F.sort_array(F.collect_list("player_id")).alias("lineup"),
+            F.sum("move_m").alias("metres"),
+        )
         .where(F.size("lineup") == court.TEAM_SIZE)
     )
     parts = stage(

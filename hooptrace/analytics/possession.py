@@ -105,7 +105,9 @@ def passes(tracking: Tracking) -> DataFrame:
     # Among these frames, what follows the end of a touch is either a high ball or the next touch.
     return (
         possession_frames(tracking, after=MAX_PASS_FRAMES)
-        .where(F.col("opens_touch") | F.col("closes_touch") | (F.col("ball_height_m") >= SHOT_HEIGHT_M))
+        .where(
+            F.col("opens_touch") | F.col("closes_touch") | (F.col("ball_height_m") >= SHOT_HEIGHT_M)
+        )
         .withColumn("next", F.lead(mark).over(frame_order()))
         .where(
             F.col("is_own")
@@ -141,7 +143,7 @@ def pass_network(tracking: Tracking) -> DataFrame:
 
 
 def pass_network_rank(network: DataFrame) -> DataFrame:
-    """How central each player is to their team's passing, as a PageRank over :func:`pass_network`."""
+    """How central each player is to their team's passing: PageRank on :func:`pass_network`."""
     edges = stage(
         network.select(
             "team_id",
@@ -188,7 +190,9 @@ def defender_matchups(tracking: Tracking) -> DataFrame:
 def shot_clock_resets(tracking: Tracking) -> DataFrame:
     """Every frame in which the shot clock goes up, with the player nearest the ball, if any."""
     timeline = frame_order()
-    follows_on = unbroken(-1, timeline) & (F.lag("ball_quarter").over(timeline) == F.col("ball_quarter"))
+    follows_on = unbroken(-1, timeline) & (
+        F.lag("ball_quarter").over(timeline) == F.col("ball_quarter")
+    )
     clock_before = F.when(follows_on, F.lag("ball_shot_clock").over(timeline))
     return (
         tracking.frames(before=1)

@@ -38,5 +38,7 @@ def player_season_profile(reports: DataFrame, players: DataFrame) -> DataFrame:
             add_up(F.coalesce(name, F.lit(0)) for name in counts).alias("total_rebounds"),
             "dist_farthest_rebound",
         )
-        .withColumns({"distance_rank": rank_by("distance"), "rebound_rank": rank_by("total_rebounds")})
+        .withColumns(
+            {"distance_rank": rank_by("distance"), "rebound_rank": rank_by("total_rebounds")}
+        )
     )

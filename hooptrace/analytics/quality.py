@@ -94,7 +94,9 @@ def tracking_gaps(tracking: Tracking) -> DataFrame:
         return ~holds(unbroken(offset, track) & same_quarter)
 
     frames = tracking.frame_numbers()
-    ranks = Sequences.numbered_by(frames, ["game_id"], "frame_seq").running_totals(frames, rank=F.lit(1))
+    ranks = Sequences.numbered_by(
+        frames, ["game_id"], "frame_seq"
+    ).running_totals(frames, rank=F.lit(1))
     piece_ends = (
         tracking.tracks(before=1, after=1)
         .withColumns({"opens": breaks(-1), "closes": breaks(1)})
@@ -135,7 +137,9 @@ def position_jumps(tracking: Tracking) -> DataFrame:
     return (
         tracking.of_players()
         .tracks(after=2)
-        .withColumns({"jump_m": displacement(1), "spike": holds(two_frame_speed < court.SPEED_LIMIT)})
+        .withColumns(
+            {"jump_m": displacement(1), "spike": holds(two_frame_speed < court.SPEED_LIMIT)}
+        )
         .withColumn("speed", F.col("jump_m") * court.FRAMES_PER_SECOND)
         .where(F.col("is_own") & (F.col("speed") >= court.SPEED_LIMIT))
         .select(*PLAYER_GAME, "frame_seq", "jump_m", "speed", "spike")

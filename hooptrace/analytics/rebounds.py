@@ -45,7 +45,7 @@ def rebound_clips(moments: DataFrame, events: DataFrame) -> tuple[DataFrame, Dat
 
 
 def measured_candidates(moments: DataFrame, events: DataFrame) -> DataFrame:
-    """The distinct spots at which a rebound may have been caught, with distances to ball and basket.
+    """The distinct spots where a rebound may have been caught, with distances to ball and basket.
 
     A rebound's other rows shrink to a single blank one.
     """

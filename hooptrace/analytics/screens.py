@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hooptrace import court
 from hooptrace.analytics.possession import possession_frames
+from hooptrace.functions.columns import only_where
 from hooptrace.functions.geometry import (
     basket_distance,
     distance,
@@ -82,8 +83,6 @@ def _screening_frames(tracking: Tracking) -> DataFrame:
         F.col("screener.y_m").alias("y_m"),
         _answer().alias("answer"),
     )
-    # A filter would be pushed below these projections and repeat every search for a nearest player.
-    only_if_screen = F.explode(F.when(is_screen, F.array(setting)))
     return (
         possession_frames(tracking, after=ANSWER_FRAMES)
         .withColumns(
@@ -103,7 +102,7 @@ def _screening_frames(tracking: Tracking) -> DataFrame:
             F.col("holder.player_id").alias("handler_id"),
             F.col("screener.player_id").alias("screener_id"),
             F.col("defender.player_id").alias("defender_id"),
-            only_if_screen.alias("setting"),
+            only_where(is_screen, setting).alias("setting"),
         )
     )
 

@@ -30,7 +30,8 @@ def shot_releases(events: DataFrame, moments: DataFrame, tracking: Tracking) ->
         .where("closes_touch")
         .select("game_id", "frame_seq", "holder.*", "players")
     )
-    candidates = shots.join(clip_frames(moments).withColumnRenamed("event_id", "eventnum"), EVENT).join(
+    clips = clip_frames(moments).withColumnRenamed("event_id", "eventnum")
+    candidates = shots.join(clips, EVENT).join(
         touch_ends, ["game_id", "frame_seq", "player_id"]
     )
     defender = nearest_player(opponents_of("players", "team_id"), POSITION)
@@ -72,4 +73,6 @@ def rebound_distance_by_shot_range(
         F.avg("rebound_m").alias("mean_rebound_m"),
     )
     levels = {"median_rebound_m": 0.5, "p90_rebound_m": 0.9}
-    return totals.join(exact_quantiles(collected, ["range_from_m"], "rebound_m", levels), "range_from_m")
+    return totals.join(
+        exact_quantiles(collected, ["range_from_m"], "rebound_m", levels), "range_from_m"
+    )

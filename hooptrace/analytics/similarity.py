@@ -1,12 +1,11 @@
 """Finding the plays in which the ball moved alike."""
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooptrace import court
-from hooptrace.functions.columns import add_up
+from hooptrace.functions.columns import array_sum
 from hooptrace.functions.geometry import POSITION
 from hooptrace.operators.nearest import nearest_neighbours
 from hooptrace.operators.sequences import Sequences
@@ -19,7 +18,7 @@ SHAPE_POINTS = 8
 
 
 def sample_plays(frames: DataFrame, value: Column, points: int, min_frames: int) -> DataFrame:
-    """Per play, ``samples``: ``value`` at evenly spaced ones of its frames, first and last included.
+    """Per play, ``samples``: ``value`` at evenly spaced frames, the first and last included.
 
     ``frames`` has one row per play and ``frame_seq``. Plays under ``min_frames`` are left out.
     """
@@ -49,20 +48,20 @@ def _cosine_coefficients(samples: Column) -> Column:
     That changes no distance between shapes, but moves most of a path's variation into a few axes,
     which lets bounding boxes rule out far more of the other plays.
     """
-    coefficients = []
-    for frequency in range(SHAPE_POINTS):
-        scale = math.sqrt((2 if frequency else 1) / SHAPE_POINTS)
-        weights = [
-            scale * math.cos(math.pi * frequency * (index + 0.5) / SHAPE_POINTS)
-            for index in range(SHAPE_POINTS)
-        ]
-        for axis in POSITION:
-            coefficients.append(add_up(weight * samples[index][axis] for index, weight in enumerate(weights)))
-    return F.array(*coefficients)
+    index = np.arange(SHAPE_POINTS)
+    waves = np.cos(np.pi * np.outer(index, index + 0.5) / SHAPE_POINTS)
+    basis = F.array(*(F.lit(wave / np.linalg.norm(wave)) for wave in waves))
+
+    def coefficients(path: Column) -> Column:
+        return F.transform(
+            basis, lambda wave: array_sum(F.zip_with(wave, path, lambda a, b: a * b))
+        )
+
+    return F.concat(*(coefficients(samples[axis]) for axis in POSITION))
 
 
 def similar_plays(tracking: Tracking, count: int = 5) -> DataFrame:
-    """For each play, exactly the ``count`` plays of any game whose ball paths are nearest to its."""
+    """For each play, the ``count`` plays of any game with the nearest ball paths, found exactly."""
     shapes = play_shapes(tracking).select(
         F.struct(*PLAY).alias("item"), _cosine_coefficients(F.col("samples")).alias("point")
     )

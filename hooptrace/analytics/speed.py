@@ -77,7 +77,11 @@ def zone_totals(frames: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         for zone in court.SPEED_ZONES
     ]
-    return frames.groupBy(*keys).agg(F.array(*per_zone).alias("zones")).select(*keys, F.inline("zones"))
+    return (
+        frames.groupBy(*keys)
+        .agg(F.array(*per_zone).alias("zones"))
+        .select(*keys, F.inline("zones"))
+    )
 
 
 def speed_zones(moments: DataFrame) -> DataFrame:
@@ -160,7 +164,9 @@ def speed_zone_sensitivity(moments: DataFrame, widths: Sequence[int] = (1, 5, 10
             F.struct(F.lit(width).alias("width"), F.col(f"mean_{width}").alias("smoothed_speed"))
             for width in widths
         ]
-        return assign_zones(rows.select("*", F.inline(F.array(*variants))), tracks.split_by("width"))
+        return assign_zones(
+            rows.select("*", F.inline(F.array(*variants))), tracks.split_by("width")
+        )
 
     totals = (
         along_tracks(moments, zones_per_width)

@@ -45,12 +45,18 @@ def _leaps(tracking: Tracking) -> DataFrame:
         )
         .withColumn("opens", ~holds(step_frames <= _MAX_STEP_FRAMES))
         .withColumn("reach_m", step_frames * (court.SPEED_LIMIT / court.FRAMES_PER_SECOND))
-        .withColumn("leaps", ~F.col("opens") & (distance(POSITION, position_of("was")) >= F.col("reach_m")))
+        .withColumn(
+            "leaps", ~F.col("opens") & (distance(POSITION, position_of("was")) >= F.col("reach_m"))
+        )
         .where(F.col("opens") | F.col("closes") | F.col("leaps"))
         .withColumns(
             {
-                "seen_from": F.max(F.when(F.col("opens"), frame)).over(track.rangeBetween(-MAX_SPELL_FRAMES, 0)),
-                "seen_until": F.min(F.when(F.col("closes"), frame)).over(track.rangeBetween(0, MAX_SPELL_FRAMES - 1)),
+                "seen_from": F.max(F.when(F.col("opens"), frame)).over(
+                    track.rangeBetween(-MAX_SPELL_FRAMES, 0)
+                ),
+                "seen_until": F.min(F.when(F.col("closes"), frame)).over(
+                    track.rangeBetween(0, MAX_SPELL_FRAMES - 1)
+                ),
             }
         )
         .where(F.col("is_own") & F.col("leaps"))
@@ -58,7 +64,7 @@ def _leaps(tracking: Tracking) -> DataFrame:
 
 
 def crossings(tracking: Tracking) -> DataFrame:
-    """The frames in which two team-mates each turn up within running distance of the other's track."""
+    """The frames in which two team-mates each turn up within running distance of the other."""
     origin = F.struct("player_id", "team_id", "was.x_m", "was.y_m")
     same_moment = frame_order("team_id").rangeBetween(0, 0)
     others = F.filter("origins", lambda other: other["player_id"] != F.col("player_id"))
@@ -110,7 +116,9 @@ def swap_spells(tracking: Tracking) -> DataFrame:
             F.max("seen_until").alias("seen_until"),
         )
     )
-    opening, closing, seen_from, seen_until = map(F.col, ("opening", "closing", "seen_from", "seen_until"))
+    opening, closing, seen_from, seen_until = map(
+        F.col, ("opening", "closing", "seen_from", "seen_until")
+    )
     began_swapped = seen_from.isNotNull() & ~holds(seen_until - opening < opening - seen_from)
     bounds = (
         F.when(closing > opening, F.array(opening, closing - 1))

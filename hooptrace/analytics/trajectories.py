@@ -4,13 +4,12 @@ A piece is a stretch of one player's or the ball's positions with no frame missi
 """
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooptrace import court, settings
 from hooptrace.functions.geometry import POSITION
-from hooptrace.operators.blocks import BLOCK, frame_order, unbroken
+from hooptrace.operators.blocks import Arrays, frame_order, map_track_blocks, unbroken
 from hooptrace.operators.sequences import Sequences
 from hooptrace.operators.tracking import Tracking
 
@@ -24,7 +23,10 @@ _START_VELOCITY_VARIANCE = 25.0
 _WARM_UP_FRAMES = 256
 
 # Compression must keep a point at every block border, so it uses longer blocks.
-_COMPRESSION_BLOCK_FACTOR = 8
+_COMPRESSION_BLOCK_FACTOR = 16
+
+_POINT_COLUMNS = ("game_id", "player_id", "frame_seq", "x_m", "y_m")
+_POINT_SCHEMA = "game_id long, player_id long, frame_seq long, x_m double, y_m double"
 
 
 def _part_way(share: Column) -> list[Column]:
@@ -76,23 +78,31 @@ def resample_tracks(tracking: Tracking, samples_per_second: int = 4) -> DataFram
     wait = F.pmod(-now, F.lit(court.FRAMES_PER_SECOND))
     sample_no = F.call_function("div", now + wait, F.lit(court.FRAMES_PER_SECOND))
     return (
-        tracking.only_frames((wait < samples_per_second) | (wait > court.FRAMES_PER_SECOND - samples_per_second))
+        tracking.only_frames(
+            (wait < samples_per_second) | (wait > court.FRAMES_PER_SECOND - samples_per_second)
+        )
         .tracks(after=1)
         .withColumn("next", F.when(unbroken(1, track), F.lead(F.struct(*POSITION)).over(track)))
-        .where(F.col("is_own") & ((wait == 0) | ((wait < samples_per_second) & F.col("next").isNotNull())))
-        .select("game_id", "player_id", sample_no.alias("sample_no"), *_part_way(wait / samples_per_second))
+        .where(
+            F.col("is_own")
+            & ((wait == 0) | ((wait < samples_per_second) & F.col("next").isNotNull()))
+        )
+        .select(
+            "game_id",
+            "player_id",
+            sample_no.alias("sample_no"),
+            *_part_way(wait / samples_per_second),
+        )
     )
 
 
-def _in_pieces(block: pd.DataFrame) -> pd.DataFrame:
-    """A block's rows in track order, with ``opens_piece`` on the first row of each piece."""
-    rows = block.sort_values(["player_id", "frame_seq"])
-    players, frames = rows["player_id"].to_numpy(), rows["frame_seq"].to_numpy()
-    opens = np.r_[True, (players[1:] != players[:-1]) | (np.diff(frames) != 1)]
-    return rows.assign(opens_piece=opens)
+def _points(rows: Arrays) -> np.ndarray:
+    return np.column_stack([rows[axis] for axis in POSITION])
 
 
-def _simplify(points: np.ndarray, opens: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+def _simplify(
+    points: np.ndarray, opens: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The indices to keep, and the greatest error between each of them and the next.
 
     This is Douglas-Peucker on the error at equal times, splitting all pieces' segments at once.
@@ -119,25 +129,17 @@ def compress_tracks(tracking: Tracking, tolerance_m: float = 0.1) -> DataFrame:
     """
     length = _COMPRESSION_BLOCK_FACTOR * settings.BLOCK_LENGTH.of(tracking.rows.sparkSession)
 
-    def thin(block: pd.DataFrame) -> pd.DataFrame:
-        rows = _in_pieces(block)
-        rows = rows[rows["frame_seq"] >= rows["block"]].assign(error_m=0.0)
-        if len(rows):
-            opens = (rows["opens_piece"] | (rows["frame_seq"] == rows["block"])).to_numpy()
-            kept, errors = _simplify(rows[list(POSITION)].to_numpy(), opens, tolerance_m)
-            rows = rows.iloc[kept].assign(error_m=errors)
-        return rows[rows["is_own"]].drop(columns=["block", "is_own"])
+    def thin(rows: Arrays) -> Arrays:
+        opens = rows["opens_piece"] | (rows["frame_seq"] == rows["block"])
+        kept, errors = _simplify(_points(rows), opens, tolerance_m)
+        own = rows["is_own"][kept]
+        points = {name: rows[name][kept[own]] for name in (*_POINT_COLUMNS, "opens_piece")}
+        return points | {"error_m": errors[own]}
 
-    return (
-        tracking.tracks(before=1, after=1, length=length)
-        .select(*BLOCK, "player_id", "frame_seq", *POSITION, "is_own")
-        .groupBy(*BLOCK)
-        .applyInPandas(
-            thin,
-            "game_id long, player_id long, frame_seq long, x_m double, y_m double,"
-            " opens_piece boolean, error_m double",
-        )
+    rows = tracking.tracks(before=1, after=1, length=length).select(
+        *_POINT_COLUMNS, "block", "is_own"
     )
+    return map_track_blocks(rows, thin, f"{_POINT_SCHEMA}, opens_piece boolean, error_m double")
 
 
 def compressed_pieces(points: DataFrame) -> DataFrame:
@@ -184,20 +186,16 @@ def _kalman_filter(measured: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray,
 
 
 def kalman_tracks(tracking: Tracking) -> DataFrame:
-    """Each player's position and speed in every frame, estimated from that frame and earlier ones."""
+    """Each player's position and speed in every frame, estimated from it and earlier frames."""
 
-    def estimate(block: pd.DataFrame) -> pd.DataFrame:
-        rows = _in_pieces(block)
-        position, velocity = _kalman_filter(rows[list(POSITION)].to_numpy(), rows["opens_piece"].to_numpy())
-        rows = rows.assign(x_m=position[:, 0], y_m=position[:, 1], speed=np.hypot(*velocity.T))
-        return rows[rows["is_own"]].drop(columns=["block", "is_own", "opens_piece"])
+    def estimate(rows: Arrays) -> Arrays:
+        position, velocity = _kalman_filter(_points(rows), rows["opens_piece"])
+        estimates = rows | dict(zip(POSITION, position.T)) | {"speed": np.hypot(*velocity.T)}
+        return {name: estimates[name][rows["is_own"]] for name in (*_POINT_COLUMNS, "speed")}
 
-    return (
+    rows = (
         tracking.of_players()
         .tracks(before=_WARM_UP_FRAMES)
-        .select(*BLOCK, "player_id", "frame_seq", *POSITION, "is_own")
-        .groupBy(*BLOCK)
-        .applyInPandas(
-            estimate, "game_id long, player_id long, frame_seq long, x_m double, y_m double, speed double"
-        )
+        .select(*_POINT_COLUMNS, "block", "is_own")
     )
+    return map_track_blocks(rows, estimate, f"{_POINT_SCHEMA}, speed double")

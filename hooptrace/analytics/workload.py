@@ -17,7 +17,7 @@ _LONG_BLOCK_FACTOR = 8
 
 
 def live_move_length() -> Column:
-    """Over :meth:`Tracking.tracks`: the metres to the next frame, or null if that is no live move."""
+    """Over :meth:`Tracking.tracks`: the metres to the next frame; null if that is no live move."""
     track = frame_order("player_id")
     length = distance(POSITION, shifted(POSITION, 1, track))
     is_live = (
@@ -50,14 +50,18 @@ def live_moves(tracking: Tracking) -> DataFrame:
     return (
         _moves_in_blocks(tracking)
         .where("is_own")
-        .select("game_id", "player_id", "frame_seq", "team_id", "quarter", "move_m", "speed", *POSITION)
+        .select(
+            "game_id", "player_id", "frame_seq", "team_id", "quarter", "move_m", "speed", *POSITION
+        )
     )
 
 
 def quarter_pace(moves: DataFrame) -> DataFrame:
-    """Each player's mean speed per quarter, and how their second halves compare with their first."""
+    """Each player's mean speed per quarter, and how their second halves compare with the first."""
     quarter = F.col("quarter")
-    periods = {f"q{number}": quarter == number for number in range(1, 5)} | {"overtime": quarter >= 5}
+    periods = {
+        f"q{number}": quarter == number for number in range(1, 5)
+    } | {"overtime": quarter >= 5}
     per_game = moves.groupBy("player_id", "game_id").agg(
         *(sum_where(period, "speed").alias(f"{name}_sum") for name, period in periods.items()),
         *(F.count_if(period).alias(f"{name}_moves") for name, period in periods.items()),
@@ -122,7 +126,10 @@ def peak_demand(tracking: Tracking, window_seconds: Sequence[int] = (1, 5, 60))
         so_far = frame_order("player_id").rangeBetween(Window.unboundedPreceding, offset)
         return F.coalesce(F.sum("move_m").over(so_far), F.lit(0.0))
 
-    loads = {f"load_{seconds}": covered_until(reach) - covered_until(-1) for seconds, reach in reaches.items()}
+    loads = {
+        f"load_{seconds}": covered_until(reach) - covered_until(-1)
+        for seconds, reach in reaches.items()
+    }
     game_peaks = [
         F.struct(F.lit(seconds).alias("window_seconds"), F.max(f"load_{seconds}").alias("peak"))
         for seconds in window_seconds
@@ -196,7 +203,9 @@ def team_zone_rollup(moves: DataFrame, teams: DataFrame) -> DataFrame:
 def approx_speed_percentiles(moves: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Each player's median, 95th and 99th percentile speed, from a mergeable sketch."""
     percents = (50, 95, 99)
-    sketch = F.percentile_approx("speed", [percent / 100 for percent in percents], round(1 / rank_error))
+    sketch = F.percentile_approx(
+        "speed", [percent / 100 for percent in percents], round(1 / rank_error)
+    )
     return moves.groupBy("player_id").agg(
         F.count("*").alias("moves"),
         *(sketch[index].alias(f"p{percent}_speed") for index, percent in enumerate(percents)),

@@ -20,6 +20,11 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def nulls_last(*names: str) -> list[Column]:
     """An ascending sort order in which missing values come last."""
     return [F.asc_nulls_last(name) for name in names]
@@ -40,6 +45,15 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def only_where(condition: Column, value: Column) -> Column:
+    """``value``, dropping the rows that do not meet ``condition``.
+
+    Spark pushes a filter below the projections that it reads and repeats their work there. This
+    stays where it is put, for conditions on columns that are costly to compute.
+    """
+    return F.explode(F.when(condition, F.array(value)))
+
+
 def sum_where(condition: Column, value: Operand) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``condition``; 0 if none do."""
     return F.sum(F.when(condition, column(value)).otherwise(0))

@@ -1,31 +1,50 @@
 """Parsing of feed text. Whatever cannot be read becomes null; nothing here raises an error."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegerType, IntegralType
+from pyspark.sql.types import DataType, IntegerType, IntegralType, NumericType
 
 from hooptrace.functions.columns import Operand, column
 
-_WHOLE_PART = r"\A *([+-]?[0-9]+)(?:\.[0-9]+)? *\z"
-_DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *\z"
+_DECIMAL = r"[+-]?[0-9]++(?:\.[0-9]++)?"
+_EXPONENT = r"(?:[eE][+-]?[0-9]++)?"
 
 # Possessive repeats keep the matcher from recursing, so a field may be of any length.
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 
-def parse_as(text: Operand, data_type: DataType) -> Column:
+def parse_as(text: Operand, data_type: DataType, is_plain: Column | None = None) -> Column:
     """Read text as ``data_type``.
 
     Numbers may be padded with spaces or zeros, and an integer may be written as a decimal, whose
-    fraction is dropped. ``NaN``, infinities and values out of the type's range are null.
+    fraction is dropped. ``NaN``, infinities and values out of the type's range are null. Where
+    ``is_plain``, from :func:`are_plain_numbers`, holds, the text is not checked again.
     """
     value = column(text)
-    if isinstance(data_type, IntegralType):
-        return non_empty(F.regexp_extract(value, _WHOLE_PART, 1)).try_cast(data_type)
-    if isinstance(data_type, FractionalType):
-        number = F.when(value.rlike(_DECIMAL), value).try_cast(data_type)
-        return F.when(F.abs(number) < float("inf"), number)
-    return non_empty(value).try_cast(data_type)
+    if not isinstance(data_type, NumericType):
+        return non_empty(value).try_cast(data_type)
+
+    is_whole = isinstance(data_type, IntegralType)
+    is_number = value.rlike(rf"\A *+{_DECIMAL}{'' if is_whole else _EXPONENT} *\z")
+    if is_plain is not None:
+        is_number = (is_plain & (value != "")) | is_number
+    if is_whole:
+        return F.when(is_number, F.substring_index(value, ".", 1)).try_cast(data_type)
+    number = F.when(is_number, value).try_cast(data_type)
+    # Held in an array, the number is parsed once and not again for the test against infinity.
+    finite = F.array_remove(
+        F.array_remove(F.array(number), F.lit(math.inf).cast(data_type)),
+        F.lit(-math.inf).cast(data_type),
+    )
+    return F.get(finite, 0)
+
+
+def are_plain_numbers(*texts: Operand) -> Column:
+    """Whether every text is a bare decimal or empty. One match per row is cheaper than one each."""
+    joined = F.concat_ws(",", *(F.coalesce(column(text), F.lit("")) for text in texts))
+    return joined.rlike(r"\A" + ",".join([f"(?:{_DECIMAL})?"] * len(texts)) + r"\z")
 
 
 def non_empty(text: Operand) -> Column:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from hooptrace.functions.columns import holds
-from hooptrace.functions.text import parse_as
+from hooptrace.functions.columns import holds, only_where
+from hooptrace.functions.text import are_plain_numbers, parse_as
 from hooptrace.sources import deliveries, schemas
-from hooptrace.sources.partitioned import PartitionedTable
+from hooptrace.sources.season import empty_table
 from hooptrace.storage import Location, stage, write_table
 
 _RECEIPT = schemas.only(schemas.CSV_FILES, ["file_id", "file_name", "received_at"])
@@ -18,46 +18,59 @@ _RECEIPT = schemas.only(schemas.CSV_FILES, ["file_id", "file_name", "received_at
 class FeedTable:
     """The typed rows of one feed's current files, stored under ``folder``.
 
-    Each file name has a partition of its own, so a new delivery replaces that name's rows and
-    touches no others. A receipt is kept once a file's rows are safely stored.
+    Each load adds the rows of its new files in a few large Parquet files, a receipt for each file,
+    and the ids of the earlier deliveries that they replace. Reading leaves those out, so nothing is
+    ever rewritten. A load counts once it is marked as finished; the next overwrites one that is
+    not.
     """
 
     def __init__(self, spark: SparkSession, folder: str, feed: str):
         self._spark = spark
         self._feed = feed
-        self._receipts = f"{folder}/{feed}_files/receipts"
-        source = StructType.fromDDL("name_digest string, file_id bigint, line_no bigint")
-        columns = StructType([*source, *schemas.FEEDS[feed]])
-        self._rows = PartitionedTable(spark, f"{folder}/{feed}_files/rows", columns, ["name_digest"])
+        self._path = f"{folder}/{feed}_files"
+        self._columns = StructType(
+            [*StructType.fromDDL("file_id bigint, line_no bigint"), *schemas.FEEDS[feed]]
+        )
 
     def load(self, files: DataFrame) -> DataFrame:
         """Store the files that are newer than what is stored under their name; return all rows."""
+        is_old = holds(deliveries.delivery_rank() <= F.col("latest"))
+        latest = F.max(deliveries.delivery_rank()).alias("latest")
         news = stage(
-            self._not_yet_loaded(deliveries.current_files(files, self._feed)).select(
-                *_RECEIPT.fieldNames(), "body"
+            deliveries.current_files(files, self._feed)
+            .join(
+                self._stored("receipts", _RECEIPT).groupBy("file_name").agg(latest),
+                "file_name",
+                "left",
             )
+            .where(~is_old)
         )
-        digest = F.sha2("file_name", 256)
-        rows = deliveries.typed_rows(news, schemas.FEEDS[self._feed])
-        self._rows.replace(rows.withColumn("name_digest", digest), news.withColumn("name_digest", digest))
-        news.drop("body").write.mode("append").parquet(self._receipts)
+        if not news.isEmpty():
+            load_no = str(len(self._finished_loads()))
+            rows = deliveries.typed_rows(news, schemas.FEEDS[self._feed])
+            parts = {
+                "rows": rows.select(self._columns.fieldNames()),
+                "receipts": news.select(_RECEIPT.fieldNames()),
+                "replaced": news.select("latest.file_id").dropna(),
+            }
+            for part, content in parts.items():
+                write_table(content, f"{self._path}/{part}", load_no)
+            Location(self._spark, f"{self._path}/finished/{load_no}").touch()
         return self.read()
 
     def read(self) -> DataFrame:
-        """All stored rows, each with the ``file_id`` and ``line_no`` that it came from."""
-        return self._rows.read().drop("name_digest")
-
-    def _not_yet_loaded(self, files: DataFrame) -> DataFrame:
-        if not Location(self._spark, self._receipts).exists():
-            return files
-        loaded = (
-            self._spark.read.schema(_RECEIPT)
-            .parquet(self._receipts)
-            .groupBy("file_name")
-            .agg(F.max(deliveries.delivery_rank()).alias("loaded"))
-        )
-        is_old = holds(deliveries.delivery_rank() <= F.col("loaded"))
-        return files.join(loaded, "file_name", "left").where(~is_old)
+        """The rows of the current files, each with the ``file_id`` and ``line_no`` it came from."""
+        replaced = self._stored("replaced", schemas.only(_RECEIPT, ["file_id"]))
+        return self._stored("rows", self._columns).join(replaced, "file_id", "left_anti")
+
+    def _finished_loads(self) -> list[str]:
+        return Location(self._spark, f"{self._path}/finished").names()
+
+    def _stored(self, part: str, schema: StructType) -> DataFrame:
+        folders = [f"{self._path}/{part}/{load_no}" for load_no in self._finished_loads()]
+        if not folders:
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*folders)
 
 
 def with_minutes_status(minutes: DataFrame) -> DataFrame:
@@ -75,51 +88,69 @@ def with_minutes_status(minutes: DataFrame) -> DataFrame:
 
 
 def _faulty_lines_of(files: DataFrame, schema: StructType) -> DataFrame:
+    numbers = [field for field in schema if isinstance(field.dataType, NumericType)]
     unreadable = [
-        F.when((F.col(field.name) != "") & parse_as(field.name, field.dataType).isNull(), field.name)
-        for field in schema
-        if isinstance(field.dataType, NumericType)
+        F.when(
+            (F.col(field.name) != "")
+            & parse_as(field.name, field.dataType, F.col("is_plain")).isNull(),
+            field.name,
+        )
+        for field in numbers
     ]
-    bad_columns = F.array_compact(F.array(*unreadable).cast("array<string>"))
     has_bad_number = F.size("bad_columns") > 0
     reason = F.concat_ws(
         "; ",
         F.when(F.col("is_ragged"), "wrong number of fields"),
-        F.when(has_bad_number, F.concat(F.lit("bad number in "), F.array_join("bad_columns", ", "))),
+        F.when(
+            has_bad_number, F.concat(F.lit("bad number in "), F.array_join("bad_columns", ", "))
+        ),
     )
     return (
         deliveries.text_rows(files, schema.fieldNames())
-        .select("file_id", "file_name", "line_no", "line", "is_ragged", bad_columns.alias("bad_columns"))
-        .withColumn("reason", F.explode(F.array(reason)))
-        .where(F.col("reason") != "")
+        .withColumn("is_plain", are_plain_numbers(*(field.name for field in numbers)))
+        .withColumn("bad_columns", F.array_compact(F.array(*unreadable).cast("array<string>")))
+        .withColumn("reason", only_where(F.col("is_ragged") | has_bad_number, reason))
+        .select("file_id", "file_name", "line_no", "line", "is_ragged", "bad_columns", "reason")
     )
 
 
 def faulty_lines(files: DataFrame) -> DataFrame:
     """The lines that are ragged or hold text where their feed expects a number, with the reason."""
     feed = F.col("feed")
-    known = (_faulty_lines_of(files.where(feed == name), schema) for name, schema in schemas.FEEDS.items())
+    known = (
+        _faulty_lines_of(files.where(feed == name), schema)
+        for name, schema in schemas.FEEDS.items()
+    )
     unknown = _faulty_lines_of(files.where(~feed.isin(list(schemas.FEEDS))), StructType())
     return reduce(DataFrame.unionByName, known, unknown)
 
 
 def _missing_columns() -> Column:
     expected = F.coalesce(
-        *(F.when(F.col("feed") == name, F.lit(sorted(schema.fieldNames()))) for name, schema in schemas.FEEDS.items())
+        *(
+            F.when(F.col("feed") == name, F.lit(sorted(schema.fieldNames())))
+            for name, schema in schemas.FEEDS.items()
+        )
     )
     return F.concat_ws(",", F.array_except(expected, "header"))
 
 
 def audit_files(files: DataFrame, folder: str) -> DataFrame:
-    """A verdict on every delivered file. Faulty lines go to the table ``quarantine`` in ``folder``."""
+    """A verdict on every delivered file. Faulty lines are kept in ``quarantine`` in ``folder``."""
     faults = (
         write_table(faulty_lines(files), folder, "quarantine")
         .groupBy("file_id")
-        .agg(F.count_if("is_ragged").alias("ragged_lines"), F.sum(F.size("bad_columns")).alias("bad_numbers"))
+        .agg(
+            F.count_if("is_ragged").alias("ragged_lines"),
+            F.sum(F.size("bad_columns")).alias("bad_numbers"),
+        )
     )
     data_lines = F.filter(F.split("body", "\r?\n"), lambda line, index: (index > 0) & (line != ""))
     outlines = stage(
-        deliveries.with_header(files.withColumn("is_readable", F.col("body").isNotNull()).fillna("", "body")).select(
+        files.withColumn("is_readable", F.col("body").isNotNull())
+        .fillna("", "body")
+        .transform(deliveries.with_header)
+        .select(
             "file_id",
             *deliveries.FILE_NAME,
             F.when(F.col("is_readable"), deliveries.delivery_rank()).alias("rank"),

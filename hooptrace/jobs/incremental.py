@@ -57,17 +57,23 @@ class IncrementalTable(ABC):
     def _labelled(self, rows: DataFrame, batch_no: int) -> DataFrame:
         return rows.select("*", self._game_group(), F.lit(batch_no).cast("long").alias("batch_no"))
 
-    def _touched_groups(self, batch: Mapping[str, DataFrame]) -> DataFrame:
-        groups = (rows.select(self._game_group()) for rows in batch.values())
-        return stage(reduce(DataFrame.union, groups).distinct())
+    def _touched(self, batch: Mapping[str, DataFrame]) -> DataFrame:
+        """The games that a batch is about, each with its group."""
+        games = (rows.select("game_id", self._game_group()) for rows in batch.values())
+        return stage(reduce(DataFrame.union, games).distinct())
 
-    def _table(self, part: str, schema: StructType, *finer: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.path}/{part}", schema, [GAME_GROUP, *finer])
+    def _log(self, part: str, schema: StructType) -> PartitionedTable:
+        """A table for labelled rows, in which every batch has partitions of its own."""
+        return PartitionedTable(self.spark, f"{self.path}/{part}", schema, [GAME_GROUP, "batch_no"])
 
 
 class DerivedTable(IncrementalTable):
     """An incremental table whose rows for a game follow from that game's history."""
 
+    # What the result is partitioned by: the group of games, or ``game_id`` to spare a game's
+    # neighbours at the price of smaller files.
+    refreshed_by: ClassVar[str] = GAME_GROUP
+
     def condense(self, feed: str, rows: DataFrame) -> DataFrame:
         """What has to be remembered of one batch of a feed. It must include ``game_id``."""
         return rows
@@ -77,20 +83,23 @@ class DerivedTable(IncrementalTable):
         """The rows of some games, from all the condensed batches of each feed for those games."""
 
     def apply(self, batch_no: int, batch: Mapping[str, DataFrame]) -> None:
-        touched = self._touched_groups(batch)
+        touched = self._touched(batch)
         history = {}
         for feed, columns in self.feeds.items():
             condensed = self._labelled(self.condense(feed, batch[feed].select(*columns)), batch_no)
-            log = self._table(f"history/{feed}", condensed.schema, "batch_no")
+            log = self._log(f"history/{feed}", condensed.schema)
             log.replace(condensed)
             history[feed] = log.read_partitions(touched).drop(GAME_GROUP, "batch_no")
+            if self.refreshed_by != GAME_GROUP:
+                history[feed] = history[feed].join(touched, self.refreshed_by, "left_semi")
         self._current().replace(self.derive(history).select("*", self._game_group()), touched)
 
     def read(self) -> DataFrame:
         return self._current().read().drop(GAME_GROUP)
 
     def _current(self) -> PartitionedTable:
-        return self._table("current", StructType.fromDDL(f"{self.columns}, {GAME_GROUP} bigint"))
+        schema = StructType.fromDDL(f"{self.columns}, {GAME_GROUP} bigint")
+        return PartitionedTable(self.spark, f"{self.path}/current", schema, [self.refreshed_by])
 
 
 def received_between(rows: DataFrame, after: int | None, until: int | None) -> DataFrame:
@@ -102,7 +111,9 @@ def received_between(rows: DataFrame, after: int | None, until: int | None) -> D
     return rows
 
 
-def arrival_cuts(sources: Mapping[str, DataFrame], batches: int, after: int | None = None) -> list[int]:
+def arrival_cuts(
+    sources: Mapping[str, DataFrame], batches: int, after: int | None = None
+) -> list[int]:
     """The instants at which to end ``batches`` batches with about equally many deliveries each."""
     instants = (
         received_between(rows, after, None).select(F.unix_micros("received_at").alias("instant"))
@@ -118,7 +129,9 @@ def arrival_cuts(sources: Mapping[str, DataFrame], batches: int, after: int | No
     return [] if last is None else sorted({*cuts[:-1], last})
 
 
-def catch_up(table: IncrementalTable, sources: Mapping[str, DataFrame], batches: int = 3) -> DataFrame:
+def catch_up(
+    table: IncrementalTable, sources: Mapping[str, DataFrame], batches: int = 3
+) -> DataFrame:
     """Apply what has arrived in ``sources`` since the last run, in order, and return the table.
 
     A batch is recorded before it starts and again when it is finished. A restart therefore repeats
@@ -132,6 +145,9 @@ def catch_up(table: IncrementalTable, sources: Mapping[str, DataFrame], batches:
     for batch_no, (after, until) in enumerate(zip([None, *cuts], cuts)):
         if str(until) not in done:
             Location(table.spark, f"{planned}/{until}").touch()
-            table.apply(batch_no, {feed: received_between(sources[feed], after, until) for feed in table.feeds})
+            table.apply(
+                batch_no,
+                {feed: received_between(sources[feed], after, until) for feed in table.feeds},
+            )
             Location(table.spark, f"{finished}/{until}").touch()
     return table.read()

@@ -38,7 +38,9 @@ def _publish(report: DataFrame, path: str, order: Order, player_header: str) ->
 
 def publish_distance(moments: DataFrame, minutes: DataFrame, path: str) -> DataFrame:
     """Write the distance report to the file ``path``."""
-    return _publish(distance.distance_per_player(moments, minutes), path, ["player_id"], "player_ID")
+    return _publish(
+        distance.distance_per_player(moments, minutes), path, ["player_id"], "player_ID"
+    )
 
 
 def publish_speed_zones(moments: DataFrame, path: str) -> DataFrame:
@@ -80,18 +82,24 @@ def run_rebound_report(
 
 
 def run_reports_from_deliveries(files: DataFrame, folder: str) -> DataFrame:
-    """Load delivered CSV files, write all three reports into ``folder`` and line them up per player.
+    """Load delivered CSV files, write all three reports into ``folder``, and line them up.
 
     A run that stopped can simply be started again: files that were loaded are skipped, and each
     report appears whole or not at all.
     """
 
     def loaded(feed: str) -> DataFrame:
-        return FeedTable(files.sparkSession, folder, feed).load(files).where(F.col("game_id").isNotNull())
+        return (
+            FeedTable(files.sparkSession, folder, feed)
+            .load(files)
+            .where(F.col("game_id").isNotNull())
+        )
 
     moments = stage(loaded("moments").withColumn("frame_seq", line_order()))
     return profiles.line_up_reports(
         publish_distance(moments, loaded("minutes"), f"{folder}/distance_per_player.csv"),
         publish_speed_zones(moments, f"{folder}/speed_zones.csv"),
-        publish_rebounds(moments, stage(rebounds.rebound_events(loaded("events"))), f"{folder}/rebounds.csv"),
+        publish_rebounds(
+            moments, stage(rebounds.rebound_events(loaded("events"))), f"{folder}/rebounds.csv"
+        ),
     )

@@ -39,11 +39,13 @@ class CanonicalPositions(DerivedTable):
         return self._quarantine().read().drop(GAME_GROUP)
 
     def _rejected(self, moments: DataFrame, batch_no: int) -> DataFrame:
-        return self._labelled(moments.where(~is_usable()).withColumn("reason", rejection_reason()), batch_no)
+        return self._labelled(
+            moments.where(~is_usable()).withColumn("reason", rejection_reason()), batch_no
+        )
 
     def _quarantine(self) -> PartitionedTable:
         schema = self._rejected(empty_table(self.spark, schemas.MOMENTS), 0).schema
-        return self._table("quarantine", schema, "batch_no")
+        return self._log("quarantine", schema)
 
 
 class CurrentEvents(DerivedTable):
@@ -66,7 +68,7 @@ class CurrentEvents(DerivedTable):
 
 
 class GameDistances(DerivedTable):
-    """Each player's metres and playing time per game. A batch rewrites only the games it is about."""
+    """Each player's metres and playing time per game. A batch rewrites only its own games."""
 
     name = "game_distances"
     feeds = {"moments": TRACK_COLUMNS, "minutes_played": schemas.MINUTES_PLAYED.fieldNames()}
@@ -74,7 +76,7 @@ class GameDistances(DerivedTable):
         game_id bigint, player_id bigint, metres double, minutes_rows bigint, sec float,
         metres_per_12 double
     """
-    games_per_partition = 1
+    refreshed_by = "game_id"
 
     def condense(self, feed: str, rows: DataFrame) -> DataFrame:
         return filter_players(rows)

@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from hooptrace.functions.columns import Operand, column
-from hooptrace.operators.nearest import point_distance
+from hooptrace.functions.columns import Operand, array_sum, column
 
 
 def is_held_out(key: str) -> Column:
-    """Whether a row is kept out of training, so that a model can be judged on it: every third id."""
+    """Whether a row is kept out of training, so that a model can be measured: every third id."""
     return (F.col(key) % 3 == 0).alias("held_out")
 
 
@@ -45,7 +44,9 @@ def class_probabilities(
     ``label`` numbers the classes from 0. Only rows that have one and are not ``held_out`` are
     learned from. Without any, the column is null; with a single class, that class is certain.
     """
-    examples = rows.withColumns({"_features": dense_vector(features), "_label": label.cast("double")})
+    examples = rows.withColumns(
+        {"_features": dense_vector(features), "_label": label.cast("double")}
+    )
     training = examples.where(~F.col("held_out") & F.col("_label").isNotNull())
     lowest, highest = training.agg(F.min("_label"), F.max("_label")).first()
     if lowest == highest:
@@ -59,14 +60,14 @@ def class_probabilities(
     return model.transform(examples).select(*rows.columns, padded.alias("probabilities"))
 
 
-def k_means(
-    rows: DataFrame, keys: Sequence[str], dimensions: int, clusters: int, attempts: int = 3
-) -> DataFrame:
+def k_means(rows: DataFrame, keys: Sequence[str], clusters: int, attempts: int = 3) -> DataFrame:
     """Add ``cluster`` and ``centre_distance`` to rows with unique ``keys`` and a ``point``.
 
-    A fit that leaves a cluster empty is tried again from another start, up to ``attempts`` times.
+    There are never more clusters than distinct points. A fit that leaves a cluster empty is tried
+    again from another start, up to ``attempts`` times.
     """
-    if rows.isEmpty():
+    clusters = rows.select("point").distinct().limit(clusters).count()
+    if clusters < 2:
         return rows.withColumns({"cluster": F.lit(0), "centre_distance": F.lit(0.0)})
     examples = rows.withColumn("_features", array_to_vector(F.col("point")))
     # The random start depends on the order of the rows, so that order is fixed first.
@@ -74,7 +75,12 @@ def k_means(
     best, best_used = None, 0
     for seed in range(attempts):
         model = KMeans(
-            featuresCol="_features", predictionCol="cluster", k=clusters, seed=seed, maxIter=100
+            featuresCol="_features",
+            predictionCol="cluster",
+            k=clusters,
+            seed=seed,
+            maxIter=100,
+            solver="row",
         ).fit(laid_out)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used > best_used:
@@ -82,7 +88,8 @@ def k_means(
         if used == clusters:
             break
     centres = F.array(*(F.lit(centre) for centre in best.clusterCenters()))
-    gap = point_distance(F.col("point"), F.col("_centre"), dimensions)
+    squares = F.zip_with("point", "_centre", lambda value, mean: (value - mean) * (value - mean))
+    gap = F.sqrt(array_sum(squares))
     return (
         best.transform(examples)
         .withColumn("_centre", centres[F.col("cluster")])

@@ -27,11 +27,15 @@ def _cases(tracking: Tracking) -> DataFrame:
 
     def measured(axis: str, span: int) -> Column:
         per_second = court.FRAMES_PER_SECOND / span
-        is_possible = distance(POSITION, position_of(f"back_{span}")) * per_second < court.SPEED_LIMIT
+        is_possible = distance(
+            POSITION, position_of(f"back_{span}")
+        ) * per_second < court.SPEED_LIMIT
         return F.when(is_possible, (F.col(axis) - F.col(f"back_{span}")[axis]) * per_second)
 
     velocities = {
-        f"{axis}_over_{span}": F.coalesce(measured(axis, span), measured(axis, _REQUIRED_SPAN), F.lit(0.0))
+        f"{axis}_over_{span}": F.coalesce(
+            measured(axis, span), measured(axis, _REQUIRED_SPAN), F.lit(0.0)
+        )
         for axis in POSITION
         for span in _SPANS
     }
@@ -40,7 +44,11 @@ def _cases(tracking: Tracking) -> DataFrame:
         tracking.of_players()
         .tracks(before=max(_SPANS), after=HORIZON_FRAMES)
         .withColumns({**earlier, "outcome": at_frame(spot, HORIZON_FRAMES, track)})
-        .where(F.col("is_own") & F.col("outcome").isNotNull() & F.col(f"back_{_REQUIRED_SPAN}").isNotNull())
+        .where(
+            F.col("is_own")
+            & F.col("outcome").isNotNull()
+            & F.col(f"back_{_REQUIRED_SPAN}").isNotNull()
+        )
         .withColumns({**velocities, "held_out": is_held_out("game_id")})
     )
 
@@ -60,18 +68,24 @@ def position_forecast(tracking: Tracking) -> DataFrame:
     """
     cases = _cases(tracking)
     per_axis = [
-        F.struct(F.array(*_features(axis)).alias("features"), (F.col("outcome")[axis] - F.col(axis)).alias("shift"))
+        F.struct(
+            F.array(*_features(axis)).alias("features"),
+            (F.col("outcome")[axis] - F.col(axis)).alias("shift"),
+        )
         for axis in POSITION
     ]
     farthest_m = court.SPEED_LIMIT * HORIZON_FRAMES / court.FRAMES_PER_SECOND
-    training = cases.where(~F.col("held_out") & (distance(POSITION, position_of("outcome")) < farthest_m)).select(
+    is_plausible = distance(POSITION, position_of("outcome")) < farthest_m
+    training = cases.where(~F.col("held_out") & is_plausible).select(
         F.inline(F.array(*per_axis))
     )
     inputs = [F.col("features")[index] for index in range(len(_SPANS) + 1)]
     weights = least_squares(training, inputs, F.col("shift"))
 
     def predicted(axis: str) -> Column:
-        return F.col(axis) + add_up(weight * feature for weight, feature in zip(weights, _features(axis)))
+        return F.col(axis) + add_up(
+            weight * feature for weight, feature in zip(weights, _features(axis))
+        )
 
     return cases.select(
         "game_id",

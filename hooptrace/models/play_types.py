@@ -30,7 +30,8 @@ _NUMBERS_PER_MOMENT = 2 * (1 + court.TEAM_SIZE)
 
 def attack_shapes(events: DataFrame, tracking: Tracking) -> DataFrame:
     """Each tracked attack that ends in a shot or a turnover, with its movement as ``point``."""
-    attacks = filter_event_type(events, EventType.MADE_SHOT, EventType.MISSED_SHOT, EventType.TURNOVER).select(
+    endings = (EventType.MADE_SHOT, EventType.MISSED_SHOT, EventType.TURNOVER)
+    attacks = filter_event_type(events, *endings).select(
         "game_id",
         F.col("eventnum").alias("event_id"),
         F.col("player1_team_id").alias("team_id"),
@@ -54,10 +55,14 @@ def attack_shapes(events: DataFrame, tracking: Tracking) -> DataFrame:
         return F.struct(facing_basket(player)[1].alias("across"), player["player_id"].alias("id"))
 
     def numbers(sample: Column) -> Column:
-        five = F.transform("slots", lambda slot: facing_basket(find_player(sample["attackers"], slot)))
+        five = F.transform(
+            "slots", lambda slot: facing_basket(find_player(sample["attackers"], slot))
+        )
         return F.concat(facing_basket(sample["ball"]), F.flatten(five))
 
-    same_five = F.size(F.array_distinct(F.transform("samples", lambda sample: sample["attackers"]["player_id"]))) == 1
+    same_five = F.size(
+        F.array_distinct(F.transform("samples", lambda sample: sample["attackers"]["player_id"]))
+    ) == 1
     return (
         sample_plays(frames, moment, _MOMENTS, court.FRAMES_PER_SECOND)
         .where(same_five)
@@ -73,8 +78,8 @@ def attack_shapes(events: DataFrame, tracking: Tracking) -> DataFrame:
 
 
 def classify_attacks(shapes: DataFrame, types: int = 12) -> DataFrame:
-    """Add ``play_type``, from 1, out of one league-wide catalogue, so that teams can be compared."""
-    grouped = k_means(stage(shapes), PLAY, _MOMENTS * _NUMBERS_PER_MOMENT, types)
+    """Add ``play_type``, from 1, out of one league-wide catalogue that makes teams comparable."""
+    grouped = k_means(stage(shapes), PLAY, types)
     return grouped.withColumn("play_type", F.col("cluster") + 1).drop("cluster")
 
 
@@ -96,7 +101,10 @@ def team_playbooks(attacks: DataFrame) -> DataFrame:
             F.count("*").alias("plays"),
             F.count_distinct("game_id").alias("n_games"),
             F.avg(F.col("scored").cast("double")).alias("scoring_rate"),
-            *(F.avg(F.col("point")[index]).alias(f"ball_{name}") for name, index in ball_path.items()),
+            *(
+                F.avg(F.col("point")[index]).alias(f"ball_{name}")
+                for name, index in ball_path.items()
+            ),
             *(typical[key].alias(f"typical_{key}") for key in PLAY),
         )
         .withColumn("share", F.col("plays") / plays_of("team_id"))

@@ -40,7 +40,7 @@ def movement_profiles(moves: DataFrame, min_moves: int = 250) -> DataFrame:
 
 
 def player_movement_clusters(profiles: DataFrame, clusters: int = 4) -> DataFrame:
-    """Group players by pace, sprinting and place, numbering the groups by their lowest player id."""
+    """Group players by pace, sprinting and place. Groups are numbered by their lowest player id."""
     profiles = stage(profiles.select("player_id", *_STYLE))
     scales = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _STYLE)).first()
     # A spread this far below the mean is rounding noise in a feature that is really constant.
@@ -49,8 +49,10 @@ def player_movement_clusters(profiles: DataFrame, clusters: int = 4) -> DataFram
         for name, (mean, spread) in zip(_STYLE, scales)
     ]
     points = profiles.withColumn("point", F.array(*standardized))
-    grouped = k_means(points, ["player_id"], len(_STYLE), clusters)
-    by_first_player = grouped.groupBy("cluster").agg(F.min("player_id").alias("first")).orderBy("first")
+    grouped = k_means(points, ["player_id"], clusters)
+    by_first_player = (
+        grouped.groupBy("cluster").agg(F.min("player_id").alias("first")).orderBy("first")
+    )
     order = F.lit([group.cluster for group in by_first_player.take(clusters)]).cast("array<int>")
     cluster_no = F.array_position(order, F.col("cluster")).cast("int")
     return grouped.select("player_id", *_STYLE, cluster_no.alias("cluster_no"))
@@ -60,9 +62,12 @@ def player_role_model(profiles: DataFrame, players: DataFrame) -> DataFrame:
     """Predict each player's role from their movement alone, learned from the registered roles."""
     role, roles = F.col("listed_role"), F.lit(list(ROLES))
     known_roles = players.where(role.isin(*ROLES)).select("player_id", "listed_role")
-    examples = stage(profiles.join(known_roles, "player_id", "left").select("*", is_held_out("player_id")))
+    examples = stage(
+        profiles.join(known_roles, "player_id", "left").select("*", is_held_out("player_id"))
+    )
     features = [*_STYLE, "inside_share", "outside_share"]
     likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
-    return class_probabilities(examples, features, F.array_position(roles, role) - 1, len(ROLES)).select(
+    label = F.array_position(roles, role) - 1
+    return class_probabilities(examples, features, label, len(ROLES)).select(
         "player_id", "listed_role", "held_out", F.get(roles, likeliest - 1).alias("predicted_role")
     )

@@ -33,7 +33,10 @@ def shot_make_model(shots: DataFrame) -> DataFrame:
     examples = stage(shots.select(*EVENT, "made", is_held_out("game_id"), "basket_m", "defender_m"))
     if examples.where(~F.col("held_out")).select("made").distinct().count() < 2:
         return examples.select(*EVENT, "made", "held_out", F.lit(0.5).alias("make_probability"))
-    features = [F.least("basket_m", F.lit(_OUT_OF_PLAY_M)), F.least("defender_m", F.lit(_WIDE_OPEN_M))]
+    features = [
+        F.least("basket_m", F.lit(_OUT_OF_PLAY_M)),
+        F.least("defender_m", F.lit(_WIDE_OPEN_M)),
+    ]
     chance = clamp(F.col("probabilities")[1], _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
     return class_probabilities(examples, features, F.col("made"), classes=2).select(
         *EVENT, "made", "held_out", chance.alias("make_probability")
@@ -55,7 +58,9 @@ def rebounder_model(misses: DataFrame, shots: DataFrame) -> DataFrame:
             "player.player_id",
             (F.col("player.player_id") == F.col("rebounder_id")).alias("got_rebound"),
             is_held_out("game_id"),
-            F.least(distance(attacked_end, court.BASKETS_M[0]), F.lit(_OUT_OF_PLAY_M)).alias("rim_m"),
+            F.least(
+                distance(attacked_end, court.BASKETS_M[0]), F.lit(_OUT_OF_PLAY_M)
+            ).alias("rim_m"),
             (F.col("player.team_id") == F.col("team_id")).alias("attacks"),
             (F.col("player.player_id") == F.col("player_id")).alias("shoots"),
         )
@@ -70,8 +75,10 @@ def rebounder_model(misses: DataFrame, shots: DataFrame) -> DataFrame:
     )
 
 
-def adjusted_rebound_impact(misses: DataFrame, shots: DataFrame, penalty: float = 20.0) -> DataFrame:
-    """Each player's effect on their team's rebounding, net of everyone else on court; 100 is average.
+def adjusted_rebound_impact(
+    misses: DataFrame, shots: DataFrame, penalty: float = 20.0
+) -> DataFrame:
+    """Each player's effect on their team's rebounding, net of the others on court; 100 is average.
 
     This is one ridge regression over the whole league. It explains whether a miss was rebounded by
     the offence as the league's rate, plus the attackers' effects, minus the defenders'.
@@ -80,9 +87,16 @@ def adjusted_rebound_impact(misses: DataFrame, shots: DataFrame, penalty: float
     appearances = stage(
         shots.join(misses.where(F.col("kind").isin("offensive", "defensive")), EVENT)
         .withColumn("player", F.explode("players"))
-        .select(*EVENT, (F.col("kind") == "offensive").cast("double").alias("kept"), "player.player_id", side.alias("side"))
+        .select(
+            *EVENT,
+            (F.col("kind") == "offensive").cast("double").alias("kept"),
+            "player.player_id",
+            side.alias("side"),
+        )
+    )
+    count, rate = (
+        appearances.select(*EVENT, "kept").distinct().agg(F.count("*"), F.avg("kept")).first()
     )
-    count, rate = appearances.select(*EVENT, "kept").distinct().agg(F.count("*"), F.avg("kept")).first()
     effect = F.lit(0.0)
     if count and 0 < rate < 1:
         register = StringIndexer(inputCol="player_id", outputCol="slot").fit(appearances)
@@ -97,7 +111,7 @@ def adjusted_rebound_impact(misses: DataFrame, shots: DataFrame, penalty: float
 def _ridge_effects(
     appearances: DataFrame, players: int, count: int, rate: float, penalty: float
 ) -> list[float]:
-    """The effects, by ``slot``, that minimize the squared error plus ``penalty`` times their squares.
+    """The effects by ``slot`` that minimize the squared error plus ``penalty`` times their squares.
 
     Each miss also enters mirrored. That leaves the solution as it is, but keeps MLlib from ignoring
     a player who is always on the same side as a constant feature.
@@ -116,5 +130,7 @@ def _ridge_effects(
     )
     # MLlib averages the squared error and divides the penalty by the spread of the label.
     strength = penalty * math.sqrt(rate * (1 - rate)) / count
-    ridge = LinearRegression(regParam=strength, fitIntercept=False, standardization=False, maxIter=1000, tol=1e-12)
+    ridge = LinearRegression(
+        regParam=strength, fitIntercept=False, standardization=False, maxIter=1000, tol=1e-12
+    )
     return ridge.fit(observations).coefficients.toArray().tolist()

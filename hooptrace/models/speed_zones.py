@@ -41,9 +41,13 @@ def learned_speed_zones(frames: DataFrame, players: DataFrame) -> DataFrame:
     """
     speed = F.col("smoothed_speed")
     speeds = stage(
-        frames.join(players, "player_id", "left").fillna("unknown", "listed_role").select("listed_role", speed)
+        frames.join(players, "player_id", "left")
+        .fillna("unknown", "listed_role")
+        .select("listed_role", speed)
+    )
+    ranges = stage(
+        speeds.groupBy("listed_role").agg(F.min(speed).alias("low"), F.max(speed).alias("high"))
     )
-    ranges = stage(speeds.groupBy("listed_role").agg(F.min(speed).alias("low"), F.max(speed).alias("high")))
     # Both extremes get a bin to themselves, and no bin straddles a limit of the fixed zones.
     bin_no = F.floor(F.try_divide(speed - F.col("low"), F.col("high") - F.col("low")) * _BINS)
     histogram = (
@@ -58,7 +62,11 @@ def learned_speed_zones(frames: DataFrame, players: DataFrame) -> DataFrame:
         found = [] if len(bins) < 3 else [(*key, best_three_centres(bins["count"], bins["total"]))]
         return pd.DataFrame(found, columns=["listed_role", "centres"])
 
-    learned = stage(histogram.groupBy("listed_role").applyInPandas(learn, "listed_role string, centres array<double>"))
+    learned = stage(
+        histogram.groupBy("listed_role").applyInPandas(
+            learn, "listed_role string, centres array<double>"
+        )
+    )
     centres = F.col("centres")
     limits = F.array(F.lit(0.0), (centres[0] + centres[1]) / 2, (centres[1] + centres[2]) / 2)
     zone_no = 1 + (speed > limits[1]).cast("int") + (speed > limits[2]).cast("int")

@@ -5,8 +5,11 @@ blocks, which lets a window look a bounded number of frames across the border. `
 block's own rows from the borrowed ones, and results are kept for own rows only.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ BLOCK = ("game_id", "block")
 # An aggregate such as sum, min or max, which gives the same result when applied in two stages.
 Mergeable = Callable[[str], Column]
 
+Arrays = dict[str, np.ndarray]
+
 
 def assign_blocks(
     rows: DataFrame, before: int = 0, after: int = 0, length: int | None = None
@@ -100,8 +105,44 @@ def frames_of_spans(spans: DataFrame) -> DataFrame:
     start = F.col("_start")
     end = F.least(start + length - 1, F.col("last_frame"))
     return (
-        spans.withColumn("_start", F.explode(F.sequence("first_frame", "last_frame", F.lit(length))))
+        spans.withColumn(
+            "_start", F.explode(F.sequence("first_frame", "last_frame", F.lit(length)))
+        )
         .repartition("game_id", "_start")
         .withColumn("frame_seq", F.explode(F.sequence(start, end)))
         .drop("_start")
     )
+
+
+def map_track_blocks(
+    rows: DataFrame, work: Callable[[Arrays], Arrays], schema: str, rows_at_once: int = 100_000
+) -> DataFrame:
+    """Run ``work`` on NumPy columns of many tracks at a time, for what a window cannot express.
+
+    ``rows`` must be partitioned by block, as ``Tracking.tracks`` leaves them, and hold no nulls.
+    ``work`` gets each player's rows of a block together and in order, with one more column,
+    ``opens_piece``, that is true where a row does not directly follow the one before it.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, waiting_rows = [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                waiting.append(batch)
+                waiting_rows += batch.num_rows
+            if not waiting_rows or (batch is not None and waiting_rows < rows_at_once):
+                continue
+            table = pa.Table.from_batches(waiting)
+            columns = {name: table[name].to_numpy() for name in table.column_names}
+            opens_track = np.r_[True, np.any([np.diff(columns[key]) != 0 for key in track], axis=0)]
+            columns["opens_piece"] = opens_track | np.r_[True, np.diff(columns["frame_seq"]) != 1]
+            # The last track may go on in the next batch, so it waits for that.
+            ready = waiting_rows if batch is None else np.flatnonzero(opens_track)[-1]
+            if ready:
+                yield pa.record_batch(
+                    work({name: values[:ready] for name, values in columns.items()})
+                )
+            waiting, waiting_rows = table.slice(ready).to_batches(), waiting_rows - ready
+
+    track = ("player_id", *BLOCK)
+    return rows.sortWithinPartitions(*track, "frame_seq").mapInArrow(run, schema)

@@ -8,12 +8,13 @@ follows Gunawan, "A faster algorithm for DBSCAN" (2013).
 from collections.abc import Sequence
 from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooptrace.functions.columns import floor_to
 from hooptrace.operators.graphs import connected_components
-from hooptrace.operators.nearest import nearest_point, point_distance
+from hooptrace.operators.nearest import nearest_point, planar_distance
 from hooptrace.operators.ranking import first_per_key
 from hooptrace.operators.sequences import along
 from hooptrace.storage import stage
@@ -61,8 +62,12 @@ def density_clusters(
 
 
 def _cells_at(offsets: Sequence[tuple[int, int]]) -> Column:
+    """One row for each of the cells at these offsets from the row's own."""
+    across, down = (F.lit(np.array(axis)) for axis in zip(*offsets))
     x, y = F.col("cell")[0], F.col("cell")[1]
-    return F.explode(F.array_distinct(F.array(*(F.array(x + dx, y + dy) for dx, dy in offsets))))
+    return F.explode(
+        F.array_distinct(F.zip_with(across, down, lambda dx, dy: F.array(x + dx, y + dy)))
+    )
 
 
 def _neighbourhoods(
@@ -76,7 +81,7 @@ def _neighbourhoods(
     return (
         lonely.select(*keys, "item", "point", _cells_at(_AROUND).alias("cell"))
         .join(others, [*keys, "cell"])
-        .withColumn("distance", point_distance(F.col("point"), F.col("at"), 2))
+        .withColumn("distance", planar_distance(F.col("point"), F.col("at")))
         .where(F.col("distance") <= radius)
         .select(*keys, "item", "other", F.col("cell").alias("other_cell"), "distance")
     )
@@ -91,7 +96,7 @@ def _number_cells(core: DataFrame, keys: Sequence[str], radius: float) -> DataFr
         .select(*keys, "point", name.alias("source"), _cells_at(_AHEAD).alias("cell"))
     )
     links = (
-        nearest_point(probes, core, [*keys, "cell"], leaf_size=128)
+        nearest_point(probes, core, [*keys, "cell"], leaf_size=256)
         .where(F.col("nearest.distance") <= radius)
         .select(*keys, "source", name.alias("target"))
     )

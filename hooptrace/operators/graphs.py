@@ -112,6 +112,10 @@ def _contract_to_stars(links: DataFrame, keys: Sequence[str]) -> DataFrame:
         links = stage(_downward(large.withColumn("source", lowest), keys))
         small = with_lowest(links).withColumn("source", F.explode(F.array(source, target)))
         links = stage(_downward(small.withColumn("target", lowest), keys))
-        degrees = both_ways(links).groupBy(node).agg(F.count("*").alias("n"), F.min(target).alias("lowest"))
+        degrees = (
+            both_ways(links)
+            .groupBy(node)
+            .agg(F.count("*").alias("n"), F.min(target).alias("lowest"))
+        )
         if degrees.where((F.col("n") > 1) & (lowest < source)).isEmpty():
             return links

@@ -1,208 +1,91 @@
-"""Exact nearest-neighbour joins that never compare all pairs of a large group.
-
-The points of each group are sorted into a tree of bounding boxes, one Spark job per level, until
-no leaf holds more than a set number of them. A probe walks down the tree through equi-joins and
-leaves out every box that cannot hold one of its nearest points.
+"""Exact nearest-neighbour joins whose work grows with the points and not with their pairs.
 
 A point is an ``array<double>`` column named ``point``. An axis that either of two points lacks
 adds nothing to their distance.
 """
 
-from __future__ import annotations
-
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hooptrace.functions.columns import add_up
+from hooptrace.functions.geometry import lenient_distance
+from hooptrace.operators.box_tree import BoxTree
 from hooptrace.operators.ranking import top_per_key
 from hooptrace.storage import stage
 
-# A full box is cut along its widest axes, into up to this many slices along each.
-_CUT_AXES = 2
-_SLICES = 4
-
-
-def _length(gaps: Iterable[Column]) -> Column:
-    return F.sqrt(add_up(F.coalesce(gap * gap, F.lit(0.0)) for gap in gaps))
-
-
-def point_distance(a: Column, b: Column, dimensions: int) -> Column:
-    """The Euclidean distance between two array columns."""
-    return _length(a[axis] - b[axis] for axis in range(dimensions))
-
-
-@dataclass(frozen=True, eq=False)
-class _BoxTree:
-    """``levels`` holds the boxes from the roots down, and ``members`` each point with its leaf."""
-
-    keys: Sequence[str]
-    dimensions: int
-    levels: list[DataFrame]
-    members: DataFrame
-
-    @classmethod
-    def build(
-        cls, points: DataFrame, keys: Sequence[str], dimensions: int, leaf_size: int
-    ) -> _BoxTree:
-        """Index ``points``, of which no more than ``leaf_size`` may be equal within a group."""
-        axes = [F.col("point")[axis] for axis in range(dimensions)]
-        # Points that lack the same axes share a root, so a box either has an axis or does not.
-        root = F.concat(*(axis.isNull().cast("int").cast("string") for axis in axes))
-        unsettled = points.withColumns({"parent": F.lit(""), "node": root})
-        levels, settled = [], []
-        while True:
-            boxes = stage(
-                unsettled.groupBy(*keys, "parent", "node")
-                .agg(
-                    F.count("*").alias("size"),
-                    F.array(*(F.min(axis) for axis in axes)).alias("low"),
-                    F.array(*(F.max(axis) for axis in axes)).alias("high"),
-                )
-                .withColumn("is_leaf", F.col("size") <= leaf_size)
-            )
-            levels.append(boxes)
-            if boxes.where(~F.col("is_leaf")).isEmpty():
-                members = reduce(DataFrame.unionByName, settled, unsettled.drop("parent"))
-                return cls(keys, dimensions, levels, members)
-            child = F.when(~F.col("is_leaf"), cls._child(dimensions, leaf_size))
-            cut = stage(
-                unsettled.drop("parent")
-                .join(boxes, [*keys, "node"])
-                .select(*points.columns, "node", child.alias("child"))
-            )
-            settled.append(cut.where(F.col("child").isNull()).drop("child"))
-            unsettled = cut.where(F.col("child").isNotNull()).select(
-                *points.columns, F.col("node").alias("parent"), F.col("child").alias("node")
-            )
-
-    @staticmethod
-    def _child(dimensions: int, leaf_size: int) -> Column:
-        """The name of the slice of its box in which a point lies."""
-        slices = F.least(F.ceil(F.sqrt(2 * F.col("size") / leaf_size)), F.lit(_SLICES))
-        spans = [
-            F.struct(
-                (F.col("high")[axis] - F.col("low")[axis]).alias("width"),
-                F.lit(axis).alias("axis"),
-                (F.col("point")[axis] - F.col("low")[axis]).alias("offset"),
-            )
-            for axis in range(dimensions)
-        ]
-
-        def slice_no(span: Column) -> Column:
-            share = F.try_divide(span["offset"], span["width"])
-            return F.least(F.floor(share * slices), slices - 1).cast("string")
-
-        widest = F.slice(F.sort_array(F.array(*spans), asc=False), 1, _CUT_AXES)
-        return F.concat_ws("", "node", F.transform(widest, slice_no))
-
-    def leaves_near(self, probes: DataFrame, count: int) -> DataFrame:
-        """Pair each distinct probe with the leaves that may hold its ``count`` nearest points.
-
-        ``radius`` is a distance known to take in that many points, or null. It shrinks on the way
-        down, to the far corner of any box that holds enough of them.
-        """
-        point, low, high = F.col("point"), F.col("low"), F.col("high")
-        axes = range(self.dimensions)
-        near_side = _length(
-            F.greatest(low[axis] - point[axis], point[axis] - high[axis], F.lit(0.0))
-            for axis in axes
-        )
-        far_corner = _length(
-            F.greatest(high[axis] - point[axis], point[axis] - low[axis]) for axis in axes
-        )
-        sure_reach = F.min(F.when(F.col("size") >= count, far_corner))
-        radius = F.least("radius", sure_reach.over(Window.partitionBy(*self.keys, "point")))
-
-        walking, arrived = probes.withColumn("parent", F.lit("")), []
-        for boxes in self.levels:
-            reached = stage(
-                walking.join(boxes, [*self.keys, "parent"])
-                .withColumn("near_side", near_side)
-                .where(F.col("radius").isNull() | (F.col("near_side") <= F.col("radius")))
-                .withColumn("radius", radius)
-                .where(F.col("radius").isNull() | (F.col("near_side") <= F.col("radius")))
-                .select(*probes.columns, "node", "is_leaf")
-            )
-            arrived.append(reached.where("is_leaf").drop("is_leaf"))
-            walking = reached.where(~F.col("is_leaf")).select(
-                *probes.columns, F.col("node").alias("parent")
-            )
-        return reduce(DataFrame.unionByName, arrived)
+
+def planar_distance(a: Column, b: Column) -> Column:
+    """The distance between two points of two axes each."""
+    return lenient_distance((a[0], a[1]), (b[0], b[1]))
 
 
 def nearest_point(
-    probes: DataFrame,
-    targets: DataFrame,
-    keys: Sequence[str],
-    dimensions: int = 2,
-    leaf_size: int = 1024,
+    probes: DataFrame, targets: DataFrame, keys: Sequence[str], leaf_size: int = 1024
 ) -> DataFrame:
-    """Add to each probe the ``nearest`` target with the same keys, as (``distance``, ``point``).
+    """Add to each probe in the plane the ``nearest`` target with the same keys.
 
-    It is null where the group has no target. Ties go to the lowest point. Unless some group has
-    more than ``leaf_size`` distinct targets, no tree is needed and this is a single join.
+    That is a struct of ``distance`` and ``point``, the lowest point on ties, and null where the
+    group has no target. A group of up to ``leaf_size`` distinct targets is joined as one array.
+    Larger groups are searched through a :class:`BoxTree`.
     """
+    keys = list(keys)
     spots = targets.select(*keys, "point").distinct()
+    crowded = spots.groupBy(keys).count().where(F.col("count") > leaf_size)
+    if crowded.isEmpty():
+        return _nearest_in_array(probes, spots, keys)
 
-    def measured(spot: Column) -> Column:
-        gap = point_distance(F.col("point"), spot, dimensions)
-        return F.struct(gap.alias("distance"), spot.alias("point"))
-
-    packed = F.collect_list("point").alias("_spots")
-    nearest = F.array_min(F.transform("_spots", measured))
-    if spots.groupBy(*keys).count().where(F.col("count") > leaf_size).isEmpty():
-        joined = probes.join(spots.groupBy(*keys).agg(packed), list(keys), "left")
-        return joined.withColumn("nearest", nearest).drop("_spots")
-
-    tree = _BoxTree.build(spots, keys, dimensions, leaf_size)
-    probes = stage(probes)
-    asked = probes.select(*keys, "point", F.lit(None).cast("double").alias("radius")).distinct()
-    answers = (
-        tree.leaves_near(asked, 1)
-        .join(tree.members.groupBy(*keys, "node").agg(packed), [*keys, "node"])
+    probes, spots, crowded = stage(probes), stage(spots), stage(crowded)
+    ordinary = _nearest_in_array(
+        probes.join(crowded, keys, "left_anti"), spots.join(crowded, keys, "left_anti"), keys
+    )
+    asking = probes.join(crowded, keys, "left_semi")
+    tree = BoxTree.build(spots.join(crowded, keys, "left_semi"), keys, 2, leaf_size)
+    found = (
+        tree.search(
+            asking.select(*keys, "point", F.lit(float("inf")).alias("radius")).distinct(), 1
+        )
         .groupBy(*keys, "point")
-        .agg(F.min(nearest).alias("nearest"))
+        .agg(F.min(F.struct("distance", "found.point")).alias("nearest"))
+    )
+    return ordinary.unionByName(asking.join(found, [*keys, "point"]))
+
+
+def _nearest_in_array(probes: DataFrame, spots: DataFrame, keys: list[str]) -> DataFrame:
+    gaps = F.transform("_spots", lambda spot: planar_distance(F.col("point"), spot))
+    least = F.array_min("_gaps")
+    spot = F.get("_spots", F.array_position("_gaps", least).cast("int") - 1)
+    nearest = F.when(least.isNotNull(), F.struct(least.alias("distance"), spot.alias("point")))
+    return (
+        probes.join(
+            spots.groupBy(keys).agg(F.sort_array(F.collect_list("point")).alias("_spots")),
+            keys,
+            "left",
+        )
+        .withColumn("_gaps", gaps)
+        .select(*probes.columns, nearest.alias("nearest"))
     )
-    return probes.join(answers, [*keys, "point"], "left")
 
 
 def nearest_neighbours(
-    items: DataFrame, dimensions: int, count: int, leaf_size: int = 128
+    items: DataFrame, dimensions: int, count: int, leaf_size: int = 512
 ) -> DataFrame:
     """For each ``item`` and its ``point``, the ``count`` nearest other items.
 
     The result has ``item``, ``place`` from 1, ``neighbour`` and ``distance``; ties go to the lowest
-    neighbour. Each point first measures its own leaf, which gives it a tight radius for the walk.
-    Equal points are searched for only once, however many items share them.
+    neighbour. Equal points are searched for only once, however many items share them.
     """
     wanted = count + 1
     items = stage(items.select("item", "point"))
     eligible = top_per_key(items, ["point"], ["item"], wanted, "copy_no")
-    tree = _BoxTree.build(stage(eligible), [], dimensions, max(leaf_size, wanted))
-    point = F.col("point")
-
-    leaf = F.collect_list(point).over(Window.partitionBy("node"))
-    gaps = F.transform("leaf", lambda other: point_distance(point, other, dimensions))
-    probes = stage(
-        tree.members.withColumn("leaf", leaf)
-        .where(F.col("copy_no") == 1)
-        .select("point", F.get(F.sort_array(gaps), wanted - 1).alias("radius"))
+    tree = BoxTree.build(eligible, [], dimensions, max(leaf_size, wanted))
+    probes = tree.members_with_radius(wanted).where(F.col("copy_no") == 1).select("point", "radius")
+    found = tree.search(probes, wanted).select(
+        "point", F.col("found.item").alias("neighbour"), "distance"
     )
 
-    targets = tree.members.select("node", point.alias("other"), F.col("item").alias("neighbour"))
-    in_reach = (
-        tree.leaves_near(probes, wanted)
-        .join(targets, "node")
-        .withColumn("distance", point_distance(point, F.col("other"), dimensions))
-        .where(F.col("radius").isNull() | (F.col("distance") <= F.col("radius")))
-        .select("point", "neighbour", "distance")
-    )
     order = ["distance", "neighbour"]
-    others = items.join(top_per_key(in_reach, ["point"], order, wanted), "point").where(
+    others = items.join(top_per_key(found, ["point"], order, wanted), "point").where(
         F.col("item") != F.col("neighbour")
     )
     return top_per_key(others, ["item"], order, count).select(

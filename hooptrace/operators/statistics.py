@@ -21,7 +21,9 @@ def exact_quantiles(
     and reads off the two ranks around each level.
     """
     values = stage(rows.select(*keys, value).where(F.col(value).isNotNull()))
-    ranked = along(values, keys, [value], lambda part, groups: groups.running_totals(part, rank=F.lit(1)))
+    ranked = along(
+        values, keys, [value], lambda part, groups: groups.running_totals(part, rank=F.lit(1))
+    )
 
     def quantile(level: float) -> Column:
         position = level * (F.col("count") - 1)
@@ -56,7 +58,9 @@ def bootstrap_mean(
     a Poisson number of rows, which at that size is as good as a fixed total.
     """
     weighted = stage(
-        rows.groupBy(*keys, *identity).agg(F.min(value).alias("value"), F.count("*").alias("weight"))
+        rows.groupBy(*keys, *identity).agg(
+            F.min(value).alias("value"), F.count("*").alias("weight")
+        )
     )
     groups = weighted.groupBy(*keys).agg(
         F.ceil(F.count("*") / chunk_size).alias("chunks"),

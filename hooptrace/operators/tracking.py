@@ -147,7 +147,9 @@ class Tracking:
     def players_with_ball(self) -> DataFrame:
         """The players' positions, each with ``ball_x_m`` and ``ball_y_m`` of its frame, or null."""
         frame = Window.partitionBy("frame_seq", *BLOCK)
-        ball = {f"ball_{axis}": F.max(F.when(is_ball(), F.col(axis))).over(frame) for axis in POSITION}
+        ball = {
+            f"ball_{axis}": F.max(F.when(is_ball(), F.col(axis))).over(frame) for axis in POSITION
+        }
         rows = self._in_blocks("frame_seq", "player_id", 0, 0, None)
         return rows.withColumns(ball).where(is_player()).drop("block", "is_own")
 

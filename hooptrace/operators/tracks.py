@@ -60,7 +60,9 @@ def step_distance(rows: DataFrame, tracks: Sequences) -> DataFrame:
         return {"_next_x": following[0], "_next_y": following[1]}
 
     length = lenient_distance(in_metres(), in_metres(("_next_x", "_next_y")))
-    return tracks.nearby(rows, step, after=1).withColumn("step_m", length).drop("_next_x", "_next_y")
+    return (
+        tracks.nearby(rows, step, after=1).withColumn("step_m", length).drop("_next_x", "_next_y")
+    )
 
 
 def gate_stopped_clock(

@@ -46,5 +46,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         name: query
         for area in AREAS
         for name, query in vars(area).items()
-        if inspect.isfunction(query) and query.__module__ == area.__name__ and not name.startswith("_")
+        if inspect.isfunction(query)
+        and query.__module__ == area.__name__
+        and not name.startswith("_")
     }

@@ -14,7 +14,9 @@ def _load(spark: SparkSession, season: str, output: str | None, feed: str) -> Da
     return table.load(read_table(spark, season, "csv_files"))
 
 
-def _catch_up(spark: SparkSession, season: str, output: str | None, kind: type[IncrementalTable]) -> DataFrame:
+def _catch_up(
+    spark: SparkSession, season: str, output: str | None, kind: type[IncrementalTable]
+) -> DataFrame:
     table = kind(spark, output or scratch_folder(spark, "tables"))
     return catch_up(table, {feed: read_table(spark, season, feed) for feed in table.feeds})
 

@@ -2,7 +2,8 @@
 SELECT file_id, feed, line_no,
        list_transform(
            regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
-           lambda field: CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
+           lambda field:
+               CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
        ) AS fields
 FROM (
     SELECT file_id, feed, unnest(lines) AS line, generate_subscripts(lines, 1)::BIGINT AS line_no

@@ -9,7 +9,9 @@ from hooptrace.streaming import rebounds, tracks, windows
 from hooptrace.streaming.runner import replay
 
 
-def _replay(spark: SparkSession, season: str, output: str | None, kind: type[IncrementalTable]) -> DataFrame:
+def _replay(
+    spark: SparkSession, season: str, output: str | None, kind: type[IncrementalTable]
+) -> DataFrame:
     table = kind(spark, output or scratch_folder(spark, "live"))
     return replay(table, {feed: read_table(spark, season, feed) for feed in table.feeds})
 
@@ -24,12 +26,16 @@ def stream_speed_zones(spark: SparkSession, season: str, output: str | None = No
     return _replay(spark, season, output, tracks.LiveSpeedZones)
 
 
-def stream_player_sessions(spark: SparkSession, season: str, output: str | None = None) -> DataFrame:
+def stream_player_sessions(
+    spark: SparkSession, season: str, output: str | None = None
+) -> DataFrame:
     """The unbroken spells in which each player is seen on court."""
     return _replay(spark, season, output, tracks.PlayerSessions)
 
 
-def stream_distinct_positions(spark: SparkSession, season: str, output: str | None = None) -> DataFrame:
+def stream_distinct_positions(
+    spark: SparkSession, season: str, output: str | None = None
+) -> DataFrame:
     """The camera feed landed without the repeats of overlapping and re-sent clips."""
     return _replay(spark, season, output, tracks.DistinctPositions)
 

@@ -69,9 +69,8 @@ def sort_rows(spark: SparkSession, season: str) -> DataFrame:
 
 
 def join_ball_position(spark: SparkSession, season: str) -> DataFrame:
-    """Every camera row with the nearest ball of the same clip and game clock, if there is one."""
-    rows = filter_shot_clock_present(spark, season)
-    return plays.join_ball_position(rows, plays.select_ball(rows))
+    """The rebounders' rows with the nearest ball of the same clip and game clock, if any."""
+    return plays.join_ball_position(join_event_actor(spark, season), select_ball(spark, season))
 
 
 def euclidean_distance(spark: SparkSession, season: str) -> DataFrame:
@@ -91,7 +90,9 @@ def nearest_basket_distance(spark: SparkSession, season: str) -> DataFrame:
 def shot_clock_candidates(spark: SparkSession, season: str) -> DataFrame:
     """The rebounders' rows that have a ball, and whether the shot clock marks them as the catch."""
     rows, _ = rebounds.rebound_clips(*read_tables(spark, season, "moments", "play_by_play"))
-    return rows.select(*PLAY_TRACK, "frame_seq", "game_clock", "shot_clock", "ball_rows", "is_candidate")
+    return rows.select(
+        *PLAY_TRACK, "frame_seq", "game_clock", "shot_clock", "ball_rows", "is_candidate"
+    )
 
 
 def mask_non_candidates(spark: SparkSession, season: str) -> DataFrame:

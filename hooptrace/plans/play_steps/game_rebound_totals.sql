@@ -1,6 +1,7 @@
 -- uses: rebound_pairs, parse_rebound_counters
 WITH nearest AS (
-    SELECT DISTINCT game_id, event_id, player_id, CASE WHEN is_candidate THEN basket_m END AS reach_m
+    SELECT DISTINCT game_id, event_id, player_id,
+           CASE WHEN is_candidate THEN basket_m END AS reach_m
     FROM rebound_pairs
     QUALIFY rank() OVER (
         PARTITION BY game_id, event_id, player_id ORDER BY is_candidate DESC, ball_m

@@ -1,5 +1,5 @@
--- uses: filter_shot_clock_present, select_ball
-WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM filter_shot_clock_present),
+-- uses: join_event_actor, select_ball
+WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM join_event_actor),
 nearest AS (
     SELECT m.id, min({
         'gap': sqrt(coalesce(pow(m.x_m - b.x_m, 2), 0) + coalesce(pow(m.y_m - b.y_m, 2), 0)),

@@ -1,6 +1,7 @@
 -- uses: ball_touches
 WITH successive AS (
-    SELECT t.*, lead(t) OVER (PARTITION BY game_id ORDER BY first_frame) AS later FROM ball_touches t
+    SELECT t.*, lead(t) OVER (PARTITION BY game_id ORDER BY first_frame) AS later
+    FROM ball_touches t
 )
 SELECT s.game_id, s.last_frame AS frame_seq, s.team_id, s.player_id AS passer_id,
        later.player_id AS receiver_id, (later.first_frame - s.last_frame) / 25 AS flight_sec,

@@ -9,7 +9,8 @@ WITH row_counts AS (
 ),
 frame_counts AS (
     SELECT game_id, count(*) AS frames, count(*) FILTER (balls = 0) AS no_ball_frames,
-           count(*) FILTER (people < 10) AS short_frames, count(*) FILTER (clips > 1) AS shared_frames
+           count(*) FILTER (people < 10) AS short_frames,
+           count(*) FILTER (clips > 1) AS shared_frames
     FROM (
         SELECT game_id, frame_seq, count(*) FILTER (player_id = -1) AS balls,
                count(DISTINCT player_id) FILTER (player_id > -1) AS people,

@@ -7,7 +7,8 @@ WITH contenders AS (
     FROM rebound_locations l
     JOIN canonical_positions taker USING (game_id, frame_seq, player_id)
     JOIN (
-        SELECT * FROM canonical_positions JOIN euclidean_distance USING (game_id, frame_seq, player_id)
+        SELECT *
+        FROM canonical_positions JOIN euclidean_distance USING (game_id, frame_seq, player_id)
     ) p USING (game_id, frame_seq)
     WHERE p.ball_m IS NOT NULL AND (p.ball_m <= 1.5 OR p.player_id = l.player_id)
 )

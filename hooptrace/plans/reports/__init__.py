@@ -26,7 +26,9 @@ def rebound_report(spark: SparkSession, season: str) -> DataFrame:
     return rebounding.rebounds(*read_tables(spark, season, "moments", "play_by_play"))
 
 
-def reports_from_csv_files(spark: SparkSession, season: str, output: str | None = None) -> DataFrame:
+def reports_from_csv_files(
+    spark: SparkSession, season: str, output: str | None = None
+) -> DataFrame:
     """Write all three reports from the delivered CSV files, and line them up per player."""
     files = read_table(spark, season, "csv_files")
     return run_reports_from_deliveries(files, output or scratch_folder(spark, "reports"))

@@ -1,2 +1,4 @@
 -- uses: normalize_per_period
-SELECT player_id, trunc(avg(rate))::BIGINT AS distance FROM normalize_per_period GROUP BY ALL
+SELECT player_id, try_cast(trunc(avg(rate)) AS BIGINT) AS distance
+FROM normalize_per_period
+GROUP BY ALL

@@ -2,7 +2,8 @@
 WITH profiles AS (
     SELECT player_id, player_name, listed_role, distance,
            fast_m / nullif(slow_m + normal_m + fast_m, 0) AS fast_share,
-           coalesce(nb_offensive_rebounds, 0) + coalesce(nb_defensive_rebounds, 0) AS total_rebounds,
+           coalesce(nb_offensive_rebounds, 0)
+               + coalesce(nb_defensive_rebounds, 0) AS total_rebounds,
            dist_farthest_rebound
     FROM lined_up_reports LEFT JOIN players USING (player_id)
 )

@@ -73,8 +73,10 @@ def instant_speed(spark: SparkSession, season: str) -> DataFrame:
 
 
 def forward_moving_average(spark: SparkSession, season: str) -> DataFrame:
-    """The speed while the clock runs, and its mean over ten rows where a track has that many left."""
-    return _along_tracks(spark, season, speed.smoothed_speeds).select(*_ROW, "speed", "smoothed_speed")
+    """The speed while the clock runs, and its mean over ten rows where that many are left."""
+    return _along_tracks(
+        spark, season, speed.smoothed_speeds
+    ).select(*_ROW, "speed", "smoothed_speed")
 
 
 def fill_missing(spark: SparkSession, season: str) -> DataFrame:
@@ -114,14 +116,18 @@ def zone_distance(spark: SparkSession, season: str) -> DataFrame:
 
 def join_zone_totals(spark: SparkSession, season: str) -> DataFrame:
     """Runs and unrounded metres for every player and zone."""
-    frames = stage(_zone_frames(spark, season).select("player_id", "speed_zone", "run_end", "step_m"))
+    frames = stage(
+        _zone_frames(spark, season).select("player_id", "speed_zone", "run_end", "step_m")
+    )
     runs = speed.unpivot_zone_runs(speed.zone_run_counts(frames))
     return speed.join_zone_totals(runs, speed.zone_distance(frames))
 
 
 def round_metric(spark: SparkSession, season: str) -> DataFrame:
     """The metres per visited zone, to the two decimals that the report prints."""
-    return zone_distance(spark, season).withColumn("total_distance", units.round_metric("total_distance"))
+    return zone_distance(spark, season).withColumn(
+        "total_distance", units.round_metric("total_distance")
+    )
 
 
 def first_rows(spark: SparkSession, season: str) -> DataFrame:

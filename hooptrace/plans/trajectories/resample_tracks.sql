@@ -1,6 +1,7 @@
 -- uses: canonical_positions
 WITH samples AS (
-    SELECT *, ceil(frame_seq / 6.25)::BIGINT AS sample_no, (sample_no * 6.25 - frame_seq)::DOUBLE AS part
+    SELECT *, ceil(frame_seq / 6.25)::BIGINT AS sample_no,
+           (sample_no * 6.25 - frame_seq)::DOUBLE AS part
     FROM canonical_positions
 )
 SELECT a.game_id, a.player_id, sample_no,

@@ -8,7 +8,9 @@ WITH paths AS (
 ),
 shapes AS (
     SELECT game_id, event_id,
-           flatten(list_transform(range(8), lambda i: spots[i * (len(spots) - 1) // 7 + 1])) AS shape
+           flatten(
+               list_transform(range(8), lambda i: spots[i * (len(spots) - 1) // 7 + 1])
+           ) AS shape
     FROM paths
 )
 SELECT a.game_id, a.event_id,

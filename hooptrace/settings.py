@@ -29,11 +29,16 @@ BLOCK_LENGTH = Setting("spark.hooptrace.blockLength", 2048)
 # The most keys that are listed in a filter. Longer lists are handled without listing them.
 LISTED_KEYS = Setting("spark.hooptrace.listedKeys", 10_000)
 
-# Spark leaves a skewed join unsplit when splitting it costs a further shuffle, unless told to.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Otherwise a skewed join stays unsplit whenever splitting it costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile methods beyond this size, so Spark should not generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Incremental and iterative jobs repeat more plan shapes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording where each column was built triples the calls from Python to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -17,7 +17,9 @@ class LiveReboundTotals(DerivedTable):
 
     name = "live_rebound_totals"
     feeds = {"play_by_play": schemas.PLAY_BY_PLAY.fieldNames()}
-    columns = "game_id bigint, player_id bigint, rebound_events bigint, offensive int, defensive int"
+    columns = (
+        "game_id bigint, player_id bigint, rebound_events bigint, offensive int, defensive int"
+    )
     games_per_partition = 64
 
     def condense(self, feed: str, rows: DataFrame) -> DataFrame:
@@ -42,7 +44,9 @@ class ReboundFrames(DerivedTable):
             "player1_id",
         ),
     }
-    columns = "game_id bigint, event_id bigint, player_id bigint, frame_seq bigint, shot_clock float"
+    columns = (
+        "game_id bigint, event_id bigint, player_id bigint, frame_seq bigint, shot_clock float"
+    )
 
     def condense(self, feed: str, rows: DataFrame) -> DataFrame:
         if feed == "moments":

@@ -35,18 +35,25 @@ def start_stream(
     def apply(rows: DataFrame, batch_no: int) -> None:
         table.apply(
             batch_no,
-            {feed: rows.where(F.col("feed") == feed).select(*columns) for feed, columns in table.feeds.items()},
+            {
+                feed: rows.where(F.col("feed") == feed).select(*columns)
+                for feed, columns in table.feeds.items()
+            },
         )
 
     writer = (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(feed_stream, table.feeds))
+        reduce(
+            lambda a, b: a.unionByName(b, allowMissingColumns=True), map(feed_stream, table.feeds)
+        )
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{table.path}/progress")
     )
     return (writer.trigger(availableNow=True) if until_caught_up else writer).start()
 
 
-def replay(table: IncrementalTable, archive: Mapping[str, DataFrame], batches: int = 3) -> DataFrame:
+def replay(
+    table: IncrementalTable, archive: Mapping[str, DataFrame], batches: int = 3
+) -> DataFrame:
     """Build a new live table from archived feeds, and return what it holds in the end.
 
     The rows are delivered again in their order of arrival. The stream stops after each delivery

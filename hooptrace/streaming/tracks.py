@@ -101,8 +101,14 @@ class DistinctPositions(IncrementalTable):
     def apply(self, batch_no: int, batch: Mapping[str, DataFrame]) -> None:
         position = list(self.feeds["moments"])
         stored = self._positions()
-        earlier = stored.read_partitions(self._touched_groups(batch)).where(F.col("batch_no") != batch_no)
-        news = batch["moments"].select(position).dropna().distinct().join(earlier, position, "left_anti")
+        earlier = stored.read_partitions(self._touched(batch)).where(F.col("batch_no") != batch_no)
+        news = (
+            batch["moments"]
+            .select(position)
+            .dropna()
+            .distinct()
+            .join(earlier, position, "left_anti")
+        )
         stored.replace(self._labelled(news, batch_no))
 
     def read(self) -> DataFrame:
@@ -110,4 +116,4 @@ class DistinctPositions(IncrementalTable):
 
     def _positions(self) -> PartitionedTable:
         schema = StructType.fromDDL(f"{self.columns}, {GAME_GROUP} bigint, batch_no bigint")
-        return self._table("current", schema, "batch_no")
+        return self._log("current", schema)

@@ -20,7 +20,17 @@ class FeedHealth(DerivedTable):
     """Missing values and delays in the camera feed, per game and minute."""
 
     name = "feed_health"
-    feeds = {"moments": ("game_id", "player_id", "x_loc", "y_loc", "shot_clock", "captured_at", "received_at")}
+    feeds = {
+        "moments": (
+            "game_id",
+            "player_id",
+            "x_loc",
+            "y_loc",
+            "shot_clock",
+            "captured_at",
+            "received_at",
+        )
+    }
     columns = """
         game_id bigint, window_start timestamp, n_rows bigint, ball_rows bigint, no_position bigint,
         no_shot_clock bigint, late_rows bigint, max_delay_sec double
@@ -31,7 +41,9 @@ class FeedHealth(DerivedTable):
     def condense(self, feed: str, rows: DataFrame) -> DataFrame:
         conditions = row_faults()
         return (
-            rows.groupBy("game_id", F.window("captured_at", "1 minute")["start"].alias("window_start"))
+            rows.groupBy(
+                "game_id", F.window("captured_at", "1 minute")["start"].alias("window_start")
+            )
             .agg(
                 F.count("*").alias("n_rows"),
                 F.count_if(is_ball()).alias("ball_rows"),
@@ -71,7 +83,10 @@ class TeamPosition(DerivedTable):
             .select("*", *metre_columns())
             .withColumn("basket_m", basket_distance())
             .groupBy("game_id", "team_id", window["start"].alias("window_start"))
-            .agg(F.count("*").alias("n_rows"), *(F.sum(name).alias(f"sum_{name}") for name in self.measures))
+            .agg(
+                F.count("*").alias("n_rows"),
+                *(F.sum(name).alias(f"sum_{name}") for name in self.measures),
+            )
         )
 
     def derive(self, history: Mapping[str, DataFrame]) -> DataFrame:
