@@ -5,6 +5,7 @@ import os
 import pytest
 
 from hooptrace import settings
+from tests.messy_season import messy_tables, write_season
 from tests.support import session_settings
 
 
@@ -29,9 +30,13 @@ def seasons():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def messy_season(tmp_path_factory):
+    return write_season(tmp_path_factory.mktemp("messy"), messy_tables())
+
+
 @pytest.fixture
 def tiny_tasks(spark):
-    """Limits so low that ordinary data is split the way a huge or flooded game would be."""
-    limits = {settings.CROWDED_ROWS.key: 40, settings.BLOCK_LENGTH.key: 7}
-    with session_settings(spark, limits):
+    """Limits so low that a few rows are split the way a huge or flooded game would be."""
+    with session_settings(spark, {settings.CROWDED_ROWS.key: 20, settings.BLOCK_LENGTH.key: 7}):
         yield

@@ -2,12 +2,14 @@
 
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from hooptrace import court
@@ -28,7 +30,7 @@ def feet(metres):
 
 
 def moment(frame, player=7, x=0.0, y=0.0, **other):
-    """A camera row, in feet, of a first quarter whose clock runs. Players from 100 on are visitors."""
+    """A camera row, in feet, with a running clock. Players from 100 on are visitors."""
     return {
         "game_id": 1,
         "event_id": 1,
@@ -103,6 +105,21 @@ def session_settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_once(monkeypatch, owner, method, call_no=1):
+    """Expect the ``with`` block to be stopped by an error in this call of ``owner.method``."""
+    original, calls = getattr(owner, method), count(1)
+
+    def unreliable(*arguments, **options):
+        if next(calls) == call_no:
+            raise RuntimeError("stopped on purpose")
+        return original(*arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(owner, method, unreliable)
+        yield
+
+
 def plain_sql(season):
     """An in-process DuckDB connection with a season's tables as views."""
     connection = duckdb.connect()
@@ -129,7 +146,9 @@ def _comparable(result):
     inexact = [field.name for field in plain if pa.types.is_floating(field.type)]
     exact = [name for name in plain.names if name not in inexact]
     order = rows.round(dict.fromkeys(inexact, 7)).sort_values(exact + inexact).index
-    return [(field.name, str(field.type)) for field in plain], rows.loc[order].reset_index(drop=True), exact
+    return [
+        (field.name, str(field.type)) for field in plain
+    ], rows.loc[order].reset_index(drop=True), exact
 
 
 def assert_same_rows(actual, expected):
