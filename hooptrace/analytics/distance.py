@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hooptrace import court
 from hooptrace.functions.units import normalize_per_period, seconds_to_minutes
 from hooptrace.operators.statistics import bootstrap_mean
-from hooptrace.operators.tracks import along_tracks, live_steps
+from hooptrace.operators.tracks import along_live_tracks, live_steps
 
 PLAYER_GAME = ["game_id", "player_id"]
 
@@ -17,9 +17,9 @@ def game_distance(moments: DataFrame) -> DataFrame:
     The raw tracks are taken at their word: a jump across a spell on the bench counts as travel.
     """
     return (
-        along_tracks(moments, live_steps)
+        along_live_tracks(moments, live_steps)
         .groupBy(PLAYER_GAME)
-        .agg(F.count("*").alias("n_rows"), F.sum("step_m").alias("metres"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("step_m").alias("metres"))
     )
 
 

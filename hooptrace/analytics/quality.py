@@ -94,9 +94,7 @@ def tracking_gaps(tracking: Tracking) -> DataFrame:
         return ~holds(unbroken(offset, track) & same_quarter)
 
     frames = tracking.frame_numbers()
-    ranks = Sequences.numbered_by(
-        frames, ["game_id"], "frame_seq"
-    ).running_totals(frames, rank=F.lit(1))
+    ranks = Sequences.numbered_by(frames, ["game_id"], "frame_seq").ranked(frames)
     piece_ends = (
         tracking.tracks(before=1, after=1)
         .withColumns({"opens": breaks(-1), "closes": breaks(1)})
@@ -105,7 +103,9 @@ def tracking_gaps(tracking: Tracking) -> DataFrame:
     )
 
     def resumption(window: WindowSpec) -> dict[str, Column]:
-        return {"next": F.lead(F.struct("frame_seq", "rank", "game_clock", *POSITION)).over(window)}
+        return {
+            "next": F.lead(F.struct("frame_seq", "row_no", "game_clock", *POSITION)).over(window)
+        }
 
     return (
         Sequences.numbered_by(piece_ends, ["game_id", "quarter", "player_id"], "frame_seq")
@@ -118,7 +118,7 @@ def tracking_gaps(tracking: Tracking) -> DataFrame:
             F.col("next.frame_seq").alias("frame_after"),
             (F.col("game_clock").cast("double") - F.col("next.game_clock")).alias("clock_lost"),
             distance(POSITION, position_of("next")).alias("jump_m"),
-            (F.col("next.rank") - F.col("rank") - 1).alias("frames_seen"),
+            (F.col("next.row_no") - F.col("row_no") - 1).alias("frames_seen"),
         )
     )
 

@@ -38,10 +38,9 @@ def rebound_clips(moments: DataFrame, events: DataFrame) -> tuple[DataFrame, Dat
 
     This is the only pass over the camera feed. It leaves a few percent of the rows.
     """
-    rebounds = rebound_events(events)
-    clips = stage(plays.join_event_actor(plays.play_rows(moments), rebounds, with_ball=True))
+    clips = stage(plays.join_actor_and_ball(plays.play_rows(moments), rebound_events(events)))
     ball = plays.select_ball(clips)
-    return plays.flag_reset_candidates(plays.join_event_actor(clips, rebounds), ball), ball
+    return plays.flag_reset_candidates(clips.where("is_actor"), ball), ball
 
 
 def measured_candidates(moments: DataFrame, events: DataFrame) -> DataFrame:

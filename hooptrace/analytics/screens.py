@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hooptrace import court
 from hooptrace.analytics.possession import possession_frames
-from hooptrace.functions.columns import only_where
+from hooptrace.functions.columns import computed_once
 from hooptrace.functions.geometry import (
     basket_distance,
     distance,
@@ -102,7 +102,7 @@ def _screening_frames(tracking: Tracking) -> DataFrame:
             F.col("holder.player_id").alias("handler_id"),
             F.col("screener.player_id").alias("screener_id"),
             F.col("defender.player_id").alias("defender_id"),
-            only_where(is_screen, setting).alias("setting"),
+            computed_once(setting, where=is_screen).alias("setting"),
         )
     )
 

@@ -23,14 +23,12 @@ def sample_plays(frames: DataFrame, value: Column, points: int, min_frames: int)
     ``frames`` has one row per play and ``frame_seq``. Plays under ``min_frames`` are left out.
     """
     frames = stage(frames.select(*PLAY, "frame_seq", value.alias("value")))
-    lengths = frames.groupBy(PLAY).count().where(F.col("count") >= max(min_frames, points))
-    last = F.col("count") - 1
-    picks = [F.call_function("div", index * last, F.lit(points - 1)) + 1 for index in range(points)]
+    size = F.col("group_size")
+    picks = [F.floor(index * (size - 1) / (points - 1)) + 1 for index in range(points)]
     return (
         Sequences.numbered_by(frames, PLAY, "frame_seq")
-        .running_totals(frames, row_no=F.lit(1))
-        .join(lengths, PLAY)
-        .where(F.col("row_no").isin(picks))
+        .ranked(frames)
+        .where((size >= max(min_frames, points)) & F.col("row_no").isin(picks))
         .groupBy(PLAY)
         .agg(F.sort_array(F.collect_list(F.struct("row_no", "value")))["value"].alias("samples"))
     )

@@ -12,7 +12,7 @@ from hooptrace.functions.zones import zone_rank
 from hooptrace.operators.ranking import Order, top_per_key
 from hooptrace.operators.sequences import Sequences
 from hooptrace.operators.tracks import (
-    along_tracks,
+    along_live_tracks,
     assign_zones,
     forward_moving_average,
     live_speeds,
@@ -39,7 +39,7 @@ def _numbered_frames(rows: DataFrame, tracks: Sequences) -> DataFrame:
 
 def smoothed_speed_frames(moments: DataFrame) -> DataFrame:
     """Every row that the zone report counts, with its speeds, zone, step and end-of-run flag."""
-    return along_tracks(moments, _numbered_frames).select(
+    return along_live_tracks(moments, _numbered_frames).select(
         *_TRACK_COLUMNS,
         "row_no",
         "frame_seq",
@@ -54,7 +54,7 @@ def smoothed_speed_frames(moments: DataFrame) -> DataFrame:
 
 def zone_frames(moments: DataFrame) -> DataFrame:
     """The rows of :func:`smoothed_speed_frames` unnumbered, for totals that need no order."""
-    return along_tracks(
+    return along_live_tracks(
         moments, lambda rows, tracks: assign_zones(smoothed_speeds(rows, tracks), tracks)
     )
 
@@ -123,7 +123,7 @@ def join_zone_totals(runs: DataFrame, distances: DataFrame) -> DataFrame:
 def speed_runs(moments: DataFrame) -> DataFrame:
     """Every unbroken stretch of a track in one zone. ``counted`` is false for a track's last."""
     return (
-        along_tracks(moments, _numbered_frames)
+        along_live_tracks(moments, _numbered_frames)
         .groupBy(*_TRACK_COLUMNS, "run_no", "speed_zone")
         .agg(
             F.min_by("frame_seq", "row_no").alias("first_frame"),
@@ -169,7 +169,7 @@ def speed_zone_sensitivity(moments: DataFrame, widths: Sequence[int] = (1, 5, 10
         )
 
     totals = (
-        along_tracks(moments, zones_per_width)
+        along_live_tracks(moments, zones_per_width)
         .groupBy("width", "speed_zone")
         .agg(
             F.count("*").alias("kept_rows"),

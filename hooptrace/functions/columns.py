@@ -45,13 +45,13 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def only_where(condition: Column, value: Column) -> Column:
-    """``value``, dropping the rows that do not meet ``condition``.
+def computed_once(value: Column, where: Column | None = None) -> Column:
+    """A costly ``value`` that later filters cannot copy, for the rows that meet ``where`` or all.
 
-    Spark pushes a filter below the projections that it reads and repeats their work there. This
-    stays where it is put, for conditions on columns that are costly to compute.
+    Spark pushes a filter below the projections that it reads, and repeats their work there. It does
+    not push one below a generator.
     """
-    return F.explode(F.when(condition, F.array(value)))
+    return F.explode(F.array(value) if where is None else F.when(where, F.array(value)))
 
 
 def sum_where(condition: Column, value: Operand) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from hooptrace.functions.columns import holds, only_where
+from hooptrace.functions.columns import computed_once, holds
 from hooptrace.functions.text import are_plain_numbers, parse_as
 from hooptrace.sources import deliveries, schemas
 from hooptrace.sources.season import empty_table
@@ -109,7 +109,7 @@ def _faulty_lines_of(files: DataFrame, schema: StructType) -> DataFrame:
         deliveries.text_rows(files, schema.fieldNames())
         .withColumn("is_plain", are_plain_numbers(*(field.name for field in numbers)))
         .withColumn("bad_columns", F.array_compact(F.array(*unreadable).cast("array<string>")))
-        .withColumn("reason", only_where(F.col("is_ragged") | has_bad_number, reason))
+        .withColumn("reason", computed_once(reason, where=F.col("is_ragged") | has_bad_number))
         .select("file_id", "file_name", "line_no", "line", "is_ragged", "bad_columns", "reason")
     )
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from hooptrace.functions.columns import floor_to
 from hooptrace.sources.partitioned import PartitionedTable
-from hooptrace.storage import Location, stage
+from hooptrace.storage import Location, scratch_scope, stage
 
 GAME_GROUP = "game_group"
 
@@ -88,7 +88,7 @@ class DerivedTable(IncrementalTable):
         for feed, columns in self.feeds.items():
             condensed = self._labelled(self.condense(feed, batch[feed].select(*columns)), batch_no)
             log = self._log(f"history/{feed}", condensed.schema)
-            log.replace(condensed)
+            log.replace(condensed, regroup=False)
             history[feed] = log.read_partitions(touched).drop(GAME_GROUP, "batch_no")
             if self.refreshed_by != GAME_GROUP:
                 history[feed] = history[feed].join(touched, self.refreshed_by, "left_semi")
@@ -145,9 +145,8 @@ def catch_up(
     for batch_no, (after, until) in enumerate(zip([None, *cuts], cuts)):
         if str(until) not in done:
             Location(table.spark, f"{planned}/{until}").touch()
-            table.apply(
-                batch_no,
-                {feed: received_between(sources[feed], after, until) for feed in table.feeds},
-            )
+            batch = {feed: received_between(sources[feed], after, until) for feed in table.feeds}
+            with scratch_scope():
+                table.apply(batch_no, batch)
             Location(table.spark, f"{finished}/{until}").touch()
     return table.read()

@@ -31,7 +31,7 @@ class CanonicalPositions(DerivedTable):
         return Tracking.from_moments(history["moments"]).positions()
 
     def apply(self, batch_no: int, batch: Mapping[str, DataFrame]) -> None:
-        self._quarantine().replace(self._rejected(batch["moments"], batch_no))
+        self._quarantine().replace(self._rejected(batch["moments"], batch_no), regroup=False)
         super().apply(batch_no, batch)
 
     def quarantined(self) -> DataFrame:

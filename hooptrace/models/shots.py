@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hooptrace import court
 from hooptrace.analytics.events import EVENT
-from hooptrace.functions.columns import clamp
+from hooptrace.functions.columns import clamp, sum_where
 from hooptrace.functions.geometry import POSITION, distance, half_turn, in_far_half, position_of
 from hooptrace.models.fitting import class_probabilities, is_held_out, sparse_vector
 from hooptrace.storage import stage
@@ -24,6 +24,9 @@ _OUT_OF_PLAY_M = 12.0
 
 _LEAST_PROBABILITY = 1e-6
 
+# Everyone starts with this many rebounds won and due, so that a short record says little.
+_PRIOR_REBOUNDS = 2.0
+
 
 def shot_make_model(shots: DataFrame) -> DataFrame:
     """The chance that each shot goes in, from its distance and the nearest defender's.
@@ -43,10 +46,31 @@ def shot_make_model(shots: DataFrame) -> DataFrame:
     )
 
 
+def _with_rebounding_record(examples: DataFrame) -> DataFrame:
+    """Add ``record``: the logarithm of how many more rebounds a player took than an even share.
+
+    Only training games count, and never the row's own game, whose outcomes it would give away.
+    """
+    training = ~F.col("held_out")
+    per_game = examples.groupBy("player_id", "game_id").agg(
+        F.count_if(training & F.col("got_rebound")).alias("won"),
+        sum_where(training, "even_share").alias("due"),
+    )
+    overall = per_game.groupBy("player_id").agg(
+        F.sum("won").alias("all_won"), F.sum("due").alias("all_due")
+    )
+    won, due = (F.col(f"all_{name}") - F.col(name) + _PRIOR_REBOUNDS for name in ("won", "due"))
+    records = per_game.join(overall, "player_id").select(
+        "player_id", "game_id", F.log(won / due).alias("record")
+    )
+    return examples.join(records, ["player_id", "game_id"])
+
+
 def rebounder_model(misses: DataFrame, shots: DataFrame) -> DataFrame:
     """Each player's chance of taking a miss's rebound, from where everyone stands at the release.
 
-    Each player gets odds of their own, which are then scaled to add up to 1 per miss.
+    Each player gets odds from their place, their side and their record in other games. The odds are
+    then scaled to add up to 1 per miss.
     """
     attacked_end = half_turn(position_of("player"), in_far_half(POSITION))
     examples = stage(
@@ -62,10 +86,11 @@ def rebounder_model(misses: DataFrame, shots: DataFrame) -> DataFrame:
                 distance(attacked_end, court.BASKETS_M[0]), F.lit(_OUT_OF_PLAY_M)
             ).alias("rim_m"),
             (F.col("player.team_id") == F.col("team_id")).alias("attacks"),
-            (F.col("player.player_id") == F.col("player_id")).alias("shoots"),
+            (1 / F.size("players")).alias("even_share"),
         )
     )
-    features = ["rim_m", F.log1p("rim_m"), "attacks", "shoots"]
+    examples = stage(_with_rebounding_record(examples))
+    features = ["rim_m", "attacks", "record"]
     chance = clamp(F.col("probabilities")[1], _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
     return (
         class_probabilities(examples, features, F.col("got_rebound"), classes=2)

@@ -56,16 +56,20 @@ def select_ball(rows: DataFrame) -> DataFrame:
     return rows.where(is_ball()).select(*TICK, "x_m", "y_m")
 
 
-def join_event_actor(rows: DataFrame, events: DataFrame, with_ball: bool = False) -> DataFrame:
-    """Keep the rows that show an event's actor in its clip, and if asked those of the ball.
-
-    Several versions of one event do not multiply the rows.
-    """
-    wanted = as_play_tracks(events).select(*PLAY_TRACK)
-    if with_ball:
-        actor_or_ball = F.explode(F.array("player_id", F.lit(court.BALL_ID)))
-        wanted = wanted.withColumn("player_id", actor_or_ball)
-    return rows.join(wanted.distinct(), list(PLAY_TRACK), "left_semi")
+def join_event_actor(rows: DataFrame, events: DataFrame) -> DataFrame:
+    """Keep the rows that show an event's actor in its clip, however many versions the event has."""
+    actors = as_play_tracks(events).select(*PLAY_TRACK).distinct()
+    return rows.join(actors, list(PLAY_TRACK), "left_semi")
+
+
+def join_actor_and_ball(rows: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows of :func:`join_event_actor`, marked ``is_actor``, and the ball's in those clips."""
+    wanted = (
+        events.withColumn("player_id", F.explode(F.array("player1_id", F.lit(court.BALL_ID))))
+        .groupBy("game_id", F.col("eventnum").alias("event_id"), "player_id")
+        .agg(F.max(holds(F.col("player_id") == F.col("player1_id"))).alias("is_actor"))
+    )
+    return rows.join(wanted, list(PLAY_TRACK))
 
 
 def count_ball_rows(rows: DataFrame, ball: DataFrame) -> DataFrame:

@@ -26,12 +26,13 @@ class Sequences:
     """Rows grouped by ``keys`` and sorted by ``order``.
 
     ``block``, if given, must never be null and never fall along the order, which must then be
-    free of ties.
+    free of ties. The blocks are shared among ``tasks`` tasks, or as many as Spark sees fit.
     """
 
     keys: Sequence[str]
     order: Order
     block: Column | None = None
+    tasks: int | None = None
 
     @classmethod
     def numbered_by(cls, rows: DataFrame, keys: Sequence[str], number: str) -> Sequences:
@@ -65,7 +66,7 @@ class Sequences:
             return earlier.isNotNull() & later.isNotNull()
 
         inner = [value.alias(name) for name, value in columns(in_block).items()]
-        marked = rows.withColumn("_block", self.block).withColumns(
+        marked = self._spread(rows.withColumn("_block", self.block), "_block").withColumns(
             {
                 "_inner": F.struct(*inner),
                 "_settled": surrounded(before, after),
@@ -76,43 +77,60 @@ class Sequences:
             name: F.when(F.col("_settled"), F.col("_inner")[name]).otherwise(across_blocks)
             for name, across_blocks in columns(self._window("_lane")).items()
         }
-        return marked.withColumns(stitched).drop("_block", "_inner", "_settled", "_lane")
+        return (
+            self._spread(marked, "_lane")
+            .withColumns(stitched)
+            .drop("_block", "_inner", "_settled", "_lane")
+        )
 
     def running_totals(self, rows: DataFrame, **values: Column) -> DataFrame:
-        """Add, under each name, the sum of its value from the group's first row to this one.
+        """Add, under each name, the sum of its value from the group's first row to this one."""
+        return self._accumulate(rows.withColumns(values), list(values)).drop("group_size")
+
+    def ranked(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``row_no`` in its group, from 1, and the ``group_size``."""
+        return self._accumulate(rows.withColumn("row_no", F.lit(1)), ["row_no"])
+
+    def number_runs(
+        self, rows: DataFrame, continues: Callable[[WindowSpec], Column], name: str
+    ) -> DataFrame:
+        """Number each group's runs from 1. ``continues`` compares a row with the one before."""
+        flagged = self.nearby(rows, lambda window: {name: ~holds(continues(window))}, before=1)
+        return self.running_totals(flagged, **{name: F.col(name).cast("long")})
 
-        With blocks, each block starts from one extra row that carries the earlier blocks' total.
+    def _accumulate(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Turn the named columns into running sums, and add ``group_size``.
+
+        With blocks, each block starts from one extra row that carries the other blocks' totals.
         """
-        rows = rows.withColumns(values)
 
         def summed(window: WindowSpec, last: int = Window.currentRow) -> dict[str, Column]:
             so_far = window.rowsBetween(Window.unboundedPreceding, last)
-            return {name: F.sum(name).over(so_far) for name in values}
+            return {name: F.sum(name).over(so_far) for name in names}
 
+        group = Window.partitionBy(*self.keys)
         if self.block is None:
-            return rows.withColumns(summed(self._window()))
+            return rows.withColumns(
+                summed(self._window()) | {"group_size": F.count("*").over(group)}
+            )
 
         rows = rows.withColumns({"_block": self.block, "_carried": F.lit(False)})
         carried = (
             rows.groupBy(*self.keys, "_block")
-            .agg(*(F.sum(name).alias(name) for name in values))
-            .withColumns(summed(Window.partitionBy(*self.keys).orderBy("_block"), last=-1))
-            .withColumn("_carried", F.lit(True))
+            .agg(F.count("*").alias("group_size"), *(F.sum(name).alias(name) for name in names))
+            .withColumns(summed(group.orderBy("_block"), last=-1))
+            .withColumns({"group_size": F.sum("group_size").over(group), "_carried": F.lit(True)})
         )
         in_block = Window.partitionBy(*self.keys, "_block").orderBy(F.desc("_carried"), *self.order)
         return (
-            rows.unionByName(carried, allowMissingColumns=True)
-            .withColumns(summed(in_block))
+            self._spread(rows.unionByName(carried, allowMissingColumns=True), "_block")
+            .withColumns(summed(in_block) | {"group_size": F.first("group_size").over(in_block)})
             .where(~F.col("_carried"))
             .drop("_block", "_carried")
         )
 
-    def number_runs(
-        self, rows: DataFrame, continues: Callable[[WindowSpec], Column], name: str
-    ) -> DataFrame:
-        """Number each group's runs from 1. ``continues`` compares a row with the one before."""
-        flagged = self.nearby(rows, lambda window: {name: ~holds(continues(window))}, before=1)
-        return self.running_totals(flagged, **{name: F.col(name).cast("long")})
+    def _spread(self, rows: DataFrame, finer: str) -> DataFrame:
+        return rows.repartition(self.tasks, *self.keys, finer) if self.tasks else rows
 
     def _window(self, *finer: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *finer).orderBy(*self.order)
@@ -121,26 +139,45 @@ class Sequences:
 Work = Callable[[DataFrame, Sequences], DataFrame]
 
 
-def along(rows: DataFrame, keys: Sequence[str], order: Order, work: Work) -> DataFrame:
+def along(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    work: Work,
+    thin: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Run ``work`` over groups in any order, splitting just the groups that are crowded.
 
-    Ordinary groups get plain windows, which share one shuffle and one sort. Crowded groups are
-    range-sorted across the cluster and cut into blocks. ``work`` must keep the columns it is given
-    for as long as it uses the sequences.
+    Ordinary groups get plain windows, which share one shuffle and one sort. Crowded groups first
+    go through ``thin``, if given, which may aggregate away rows that make no difference to the
+    result. Those that are still crowded are range-sorted across the cluster and cut into blocks.
+    ``work`` must keep the columns it is given for as long as it uses the sequences.
     """
     ordinary, crowded = split_crowded(rows, keys)
     result = work(ordinary, Sequences(keys, order))
     if crowded is None:
         return result
+    if thin is not None:
+        return result.unionByName(along(stage(thin(crowded)), keys, order, work))
 
+    # Copies compress so well that Spark, going by bytes, would pack them back into one task.
+    size = crowded.count()
+    tasks = min(math.ceil(size / settings.CROWDED_ROWS.of(rows.sparkSession)), _most_tasks(rows))
     # The source partition parts even identical rows, and is the same when a task is retried.
+    ranking = [*keys, *order, "_source"]
     placed = stage(
         crowded.withColumn("_source", F.spark_partition_id())
-        .orderBy(*keys, *order, "_source")
+        .repartitionByRange(tasks, *ranking)
+        .sortWithinPartitions(*ranking)
         .drop("_source")
         .withColumn("_place", F.monotonically_increasing_id())
     )
     # Near the square root, neither a block nor the lane of block ends grows large.
-    block_rows = 4 * math.isqrt(placed.count())
-    in_blocks = Sequences(keys, ["_place"], floor_to("_place", block_rows))
-    return result.unionByName(work(placed, in_blocks).drop("_place"))
+    block = floor_to("_place", 4 * math.isqrt(size))
+    return result.unionByName(
+        work(placed, Sequences(keys, ["_place"], block, tasks)).drop("_place")
+    )
+
+
+def _most_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

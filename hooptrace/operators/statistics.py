@@ -21,23 +21,20 @@ def exact_quantiles(
     and reads off the two ranks around each level.
     """
     values = stage(rows.select(*keys, value).where(F.col(value).isNotNull()))
-    ranked = along(
-        values, keys, [value], lambda part, groups: groups.running_totals(part, rank=F.lit(1))
-    )
 
     def quantile(level: float) -> Column:
-        position = level * (F.col("count") - 1)
+        position = level * (F.col("group_size") - 1)
         below, above = (
-            F.max(F.when(F.col("rank") - 1 == rounded(position), F.col(value)))
-            for rounded in (F.floor, F.ceil)
+            F.max(F.when(F.col("row_no") - 1 == to_whole(position), F.col(value)))
+            for to_whole in (F.floor, F.ceil)
         )
         return below + (above - below) * (position - F.floor(position))
 
     return (
-        ranked.join(values.groupBy(*keys).count(), list(keys))
-        .groupBy(*keys, "count")
+        along(values, keys, [value], lambda part, groups: groups.ranked(part))
+        .groupBy(*keys, "group_size")
         .agg(*(quantile(level).alias(name) for name, level in levels.items()))
-        .drop("count")
+        .drop("group_size")
     )
 
 
@@ -90,6 +87,7 @@ def bootstrap_mean(
         weighted.join(groups.select(*keys, "chunks"), list(keys))
         .withColumn("chunk", F.pmod(F.xxhash64(*identity), "chunks"))
         .withColumn("seed", F.xxhash64(*keys, "chunk"))
+        .repartition(*keys, "chunk")
         .groupBy(*keys, "chunk")
         .applyInPandas(resample, schema)
         .groupBy(*keys, "resample_no")

@@ -21,6 +21,8 @@ from hooptrace.operators.sequences import Sequences, Work, along
 TRACK = ("player_id", "game_id", "quarter")
 TRACK_COLUMNS = (*TRACK, "frame_seq", "game_clock", "x_loc", "y_loc")
 
+_TIE_BREAKS = ("frame_seq", "x_loc", "y_loc")
+
 
 def is_player() -> Column:
     """Whether a camera row shows a player, as opposed to the ball or nobody known."""
@@ -42,14 +44,42 @@ def track_rows(moments: DataFrame) -> DataFrame:
     return filter_players(moments).select(*TRACK_COLUMNS)
 
 
+def _track_order() -> list[Column]:
+    """The clock repeats while play is stopped, so the frame number and the location break ties."""
+    return [F.desc_nulls_last("game_clock"), *nulls_last(*_TIE_BREAKS)]
+
+
 def along_tracks(moments: DataFrame, work: Work) -> DataFrame:
-    """Run ``work`` over every player's tracks.
+    """Run ``work`` over every row of every player's tracks."""
+    return along(track_rows(moments), TRACK, _track_order(), work)
+
+
+def along_live_tracks(moments: DataFrame, work: Work) -> DataFrame:
+    """Like :func:`along_tracks`, for ``work`` that counts nothing while the clock stands.
 
-    The clock repeats while play is stopped, so the frame number and the location break ties.
-    That keeps results independent of the order in which rows are stored.
+    Crowded tracks may then lose such rows early. ``n_rows`` tells how many each row stands for.
     """
-    order = [F.desc_nulls_last("game_clock"), *nulls_last("frame_seq", *LOCATION_FT)]
-    return along(track_rows(moments), TRACK, order, work)
+    rows = track_rows(moments).withColumn("n_rows", F.lit(1).cast("long"))
+    return along(rows, TRACK, _track_order(), work, thin=_ends_of_clock_readings)
+
+
+def _ends_of_clock_readings(rows: DataFrame) -> DataFrame:
+    """Of the rows that share a clock, keep the two that steps lead into and out of."""
+    place = F.struct(
+        *(part for name in _TIE_BREAKS for part in (F.col(name).isNull(), F.col(name)))
+    )
+    first = F.struct(F.min(place).alias("place"), (F.count("*") - 1).alias("n_rows"))
+    last = F.struct(F.max(place).alias("place"), F.lit(1).cast("long").alias("n_rows"))
+    has_clock = F.col("game_clock").isNotNull()
+    return (
+        rows.where(has_clock)
+        .groupBy(*TRACK, "game_clock")
+        .agg(F.array(first, last).alias("ends"))
+        .select(*TRACK, "game_clock", F.inline("ends"))
+        .where(F.col("n_rows") > 0)
+        .select(*TRACK, "game_clock", "n_rows", *(f"place.{name}" for name in _TIE_BREAKS))
+        .unionByName(rows.where(~has_clock))
+    )
 
 
 def step_distance(rows: DataFrame, tracks: Sequences) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-from hooptrace.functions.columns import Operand, column
+from hooptrace.functions.columns import Operand, column, computed_once
 from hooptrace.functions.text import are_plain_numbers, parse_as, split_fields
 from hooptrace.storage import stage
 
@@ -37,7 +37,8 @@ def cast_schema(text: DataFrame, schema: StructType) -> DataFrame:
     """Give text columns the types of ``schema``. Unreadable values become null."""
     numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
     typed = {field.name: parse_as(field.name, field.dataType, F.col("_plain")) for field in schema}
-    return text.withColumn("_plain", are_plain_numbers(*numbers)).withColumns(typed).drop("_plain")
+    is_plain = computed_once(are_plain_numbers(*numbers))
+    return text.withColumn("_plain", is_plain).withColumns(typed).drop("_plain")
 
 
 def _file_layouts(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:

@@ -39,21 +39,25 @@ class PartitionedTable:
             return self.read().join(wanted, name, "left_semi").select(self.schema.fieldNames())
         return self._read(sorted({f"{self.path}/{name}={value}" for (value,) in values}))
 
-    def replace(self, rows: DataFrame, partitions: DataFrame | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: DataFrame | None = None, regroup: bool = True
+    ) -> None:
         """Replace the partitions that occur in ``rows`` or ``partitions``, and no others.
 
         Spark only replaces a partition that it writes a row to. Each of ``partitions`` therefore
         gets a placeholder row, which empties it if ``rows`` has nothing for it.
+
+        ``regroup`` shuffles the rows so that a small partition gets one file and a huge one many.
+        Rows that are still in their order of arrival are grouped well enough without it.
         """
         rows = rows.select(*self.schema.fieldNames(), F.lit(False).alias(_PLACEHOLDER))
         if partitions is not None:
             placeholders = partitions.select(*self.partition_by, F.lit(True).alias(_PLACEHOLDER))
             rows = rows.unionByName(placeholders, allowMissingColumns=True)
-        # Rebalancing gives a small partition one file and shares a huge one out among many tasks.
-        (
-            rows.hint("rebalance", *self.partition_by)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
+        if regroup:
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(
+            self.path, mode="overwrite", partitionBy=list(self.partition_by)
         )
 
     def _read(self, folders: Sequence[str]) -> DataFrame:

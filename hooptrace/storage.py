@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Location:
     """A path on any file system that the cluster's Hadoop configuration knows."""
@@ -69,8 +74,21 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder on shared storage that lasts as long as the application."""
-    return TemporaryFolder(spark, shared_root(spark), f"hooptrace-{label}").path
+    """A new folder on shared storage. It lasts as long as the application or the current scope."""
+    folder = TemporaryFolder(spark, shared_root(spark), f"hooptrace-{label}")
+    scope = _scope.get()
+    return scope.enter_context(folder) if scope else folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back, at the end of the block, the scratch space that was taken inside it.
+
+    Long-running applications need this. DataFrames made inside the block must not be used after it.
+    """
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

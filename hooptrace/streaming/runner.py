@@ -1,7 +1,7 @@
 """Feeding an incremental table from folders in which Parquet files arrive."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hooptrace.jobs.incremental import IncrementalTable, arrival_cuts, received_between
 from hooptrace.sources import schemas
-from hooptrace.storage import Location
+from hooptrace.storage import Location, scratch_scope
 
 
 def start_stream(
@@ -33,18 +33,16 @@ def start_stream(
         )
 
     def apply(rows: DataFrame, batch_no: int) -> None:
-        table.apply(
-            batch_no,
-            {
-                feed: rows.where(F.col("feed") == feed).select(*columns)
-                for feed, columns in table.feeds.items()
-            },
-        )
+        batch = {
+            feed: rows.where(F.col("feed") == feed).select(*columns)
+            for feed, columns in table.feeds.items()
+        }
+        with scratch_scope():
+            table.apply(batch_no, batch)
 
+    merge = partial(DataFrame.unionByName, allowMissingColumns=True)
     writer = (
-        reduce(
-            lambda a, b: a.unionByName(b, allowMissingColumns=True), map(feed_stream, table.feeds)
-        )
+        reduce(merge, map(feed_stream, table.feeds))
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{table.path}/progress")
     )

@@ -172,3 +172,11 @@ def test_scratch_space_is_the_shared_folder_and_a_cluster_must_name_one(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_scope_gives_back_only_its_own_scratch_space(spark):
+    outer = Path(storage.scratch_folder(spark, "outer"))
+    with storage.scratch_scope():
+        inner = Path(storage.scratch_folder(spark, "inner"))
+        assert inner.exists()
+    assert outer.exists() and not inner.exists()

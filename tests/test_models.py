@@ -104,6 +104,17 @@ def test_rebounder_chances_add_up_and_beat_an_even_guess(misses, releases):
     surprise = -np.log(found.query("held_out and got_rebound")[["probability", "even"]]).mean()
     assert surprise["probability"] < 0.98 * surprise["even"]
 
+    shooter_ids = releases.select("game_id", "eventnum", "player_id")
+    rewritten = F.when(
+        F.col("game_id") % 3 == 0, F.col("player_id")
+    ).otherwise(F.col("rebounder_id"))
+    other_outcomes = misses.join(
+        shooter_ids, ["game_id", "eventnum"]
+    ).withColumn("rebounder_id", rewritten)
+    again = shots.rebounder_model(other_outcomes.drop("player_id"), releases).toPandas()
+    both = found.merge(again, on=["game_id", "eventnum", "player_id"], how="left")
+    np.testing.assert_allclose(both["probability_x"], both["probability_y"], rtol=1e-6)
+
     untrained = shots.rebounder_model(misses, releases.where("game_id % 3 = 0")).toPandas()
     sizes = untrained.groupby(["game_id", "eventnum"])["player_id"].transform("size")
     np.testing.assert_allclose(untrained["probability"], 1 / sizes)
