@@ -1,6 +1,6 @@
 """Who has the ball, whom they pass to and who guards them, all from tracking alone."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hooptrace import court
@@ -14,6 +14,7 @@ from hooptrace.functions.geometry import (
 )
 from hooptrace.operators.blocks import consecutive_spans, frame_order, unbroken
 from hooptrace.operators.graphs import page_rank
+from hooptrace.operators.sequences import Sequences
 from hooptrace.operators.tracking import BALL, Tracking
 from hooptrace.storage import stage
 
@@ -97,6 +98,34 @@ def ball_touches(tracking: Tracking) -> DataFrame:
     )
 
 
+def team_possessions(touches: DataFrame, max_loose_seconds: float = 5.0) -> DataFrame:
+    """The spells for which one team keeps the ball, from its :func:`ball_touches`.
+
+    An opponent's touch ends a possession, and so does a ball that is loose or unseen for too long.
+    """
+
+    def stays_with_team(window: WindowSpec) -> Column:
+        loose_frames = F.col("first_frame") - F.lag("last_frame").over(window)
+        same_team = F.col("team_id") == F.lag("team_id").over(window)
+        return same_team & (loose_frames <= max_loose_seconds * court.FRAMES_PER_SECOND)
+
+    touches = stage(touches)
+    frames_held = F.sum(F.col("last_frame") - F.col("first_frame") + 1)
+    return (
+        Sequences.numbered_by(touches, ["game_id"], "first_frame")
+        .number_runs(touches, stays_with_team, "possession_no")
+        .groupBy("game_id", "possession_no", "team_id")
+        .agg(
+            F.min("first_frame").alias("first_frame"),
+            F.max("last_frame").alias("last_frame"),
+            F.count("*").alias("touches"),
+            F.count_distinct("player_id").alias("handlers"),
+            (frames_held / court.FRAMES_PER_SECOND).alias("held_seconds"),
+            F.sum("carried_m").alias("carried_m"),
+        )
+    )
+
+
 def passes(tracking: Tracking) -> DataFrame:
     """Every pass: a touch that a team-mate's soon follows, without the ball going up for a shot."""
     mark = F.struct("frame_seq", "holder")

@@ -81,6 +81,39 @@ def frame_completeness(moments: DataFrame, games: DataFrame) -> DataFrame:
     return schedule.join(per_game, "game_id", "full").fillna(False).fillna(0)
 
 
+def frame_rate_audit(moments: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Each game's frames per second, by the cameras' own time and by the running game clock.
+
+    Every speed assumes the nominal rate, so a game filmed at another is off by the same factor.
+    ``irregular_steps`` counts the frame periods that miss the nominal one by over ``tolerance``.
+    """
+    frames = moments.groupBy("game_id", "frame_seq").agg(
+        F.min("captured_at").alias("captured_at"),
+        F.min("game_clock").cast("double").alias("game_clock"),
+    )
+    timeline = frame_order()
+    clock_fall = F.lag("game_clock").over(timeline) - F.col("game_clock")
+    step = {
+        "is_step": unbroken(-1, timeline),
+        "camera_sec": seconds_between(F.lag("captured_at").over(timeline), "captured_at"),
+        "clock_sec": F.when(clock_fall > 0, clock_fall),
+    }
+    is_irregular = F.abs(F.col("camera_sec") * court.FRAMES_PER_SECOND - 1) > tolerance
+    # A block's one borrowed frame comes first in it and so ends no step.
+    return (
+        assign_blocks(frames, before=1)
+        .withColumns(step)
+        .where("is_step")
+        .groupBy("game_id")
+        .agg(
+            F.count("*").alias("steps"),
+            F.try_divide(F.lit(1), F.avg("camera_sec")).alias("camera_fps"),
+            F.try_divide(F.lit(1), F.avg("clock_sec")).alias("clock_fps"),
+            F.count_if(is_irregular).alias("irregular_steps"),
+        )
+    )
+
+
 def tracking_gaps(tracking: Tracking) -> DataFrame:
     """The holes in each track within a quarter, and the false travel that bridging them adds.
 

@@ -4,11 +4,11 @@ The scorer's log says who took a rebound but not where. The catch is found in th
 the shot-clock reset at which the rebounder is closest to the ball.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooptrace.court import EventType
-from hooptrace.functions.columns import holds, nulls_last
+from hooptrace.functions.columns import add_up, holds, nulls_last
 from hooptrace.functions.geometry import (
     POSITION,
     basket_distance,
@@ -144,6 +144,30 @@ def rebound_loss_audit(moments: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def rebound_shortfall(report: DataFrame, box_score: DataFrame) -> DataFrame:
+    """Each player's rebounds in the scorer's corrected log against those in the rebound report.
+
+    The report misses whatever follows a player's last tracked rebound of a game, and it believes
+    lines that were corrected later, so its ``shortfall`` can go either way.
+    """
+
+    def total(*counts: str) -> Column:
+        return add_up(F.coalesce(F.col(name).cast("long"), F.lit(0)) for name in counts)
+
+    logged = box_score.groupBy("player_id").agg(
+        F.sum(total("offensive", "defensive")).alias("logged")
+    )
+    reported = report.select(
+        "player_id", total("nb_offensive_rebounds", "nb_defensive_rebounds").alias("reported")
+    )
+    return (
+        logged.join(reported, "player_id", "full")
+        .fillna(0, ["logged", "reported"])
+        .withColumn("shortfall", F.col("logged") - F.col("reported"))
+        .withColumn("coverage", F.try_divide("reported", "logged"))
+    )
+
+
 def rebound_chances(locations: DataFrame, tracking: Tracking, reach_m: float = 1.5) -> DataFrame:
     """How often each player is within reach of the ball at a catch, and how often they take it.
 

@@ -1,7 +1,7 @@
 """Finding and undoing the spells in which the cameras mixed up two team-mates.
 
 A mix-up shows as a crossing: from one frame to the next, two tracks leap, each to where the other
-was heading. A second crossing of the same two puts them right again. A lone crossing means that
+just was. A second crossing of the same two puts them right again. A lone crossing means that
 the mix-up was there when tracking began or lasted until it ended, whichever is nearer.
 """
 

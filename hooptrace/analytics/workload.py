@@ -9,7 +9,7 @@ from hooptrace import court, settings
 from hooptrace.functions.columns import holds, sum_where
 from hooptrace.functions.geometry import POSITION, distance, shifted
 from hooptrace.functions.zones import classify_speed_zone
-from hooptrace.operators.blocks import frame_order, unbroken
+from hooptrace.operators.blocks import consecutive_spans, frame_order, unbroken
 from hooptrace.operators.tracking import Tracking
 
 # Borrowing a minute of frames would nearly double a block of the usual length.
@@ -80,6 +80,35 @@ def quarter_pace(moves: DataFrame) -> DataFrame:
     )
 
 
+def clean_speed_zones(
+    tracking: Tracking, width: int = 10, min_run_seconds: float = 1.0
+) -> DataFrame:
+    """Each player's time, metres and sustained runs in the zones they visit, from live moves only.
+
+    Unlike in the zone report, a gap or a stoppage ends a run, a track's last run counts, and a
+    flicker across a zone's limit is too short to be a run.
+    """
+    track = frame_order("player_id")
+    smoothed = F.avg("speed").over(track.rowsBetween(0, width - 1))
+    zoned = (
+        _moves_in_blocks(tracking, after=width - 1)
+        .withColumn("smoothed_speed", F.when(unbroken(width - 1, track), smoothed))
+        .where(F.col("is_own") & F.col("smoothed_speed").isNotNull())
+        .withColumn("speed_zone", classify_speed_zone("smoothed_speed"))
+    )
+    seconds = (F.col("last_frame") - F.col("first_frame") + 1) / court.FRAMES_PER_SECOND
+    return (
+        consecutive_spans(zoned, ["player_id", "speed_zone"], {"move_m": F.sum})
+        .groupBy("player_id", "speed_zone")
+        .agg(
+            F.sum(seconds).alias("seconds"),
+            F.sum("move_m").alias("metres"),
+            F.count_if(seconds >= min_run_seconds).alias("sustained_runs"),
+            F.max(seconds).alias("longest_run_seconds"),
+        )
+    )
+
+
 def acceleration_efforts(tracking: Tracking, threshold: float = 2.0, width: int = 10) -> DataFrame:
     """Count each player's spells of hard speeding up and slowing down.
 

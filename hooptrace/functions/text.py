@@ -32,13 +32,11 @@ def parse_as(text: Operand, data_type: DataType, is_plain: Column | None = None)
         is_number = (is_plain & (value != "")) | is_number
     if is_whole:
         return F.when(is_number, F.substring_index(value, ".", 1)).try_cast(data_type)
-    number = F.when(is_number, value).try_cast(data_type)
     # Held in an array, the number is parsed once and not again for the test against infinity.
-    finite = F.array_remove(
-        F.array_remove(F.array(number), F.lit(math.inf).cast(data_type)),
-        F.lit(-math.inf).cast(data_type),
-    )
-    return F.get(finite, 0)
+    held = F.array(F.when(is_number, value).try_cast(data_type))
+    for infinity in (math.inf, -math.inf):
+        held = F.array_remove(held, F.lit(infinity).cast(data_type))
+    return F.get(held, 0)
 
 
 def are_plain_numbers(*texts: Operand) -> Column:
@@ -62,9 +60,8 @@ def split_fields(line: Operand) -> Column:
 
     text = column(line)
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(text.contains('"'), F.transform(raw_fields, unquote)).otherwise(
-        F.split(text, ",")
-    )
+    unquoted = F.transform(raw_fields, unquote)
+    return F.when(text.contains('"'), unquoted).otherwise(F.split(text, ","))
 
 
 def clock_to_seconds(clock: Operand) -> Column:

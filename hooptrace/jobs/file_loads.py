@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from hooptrace.functions.columns import computed_once, holds
 from hooptrace.functions.text import are_plain_numbers, parse_as
@@ -20,8 +20,7 @@ class FeedTable:
 
     Each load adds the rows of its new files in a few large Parquet files, a receipt for each file,
     and the ids of the earlier deliveries that they replace. Reading leaves those out, so nothing is
-    ever rewritten. A load counts once it is marked as finished; the next overwrites one that is
-    not.
+    ever rewritten. A load counts only once it is marked as finished.
     """
 
     def __init__(self, spark: SparkSession, folder: str, feed: str):
@@ -34,16 +33,13 @@ class FeedTable:
 
     def load(self, files: DataFrame) -> DataFrame:
         """Store the files that are newer than what is stored under their name; return all rows."""
-        is_old = holds(deliveries.delivery_rank() <= F.col("latest"))
-        latest = F.max(deliveries.delivery_rank()).alias("latest")
+        rank = deliveries.delivery_rank()
+        receipts = self._stored("receipts", _RECEIPT)
+        loaded = receipts.groupBy("file_name").agg(F.max(rank).alias("latest"))
         news = stage(
             deliveries.current_files(files, self._feed)
-            .join(
-                self._stored("receipts", _RECEIPT).groupBy("file_name").agg(latest),
-                "file_name",
-                "left",
-            )
-            .where(~is_old)
+            .join(loaded, "file_name", "left")
+            .where(~holds(rank <= F.col("latest")))
         )
         if not news.isEmpty():
             load_no = str(len(self._finished_loads()))
@@ -89,21 +85,18 @@ def with_minutes_status(minutes: DataFrame) -> DataFrame:
 
 def _faulty_lines_of(files: DataFrame, schema: StructType) -> DataFrame:
     numbers = [field for field in schema if isinstance(field.dataType, NumericType)]
-    unreadable = [
-        F.when(
-            (F.col(field.name) != "")
-            & parse_as(field.name, field.dataType, F.col("is_plain")).isNull(),
-            field.name,
-        )
-        for field in numbers
-    ]
+
+    def name_if_unreadable(field: StructField) -> Column:
+        number = parse_as(field.name, field.dataType, F.col("is_plain"))
+        return F.when((F.col(field.name) != "") & number.isNull(), field.name)
+
+    unreadable = map(name_if_unreadable, numbers)
     has_bad_number = F.size("bad_columns") > 0
+    bad_numbers = F.concat(F.lit("bad number in "), F.array_join("bad_columns", ", "))
     reason = F.concat_ws(
         "; ",
         F.when(F.col("is_ragged"), "wrong number of fields"),
-        F.when(
-            has_bad_number, F.concat(F.lit("bad number in "), F.array_join("bad_columns", ", "))
-        ),
+        F.when(has_bad_number, bad_numbers),
     )
     return (
         deliveries.text_rows(files, schema.fieldNames())
@@ -145,7 +138,7 @@ def audit_files(files: DataFrame, folder: str) -> DataFrame:
             F.sum(F.size("bad_columns")).alias("bad_numbers"),
         )
     )
-    data_lines = F.filter(F.split("body", "\r?\n"), lambda line, index: (index > 0) & (line != ""))
+    data_lines = F.filter(deliveries.body_lines(), deliveries.is_data_line)
     outlines = stage(
         files.withColumn("is_readable", F.col("body").isNotNull())
         .fillna("", "body")

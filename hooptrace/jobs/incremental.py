@@ -51,6 +51,13 @@ class IncrementalTable(ABC):
     def read(self) -> DataFrame:
         """What the table holds now."""
 
+    def progress_folder(self, feeder: str) -> str:
+        """Where ``feeder`` keeps its progress. A second feeder would reuse its batch numbers."""
+        others = set(Location(self.spark, f"{self.path}/progress").names()) - {feeder}
+        if others:
+            raise ValueError(f"{self.path} is already fed by {others.pop()}, not by {feeder}")
+        return f"{self.path}/progress/{feeder}"
+
     def _game_group(self) -> Column:
         return floor_to("game_id", self.games_per_partition).alias(GAME_GROUP)
 
@@ -138,7 +145,8 @@ def catch_up(
     an interrupted batch with the same rows, skips the finished ones, and goes on with newer rows.
     The sources may only grow by rows that were received later than all those they already hold.
     """
-    planned, finished = (f"{table.path}/batches/{state}" for state in ("planned", "finished"))
+    progress = table.progress_folder("batches")
+    planned, finished = f"{progress}/planned", f"{progress}/finished"
     cuts = sorted(int(name) for name in Location(table.spark, planned).names())
     cuts += arrival_cuts(sources, batches, after=max(cuts, default=None))
     done = set(Location(table.spark, finished).names())

@@ -27,10 +27,9 @@ def _cases(tracking: Tracking) -> DataFrame:
 
     def measured(axis: str, span: int) -> Column:
         per_second = court.FRAMES_PER_SECOND / span
-        is_possible = distance(
-            POSITION, position_of(f"back_{span}")
-        ) * per_second < court.SPEED_LIMIT
-        return F.when(is_possible, (F.col(axis) - F.col(f"back_{span}")[axis]) * per_second)
+        back = F.col(f"back_{span}")
+        speed = distance(POSITION, position_of(back)) * per_second
+        return F.when(speed < court.SPEED_LIMIT, (F.col(axis) - back[axis]) * per_second)
 
     velocities = {
         f"{axis}_over_{span}": F.coalesce(
@@ -76,9 +75,7 @@ def position_forecast(tracking: Tracking) -> DataFrame:
     ]
     farthest_m = court.SPEED_LIMIT * HORIZON_FRAMES / court.FRAMES_PER_SECOND
     is_plausible = distance(POSITION, position_of("outcome")) < farthest_m
-    training = cases.where(~F.col("held_out") & is_plausible).select(
-        F.inline(F.array(*per_axis))
-    )
+    training = cases.where(~F.col("held_out") & is_plausible).select(F.inline(F.array(*per_axis)))
     inputs = [F.col("features")[index] for index in range(len(_SPANS) + 1)]
     weights = least_squares(training, inputs, F.col("shift"))
 

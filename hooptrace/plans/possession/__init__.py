@@ -21,6 +21,11 @@ def ball_touches(spark: SparkSession, season: str) -> DataFrame:
     return possession.ball_touches(read_tracking(spark, season))
 
 
+def team_possessions(spark: SparkSession, season: str) -> DataFrame:
+    """The spells for which one team keeps the ball, and how it shares the ball in them."""
+    return possession.team_possessions(ball_touches(spark, season))
+
+
 def pass_list(spark: SparkSession, season: str) -> DataFrame:
     """Every single pass, with the frame in which it left the passer."""
     return possession.passes(read_tracking(spark, season))

@@ -11,6 +11,11 @@ def frame_completeness(spark: SparkSession, season: str) -> DataFrame:
     return quality.frame_completeness(*read_tables(spark, season, "moments", "games"))
 
 
+def frame_rate_audit(spark: SparkSession, season: str) -> DataFrame:
+    """Whether each game was really filmed at the rate that all speeds assume."""
+    return quality.frame_rate_audit(read_table(spark, season, "moments"))
+
+
 def tracking_gaps(spark: SparkSession, season: str) -> DataFrame:
     """The holes in each track, and the false travel that bridging them adds."""
     return quality.tracking_gaps(read_tracking(spark, season))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hooptrace.analytics import rebounds, shots
+from hooptrace.analytics.events import rebound_box_score
 from hooptrace.plans.events import latest_events, miss_rebound_pairs
 from hooptrace.sources.season import read_table, read_tables, read_tracking
 
@@ -33,6 +34,12 @@ def rebound_loss_audit(spark: SparkSession, season: str) -> DataFrame:
     return rebounds.rebound_loss_audit(*read_tables(spark, season, "moments", "play_by_play"))
 
 
+def rebound_shortfall(spark: SparkSession, season: str) -> DataFrame:
+    """How many of each player's logged rebounds the rebound report accounts for."""
+    report = rebounds.rebounds(*read_tables(spark, season, "moments", "play_by_play"))
+    return rebounds.rebound_shortfall(report, rebound_box_score(latest_events(spark, season)))
+
+
 def rebound_chances(spark: SparkSession, season: str) -> DataFrame:
     """How often each player is within reach of a rebound, and how often they win it."""
     return rebounds.rebound_chances(rebound_locations(spark, season), read_tracking(spark, season))

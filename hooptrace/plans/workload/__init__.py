@@ -23,6 +23,11 @@ def clean_distance_per_player(spark: SparkSession, season: str) -> DataFrame:
     return distance.clean_distance_per_player(_moves(spark, season), distance_report(spark, season))
 
 
+def clean_speed_zones(spark: SparkSession, season: str) -> DataFrame:
+    """Each player's time, metres and runs of a second or more per zone, without glitches."""
+    return workload.clean_speed_zones(read_tracking(spark, season))
+
+
 def quarter_pace(spark: SparkSession, season: str) -> DataFrame:
     """Each player's pace quarter by quarter, and how much is left in the second half."""
     return workload.quarter_pace(_moves(spark, season))

@@ -29,6 +29,9 @@ BLOCK_LENGTH = Setting("spark.hooptrace.blockLength", 2048)
 # The most keys that are listed in a filter. Longer lists are handled without listing them.
 LISTED_KEYS = Setting("spark.hooptrace.listedKeys", 10_000)
 
+# A delivered file of more bytes than this is parsed by many tasks.
+LARGE_FILE_BYTES = Setting("spark.hooptrace.largeFileBytes", 2 * 1024 * 1024)
+
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Otherwise a skewed join stays unsplit whenever splitting it costs a further shuffle.
@@ -37,7 +40,7 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Incremental and iterative jobs repeat more plan shapes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording where each column was built triples the calls from Python to the JVM.
+    # Recording where each column was built adds many calls from Python to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

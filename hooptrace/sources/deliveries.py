@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hooptrace import settings
 from hooptrace.functions.text import split_fields
 from hooptrace.operators.ranking import first_per_key
 from hooptrace.sources.csv_folder import bound_fields, cast_schema, column_places, header_names
@@ -31,28 +32,42 @@ def current_files(files: DataFrame, feed: str) -> DataFrame:
     return first_per_key(readable, ["file_name"], [delivery_rank().desc()])
 
 
+def body_lines(limit: int = -1) -> Column:
+    """A file's lines, whichever way they end. With a ``limit``, the last holds all the rest."""
+    return F.split("body", "\r?\n", limit)
+
+
+def is_data_line(line: Column, index: Column) -> Column:
+    """Whether the line at this index, counted from 0, is neither the header nor empty."""
+    return (index > 0) & (line != "")
+
+
 def with_header(files: DataFrame) -> DataFrame:
     """Add ``header``, the lower-cased names on each file's first line."""
-    first_line = F.split("body", "\r?\n", 2)[0]
-    return files.withColumn("header", header_names(first_line))
+    return files.withColumn("header", header_names(body_lines(limit=2)[0]))
 
 
 def text_rows(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per non-empty data line of the files, with the columns ``names`` as text.
 
     ``line_no`` counts from the header, which is line 1. ``line`` is the line as delivered, and
-    ``is_ragged`` tells whether it has more or fewer fields than the header.
+    ``is_ragged`` tells whether it has more or fewer fields than the header. The lines of a large
+    file are shared out among tasks before they are parsed.
     """
-    layouts = with_header(files).select(
-        "file_id",
-        "file_name",
-        "body",
-        column_places("header", names).alias("places"),
-        F.size("header").alias("width"),
-    )
+
+    def lines_of(some_files: DataFrame) -> DataFrame:
+        layouts = with_header(some_files).withColumns(
+            {"places": column_places("header", names), "width": F.size("header")}
+        )
+        numbered = F.posexplode(body_lines()).alias("index", "line")
+        return layouts.select("file_id", "file_name", "places", "width", numbered)
+
+    is_large = F.octet_length("body") > settings.LARGE_FILE_BYTES.of(files.sparkSession)
+    shared_out = lines_of(files.where(is_large)).repartition("file_id", "index")
     return (
-        layouts.select("*", F.posexplode(F.split("body", "\r?\n")).alias("index", "line"))
-        .where((F.col("index") > 0) & (F.col("line") != ""))
+        lines_of(files.where(~is_large))
+        .unionByName(shared_out)
+        .where(is_data_line(F.col("line"), F.col("index")))
         .withColumn("fields", split_fields("line"))
         .select(
             "file_id",

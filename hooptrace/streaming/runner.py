@@ -44,7 +44,7 @@ def start_stream(
     writer = (
         reduce(merge, map(feed_stream, table.feeds))
         .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{table.path}/progress")
+        .option("checkpointLocation", table.progress_folder("stream"))
     )
     return (writer.trigger(availableNow=True) if until_caught_up else writer).start()
 

@@ -121,6 +121,8 @@ def test_a_stream_resumes_after_a_failure_without_losing_or_repeating_rows(
     assert tuples(stored.read(), "n_rows", "metres") == [(3, pytest.approx(2))]
     with pytest.raises(FileExistsError):
         replay(stored, {"moments": spark.read.parquet(inbox)})
+    with pytest.raises(ValueError, match="already fed by stream"):
+        catch_up(stored, {"moments": spark.read.parquet(inbox)})
 
 
 def test_a_correction_takes_a_rebound_back(spark, tmp_path):

@@ -16,6 +16,7 @@ QUERIES = all_queries()
 STRAINED = {
     settings.CROWDED_ROWS.key: "60",
     settings.BLOCK_LENGTH.key: "7",
+    settings.LARGE_FILE_BYTES.key: "20000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     "spark.sql.shuffle.partitions": "3",
