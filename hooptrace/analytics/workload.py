@@ -59,9 +59,8 @@ def live_moves(tracking: Tracking) -> DataFrame:
 def quarter_pace(moves: DataFrame) -> DataFrame:
     """Each player's mean speed per quarter, and how their second halves compare with the first."""
     quarter = F.col("quarter")
-    periods = {
-        f"q{number}": quarter == number for number in range(1, 5)
-    } | {"overtime": quarter >= 5}
+    periods = {f"q{number}": quarter == number for number in range(1, 5)}
+    periods["overtime"] = quarter >= 5
     per_game = moves.groupBy("player_id", "game_id").agg(
         *(sum_where(period, "speed").alias(f"{name}_sum") for name, period in periods.items()),
         *(F.count_if(period).alias(f"{name}_moves") for name, period in periods.items()),

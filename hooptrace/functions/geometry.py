@@ -26,8 +26,7 @@ def shifted(point: Point, rows: int, window: WindowSpec) -> Point:
 
 
 def _squared_gaps(a: Point, b: Point) -> list[Column]:
-    gaps = [column(one) - column(other) for one, other in zip(a, b)]
-    return [gap * gap for gap in gaps]
+    return [F.pow(column(one) - column(other), 2) for one, other in zip(a, b)]
 
 
 def distance(a: Point, b: Point) -> Column:

@@ -60,9 +60,8 @@ def attack_shapes(events: DataFrame, tracking: Tracking) -> DataFrame:
         )
         return F.concat(facing_basket(sample["ball"]), F.flatten(five))
 
-    same_five = F.size(
-        F.array_distinct(F.transform("samples", lambda sample: sample["attackers"]["player_id"]))
-    ) == 1
+    lineups = F.transform("samples", lambda sample: sample["attackers"]["player_id"])
+    same_five = F.size(F.array_distinct(lineups)) == 1
     return (
         sample_plays(frames, moment, _MOMENTS, court.FRAMES_PER_SECOND)
         .where(same_five)

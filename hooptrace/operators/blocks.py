@@ -6,7 +6,6 @@ block's own rows from the borrowed ones, and results are kept for own rows only.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from hooptrace import settings
 from hooptrace.functions.columns import Operand, column, floor_to, holds
 
 BLOCK = ("game_id", "block")
+_TRACK_BLOCK = ("player_id", *BLOCK)
 
 # An aggregate such as sum, min or max, which gives the same result when applied in two stages.
 Mergeable = Callable[[str], Column]
@@ -104,10 +104,9 @@ def frames_of_spans(spans: DataFrame) -> DataFrame:
     length = settings.BLOCK_LENGTH.of(spans.sparkSession)
     start = F.col("_start")
     end = F.least(start + length - 1, F.col("last_frame"))
+    starts = F.sequence("first_frame", "last_frame", F.lit(length))
     return (
-        spans.withColumn(
-            "_start", F.explode(F.sequence("first_frame", "last_frame", F.lit(length)))
-        )
+        spans.withColumn("_start", F.explode(starts))
         .repartition("game_id", "_start")
         .withColumn("frame_seq", F.explode(F.sequence(start, end)))
         .drop("_start")
@@ -125,24 +124,30 @@ def map_track_blocks(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, waiting_rows = [], 0
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                waiting.append(batch)
-                waiting_rows += batch.num_rows
-            if not waiting_rows or (batch is not None and waiting_rows < rows_at_once):
-                continue
-            table = pa.Table.from_batches(waiting)
-            columns = {name: table[name].to_numpy() for name in table.column_names}
-            opens_track = np.r_[True, np.any([np.diff(columns[key]) != 0 for key in track], axis=0)]
-            columns["opens_piece"] = opens_track | np.r_[True, np.diff(columns["frame_seq"]) != 1]
-            # The last track may go on in the next batch, so it waits for that.
-            ready = waiting_rows if batch is None else np.flatnonzero(opens_track)[-1]
-            if ready:
-                yield pa.record_batch(
-                    work({name: values[:ready] for name, values in columns.items()})
-                )
-            waiting, waiting_rows = table.slice(ready).to_batches(), waiting_rows - ready
-
-    track = ("player_id", *BLOCK)
-    return rows.sortWithinPartitions(*track, "frame_seq").mapInArrow(run, schema)
+        for tracks in _whole_tracks(batches, rows_at_once):
+            columns = {name: tracks[name].to_numpy() for name in tracks.column_names}
+            skips_frames = np.r_[True, np.diff(columns["frame_seq"]) != 1]
+            columns["opens_piece"] = _opens_track(tracks) | skips_frames
+            yield pa.record_batch(work(columns))
+
+    return rows.sortWithinPartitions(*_TRACK_BLOCK, "frame_seq").mapInArrow(run, schema)
+
+
+def _opens_track(rows: pa.Table) -> np.ndarray:
+    changes = [np.diff(rows[key].to_numpy()) != 0 for key in _TRACK_BLOCK]
+    return np.r_[True, np.any(changes, axis=0)]
+
+
+def _whole_tracks(batches: Iterator[pa.RecordBatch], rows_at_once: int) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that none ends in the middle of a player's rows of a block."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows_at_once:
+            rows = pa.Table.from_batches(waiting)
+            last_start = np.flatnonzero(_opens_track(rows))[-1]
+            if last_start:
+                yield rows.slice(0, last_start)
+                waiting = rows.slice(last_start).to_batches()
+    if sum(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)

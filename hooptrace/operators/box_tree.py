@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hooptrace.storage import stage
@@ -24,7 +25,7 @@ from hooptrace.storage import stage
 _CUT_AXES = 2
 _SLICES = 4
 
-_PROBES_AT_ONCE = 2048
+_PROBES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True, eq=False)
@@ -113,15 +114,17 @@ class BoxTree:
     ) -> DataFrame:
         """Show ``visit`` each box's probes with its contents, a much-visited box in many shards."""
         place = [*self.keys, box]
-        demand = probes.groupBy(place).agg(F.ceil(F.count("*") / _PROBES_AT_ONCE).alias("shards"))
-        visitors = probes.join(demand, place).withColumn(
-            "shard", F.pmod(F.xxhash64("point"), "shards")
-        )
-        copies = contents.join(stage(visitors.select(*place, "shard").distinct()), place)
+        shards = F.ceil(F.count("*") / _PROBES_AT_ONCE).alias("shards")
+        demand = stage(probes.groupBy(place).agg(shards))
+        one_shard = F.pmod(F.xxhash64("point"), "shards")
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+        visitors = probes.join(demand, place).withColumn("shard", one_shard).drop("shards")
+        copies = contents.join(demand, place).withColumn("shard", every_shard).drop("shards")
+        nothing = to_arrow_schema(schema).empty_table()
         return (
             visitors.groupBy(*place, "shard")
             .cogroup(copies.groupBy(*place, "shard"))
-            .applyInArrow(lambda left, right: visit(left, right), schema)
+            .applyInArrow(lambda left, right: visit(left, right) if len(left) else nothing, schema)
         )
 
 
@@ -149,6 +152,7 @@ def _matrix(points: pa.ChunkedArray) -> np.ndarray:
 
 
 def _length(gaps: Iterable[np.ndarray]) -> np.ndarray:
+    """The Euclidean length over the axes, to which a NaN adds nothing."""
     return np.sqrt(sum(np.fmax(gap * gap, 0) for gap in gaps))
 
 
@@ -160,19 +164,33 @@ def _smallest(distances: np.ndarray, count: int) -> np.ndarray:
     """Each row's ``count``-th smallest value; infinite if it has fewer."""
     if distances.shape[1] < count:
         return np.full(len(distances), np.inf)
+    if count == 1:
+        return distances.min(axis=1)
     return np.partition(distances, count - 1, axis=1)[:, count - 1]
 
 
+def _sure_reach(sides: list[tuple[np.ndarray, np.ndarray]], count: int) -> np.ndarray:
+    """How far to look for ``count`` points of a box, given the offsets to its sides on each axis.
+
+    The far corner takes in all of them. A point touches every face of the box, so for a single
+    point the far end of the best face will do.
+    """
+    far = [np.minimum(below, above) for below, above in sides]
+    if count > 1:
+        return _length(far)
+    faces = [[*far[:axis], np.maximum(*side), *far[axis + 1 :]] for axis, side in enumerate(sides)]
+    return np.min([_length(face) for face in faces], axis=0)
+
+
 def _enter_boxes(columns: list[str], count: int, probes: pa.Table, boxes: pa.Table) -> pa.Table:
-    """Each probe with the boxes in its radius, which the far corner of a full box can shrink."""
+    """Each probe with the boxes in its radius, which any box with enough points can shrink."""
     sides = [
         (low - axis[:, None], axis[:, None] - high)
         for axis, low, high in zip(*map(_matrix, (probes["point"], boxes["low"], boxes["high"])))
     ]
     near_side = _length(np.maximum(np.maximum(below, above), 0) for below, above in sides)
-    far_corner = _length(np.minimum(below, above) for below, above in sides)
-    sure_reach = np.where(boxes["size"].to_numpy() >= count, far_corner, np.inf).min(axis=1)
-    radius = np.minimum(probes["radius"].to_numpy(), sure_reach)
+    reach = np.where(boxes["size"].to_numpy() >= count, _sure_reach(sides, count), np.inf)
+    radius = np.minimum(probes["radius"].to_numpy(), reach.min(axis=1))
     probe, box = np.nonzero(near_side <= radius[:, None])
     entering = {name: probes[name].take(probe) for name in columns} | {"radius": radius[probe]}
     return pa.table(entering | {name: boxes[name].take(box) for name in ("node", "is_leaf")})

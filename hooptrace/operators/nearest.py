@@ -4,6 +4,7 @@ A point is an ``array<double>`` column named ``point``. An axis that either of t
 adds nothing to their distance.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,7 @@ def nearest_point(
     Larger groups are searched through a :class:`BoxTree`.
     """
     keys = list(keys)
-    spots = targets.select(*keys, "point").distinct()
+    spots = targets.select(*keys, "point").dropna(subset=keys).distinct()
     crowded = spots.groupBy(keys).count().where(F.col("count") > leaf_size)
     if crowded.isEmpty():
         return _nearest_in_array(probes, spots, keys)
@@ -41,10 +42,9 @@ def nearest_point(
     )
     asking = probes.join(crowded, keys, "left_semi")
     tree = BoxTree.build(spots.join(crowded, keys, "left_semi"), keys, 2, leaf_size)
+    unbounded = F.lit(math.inf).alias("radius")
     found = (
-        tree.search(
-            asking.select(*keys, "point", F.lit(float("inf")).alias("radius")).distinct(), 1
-        )
+        tree.search(asking.select(*keys, "point", unbounded).distinct(), 1)
         .groupBy(*keys, "point")
         .agg(F.min(F.struct("distance", "found.point")).alias("nearest"))
     )
@@ -56,12 +56,9 @@ def _nearest_in_array(probes: DataFrame, spots: DataFrame, keys: list[str]) -> D
     least = F.array_min("_gaps")
     spot = F.get("_spots", F.array_position("_gaps", least).cast("int") - 1)
     nearest = F.when(least.isNotNull(), F.struct(least.alias("distance"), spot.alias("point")))
+    packed = spots.groupBy(keys).agg(F.sort_array(F.collect_list("point")).alias("_spots"))
     return (
-        probes.join(
-            spots.groupBy(keys).agg(F.sort_array(F.collect_list("point")).alias("_spots")),
-            keys,
-            "left",
-        )
+        probes.join(packed, keys, "left")
         .withColumn("_gaps", gaps)
         .select(*probes.columns, nearest.alias("nearest"))
     )

@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hooptrace import settings
@@ -110,9 +110,8 @@ class Sequences:
 
         group = Window.partitionBy(*self.keys)
         if self.block is None:
-            return rows.withColumns(
-                summed(self._window()) | {"group_size": F.count("*").over(group)}
-            )
+            size = F.count("*").over(group)
+            return rows.withColumns(summed(self._window()) | {"group_size": size})
 
         rows = rows.withColumns({"_block": self.block, "_carried": F.lit(False)})
         carried = (
@@ -160,9 +159,8 @@ def along(
     if thin is not None:
         return result.unionByName(along(stage(thin(crowded)), keys, order, work))
 
-    # Copies compress so well that Spark, going by bytes, would pack them back into one task.
     size = crowded.count()
-    tasks = min(math.ceil(size / settings.CROWDED_ROWS.of(rows.sparkSession)), _most_tasks(rows))
+    tasks = _tasks_for(size, rows.sparkSession)
     # The source partition parts even identical rows, and is the same when a task is retried.
     ranking = [*keys, *order, "_source"]
     placed = stage(
@@ -173,11 +171,11 @@ def along(
         .withColumn("_place", F.monotonically_increasing_id())
     )
     # Near the square root, neither a block nor the lane of block ends grows large.
-    block = floor_to("_place", 4 * math.isqrt(size))
-    return result.unionByName(
-        work(placed, Sequences(keys, ["_place"], block, tasks)).drop("_place")
-    )
+    in_blocks = Sequences(keys, ["_place"], floor_to("_place", 4 * math.isqrt(size)), tasks)
+    return result.unionByName(work(placed, in_blocks).drop("_place"))
 
 
-def _most_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _tasks_for(rows: int, spark: SparkSession) -> int:
+    """A number of tasks by rows. Spark goes by bytes, and a flood of copies compresses to few."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(math.ceil(rows / settings.CROWDED_ROWS.of(spark)), most)

@@ -96,9 +96,8 @@ def _camera_rows(rng, game):
                     yield row | {"y_loc": 25.0}
     # A track whose clock is dead, flooded with copies.
     for frame in range(6):
-        yield from [
-            moment(frame, 9, frame / 2, game_id=game, game_clock=None)
-        ] * (1 + 14 * (frame % 2))
+        copies = 15 if frame % 2 else 1
+        yield from [moment(frame, 9, frame / 2, game_id=game, game_clock=None)] * copies
 
 
 def _log_lines(rng, game):

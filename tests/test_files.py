@@ -41,7 +41,7 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     folder = write_files(
         tmp_path / "minutes",
         plain="game_id,player_id,sec\n1,2,3.5\n\n004,5.0,NA\n6\n",
-        shuffled='﻿SEC,note,"PLAYER_ID",GAME_ID,sec\r\n7,"a,b",8,9,99,surplus\r\n',
+        shuffled='\ufeffSEC,note,"PLAYER_ID",GAME_ID,sec\r\n7,"a,b",8,9,99,surplus\r\n',
         partial="player_id\n10\n",
         only_header="sec,game_id\n",
         empty="",
@@ -116,9 +116,8 @@ def test_a_load_that_stopped_leaves_no_rows(spark, tmp_path, monkeypatch):
     with failing_once(monkeypatch, Location, "touch"):
         stored.load(table(spark, "csv_files", [delivery(1, "a", "1,7,10")]))
     assert stored.read().isEmpty()
-    assert tuples(
-        stored.load(table(spark, "csv_files", [delivery(2, "b", "2,7,20")])), "file_id"
-    ) == [(2,)]
+    loaded = stored.load(table(spark, "csv_files", [delivery(2, "b", "2,7,20")]))
+    assert tuples(loaded, "file_id") == [(2,)]
 
 
 def test_faulty_lines_are_quarantined_with_their_reason(spark, tmp_path):

@@ -48,9 +48,8 @@ def test_positions_are_upserted_and_unusable_rows_quarantined(spark, tmp_path):
     assert (
         tuples(stored.read(), "frame_seq", "x_m") == [(0, pytest.approx(2)), (1, pytest.approx(1))]
     )
-    assert tuples(
-        stored.quarantined(), "frame_seq", "reason", "batch_no"
-    ) == [(1, "player_id,y_loc", 1)]
+    rejected = tuples(stored.quarantined(), "frame_seq", "reason", "batch_no")
+    assert rejected == [(1, "player_id,y_loc", 1)]
 
 
 def test_a_repeated_line_is_no_new_version_of_an_event(spark, tmp_path):
@@ -91,9 +90,8 @@ def test_catching_up_resumes_after_a_stop_and_goes_on_with_newer_rows(spark, tmp
     with failing_once(monkeypatch, LiveGameDistance, "derive", call_no=2):
         catch_up(stored, sources(6))
     assert tuples(stored.read(), "n_rows") == [(2,)]
-    assert tuples(
-        catch_up(stored, sources(8), batches=1), "n_rows", "metres"
-    ) == [(8, pytest.approx(7))]
+    resumed = catch_up(stored, sources(8), batches=1)
+    assert tuples(resumed, "n_rows", "metres") == [(8, pytest.approx(7))]
     monkeypatch.delattr(LiveGameDistance, "derive")
     assert tuples(catch_up(stored, sources(8)), "n_rows") == [(8,)]
 

@@ -52,9 +52,8 @@ def test_movement_clusters_are_tight_and_numbered_by_their_first_player(profiles
 @pytest.mark.parametrize("count", [0, 1, 3, 4])
 def test_few_players_each_form_their_own_cluster(profiles, count):
     found = players.player_movement_clusters(profiles.orderBy("player_id").limit(count))
-    assert [
-        label for _, label in tuples(found, "player_id", "cluster_no")
-    ] == list(range(1, count + 1))
+    labels = [label for _, label in tuples(found, "player_id", "cluster_no")]
+    assert labels == list(range(1, count + 1))
 
 
 def test_roles_are_predicted_for_held_out_players_without_their_labels(spark, season, profiles):
@@ -74,9 +73,8 @@ def test_roles_are_predicted_for_held_out_players_without_their_labels(spark, se
 )
 def test_only_roles_that_were_seen_are_predicted(spark, season, profiles, known, predicted):
     register = read_table(spark, season, "players").where(F.col("listed_role").isin(*known))
-    assert {
-        row.predicted_role for row in players.player_role_model(profiles, register).collect()
-    } == predicted
+    found = players.player_role_model(profiles, register).collect()
+    assert {row.predicted_role for row in found} == predicted
 
 
 def test_shot_chances_rank_held_out_shots_without_their_outcomes(releases):
@@ -91,9 +89,8 @@ def test_shot_chances_rank_held_out_shots_without_their_outcomes(releases):
 
     flipped = releases.withColumn("made", F.col("made") != (F.col("game_id") % 3 == 0))
     assert_same_rows(shots.shot_make_model(flipped).drop("made"), found.drop("made"))
-    assert {
-        row.make_probability for row in shots.shot_make_model(releases.where("made")).collect()
-    } == {0.5}
+    only_makes = shots.shot_make_model(releases.where("made")).collect()
+    assert {row.make_probability for row in only_makes} == {0.5}
 
 
 def test_rebounder_chances_add_up_and_beat_an_even_guess(misses, releases):

@@ -29,9 +29,8 @@ def operators(plan):
 @pytest.mark.parametrize("report", [reports.distance_report, reports.speed_zone_report])
 def test_track_reports_shuffle_and_sort_the_feed_once(plan_of, report):
     plan = plan_of(report)
-    assert [
-        keys for keys in shuffle_keys(plan) if "quarter" in keys
-    ] == [["player_id", "game_id", "quarter"]]
+    track_shuffles = [keys for keys in shuffle_keys(plan) if "quarter" in keys]
+    assert track_shuffles == [["player_id", "game_id", "quarter"]]
     assert operators(plan).count("Sort") == 1
     assert "GreaterThan(player_id,-1)" in plan
     assert not re.search("radius|shot_clock|captured_at", plan)

@@ -71,9 +71,8 @@ def test_spans_are_joined_across_blocks_and_unfold_again(rows):
             numbers, values = zip(*(row for _, row in span))
             expected.append((key, numbers[0], numbers[-1], sum(values)))
     assert tuples(spans) == expected
-    assert tuples(
-        frames_of_spans(spans), "game_id", "frame_seq"
-    ) == tuples(rows, "game_id", "frame_seq")
+    frame = ("game_id", "frame_seq")
+    assert tuples(frames_of_spans(spans), *frame) == tuples(rows, *frame)
 
 
 def test_only_crowded_groups_are_set_apart(spark, rows):
