@@ -20,7 +20,7 @@ from hooptrace.operators.tracks import (
 
 SMOOTHING_WIDTH = 10
 
-_TRACK_COLUMNS = ("game_id", "quarter", "player_id")
+_TRACK_KEY = ("game_id", "quarter", "player_id")
 
 
 def smoothed_speeds(rows: DataFrame, tracks: Sequences) -> DataFrame:
@@ -40,7 +40,7 @@ def _numbered_frames(rows: DataFrame, tracks: Sequences) -> DataFrame:
 def smoothed_speed_frames(moments: DataFrame) -> DataFrame:
     """Every row that the zone report counts, with its speeds, zone, step and end-of-run flag."""
     return along_live_tracks(moments, _numbered_frames).select(
-        *_TRACK_COLUMNS,
+        *_TRACK_KEY,
         "row_no",
         "frame_seq",
         "game_clock",
@@ -124,7 +124,7 @@ def speed_runs(moments: DataFrame) -> DataFrame:
     """Every unbroken stretch of a track in one zone. ``counted`` is false for a track's last."""
     return (
         along_live_tracks(moments, _numbered_frames)
-        .groupBy(*_TRACK_COLUMNS, "run_no", "speed_zone")
+        .groupBy(*_TRACK_KEY, "run_no", "speed_zone")
         .agg(
             F.min_by("frame_seq", "row_no").alias("first_frame"),
             F.max_by("frame_seq", "row_no").alias("last_frame"),
@@ -164,9 +164,8 @@ def speed_zone_sensitivity(moments: DataFrame, widths: Sequence[int] = (1, 5, 10
             F.struct(F.lit(width).alias("width"), F.col(f"mean_{width}").alias("smoothed_speed"))
             for width in widths
         ]
-        return assign_zones(
-            rows.select("*", F.inline(F.array(*variants))), tracks.split_by("width")
-        )
+        per_width = rows.select("*", F.inline(F.array(*variants)))
+        return assign_zones(per_width, tracks.split_by("width"))
 
     totals = (
         along_live_tracks(moments, zones_per_width)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hooptrace.functions.columns import floor_to
+from hooptrace.jobs.batches import Ledger
 from hooptrace.sources.partitioned import PartitionedTable
 from hooptrace.storage import Location, scratch_scope, stage
 
@@ -109,52 +110,15 @@ class DerivedTable(IncrementalTable):
         return PartitionedTable(self.spark, f"{self.path}/current", schema, [self.refreshed_by])
 
 
-def received_between(rows: DataFrame, after: int | None, until: int | None) -> DataFrame:
-    """The rows that arrived after one instant and up to another, in microseconds since 1970."""
-    if after is not None:
-        rows = rows.where(F.col("received_at") > F.timestamp_micros(F.lit(after)))
-    if until is not None:
-        rows = rows.where(F.col("received_at") <= F.timestamp_micros(F.lit(until)))
-    return rows
-
-
-def arrival_cuts(
-    sources: Mapping[str, DataFrame], batches: int, after: int | None = None
-) -> list[int]:
-    """The instants at which to end ``batches`` batches with about equally many deliveries each."""
-    instants = (
-        received_between(rows, after, None).select(F.unix_micros("received_at").alias("instant"))
-        for rows in sources.values()
-    )
-    shares = [number / batches for number in range(1, batches + 1)]
-    cuts, last = (
-        reduce(DataFrame.union, instants)
-        .distinct()
-        .agg(F.percentile_approx("instant", shares), F.max("instant"))
-        .first()
-    )
-    return [] if last is None else sorted({*cuts[:-1], last})
-
-
 def catch_up(
     table: IncrementalTable, sources: Mapping[str, DataFrame], batches: int = 3
 ) -> DataFrame:
     """Apply what has arrived in ``sources`` since the last run, in order, and return the table.
 
-    A batch is recorded before it starts and again when it is finished. A restart therefore repeats
-    an interrupted batch with the same rows, skips the finished ones, and goes on with newer rows.
-    The sources may only grow by rows that were received later than all those they already hold.
+    A restart repeats an interrupted batch, skips the finished ones, and goes on with newer rows.
     """
-    progress = table.progress_folder("batches")
-    planned, finished = f"{progress}/planned", f"{progress}/finished"
-    cuts = sorted(int(name) for name in Location(table.spark, planned).names())
-    cuts += arrival_cuts(sources, batches, after=max(cuts, default=None))
-    done = set(Location(table.spark, finished).names())
-    for batch_no, (after, until) in enumerate(zip([None, *cuts], cuts)):
-        if str(until) not in done:
-            Location(table.spark, f"{planned}/{until}").touch()
-            batch = {feed: received_between(sources[feed], after, until) for feed in table.feeds}
-            with scratch_scope():
-                table.apply(batch_no, batch)
-            Location(table.spark, f"{finished}/{until}").touch()
+    ledger = Ledger(table.spark, table.progress_folder("batches"))
+    for batch in ledger.pending(sources, batches):
+        with ledger.working_on(batch), scratch_scope():
+            table.apply(batch.number, {feed: batch.rows_of(sources[feed]) for feed in table.feeds})
     return table.read()

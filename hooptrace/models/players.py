@@ -43,7 +43,7 @@ def player_movement_clusters(profiles: DataFrame, clusters: int = 4) -> DataFram
     """Group players by pace, sprinting and place. Groups are numbered by their lowest player id."""
     profiles = stage(profiles.select("player_id", *_STYLE))
     scales = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _STYLE)).first()
-    # A spread this far below the mean is rounding noise in a feature that is really constant.
+    # A spread this far below the mean is floating-point noise in a constant feature.
     standardized = [
         (F.col(name) - mean) / spread if spread and spread > 1e-12 * abs(mean) else F.lit(0.0)
         for name, (mean, spread) in zip(_STYLE, scales)

@@ -6,6 +6,7 @@ come from the release frame only, so nothing that happened afterwards leaks into
 
 import math
 
+import numpy as np
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -72,7 +73,8 @@ def rebounder_model(misses: DataFrame, shots: DataFrame) -> DataFrame:
     Each player gets odds from their place, their side and their record in other games. The odds are
     then scaled to add up to 1 per miss.
     """
-    attacked_end = half_turn(position_of("player"), in_far_half(POSITION))
+    folded = half_turn(position_of("player"), in_far_half(POSITION))
+    to_attacked_basket = distance(folded, court.BASKETS_M[0])
     examples = stage(
         shots.join(misses, EVENT)
         .where(F.array_contains("players.player_id", F.col("rebounder_id")))
@@ -82,9 +84,7 @@ def rebounder_model(misses: DataFrame, shots: DataFrame) -> DataFrame:
             "player.player_id",
             (F.col("player.player_id") == F.col("rebounder_id")).alias("got_rebound"),
             is_held_out("game_id"),
-            F.least(
-                distance(attacked_end, court.BASKETS_M[0]), F.lit(_OUT_OF_PLAY_M)
-            ).alias("rim_m"),
+            F.least(to_attacked_basket, F.lit(_OUT_OF_PLAY_M)).alias("rim_m"),
             (F.col("player.team_id") == F.col("team_id")).alias("attacks"),
             (1 / F.size("players")).alias("even_share"),
         )
@@ -135,7 +135,7 @@ def adjusted_rebound_impact(
 
 def _ridge_effects(
     appearances: DataFrame, players: int, count: int, rate: float, penalty: float
-) -> list[float]:
+) -> np.ndarray:
     """The effects by ``slot`` that minimize the squared error plus ``penalty`` times their squares.
 
     Each miss also enters mirrored. That leaves the solution as it is, but keeps MLlib from ignoring
@@ -158,4 +158,4 @@ def _ridge_effects(
     ridge = LinearRegression(
         regParam=strength, fitIntercept=False, standardization=False, maxIter=1000, tol=1e-12
     )
-    return ridge.fit(observations).coefficients.toArray().tolist()
+    return ridge.fit(observations).coefficients.toArray()

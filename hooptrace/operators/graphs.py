@@ -3,6 +3,7 @@
 Edges have the columns ``source`` and ``target``, and ``keys`` tell which graph they belong to.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -42,8 +43,8 @@ def page_rank(
 ) -> DataFrame:
     """The ``score`` of each ``node``, adding up to 1 per graph, for edges with a ``weight``.
 
-    Nodes without outgoing edges share their score with all nodes. Each graph is solved in one task,
-    so its nodes must come from a bounded set, such as the register of players.
+    Nodes without outgoing edges share their score with all nodes. A graph of ordinary size is
+    solved in one task, and a crowded one by joins across the cluster.
     """
 
     def rank(key: tuple, graph: pd.DataFrame) -> pd.DataFrame:
@@ -59,9 +60,43 @@ def page_rank(
             scores, change = updated, np.abs(updated - scores).sum()
         return pd.DataFrame({**dict(zip(keys, key)), "node": nodes, "score": scores})
 
-    merged = edges.groupBy(*keys, "source", "target").agg(F.sum("weight").alias("weight"))
+    merged = stage(edges.groupBy(*keys, "source", "target").agg(F.sum("weight").alias("weight")))
+    ordinary, crowded = split_crowded(merged, keys)
     schema = merged.select(*keys, F.col("source").alias("node"), F.lit(0.0).alias("score")).schema
-    return merged.groupBy(*keys).applyInPandas(rank, schema)
+    ranked = ordinary.groupBy(*keys).applyInPandas(rank, schema)
+    if crowded is None:
+        return ranked
+    return ranked.unionByName(_rank_by_joins(crowded, list(keys), damping, tolerance))
+
+
+def _rank_by_joins(
+    edges: DataFrame, keys: list[str], damping: float, tolerance: float
+) -> DataFrame:
+    """PageRank as the visits that fading random walks from every node pay to each node.
+
+    Walks simply end at a node without outgoing edges. Scaling the visits to a sum of 1 afterwards
+    gives the same scores as sharing that node's out in every step.
+    """
+    node = [*keys, "node"]
+    outgoing = edges.groupBy(*keys, "source").agg(F.sum("weight").alias("outgoing"))
+    steps = stage(
+        edges.join(outgoing, [*keys, "source"])
+        .withColumn("share", damping * F.col("weight") / F.col("outgoing"))
+        .withColumnRenamed("source", "node")
+    )
+    ends = F.explode(F.array("source", "target")).alias("node")
+    visits = starts = stage(edges.select(*keys, ends, F.lit(1.0).alias("visits")).distinct())
+    for _ in range(math.ceil(math.log(tolerance, damping))):
+        arrivals = visits.join(steps, node).select(
+            *keys, F.col("target").alias("node"), (F.col("visits") * F.col("share")).alias("visits")
+        )
+        visits = stage(
+            starts.unionByName(arrivals).groupBy(node).agg(F.sum("visits").alias("visits"))
+        )
+    totals = visits.groupBy(keys).agg(F.sum("visits").alias("total"))
+    return visits.join(totals, keys).select(
+        *node, (F.col("visits") / F.col("total")).alias("score")
+    )
 
 
 def _indexed(graph: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ Spark's own reader takes the names from one file and applies them by position to
 which silently mixes columns up. Here each file's columns are bound by its own header.
 """
 
+import re
 import string
 from collections.abc import Sequence
 
@@ -42,21 +43,25 @@ def cast_schema(text: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _file_layouts(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """The ``places`` of ``names`` in each file, read from the first line that names any of them."""
-    openings = (
+    """The ``places`` of ``names`` in each ``file``, from its first line that is not blank."""
+    line = F.col("value")
+    # Lines that name no column are all alike here, so a file shrinks to a few rows before the
+    # shuffle. The test for a letter spares lines of numbers the slower one for the names.
+    names_a_column = line.rlike("[A-Za-z]") & line.rlike("(?i)" + "|".join(map(re.escape, names)))
+    first_line = F.replace(F.min_by("text", "line_id"), F.lit(_BYTE_ORDER_MARK))
+    return (
         spark.read.text(path)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .where(F.col("value").rlike("[A-Za-z]"))
+        .where((F.col("_metadata.file_block_start") == 0) & (F.trim(line) != ""))
         .select(
             F.col("_metadata.file_path").alias("file"),
-            F.monotonically_increasing_id().alias("line"),
-            header_names(F.replace("value", F.lit(_BYTE_ORDER_MARK))).alias("header"),
+            F.when(names_a_column, line).otherwise("").alias("text"),
+            F.monotonically_increasing_id().alias("line_id"),
         )
-    )
-    return (
-        openings.where(F.arrays_overlap("header", F.lit(list(names))))
+        .groupBy("file", "text")
+        .agg(F.min("line_id").alias("line_id"))
         .groupBy("file")
-        .agg(column_places(F.min_by("header", "line"), names).alias("places"))
+        .agg(header_names(first_line).alias("header"))
+        .select("file", column_places("header", names).alias("places"))
     )
 
 
@@ -70,7 +75,7 @@ def scan_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     lowest, highest, last_place = layouts.agg(
         F.min("places"), F.max("places"), F.max(F.array_max("places"))
     ).first()
-    slots = [f"_c{place}" for place in range((last_place or 0) + 1)]
+    slots = [f"_c{place}" for place in range(max(last_place or 0, 0) + 1)]
     by_position = StructType([StructField(slot, StringType()) for slot in slots])
     lines = spark.read.csv(path, schema=by_position, header=True, escape='"')
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hooptrace.operators.ranking import Order
-from hooptrace.storage import Location, TemporaryFolder
+from hooptrace.storage import Location, TemporaryFolder, table_path
 
 
 def write_delimited(rows: DataFrame, path: str, order: Order, separator: str = " ") -> None:
@@ -31,7 +31,7 @@ def write_delimited_parts(rows: DataFrame, folder: str, name: str, separator: st
 
     Writing the same name again replaces it. Returns its path.
     """
-    path = f"{folder}/{name}"
+    path = table_path(rows.sparkSession, folder, name)
     rows.write.csv(path, mode="overwrite", sep=separator, header=True, escape='"')
     return path
 

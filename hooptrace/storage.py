@@ -1,5 +1,6 @@
 """Scratch space on shared storage, and the few file operations that DataFrames do not offer."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -91,12 +92,22 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where to write the table ``name`` in ``folder``: a place that holds nothing else."""
+    if not re.fullmatch(r"\w+", name):
+        raise ValueError(f"{name!r} is not a table name")
+    path = f"{folder}/{name}"
+    if not all(entry.startswith(("part-", "_", ".")) for entry in Location(spark, path).names()):
+        raise FileExistsError(f"{path} holds something other than a table")
+    return path
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as the Parquet table ``name`` in ``folder`` and return what it then holds.
 
     Writing the same name again replaces the table. Nothing else in the folder is touched.
     """
-    path = f"{folder}/{name}"
+    path = table_path(rows.sparkSession, folder, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

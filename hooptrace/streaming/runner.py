@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hooptrace.jobs.incremental import IncrementalTable, arrival_cuts, received_between
+from hooptrace.jobs.batches import Ledger
+from hooptrace.jobs.incremental import IncrementalTable
 from hooptrace.sources import schemas
-from hooptrace.storage import Location, scratch_scope
+from hooptrace.storage import scratch_scope, write_table
 
 
 def start_stream(
@@ -28,6 +29,7 @@ def start_stream(
         return (
             table.spark.readStream.schema(schemas.only(schemas.TABLES[feed], table.feeds[feed]))
             .option("maxFilesPerTrigger", files_per_batch)
+            .option("recursiveFileLookup", True)
             .parquet(inboxes[feed])
             .withColumn("feed", F.lit(feed))
         )
@@ -52,18 +54,25 @@ def start_stream(
 def replay(
     table: IncrementalTable, archive: Mapping[str, DataFrame], batches: int = 3
 ) -> DataFrame:
-    """Build a new live table from archived feeds, and return what it holds in the end.
+    """Fill a live table from archived feeds, and return what it holds in the end.
 
     The rows are delivered again in their order of arrival. The stream stops after each delivery
-    and resumes from its saved progress, as it does when a scheduler runs it at intervals.
+    and resumes from its saved progress, as it does when a scheduler runs it at intervals. A replay
+    that was interrupted can be started again.
     """
-    if Location(table.spark, table.path).exists():
-        raise FileExistsError(f"replaying into {table.path} would count its rows a second time")
-    inboxes = {feed: f"{table.path}/inbox/{feed}" for feed in table.feeds}
-    cuts = arrival_cuts(archive, batches)
-    for after, until in zip([None, *cuts], cuts):
-        for feed, columns in table.feeds.items():
-            delivery = received_between(archive[feed], after, until).select(*columns)
-            delivery.write.mode("append").parquet(inboxes[feed])
+    inboxes = {feed: f"{table.path}/replay/{feed}" for feed in table.feeds}
+    ledger = Ledger(table.spark, f"{table.path}/replay/deliveries")
+
+    def drain() -> None:
         start_stream(table, inboxes, until_caught_up=True).awaitTermination()
+
+    deliveries = ledger.pending(archive, batches)
+    for delivery in deliveries:
+        with ledger.working_on(delivery):
+            for feed, columns in table.feeds.items():
+                rows = delivery.rows_of(archive[feed]).select(*columns)
+                write_table(rows, inboxes[feed], str(delivery.number))
+        drain()
+    if not deliveries and ledger.has_finished_any():
+        drain()
     return table.read()

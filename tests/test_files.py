@@ -55,6 +55,12 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_a_file_with_a_foreign_header_borrows_no_other_files(spark, tmp_path):
+    folder = write_files(tmp_path / "minutes", known="\ngame_id,sec\n1,2\n", foreign="a,b\n3,4\n")
+    found = read_csv(spark, folder, schemas.FEEDS["minutes"])
+    assert tuples(found) == [(None, None, None), (1, None, 2.0)]
+
+
 def test_a_file_that_is_split_among_tasks_keeps_its_header(spark, tmp_path):
     lines = "".join(f"{n},{n + 1}\n" for n in range(500))
     folder = write_files(

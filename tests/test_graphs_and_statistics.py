@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from hooptrace import settings
-from hooptrace.operators.graphs import connected_components
+from hooptrace.operators.graphs import connected_components, page_rank
 from hooptrace.operators.statistics import bootstrap_mean, exact_quantiles
 from hooptrace.plans import possession, reports, workload
 from hooptrace.plans.statements import statement
@@ -47,6 +47,15 @@ def test_pass_ranks_solve_the_page_rank_equations(spark, seasons):
         np.testing.assert_array_equal(team["passes_received"], passes.sum(axis=0))
 
 
+def test_a_crowded_graph_is_ranked_as_one_task_would_rank_it(spark):
+    links = [(1, 1, 2, 3), (1, 1, 3, 1), (1, 2, 1, 1), (1, 2, 1, 1), (1, 4, 3, 2), (2, 7, 8, 1)]
+    edges = spark.createDataFrame(links, "key int, source long, target long, weight long")
+    expected = tuples(page_rank(edges, ["key"], damping=0.3))
+    with session_settings(spark, {settings.CROWDED_ROWS.key: 2}):
+        found = tuples(page_rank(edges, ["key"], damping=0.3, tolerance=1e-5))
+    np.testing.assert_allclose(found, expected, rtol=1e-5)
+
+
 def test_exact_quantiles(spark, tiny_tasks):
     rng = np.random.default_rng(2)
     groups = {1: rng.integers(0, 50, 301).astype(float).tolist(), 2: [4.0], 3: [1.0, 2.0]}

@@ -117,12 +117,26 @@ def test_a_stream_resumes_after_a_failure_without_losing_or_repeating_rows(
     assert tuples(stored.read(), "n_rows") == [(1,)]
     run()
     assert tuples(stored.read(), "n_rows", "metres") == [(3, pytest.approx(2))]
-    with pytest.raises(FileExistsError):
-        replay(stored, {"moments": spark.read.parquet(inbox)})
     with pytest.raises(ValueError, match="already fed by stream"):
         catch_up(stored, {"moments": spark.read.parquet(inbox)})
 
 
+@pytest.mark.parametrize(
+    ("owner", "method", "call_no"),
+    [
+        pytest.param(storage.Location, "touch", 4, id="while delivering"),
+        pytest.param(LiveGameDistance, "derive", 2, id="while streaming"),
+    ],
+)
+def test_a_replay_resumes_after_a_stop(spark, tmp_path, monkeypatch, owner, method, call_no):
+    rows = [spot(frame, 7, frame, 0, received_at=at(-frame)) for frame in range(4)]
+    archive = {"moments": table(spark, "moments", rows)}
+    stored = LiveGameDistance(spark, str(tmp_path))
+    with failing_once(monkeypatch, owner, method, call_no):
+        replay(stored, archive, batches=2)
+    assert tuples(replay(stored, archive), "n_rows", "metres") == [(4, pytest.approx(3))]
+
+
 def test_a_correction_takes_a_rebound_back(spark, tmp_path):
     stored = LiveReboundTotals(spark, str(tmp_path))
     versions = [(REBOUND, 7), (REBOUND, 8), (EventType.FOUL, 8)]
@@ -180,3 +194,13 @@ def test_a_scope_gives_back_only_its_own_scratch_space(spark):
         inner = Path(storage.scratch_folder(spark, "inner"))
         assert inner.exists()
     assert outer.exists() and not inner.exists()
+
+
+def test_a_table_replaces_itself_and_nothing_else(spark, tmp_path):
+    for size in (3, 2):
+        assert storage.write_table(spark.range(size), str(tmp_path), "numbers").count() == size
+    (tmp_path / "numbers" / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        storage.write_table(spark.range(1), str(tmp_path), "numbers")
+    with pytest.raises(ValueError, match="not a table name"):
+        storage.write_table(spark.range(1), str(tmp_path), "")
