@@ -41,18 +41,6 @@ def row_faults() -> dict[str, Column]:
     }
 
 
-def _distinct_with_copies(moments: DataFrame) -> DataFrame:
-    """Each distinct row with its number of ``copies``, laid out so that frames stay together."""
-
-    def collapse(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*moments.columns, "block").agg(F.sum("copies").alias("copies"))
-
-    rows, crowded = split_crowded(assign_blocks(moments).withColumn("copies", F.lit(1)), BLOCK)
-    if crowded is not None:
-        rows = rows.unionByName(collapse(crowded))
-    return collapse(rows.repartition(*BLOCK))
-
-
 def frame_completeness(moments: DataFrame, games: DataFrame) -> DataFrame:
     """A report card for each game's tracking. Scheduled games without any show only zeros."""
     row_counts = {
@@ -67,15 +55,23 @@ def frame_completeness(moments: DataFrame, games: DataFrame) -> DataFrame:
         "short_frames": players_seen < 2 * court.TEAM_SIZE,
         "shared_frames": F.min("event_id") != F.max("event_id"),
     }
-    per_game = (
-        _distinct_with_copies(moments)
-        .groupBy(*BLOCK, "frame_seq")
-        .agg(*(value.alias(name) for name, value in (row_counts | frame_flags).items()))
-        .groupBy("game_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in row_counts),
-            *(F.count_if(name).alias(name) for name in frame_flags),
+
+    def per_frame(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(rows.columns)
+            .agg(F.count("*").alias("copies"))
+            .groupBy(*BLOCK, "frame_seq")
+            .agg(*(value.alias(name) for name, value in (row_counts | frame_flags).items()))
         )
+
+    # Ordinary blocks do all their grouping in one shuffle. Crowded ones shrink before each shuffle.
+    ordinary, crowded = split_crowded(assign_blocks(moments), BLOCK)
+    frames = per_frame(ordinary.repartition(*BLOCK))
+    if crowded is not None:
+        frames = frames.unionByName(per_frame(crowded))
+    per_game = frames.groupBy("game_id").agg(
+        *(F.sum(name).alias(name) for name in row_counts),
+        *(F.count_if(name).alias(name) for name in frame_flags),
     )
     schedule = games.select("game_id", F.lit(True).alias("scheduled"))
     return schedule.join(per_game, "game_id", "full").fillna(False).fillna(0)

@@ -18,7 +18,7 @@ from hooptrace.storage import stage
 def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Label each linked ``node`` with its ``component``, the lowest node that it is connected to.
 
-    A graph of ordinary size is solved in one task. A crowded one is contracted by joins across the
+    A graph of ordinary size is solved in one task. A crowded one is shrunk by joins across the
     cluster. Nodes that are linked only to themselves are left out.
     """
     links = stage(_downward(edges, keys))
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     labels = ordinary.groupBy(*keys).applyInPandas(label, links.select(as_labels).schema)
     if crowded is None:
         return labels
-    stars = _contract_to_stars(crowded, keys)
+    stars = _shrink_to_stars(crowded, keys)
     centres = stars.withColumn("source", F.col("target")).distinct()
     return labels.unionByName(stars.unionByName(centres).select(as_labels))
 
@@ -126,7 +126,7 @@ def _downward(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _contract_to_stars(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _shrink_to_stars(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rewire downward edges until every node points straight at the lowest of its component.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components

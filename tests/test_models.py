@@ -59,9 +59,9 @@ def test_few_players_each_form_their_own_cluster(profiles, count):
 def test_roles_are_predicted_for_held_out_players_without_their_labels(spark, season, profiles):
     register = read_table(spark, season, "players")
     found = players.player_role_model(profiles, register)
-    judged = found.toPandas().query("held_out").dropna()
-    assert len(judged) >= 30
-    assert (judged["predicted_role"] == judged["listed_role"]).mean() >= 0.85
+    unseen = found.toPandas().query("held_out").dropna()
+    assert len(unseen) >= 30
+    assert (unseen["predicted_role"] == unseen["listed_role"]).mean() >= 0.85
 
     relabelled = F.when(F.col("player_id") % 3 == 0, "C").otherwise(F.col("listed_role"))
     again = players.player_role_model(profiles, register.withColumn("listed_role", relabelled))
@@ -79,13 +79,13 @@ def test_only_roles_that_were_seen_are_predicted(spark, season, profiles, known,
 
 def test_shot_chances_rank_held_out_shots_without_their_outcomes(releases):
     found = shots.shot_make_model(releases)
-    judged = found.toPandas().query("held_out")
+    unseen = found.toPandas().query("held_out")
     made, missed = (
-        judged.loc[judged["made"] == outcome, "make_probability"].to_numpy()
+        unseen.loc[unseen["made"] == outcome, "make_probability"].to_numpy()
         for outcome in (True, False)
     )
     assert (made[:, None] > missed).mean() >= 0.6
-    assert judged["make_probability"].between(0, 1, inclusive="neither").all()
+    assert unseen["make_probability"].between(0, 1, inclusive="neither").all()
 
     flipped = releases.withColumn("made", F.col("made") != (F.col("game_id") % 3 == 0))
     assert_same_rows(shots.shot_make_model(flipped).drop("made"), found.drop("made"))
