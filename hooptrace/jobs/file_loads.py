@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
 from hooptrace.functions.columns import computed_once, holds
-from hooptrace.functions.text import are_plain_numbers, parse_as
+from hooptrace.functions.text import parse_as
 from hooptrace.sources import deliveries, schemas
 from hooptrace.sources.season import empty_table
 from hooptrace.storage import Location, stage, write_table
@@ -87,7 +87,7 @@ def _faulty_lines_of(files: DataFrame, schema: StructType) -> DataFrame:
     numbers = [field for field in schema if isinstance(field.dataType, NumericType)]
 
     def name_if_unreadable(field: StructField) -> Column:
-        number = parse_as(field.name, field.dataType, F.col("is_plain"))
+        number = parse_as(field.name, field.dataType)
         return F.when((F.col(field.name) != "") & number.isNull(), field.name)
 
     unreadable = map(name_if_unreadable, numbers)
@@ -100,7 +100,6 @@ def _faulty_lines_of(files: DataFrame, schema: StructType) -> DataFrame:
     )
     return (
         deliveries.text_rows(files, schema.fieldNames())
-        .withColumn("is_plain", are_plain_numbers(*(field.name for field in numbers)))
         .withColumn("bad_columns", F.array_compact(F.array(*unreadable).cast("array<string>")))
         .withColumn("reason", computed_once(reason, where=F.col("is_ragged") | has_bad_number))
         .select("file_id", "file_name", "line_no", "line", "is_ragged", "bad_columns", "reason")

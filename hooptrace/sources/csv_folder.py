@@ -10,10 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hooptrace.functions.columns import Operand, column, computed_once
-from hooptrace.functions.text import are_plain_numbers, parse_as, split_fields
+from hooptrace.functions.text import parse_as, split_fields
 from hooptrace.storage import stage
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -36,10 +36,12 @@ def bound_fields(names: Sequence[str]) -> list[Column]:
 
 def cast_schema(text: DataFrame, schema: StructType) -> DataFrame:
     """Give text columns the types of ``schema``. Unreadable values become null."""
-    numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
-    typed = {field.name: parse_as(field.name, field.dataType, F.col("_plain")) for field in schema}
-    is_plain = computed_once(are_plain_numbers(*numbers))
-    return text.withColumn("_plain", is_plain).withColumns(typed).drop("_plain")
+    typed = F.struct(*(parse_as(field.name, field.dataType).alias(field.name) for field in schema))
+    return (
+        text.withColumn("_typed", computed_once(typed))
+        .withColumns({name: F.col("_typed")[name] for name in schema.fieldNames()})
+        .drop("_typed")
+    )
 
 
 def _file_layouts(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
