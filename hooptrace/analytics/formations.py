@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hooptrace import court
-from hooptrace.analytics.possession import possession_frames
+from hooptrace.analytics.possession import possession_frames, touches_in
 from hooptrace.analytics.workload import live_move_length
 from hooptrace.functions.columns import add_up, holds
 from hooptrace.functions.geometry import POSITION, distance, hull_area, position_of, team_of
-from hooptrace.operators.blocks import BLOCK, frame_order
+from hooptrace.operators.blocks import BLOCK, frame_order, frames_of_spans
 from hooptrace.operators.sequences import Sequences
 from hooptrace.operators.tracking import Tracking
 from hooptrace.storage import stage
@@ -29,19 +29,37 @@ def team_spacing(tracking: Tracking) -> DataFrame:
 
     teams = F.transform(F.array_distinct("players.team_id"), formation)
     formations = F.filter(teams, lambda team: F.size(team["spots"]) == court.TEAM_SIZE)
-    five = [position_of(F.get("spots", index)) for index in range(court.TEAM_SIZE)]
+    five = [position_of(F.get("formation.spots", index)) for index in range(court.TEAM_SIZE)]
     middle = tuple(add_up(axis) / court.TEAM_SIZE for axis in zip(*five))
     spread = add_up(distance(spot, middle) for spot in five) / court.TEAM_SIZE
+    measured = stage(
+        possession_frames(tracking)
+        .where("is_own")
+        .select("*", F.posexplode_outer(formations).alias("index", "formation"))
+        .select(
+            *BLOCK,
+            "frame_seq",
+            "holder",
+            "opens_touch",
+            "carry_m",
+            (~holds(F.col("index") > 0)).alias("opens_frame"),
+            "formation.team_id",
+            hull_area(five).alias("area"),
+            spread.alias("spread"),
+        )
+    )
+    touches = touches_in(measured.where(F.col("opens_frame") & F.col("holder").isNotNull()))
+    attackers = frames_of_spans(touches).select(
+        "game_id", "frame_seq", F.col("team_id").alias("attacking_team_id")
+    )
     phase = (
-        F.when(F.col("holder").isNull(), "loose")
-        .when(F.col("holder.team_id") == F.col("team_id"), "offence")
+        F.when(F.col("attacking_team_id").isNull(), "loose")
+        .when(F.col("attacking_team_id") == F.col("team_id"), "offence")
         .otherwise("defence")
     )
     return (
-        possession_frames(tracking)
-        .where("is_own")
-        .select("game_id", "holder", F.inline(formations))
-        .withColumns({"area": hull_area(five), "spread": spread})
+        measured.where(F.col("team_id").isNotNull())
+        .join(attackers, ["game_id", "frame_seq"], "left")
         .groupBy("game_id", "team_id", phase.alias("phase"))
         .agg(
             F.count("*").alias("frames"),

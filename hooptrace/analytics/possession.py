@@ -83,8 +83,13 @@ def held_frames(tracking: Tracking) -> DataFrame:
 
 def ball_touches(tracking: Tracking) -> DataFrame:
     """Every spell in which one player holds the ball: where it began and how far it was carried."""
+    return touches_in(held_frames(tracking))
+
+
+def touches_in(held: DataFrame) -> DataFrame:
+    """The touches that :func:`held_frames` make up. The first frame decides a touch's team."""
     at_start = ("team_id", "x_m", "y_m")
-    frames = held_frames(tracking).select(
+    frames = held.select(
         "game_id",
         "block",
         "frame_seq",
@@ -128,27 +133,35 @@ def team_possessions(touches: DataFrame, max_loose_seconds: float = 5.0) -> Data
 
 def passes(tracking: Tracking) -> DataFrame:
     """Every pass: a touch that a team-mate's soon follows, without the ball going up for a shot."""
-    mark = F.struct("frame_seq", "holder")
+    is_high = F.col("ball_height_m") >= SHOT_HEIGHT_M
+    marks = (
+        possession_frames(tracking)
+        .where(F.col("is_own") & (F.col("opens_touch") | F.col("closes_touch") | is_high))
+        .select("game_id", "frame_seq", "holder", "closes_touch")
+    )
+
+    def around(window: WindowSpec) -> dict[str, Column]:
+        """The end of a touch comes after its start, and before a high ball or the next touch."""
+        return {
+            "team_id": F.lag("holder.team_id").over(window),
+            "next": F.lead(F.struct("frame_seq", "holder")).over(window),
+        }
+
     passer, receiver = F.col("holder"), F.col("next.holder")
     flight_frames = F.col("next.frame_seq") - F.col("frame_seq")
-    # Among these frames, what follows the end of a touch is either a high ball or the next touch.
     return (
-        possession_frames(tracking, after=MAX_PASS_FRAMES)
-        .where(
-            F.col("opens_touch") | F.col("closes_touch") | (F.col("ball_height_m") >= SHOT_HEIGHT_M)
-        )
-        .withColumn("next", F.lead(mark).over(frame_order()))
+        Sequences.numbered_by(marks, ["game_id"], "frame_seq")
+        .nearby(marks, around, before=1, after=1)
         .where(
-            F.col("is_own")
-            & F.col("closes_touch")
+            F.col("closes_touch")
             & (flight_frames <= MAX_PASS_FRAMES)
-            & (receiver["team_id"] == passer["team_id"])
+            & (receiver["team_id"] == F.col("team_id"))
             & (receiver["player_id"] != passer["player_id"])
         )
         .select(
             "game_id",
             "frame_seq",
-            passer["team_id"].alias("team_id"),
+            "team_id",
             passer["player_id"].alias("passer_id"),
             receiver["player_id"].alias("receiver_id"),
             (flight_frames / court.FRAMES_PER_SECOND).alias("flight_sec"),

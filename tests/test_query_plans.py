@@ -43,7 +43,7 @@ def test_track_reports_shuffle_and_sort_the_feed_once(plan_of, report):
         workload.peak_demand,
         possession.pass_network,
         possession.defender_matchups,
-        floor.team_spacing,
+        floor.court_heatmap,
     ],
 )
 def test_cleaning_and_analysis_share_one_scan_and_one_shuffle_of_the_feed(plan_of, query):
@@ -55,6 +55,10 @@ def test_cleaning_and_analysis_share_one_scan_and_one_shuffle_of_the_feed(plan_o
     assert not re.search("Join|Python|Pandas|Arrow|SinglePartition", plan)
 
 
+def test_team_spacing_finishes_from_its_measured_frames_without_the_feed(plan_of):
+    assert not re.search("moments|Cartesian|NestedLoop|Python|Arrow", plan_of(floor.team_spacing))
+
+
 def test_the_rebound_report_has_only_equi_joins_and_no_python(plan_of):
     assert not re.search(
         "Cartesian|NestedLoop|Python|Arrow|SinglePartition", plan_of(reports.rebound_report)

@@ -1,16 +1,33 @@
-"""Screens and set plays, on scenes that are staged so that the answer is known."""
+"""Touches, screens and set plays, on scenes that are staged so that the answer is known."""
 
 import numpy as np
 import pytest
 
+from hooptrace.analytics.formations import team_spacing
+from hooptrace.analytics.possession import passes
 from hooptrace.analytics.screens import screen_detection
 from hooptrace.court import CENTRE_M, EventType
 from hooptrace.models import play_types
-from tests.support import BALL, event, spot, table, tracking, tuples
+from tests.support import BALL, at, event, spot, table, tracking, tuples
 
 HANDLER, SCREENER, DEFENDER, HELPER = 1, 2, 101, 102
 
 
+def test_a_touch_stays_with_its_first_team_if_the_holder_is_mislabelled(spark, tiny_tasks):
+    rows = []
+    for frame in range(30):
+        rows += [spot(frame, player, 3 * (player - 100), 9) for player in range(101, 106)]
+        rows += [spot(frame, 1, 5, 0, team_id=1 if frame < 2 else 9), spot(frame, 2, 9, 0)]
+        rows.append(spot(frame, BALL, 5 if frame < 20 else 9, 0))
+    assert tuples(
+        passes(tracking(spark, rows)), "team_id", "passer_id", "receiver_id"
+    ) == [(1, 1, 2)]
+
+    starts_as_visitor = rows + [spot(0, 1, 5, 0, team_id=2, received_at=at(99))]
+    spacing = team_spacing(tracking(spark, starts_as_visitor))
+    assert tuples(spacing, "team_id", "phase", "frames") == [(2, "defence", 10), (2, "offence", 19)]
+
+
 def screen_scene(game_id, defender_end, helper_end, screener_pace=0.0):
     """For ten frames a screen stands at the top of the key. Then the handler has come off it."""
     rows = []
