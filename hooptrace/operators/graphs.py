@@ -27,15 +27,20 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def label(key: tuple, graph: pd.DataFrame) -> pd.DataFrame:
         nodes, sources, targets = _indexed(graph)
-        roots = _lowest_connected(len(nodes), sources, targets)
+        roots = lowest_connected(len(nodes), sources, targets)
         return pd.DataFrame({**dict(zip(keys, key)), "node": nodes, "component": nodes[roots]})
 
     labels = ordinary.groupBy(*keys).applyInPandas(label, links.select(as_labels).schema)
     if crowded is None:
         return labels
-    stars = _shrink_to_stars(crowded, keys)
+    return labels.unionByName(components_by_joins(crowded, keys))
+
+
+def components_by_joins(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``connected_components`` for graphs of any size, none of which is ever held by one task."""
+    stars = _shrink_to_stars(stage(_downward(edges, keys)), keys)
     centres = stars.withColumn("source", F.col("target")).distinct()
-    return labels.unionByName(stars.unionByName(centres).select(as_labels))
+    return stars.unionByName(centres).withColumnsRenamed({"source": "node", "target": "component"})
 
 
 def page_rank(
@@ -105,7 +110,7 @@ def _indexed(graph: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return nodes, ends[: len(graph)], ends[len(graph) :]
 
 
-def _lowest_connected(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each node the lowest index connected to it, by hooking trees and flattening them."""
     roots = np.arange(size)
     while (roots[sources] != roots[targets]).any():
