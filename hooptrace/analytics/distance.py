@@ -1,5 +1,7 @@
 """How far players travel, per game and per 12 minutes played."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +13,14 @@ from hooptrace.operators.tracks import along_live_tracks, live_steps
 PLAYER_GAME = ["game_id", "player_id"]
 
 
-def game_distance(moments: DataFrame) -> DataFrame:
-    """Each player's camera rows and metres in each game.
+def game_distance(moments: DataFrame, keys: Sequence[str] = tuple(PLAYER_GAME)) -> DataFrame:
+    """Each player's camera rows and metres in each game, or in other groups of whole tracks.
 
     The raw tracks are taken at their word: a jump across a spell on the bench counts as travel.
     """
     return (
         along_live_tracks(moments, live_steps)
-        .groupBy(PLAYER_GAME)
+        .groupBy(*keys)
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("step_m").alias("metres"))
     )
 

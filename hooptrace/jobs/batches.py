@@ -1,85 +1,104 @@
-"""Cutting growing tables into batches by time of arrival, and remembering which are done."""
+"""Cutting growing tables into batches by time of arrival, and remembering what was consumed."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hooptrace.storage import Location
+from hooptrace.storage import Location, stage, write_table
 
+_RECEIPT = "game_id bigint, n_rows bigint, until bigint"
 
-@dataclass(frozen=True)
-class Batch:
-    """What arrived after one instant and up to another, both in microseconds since 1970."""
-
-    number: int
-    after: int | None
-    until: int
-
-    def rows_of(self, source: DataFrame) -> DataFrame:
-        """This batch's rows of a table."""
-        in_time = F.col("received_at") <= F.timestamp_micros(F.lit(self.until))
-        return _received_after(source, self.after).where(in_time)
 
-
-class Ledger:
-    """A record, in ``folder``, of the batches that were begun and of those that were finished.
-
-    After a stop, an interrupted batch comes up again with the same number and the same rows. For
-    that, the sources may only grow by rows that were received later than all those they hold.
-    """
+class Tally:
+    """A count of finished batches. It is the name of one marker file, so it changes in one step."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
-    def pending(self, sources: Mapping[str, DataFrame], count: int) -> list[Batch]:
-        """Any unfinished batch, and then up to ``count`` new ones with about equal deliveries."""
-        cuts = self._marked("begun")
-        cuts += _arrival_cuts(sources, count, after=max(cuts, default=None))
-        finished = set(self._marked("finished"))
-        return [
-            Batch(number, after, until)
-            for number, (after, until) in enumerate(zip([None, *cuts], cuts))
-            if until not in finished
-        ]
+    def value(self) -> int:
+        """How many batches are finished."""
+        names = Location(self._spark, self._folder).names()
+        return max((int(name) for name in names if name.isdigit()), default=0)
 
-    @contextmanager
-    def working_on(self, batch: Batch) -> Iterator[None]:
-        """Record the batch as begun, and as finished if the block ends without an error."""
-        Location(self._spark, f"{self._folder}/begun/{batch.until}").touch()
-        yield
-        Location(self._spark, f"{self._folder}/finished/{batch.until}").touch()
+    def advance(self) -> None:
+        """Count one more."""
+        count = self.value()
+        marker = Location(self._spark, f"{self._folder}/{count}")
+        marker.touch()
+        marker.move_onto(f"{self._folder}/{count + 1}")
 
-    def has_finished_any(self) -> bool:
-        """Whether any batch has been finished so far."""
-        return bool(self._marked("finished"))
 
-    def _marked(self, state: str) -> list[int]:
-        return sorted(map(int, Location(self._spark, f"{self._folder}/{state}").names()))
-
-
-def _received_after(rows: DataFrame, instant: int | None) -> DataFrame:
-    if instant is None:
-        return rows
-    return rows.where(F.col("received_at") > F.timestamp_micros(F.lit(instant)))
+@dataclass(frozen=True, eq=False)
+class Batch:
+    """What arrived after one instant and up to another, both in microseconds since 1970.
 
+    ``restated`` lists the games, if any, that have gained rows stamped before this batch's time.
+    """
 
-def _arrival_cuts(sources: Mapping[str, DataFrame], count: int, after: int | None) -> list[int]:
+    number: int
+    after: int | None
+    until: int
+    restated: DataFrame | None = None
+
+    def new_rows(self, source: DataFrame) -> DataFrame:
+        """The rows of a table that are stamped within this batch's time."""
+        rows = source.where(F.col("received_at") <= F.timestamp_micros(F.lit(self.until)))
+        if self.after is None:
+            return rows
+        return rows.where(F.col("received_at") > F.timestamp_micros(F.lit(self.after)))
+
+    def restated_rows(self, source: DataFrame) -> DataFrame:
+        """All the earlier rows of the restated games, whether consumed before or not."""
+        if self.restated is None:
+            return source.limit(0)
+        earlier = source.where(F.col("received_at") <= F.timestamp_micros(F.lit(self.after)))
+        return earlier.join(self.restated, "game_id", "left_semi")
+
+
+def pending_batches(
+    sources: Mapping[str, DataFrame], folder: str, finished: int, count: int
+) -> Iterator[Batch]:
+    """Up to ``count`` batches with about equal deliveries, to follow the ``finished`` ones.
+
+    Each batch must be finished before the next is asked for. It leaves a receipt in ``folder`` of
+    how many rows of each game it has consumed so far. The next run finds from this the games that
+    gained rows with an equal or older stamp, so the sources may grow in any order.
+    """
     if count < 1:
         raise ValueError(f"the number of batches must be positive, not {count}")
-    instants = (
-        _received_after(rows, after).select(F.unix_micros("received_at").alias("instant"))
+    instant = F.col("instant")
+    stamps = (
+        rows.select("game_id", F.unix_micros("received_at").alias("instant"))
         for rows in sources.values()
     )
+    arrivals = stage(reduce(DataFrame.union, stamps).groupBy("game_id", "instant").count())
+
+    def receipt(until: int) -> DataFrame:
+        totals = arrivals.where(instant <= until).groupBy("game_id").agg(F.sum("count"))
+        return totals.toDF("game_id", "n_rows").withColumn("until", F.lit(until).cast("long"))
+
+    after, restated, newer = None, None, arrivals
+    if finished:
+        reader = arrivals.sparkSession.read.schema(_RECEIPT)
+        consumed = reader.parquet(f"{folder}/receipt_{(finished - 1) % 2}")
+        after = consumed.first().until
+        changed = stage(receipt(after).subtract(consumed).select("game_id"))
+        restated, newer = None if changed.isEmpty() else changed, arrivals.where(instant > after)
+
+    cuts = _even_cuts(newer, count) or ([] if restated is None else [after])
+    for number, until in enumerate(cuts, finished):
+        # Two names take turns, so the receipt of the last finished batch is never written over.
+        write_table(receipt(until), folder, f"receipt_{number % 2}")
+        yield Batch(number, after, until, restated)
+        after, restated = until, None
+
+
+def _even_cuts(arrivals: DataFrame, count: int) -> list[int]:
     shares = [number / count for number in range(1, count + 1)]
-    cuts, last = (
-        reduce(DataFrame.union, instants)
-        .distinct()
-        .agg(F.percentile_approx("instant", shares), F.max("instant"))
-        .first()
-    )
+    instants = arrivals.select("instant").distinct()
+    cuts, last = instants.agg(F.percentile_approx("instant", shares), F.max("instant")).first()
     return [] if last is None else sorted({*cuts[:-1], last})

@@ -2,10 +2,11 @@
 
 Clips and corrections come days late, and one late row can change figures that were settled long
 before. A watermark would have to drop such rows, and streaming state without one would grow for
-ever. So the state lives in Parquet, partitioned by game: each batch is condensed and added to a
-history, and then only the games that it touches are worked out again.
+ever. So the state lives in Parquet. Each table names the unit that it works out as a whole, such as
+a track or an event. A batch stores new rows for just the units that it touches, which replace
+their earlier rows; no other unit is worked out again.
 
-Every write replaces exactly the partitions that it is about, and none reads what it replaces.
+A batch counts only once all its writes are done, and none of them replaces what is still in use.
 Applying a batch again after a stop at any point therefore ends in the same state.
 """
 
@@ -14,16 +15,13 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hooptrace.functions.columns import floor_to
-from hooptrace.jobs.batches import Ledger
-from hooptrace.sources.partitioned import PartitionedTable
-from hooptrace.storage import Location, scratch_scope, stage
-
-GAME_GROUP = "game_group"
+from hooptrace.jobs.batches import Tally, pending_batches
+from hooptrace.sources.batch_log import UNIT, BatchLog, Touched
+from hooptrace.storage import Location, scratch_scope, stage, write_table
 
 
 class IncrementalTable(ABC):
@@ -37,20 +35,41 @@ class IncrementalTable(ABC):
     # The stored columns, in DDL.
     columns: ClassVar[str]
 
+    # SQL expressions that tell the units of a game apart. Without any, the game is the unit.
+    unit: ClassVar[Sequence[str]] = ()
+
     # Games with neighbouring ids can share a partition, which keeps files from being tiny.
     games_per_partition: ClassVar[int] = 16
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.path = f"{folder}/{self.name}"
+        self.applied = Tally(spark, f"{self.path}/applied")
+
+    def apply(
+        self, batch_no: int, batch: Mapping[str, DataFrame], restated: DataFrame | None = None
+    ) -> None:
+        """Take in new rows of each feed. Batches count from 0; one that is done changes nothing.
+
+        For each ``game_id`` in ``restated``, the batch brings all rows and voids the earlier ones.
+        """
+        due = self.applied.value()
+        if batch_no > due:
+            raise ValueError(f"{self.path} needs batch {due} before batch {batch_no}")
+        if batch_no < due:
+            return
+        if restated is not None:
+            games = restated.select("game_id", F.lit(batch_no).cast("long").alias("restated_in"))
+            write_table(games, f"{self.path}/restated", str(batch_no))
+        with scratch_scope():
+            inputs = {feed: batch[feed].select(*columns) for feed, columns in self.feeds.items()}
+            self._take_in(batch_no, inputs)
+        self.applied.advance()
 
-    @abstractmethod
-    def apply(self, batch_no: int, batch: Mapping[str, DataFrame]) -> None:
-        """Take in new rows of each feed. A number may be used again only for the same rows."""
-
-    @abstractmethod
     def read(self) -> DataFrame:
         """What the table holds now."""
+        batches = self.applied.value()
+        return self._stored(self._current(batches - 1).read(batches))
 
     def progress_folder(self, feeder: str) -> str:
         """Where ``feeder`` keeps its progress. A second feeder would reuse its batch numbers."""
@@ -59,66 +78,104 @@ class IncrementalTable(ABC):
             raise ValueError(f"{self.path} is already fed by {others.pop()}, not by {feeder}")
         return f"{self.path}/progress/{feeder}"
 
-    def _game_group(self) -> Column:
-        return floor_to("game_id", self.games_per_partition).alias(GAME_GROUP)
+    @abstractmethod
+    def _take_in(self, batch_no: int, batch: Mapping[str, DataFrame]) -> None:
+        """Append one batch to each of the table's logs."""
 
-    def _labelled(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        return rows.select("*", self._game_group(), F.lit(batch_no).cast("long").alias("batch_no"))
+    def _with_unit(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("unit", F.xxhash64("game_id", *map(F.expr, self.unit)))
 
-    def _touched(self, batch: Mapping[str, DataFrame]) -> DataFrame:
-        """The games that a batch is about, each with its group."""
-        games = (rows.select("game_id", self._game_group()) for rows in batch.values())
-        return stage(reduce(DataFrame.union, games).distinct())
+    def _current(self, batch_no: int) -> BatchLog:
+        """The log of the result. A row that is not ``is_real`` stands for a unit without rows."""
+        schema = StructType.fromDDL(f"{self.columns}, unit bigint, is_real boolean")
+        return self._log("current", schema, batch_no)
 
-    def _log(self, part: str, schema: StructType) -> PartitionedTable:
-        """A table for labelled rows, in which every batch has partitions of its own."""
-        return PartitionedTable(self.spark, f"{self.path}/{part}", schema, [GAME_GROUP, "batch_no"])
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        """Rows of the result as its log holds them."""
+        return self._with_unit(rows).withColumn("is_real", F.lit(True))
 
+    def _stored(self, entries: DataFrame) -> DataFrame:
+        """The rows of the result that these entries of its log amount to."""
+        return _latest(entries).where("is_real").select(StructType.fromDDL(self.columns).names)
+
+    def _log(self, part: str, schema: StructType, batch_no: int) -> BatchLog:
+        """One of the table's logs, under the restatements up to this batch."""
+        folder = f"{self.path}/restated"
+        numbers = [name for name in Location(self.spark, folder).names() if int(name) <= batch_no]
+        restatements = None
+        if numbers:
+            restatements = self.spark.read.parquet(*(f"{folder}/{name}" for name in numbers))
+        path = f"{self.path}/{part}"
+        return BatchLog(self.spark, path, schema, self.games_per_partition, restatements)
 
-class DerivedTable(IncrementalTable):
-    """An incremental table whose rows for a game follow from that game's history."""
 
-    # What the result is partitioned by: the group of games, or ``game_id`` to spare a game's
-    # neighbours at the price of smaller files.
-    refreshed_by: ClassVar[str] = GAME_GROUP
+class MergedTable(IncrementalTable):
+    """A table of one feed that needs no history, because a batch merges with the stored rows."""
+
+    @abstractmethod
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """One batch in the stored columns."""
+
+    @abstractmethod
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Combine stored rows and condensed ones."""
+
+    def _take_in(self, batch_no: int, batch: Mapping[str, DataFrame]) -> None:
+        news = stage(self._with_unit(self.condense(*batch.values())))
+        current = self._current(batch_no)
+        stored = self._stored(current.read(batch_no, Touched.by(news)))
+        merged = self.merge(stored.unionByName(news.drop("unit")))
+        current.append(batch_no, self._entries(merged), tidy=_latest)
+
+
+class DerivedTable(IncrementalTable):
+    """A table whose rows for a unit follow from that unit's history."""
 
     def condense(self, feed: str, rows: DataFrame) -> DataFrame:
-        """What has to be remembered of one batch of a feed. It must include ``game_id``."""
+        """What has to be remembered of one batch of a feed, with the columns that name its unit."""
         return rows
 
     @abstractmethod
     def derive(self, history: Mapping[str, DataFrame]) -> DataFrame:
-        """The rows of some games, from all the condensed batches of each feed for those games."""
-
-    def apply(self, batch_no: int, batch: Mapping[str, DataFrame]) -> None:
-        touched = self._touched(batch)
-        history = {}
-        for feed, columns in self.feeds.items():
-            condensed = self._labelled(self.condense(feed, batch[feed].select(*columns)), batch_no)
-            log = self._log(f"history/{feed}", condensed.schema)
-            log.replace(condensed, regroup=False)
-            history[feed] = log.read_partitions(touched).drop(GAME_GROUP, "batch_no")
-            if self.refreshed_by != GAME_GROUP:
-                history[feed] = history[feed].join(touched, self.refreshed_by, "left_semi")
-        self._current().replace(self.derive(history).select("*", self._game_group()), touched)
-
-    def read(self) -> DataFrame:
-        return self._current().read().drop(GAME_GROUP)
-
-    def _current(self) -> PartitionedTable:
-        schema = StructType.fromDDL(f"{self.columns}, {GAME_GROUP} bigint")
-        return PartitionedTable(self.spark, f"{self.path}/current", schema, [self.refreshed_by])
+        """The rows of some units, from all the condensed batches of each feed for those units."""
+
+    def _take_in(self, batch_no: int, batch: Mapping[str, DataFrame]) -> None:
+        logs = {}
+        for feed, rows in batch.items():
+            condensed = self._with_unit(self.condense(feed, rows))
+            logs[feed] = self._log(f"history/{feed}", condensed.schema, batch_no)
+            logs[feed].append(batch_no, condensed, regroup=False)
+        news = (log.newest(batch_no).select(UNIT) for log in logs.values())
+        touched = Touched.by(reduce(DataFrame.union, news))
+        history = {
+            feed: log.read(batch_no + 1, touched).drop("unit", "batch_no")
+            for feed, log in logs.items()
+        }
+        entries = self._entries(self.derive(history)).unionByName(
+            touched.units.withColumn("is_real", F.lit(False)), allowMissingColumns=True
+        )
+        self._current(batch_no).append(batch_no, entries, tidy=_latest)
 
 
 def catch_up(
     table: IncrementalTable, sources: Mapping[str, DataFrame], batches: int = 3
 ) -> DataFrame:
-    """Apply what has arrived in ``sources`` since the last run, in order, and return the table.
+    """Apply what ``sources`` have gained since the last run, in order, and return the table.
 
-    A restart repeats an interrupted batch, skips the finished ones, and goes on with newer rows.
+    A restart goes on after the last finished batch. A game that gained rows with stamps that an
+    earlier run had already passed is taken in afresh, so the table always equals one full run.
     """
-    ledger = Ledger(table.spark, table.progress_folder("batches"))
-    for batch in ledger.pending(sources, batches):
-        with ledger.working_on(batch), scratch_scope():
-            table.apply(batch.number, {feed: batch.rows_of(sources[feed]) for feed in table.feeds})
+    folder = table.progress_folder("batches")
+    for batch in pending_batches(sources, folder, table.applied.value(), batches):
+        rows = {
+            feed: batch.new_rows(source).unionByName(batch.restated_rows(source))
+            for feed, source in sources.items()
+        }
+        table.apply(batch.number, rows, batch.restated)
     return table.read()
+
+
+def _latest(entries: DataFrame) -> DataFrame:
+    """Of each unit, the entries of the last batch that touched it."""
+    versions = entries.groupBy(UNIT).agg(F.max("batch_no").alias("batch_no"))
+    return entries.join(versions, [*UNIT, "batch_no"], "left_semi")

@@ -3,49 +3,54 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from hooptrace.analytics.distance import game_distance_table
 from hooptrace.analytics.events import versioned_events
-from hooptrace.jobs.incremental import GAME_GROUP, DerivedTable
-from hooptrace.operators.tracking import Tracking, is_usable, rejection_reason
+from hooptrace.jobs.incremental import DerivedTable, MergedTable
+from hooptrace.operators.tracking import as_positions, is_usable, rejection_reason, winning_rows
 from hooptrace.operators.tracks import TRACK_COLUMNS, filter_players
 from hooptrace.sources import schemas
-from hooptrace.sources.partitioned import PartitionedTable
-from hooptrace.sources.season import empty_table
+from hooptrace.sources.batch_log import BatchLog
 
 
-class CanonicalPositions(DerivedTable):
-    """One position per frame and player or ball. Unusable camera rows are kept in quarantine."""
+class CanonicalPositions(MergedTable):
+    """One position per frame and player or ball. Unusable camera rows are kept in quarantine.
+
+    A batch competes only with the stored winners of the few seconds that it is about.
+    """
 
     name = "canonical_positions"
     feeds = {"moments": schemas.MOMENTS.fieldNames()}
     columns = """
-        game_id bigint, frame_seq bigint, player_id bigint, team_id bigint, quarter int,
-        event_id bigint, x_m double, y_m double, height_m double, game_clock float, shot_clock float
+        game_id bigint, event_id bigint, quarter int, frame_seq bigint, team_id bigint,
+        player_id bigint, x_loc float, y_loc float, radius float, game_clock float,
+        shot_clock float, received_at timestamp
     """
+    unit = ("frame_seq div 256",)
 
-    def condense(self, feed: str, rows: DataFrame) -> DataFrame:
+    def condense(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_usable()).drop("captured_at")
 
-    def derive(self, history: Mapping[str, DataFrame]) -> DataFrame:
-        return Tracking.from_moments(history["moments"]).positions()
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return winning_rows(rows)
 
-    def apply(self, batch_no: int, batch: Mapping[str, DataFrame]) -> None:
-        self._quarantine().replace(self._rejected(batch["moments"], batch_no), regroup=False)
-        super().apply(batch_no, batch)
+    def read(self) -> DataFrame:
+        return as_positions(super().read())
 
     def quarantined(self) -> DataFrame:
         """The rejected rows, each with the ``reason`` and the ``batch_no`` that brought it."""
-        return self._quarantine().read().drop(GAME_GROUP)
+        batches = self.applied.value()
+        return self._quarantine(batches - 1).read(batches)
 
-    def _rejected(self, moments: DataFrame, batch_no: int) -> DataFrame:
-        return self._labelled(
-            moments.where(~is_usable()).withColumn("reason", rejection_reason()), batch_no
-        )
+    def _take_in(self, batch_no: int, batch: Mapping[str, DataFrame]) -> None:
+        rejected = batch["moments"].where(~is_usable()).withColumn("reason", rejection_reason())
+        self._quarantine(batch_no).append(batch_no, rejected, regroup=False)
+        super()._take_in(batch_no, batch)
 
-    def _quarantine(self) -> PartitionedTable:
-        schema = self._rejected(empty_table(self.spark, schemas.MOMENTS), 0).schema
-        return self._log("quarantine", schema)
+    def _quarantine(self, batch_no: int) -> BatchLog:
+        schema = StructType([*schemas.MOMENTS]).add("reason", "string")
+        return self._log("quarantine", schema, batch_no)
 
 
 class CurrentEvents(DerivedTable):
@@ -58,6 +63,7 @@ class CurrentEvents(DerivedTable):
         homedescription string, visitordescription string, player1_id bigint,
         player1_team_id bigint, received_at timestamp, versions bigint
     """
+    unit = ("eventnum",)
     games_per_partition = 64
 
     def condense(self, feed: str, rows: DataFrame) -> DataFrame:
@@ -68,7 +74,7 @@ class CurrentEvents(DerivedTable):
 
 
 class GameDistances(DerivedTable):
-    """Each player's metres and playing time per game. A batch rewrites only its own games."""
+    """Each player's metres and playing time per game. A batch redoes only its own players."""
 
     name = "game_distances"
     feeds = {"moments": TRACK_COLUMNS, "minutes_played": schemas.MINUTES_PLAYED.fieldNames()}
@@ -76,7 +82,7 @@ class GameDistances(DerivedTable):
         game_id bigint, player_id bigint, metres double, minutes_rows bigint, sec float,
         metres_per_12 double
     """
-    refreshed_by = "game_id"
+    unit = ("player_id",)
 
     def condense(self, feed: str, rows: DataFrame) -> DataFrame:
         return filter_players(rows)

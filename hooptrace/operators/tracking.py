@@ -71,6 +71,16 @@ def _position_columns() -> list[Column | str]:
     ]
 
 
+def winning_rows(usable: DataFrame) -> DataFrame:
+    """Of the usable camera rows for each position, the one that counts."""
+    return first_per_key(usable, ["frame_seq", "player_id", "game_id"], _precedence())
+
+
+def as_positions(winners: DataFrame) -> DataFrame:
+    """:func:`winning_rows` in metres."""
+    return winners.select(_position_columns())
+
+
 @dataclass(frozen=True, eq=False)
 class Tracking:
     """Clean positions, to be read row by row, along tracks, or frame by frame."""
@@ -87,8 +97,7 @@ class Tracking:
         rows, crowded = split_crowded(assign_blocks(moments), BLOCK)
         rows = rows.where(is_usable())
         if crowded is not None:
-            keys = ["frame_seq", "player_id", "game_id"]
-            rows = rows.unionByName(first_per_key(crowded.where(is_usable()), keys, _precedence()))
+            rows = rows.unionByName(winning_rows(crowded.where(is_usable())))
         return cls(rows.drop("block"), is_clean=False)
 
     @classmethod
@@ -113,6 +122,17 @@ class Tracking:
         keys = ["game_id", "frame_seq"]
         return replace(self, rows=self.rows.join(wanted.select(keys).distinct(), keys, "left_semi"))
 
+    def around_frames(self, wanted: DataFrame, reach: int) -> Tracking:
+        """The frames up to ``reach`` away from those in ``wanted``, and a few more.
+
+        Frames are asked for in short stretches, which keeps the list of them small.
+        """
+        keys, length = ["game_id", "_stretch"], 8 * (reach + 1)
+        ends = [floor_to(F.col("frame_seq") + offset, length) for offset in (-reach, reach)]
+        stretches = wanted.select("game_id", F.explode(F.array(ends)).alias("_stretch")).distinct()
+        rows = self.rows.withColumn("_stretch", floor_to("frame_seq", length))
+        return replace(self, rows=rows.join(stretches, keys, "left_semi").drop("_stretch"))
+
     def frame_numbers(self) -> DataFrame:
         """The distinct ``game_id`` and ``frame_seq`` of the frames that have any position."""
         return self.rows.select("game_id", "frame_seq").distinct()

@@ -3,12 +3,15 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FILES_AT_ONCE = 16
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -31,6 +34,11 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths inside this folder whose names match a glob pattern."""
+        found = self._files.listStatus(self._path, self._hadoop.GlobFilter(pattern))
+        return [status.getPath().toString() for status in found]
+
     def touch(self) -> None:
         """Create an empty marker file."""
         self._files.createNewFile(self._path)
@@ -60,6 +68,24 @@ class TemporaryFolder(Location):
         self._files.cancelDeleteOnExit(self._path)
 
 
+def first_lines(spark: SparkSession, uris: Sequence[str]) -> list[str]:
+    """The first line that is not blank in each of these text files, which may be compressed."""
+    jvm, configuration = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(configuration)
+    as_path, as_uri = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI
+    buffered, decoded = jvm.java.io.BufferedReader, jvm.java.io.InputStreamReader
+
+    def first_line(uri: str) -> str:
+        path = as_path(as_uri(uri))
+        stream, codec = path.getFileSystem(configuration).open(path), codecs.getCodec(path)
+        plain = stream if codec is None else codec.createInputStream(stream)
+        with closing(buffered(decoded(plain, "UTF-8"))) as reader:
+            return next((line for line in iter(reader.readLine, None) if line.strip()), "")
+
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        return list(pool.map(first_line, uris))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
@@ -97,7 +123,7 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
     if not re.fullmatch(r"\w+", name):
         raise ValueError(f"{name!r} is not a table name")
     path = f"{folder}/{name}"
-    if not all(entry.startswith(("part-", "_", ".")) for entry in Location(spark, path).names()):
+    if not all(re.match(r"part-|[_.]|\w+=", entry) for entry in Location(spark, path).names()):
         raise FileExistsError(f"{path} holds something other than a table")
     return path
 

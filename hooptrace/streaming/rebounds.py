@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from hooptrace.analytics.events import current_events, rebound_box_score
 from hooptrace.analytics.rebounds import rebound_events
 from hooptrace.jobs.incremental import DerivedTable
-from hooptrace.operators.plays import PLAY_TRACK, filter_shot_clock_present, join_event_actor
+from hooptrace.operators.plays import (
+    PLAY_TRACK,
+    as_play_tracks,
+    filter_shot_clock_present,
+    join_event_actor,
+)
 from hooptrace.sources import schemas
 
 
@@ -47,11 +52,12 @@ class ReboundFrames(DerivedTable):
     columns = (
         "game_id bigint, event_id bigint, player_id bigint, frame_seq bigint, shot_clock float"
     )
+    unit = ("event_id", "player_id")
 
     def condense(self, feed: str, rows: DataFrame) -> DataFrame:
         if feed == "moments":
             return filter_shot_clock_present(rows).dropna(subset=list(PLAY_TRACK))
-        return rebound_events(rows).select("game_id", "eventnum", "player1_id").distinct()
+        return as_play_tracks(rebound_events(rows)).select(*PLAY_TRACK).distinct()
 
     def derive(self, history: Mapping[str, DataFrame]) -> DataFrame:
         return (

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hooptrace.jobs.batches import Ledger
+from hooptrace.jobs.batches import Batch, Tally, pending_batches
 from hooptrace.jobs.incremental import IncrementalTable
 from hooptrace.sources import schemas
-from hooptrace.storage import scratch_scope, write_table
+from hooptrace.storage import write_table
 
 
 def start_stream(
@@ -39,8 +39,7 @@ def start_stream(
             feed: rows.where(F.col("feed") == feed).select(*columns)
             for feed, columns in table.feeds.items()
         }
-        with scratch_scope():
-            table.apply(batch_no, batch)
+        table.apply(batch_no, batch)
 
     merge = partial(DataFrame.unionByName, allowMissingColumns=True)
     writer = (
@@ -58,21 +57,31 @@ def replay(
 
     The rows are delivered again in their order of arrival. The stream stops after each delivery
     and resumes from its saved progress, as it does when a scheduler runs it at intervals. A replay
-    that was interrupted can be started again.
+    can be started again after a stop, or when the archive has grown by rows of any age.
     """
     inboxes = {feed: f"{table.path}/replay/{feed}" for feed in table.feeds}
-    ledger = Ledger(table.spark, f"{table.path}/replay/deliveries")
+    folder = f"{table.path}/replay/deliveries"
+    delivered = Tally(table.spark, f"{folder}/count")
+
+    def undelivered(delivery: Batch, feed: str) -> DataFrame:
+        rows = delivery.new_rows(archive[feed]).select(*table.feeds[feed])
+        if delivery.restated is None:
+            return rows
+        earlier = (f"{inboxes[feed]}/{number}" for number in range(delivery.number))
+        sent = table.spark.read.schema(rows.schema).parquet(*earlier)
+        sent = sent.join(delivery.restated, "game_id", "left_semi").select(rows.columns)
+        overdue = delivery.restated_rows(archive[feed]).select(rows.columns).exceptAll(sent)
+        return rows.unionByName(overdue)
 
     def drain() -> None:
         start_stream(table, inboxes, until_caught_up=True).awaitTermination()
 
-    deliveries = ledger.pending(archive, batches)
-    for delivery in deliveries:
-        with ledger.working_on(delivery):
-            for feed, columns in table.feeds.items():
-                rows = delivery.rows_of(archive[feed]).select(*columns)
-                write_table(rows, inboxes[feed], str(delivery.number))
+    at_start = delivered.value()
+    for delivery in pending_batches(archive, folder, at_start, batches):
+        for feed in table.feeds:
+            write_table(undelivered(delivery, feed), inboxes[feed], str(delivery.number))
+        delivered.advance()
         drain()
-    if not deliveries and ledger.has_finished_any():
+    if 0 < at_start == delivered.value():
         drain()
     return table.read()

@@ -4,46 +4,58 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hooptrace.analytics.distance import PLAYER_GAME, game_distance
 from hooptrace.analytics.speed import zone_frames, zone_totals
 from hooptrace.functions.units import MICROS_PER_SECOND, seconds_between
-from hooptrace.jobs.incremental import GAME_GROUP, DerivedTable, IncrementalTable
+from hooptrace.jobs.incremental import DerivedTable, IncrementalTable
 from hooptrace.operators.sequences import Sequences
-from hooptrace.operators.tracks import TRACK_COLUMNS, filter_players
-from hooptrace.sources.partitioned import PartitionedTable
+from hooptrace.operators.tracks import TRACK, TRACK_COLUMNS, filter_players
+from hooptrace.sources.batch_log import Touched
 
 
-class LiveGameDistance(DerivedTable):
-    """Each player's metres in each game. A late row takes its place in the track."""
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+class _TrackTotals(DerivedTable):
+    """Totals that are stored per track, so that a batch leaves finished quarters alone."""
 
-    name = "live_game_distance"
     feeds = {"moments": TRACK_COLUMNS}
-    columns = "game_id bigint, player_id bigint, n_rows bigint, metres double"
+    unit = ("player_id", "quarter")
 
     def condense(self, feed: str, rows: DataFrame) -> DataFrame:
         return filter_players(rows)
 
+
+class LiveGameDistance(_TrackTotals):
+    """Each player's metres in each game. A late row takes its place in the track."""
+
+    name = "live_game_distance"
+    columns = "game_id bigint, player_id bigint, quarter int, n_rows bigint, metres double"
+
     def derive(self, history: Mapping[str, DataFrame]) -> DataFrame:
-        return game_distance(history["moments"])
+        return game_distance(history["moments"], TRACK)
+
+    def read(self) -> DataFrame:
+        return super().read().groupBy(PLAYER_GAME).agg(*_sums("n_rows", "metres"))
 
 
-class LiveSpeedZones(DerivedTable):
+class LiveSpeedZones(_TrackTotals):
     """Each player's runs and metres per speed zone in each game."""
 
     name = "live_speed_zones"
-    feeds = {"moments": TRACK_COLUMNS}
     columns = """
-        game_id bigint, player_id bigint, speed_zone string, number_of_runs bigint,
+        game_id bigint, player_id bigint, quarter int, speed_zone string, number_of_runs bigint,
         total_distance double
     """
 
-    def condense(self, feed: str, rows: DataFrame) -> DataFrame:
-        return filter_players(rows)
-
     def derive(self, history: Mapping[str, DataFrame]) -> DataFrame:
-        return zone_totals(zone_frames(history["moments"]), PLAYER_GAME)
+        return zone_totals(zone_frames(history["moments"]), TRACK)
+
+    def read(self) -> DataFrame:
+        zones = super().read().groupBy(*PLAYER_GAME, "speed_zone")
+        return zones.agg(*_sums("number_of_runs", "total_distance"))
 
 
 class PlayerSessions(DerivedTable):
@@ -59,6 +71,7 @@ class PlayerSessions(DerivedTable):
         game_id bigint, player_id bigint, first_seen timestamp, last_seen timestamp,
         first_frame bigint, last_frame bigint, n_rows bigint
     """
+    unit = ("player_id",)
     games_per_partition = 64
     max_pause_seconds = 1.5
 
@@ -92,28 +105,17 @@ class PlayerSessions(DerivedTable):
 
 
 class DistinctPositions(IncrementalTable):
-    """The camera feed without its repeats. Each position is appended once and never rewritten."""
+    """The camera feed without its repeats. Each position is appended once and never replaced."""
 
     name = "distinct_positions"
     feeds = {"moments": ("game_id", "frame_seq", "player_id", "x_loc", "y_loc")}
     columns = "game_id bigint, frame_seq bigint, player_id bigint, x_loc float, y_loc float"
+    unit = ("frame_seq div 256",)
 
-    def apply(self, batch_no: int, batch: Mapping[str, DataFrame]) -> None:
-        position = list(self.feeds["moments"])
-        stored = self._positions()
-        earlier = stored.read_partitions(self._touched(batch)).where(F.col("batch_no") != batch_no)
-        news = (
-            batch["moments"]
-            .select(position)
-            .dropna()
-            .distinct()
-            .join(earlier, position, "left_anti")
-        )
-        stored.replace(self._labelled(news, batch_no))
-
-    def read(self) -> DataFrame:
-        return self._positions().read().drop(GAME_GROUP, "batch_no")
+    def _take_in(self, batch_no: int, batch: Mapping[str, DataFrame]) -> None:
+        arrived, current = self._entries(batch["moments"].dropna()), self._current(batch_no)
+        earlier = self._stored(current.read(batch_no, Touched.by(arrived)))
+        current.append(batch_no, arrived.distinct().join(earlier, earlier.columns, "left_anti"))
 
-    def _positions(self) -> PartitionedTable:
-        schema = StructType.fromDDL(f"{self.columns}, {GAME_GROUP} bigint, batch_no bigint")
-        return self._log("current", schema)
+    def _stored(self, entries: DataFrame) -> DataFrame:
+        return entries.select(*self.feeds["moments"])

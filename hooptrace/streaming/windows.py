@@ -1,22 +1,20 @@
 """Live tables over windows of capture time.
 
-A batch is condensed to its partial totals per window, so a late row counts in the window of its
-capture and the history stays tiny.
+A batch is condensed to its partial totals per window, and these are added to the stored ones. So a
+late row counts in the window of its capture, and no history is kept.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooptrace.analytics.quality import delay_seconds, row_faults
 from hooptrace.functions.geometry import basket_distance
 from hooptrace.functions.units import metre_columns
-from hooptrace.jobs.incremental import DerivedTable
+from hooptrace.jobs.incremental import MergedTable
 from hooptrace.operators.tracks import filter_players, is_ball
 
 
-class FeedHealth(DerivedTable):
+class FeedHealth(MergedTable):
     """Missing values and delays in the camera feed, per game and minute."""
 
     name = "feed_health"
@@ -35,10 +33,11 @@ class FeedHealth(DerivedTable):
         game_id bigint, window_start timestamp, n_rows bigint, ball_rows bigint, no_position bigint,
         no_shot_clock bigint, late_rows bigint, max_delay_sec double
     """
-    games_per_partition = 64
+    unit = ("window_start",)
+    games_per_partition = 1024
     faults = ("no_position", "no_shot_clock", "late_rows")
 
-    def condense(self, feed: str, rows: DataFrame) -> DataFrame:
+    def condense(self, rows: DataFrame) -> DataFrame:
         conditions = row_faults()
         return (
             rows.groupBy(
@@ -52,30 +51,27 @@ class FeedHealth(DerivedTable):
             )
         )
 
-    def derive(self, history: Mapping[str, DataFrame]) -> DataFrame:
-        return (
-            history["moments"]
-            .groupBy("game_id", "window_start")
-            .agg(
-                *(F.sum(name).alias(name) for name in ("n_rows", "ball_rows", *self.faults)),
-                F.max("max_delay_sec").alias("max_delay_sec"),
-            )
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("game_id", "window_start").agg(
+            *(F.sum(name).alias(name) for name in ("n_rows", "ball_rows", *self.faults)),
+            F.max("max_delay_sec").alias("max_delay_sec"),
         )
 
 
-class TeamPosition(DerivedTable):
+class TeamPosition(MergedTable):
     """Where each team stands and how deep it plays, over ten seconds, every five seconds."""
 
     name = "team_position"
     feeds = {"moments": ("game_id", "team_id", "player_id", "x_loc", "y_loc", "captured_at")}
     columns = """
-        game_id bigint, team_id bigint, window_start timestamp, n_rows bigint, mean_x_m double,
-        mean_y_m double, mean_basket_m double
+        game_id bigint, team_id bigint, window_start timestamp, n_rows bigint, sum_x_m double,
+        sum_y_m double, sum_basket_m double
     """
+    unit = ("window_start",)
     games_per_partition = 64
     measures = ("x_m", "y_m", "basket_m")
 
-    def condense(self, feed: str, rows: DataFrame) -> DataFrame:
+    def condense(self, rows: DataFrame) -> DataFrame:
         window = F.window("captured_at", "10 seconds", "5 seconds")
         return (
             filter_players(rows)
@@ -89,11 +85,12 @@ class TeamPosition(DerivedTable):
             )
         )
 
-    def derive(self, history: Mapping[str, DataFrame]) -> DataFrame:
-        n_rows = F.sum("n_rows")
-        means = [(F.sum(f"sum_{name}") / n_rows).alias(f"mean_{name}") for name in self.measures]
-        return (
-            history["moments"]
-            .groupBy("game_id", "team_id", "window_start")
-            .agg(n_rows.alias("n_rows"), *means)
-        )
+    def merge(self, rows: DataFrame) -> DataFrame:
+        totals = ["n_rows", *(f"sum_{name}" for name in self.measures)]
+        windows = rows.groupBy("game_id", "team_id", "window_start")
+        return windows.agg(*(F.sum(name).alias(name) for name in totals))
+
+    def read(self) -> DataFrame:
+        n_rows = F.col("n_rows")
+        means = [(F.col(f"sum_{name}") / n_rows).alias(f"mean_{name}") for name in self.measures]
+        return super().read().select("game_id", "team_id", "window_start", n_rows, *means)

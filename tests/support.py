@@ -123,11 +123,9 @@ def failing_once(monkeypatch, owner, method, call_no=1):
 def plain_sql(season):
     """An in-process DuckDB connection with a season's tables as views."""
     connection = duckdb.connect()
-    for name in schemas.TABLES:
-        path = Path(season, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(season).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

@@ -7,13 +7,16 @@ import pytest
 
 from hooptrace import settings, storage
 from hooptrace.court import EventType
+from hooptrace.jobs.batches import Tally
 from hooptrace.jobs.incremental import catch_up
 from hooptrace.jobs.tables import CanonicalPositions, CurrentEvents, GameDistances
-from hooptrace.sources.partitioned import PartitionedTable
+from hooptrace.sources.batch_log import BatchLog
 from hooptrace.streaming.rebounds import LiveReboundTotals, ReboundFrames
 from hooptrace.streaming.runner import replay, start_stream
 from hooptrace.streaming.tracks import DistinctPositions, LiveGameDistance, PlayerSessions
+from hooptrace.streaming.windows import FeedHealth
 from tests.support import (
+    assert_same_rows,
     at,
     event,
     failing_once,
@@ -61,24 +64,79 @@ def test_a_repeated_line_is_no_new_version_of_an_event(spark, tmp_path):
 
 
 @pytest.mark.parametrize("listed_keys", [1, 100])
-def test_a_batch_rewrites_only_the_games_it_touches(spark, tmp_path, listed_keys):
-    def files_of(game_id):
-        return set(Path(stored.path, "current", f"game_id={game_id}").glob("*.parquet"))
-
+def test_a_batch_works_out_only_the_units_it_touches(spark, tmp_path, monkeypatch, listed_keys):
     stored = GameDistances(spark, str(tmp_path))
-    apply(
-        stored,
-        0,
-        moments=[spot(frame, 7, 0, 0, game_id=game) for game in (1, 2, 99) for frame in (0, 2)],
-    )
-    before = {game: files_of(game) for game in (1, 2, 99)}
+    rows = [spot(frame, 7, 0, 0, game_id=game) for game in (1, 2, 99) for frame in (0, 2)]
+    apply(stored, 0, moments=[*rows, spot(0, 8, 0, 0)])
+    files_before = set(Path(stored.path).glob("**/*.parquet"))
+
+    def recording(history):
+        derived_from.extend(tuples(history["moments"], "game_id", "player_id"))
+        return GameDistances.derive(stored, history)
+
+    derived_from = []
+    monkeypatch.setattr(stored, "derive", recording)
     with session_settings(spark, {settings.LISTED_KEYS.key: listed_keys}):
         current = apply(stored, 1, moments=[spot(1, 7, 5, 0)], minutes_played=[minutes(60, 99)])
-    assert (
-        tuples(current, "game_id", "metres", "sec")
-        == [(1, pytest.approx(10), None), (2, 0, None), (99, 0, 60)]
-    )
-    assert [game for game in before if files_of(game) == before[game]] == [2]
+    assert tuples(current, "game_id", "player_id", "metres", "sec") == [
+        (1, 7, pytest.approx(10), None),
+        (1, 8, 0, None),
+        (2, 7, 0, None),
+        (99, 7, 0, 60),
+    ]
+    assert derived_from == [(1, 7)] * 3 + [(99, 7)] * 2
+    assert files_before < set(Path(stored.path).glob("**/*.parquet"))
+
+
+def test_files_do_not_pile_up_over_many_batches(spark, tmp_path):
+    def numbered(number):
+        return spark.range(number, number + 1, numPartitions=1).selectExpr("1L AS game_id", "id")
+
+    log = BatchLog(spark, str(tmp_path), numbered(0).schema, games_per_partition=16)
+    for batch_no in range(35):
+        log.append(batch_no, numbered(batch_no))
+        if batch_no in (15, 16):
+            log.append(batch_no, numbered(batch_no))
+    assert tuples(log.read(35), "id", "batch_no") == [(number, number) for number in range(35)]
+    assert len(list(tmp_path.glob("**/*.parquet"))) == 8
+
+
+def test_merging_segments_drops_replaced_rows(spark, tmp_path):
+    stored = FeedHealth(spark, str(tmp_path))
+    for batch_no in range(5):
+        current = apply(stored, batch_no, moments=[moment(batch_no)])
+    assert tuples(current, "n_rows") == [(5,)]
+    assert tuples(spark.read.parquet(f"{stored.path}/current/segment_4"), "n_rows") == [(4,)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "run"),
+    [
+        (CanonicalPositions, catch_up),
+        (CurrentEvents, catch_up),
+        (GameDistances, catch_up),
+        (FeedHealth, catch_up),
+        (LiveGameDistance, replay),
+    ],
+)
+def test_rows_with_equal_and_older_stamps_are_not_lost_between_runs(spark, tmp_path, kind, run):
+    def sources(deliveries):
+        made = {"moments": [], "play_by_play": [], "minutes_played": []}
+        for game, number, value, second in deliveries:
+            stamp = {"game_id": game, "received_at": at(second)}
+            made["moments"] += [spot(number, 7, value, 0, **stamp), moment(number, None, **stamp)]
+            made["play_by_play"].append(event(number, REBOUND, value, **stamp))
+            made["minutes_played"].append(minutes(value, **stamp))
+        return {feed: table(spark, feed, made[feed]) for feed in kind.feeds}
+
+    first = [(1, 1, 9, 10), (1, 3, 9, 20), (2, 1, 9, 20)]
+    # A new row, a correction and an exact repeat at the last stamp, and two rows from before it.
+    grown = [*first, (1, 4, 6, 20), (1, 3, 5, 20), (1, 3, 9, 20), (1, 2, 1, 5), (3, 1, 1, 5)]
+    twice, once = kind(spark, f"{tmp_path}/twice"), kind(spark, f"{tmp_path}/once")
+    run(twice, sources(first), batches=1)
+    assert_same_rows(run(twice, sources(grown)), catch_up(once, sources(grown), batches=1))
+    if kind is CanonicalPositions:
+        assert twice.quarantined().count() == len(grown)
 
 
 def test_catching_up_resumes_after_a_stop_and_goes_on_with_newer_rows(spark, tmp_path, monkeypatch):
@@ -112,7 +170,7 @@ def test_a_stream_resumes_after_a_failure_without_losing_or_repeating_rows(
         ).awaitTermination()
 
     # The second batch is already in the history when writing its result fails.
-    with failing_once(monkeypatch, PartitionedTable, "replace", call_no=4):
+    with failing_once(monkeypatch, BatchLog, "append", call_no=4):
         run()
     assert tuples(stored.read(), "n_rows") == [(1,)]
     run()
@@ -124,7 +182,8 @@ def test_a_stream_resumes_after_a_failure_without_losing_or_repeating_rows(
 @pytest.mark.parametrize(
     ("owner", "method", "call_no"),
     [
-        pytest.param(storage.Location, "touch", 4, id="while delivering"),
+        pytest.param(Tally, "advance", 3, id="while delivering"),
+        pytest.param(Tally, "advance", 4, id="after the last write"),
         pytest.param(LiveGameDistance, "derive", 2, id="while streaming"),
     ],
 )
