@@ -1,81 +1,90 @@
 """Finding and undoing the spells in which the cameras mixed up two team-mates.
 
 A mix-up shows as a crossing: from one frame to the next, two tracks leap, each to where the other
-just was. A second crossing of the same two puts them right again. A lone crossing means that
-the mix-up was there when tracking began or lasted until it ended, whichever is nearer.
+just was. Within a passage, a stretch in which the cameras follow anyone at all, every crossing of
+two players turns them from right to swapped or back, however long that takes.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooptrace import court
 from hooptrace.functions.columns import holds
 from hooptrace.functions.geometry import POSITION, distance, nearest_player, position_of
-from hooptrace.operators.blocks import BLOCK, frame_order, frames_of_spans
+from hooptrace.operators.blocks import frame_order, frames_of_spans
 from hooptrace.operators.sequences import Sequences
 from hooptrace.operators.tracking import Tracking
 from hooptrace.storage import stage
 
-# No mix-up lasts longer than this many frames.
-MAX_SPELL_FRAMES = 10 * court.FRAMES_PER_SECOND
-
 # A track is followed across a dropout if its next row is at most this many frames later.
 _MAX_STEP_FRAMES = 5
 
+_FRAME = ["game_id", "frame_seq"]
 _PAIR = ["game_id", "player_id", "other_id"]
 
 
-def _leaps(tracking: Tracking) -> DataFrame:
-    """The rows that a player cannot have run to, with where they were before as ``was``.
-
-    ``seen_from`` and ``seen_until`` are the ends of the tracked stretch, if they are near.
-    """
+def _marks(tracking: Tracking) -> DataFrame:
+    """The few rows where a track ``opens``, ``closes`` or ``leaps`` from where it ``was``."""
     track = frame_order("player_id")
     frame = F.col("frame_seq")
     step_frames = frame - F.col("was.frame_seq")
-    reach = MAX_SPELL_FRAMES + _MAX_STEP_FRAMES
     return (
         tracking.of_players()
-        .tracks(before=reach, after=reach)
-        .withColumns(
-            {
-                "was": F.lag(F.struct(frame, *POSITION)).over(track),
-                "closes": ~holds(F.lead(frame).over(track) - frame <= _MAX_STEP_FRAMES),
-            }
+        .tracks(before=_MAX_STEP_FRAMES, after=_MAX_STEP_FRAMES)
+        .select(
+            *_FRAME,
+            *POSITION,
+            "block",
+            "is_own",
+            "player_id",
+            "team_id",
+            F.lag(F.struct(frame, *POSITION)).over(track).alias("was"),
+            (~holds(F.lead(frame).over(track) - frame <= _MAX_STEP_FRAMES)).alias("closes"),
         )
         .withColumn("opens", ~holds(step_frames <= _MAX_STEP_FRAMES))
         .withColumn("reach_m", step_frames * (court.SPEED_LIMIT / court.FRAMES_PER_SECOND))
         .withColumn(
             "leaps", ~F.col("opens") & (distance(POSITION, position_of("was")) >= F.col("reach_m"))
         )
-        .where(F.col("opens") | F.col("closes") | F.col("leaps"))
-        .withColumns(
-            {
-                "seen_from": F.max(F.when(F.col("opens"), frame)).over(
-                    track.rangeBetween(-MAX_SPELL_FRAMES, 0)
-                ),
-                "seen_until": F.min(F.when(F.col("closes"), frame)).over(
-                    track.rangeBetween(0, MAX_SPELL_FRAMES - 1)
-                ),
-            }
-        )
-        .where(F.col("is_own") & F.col("leaps"))
+        .where(F.col("is_own") & (F.col("opens") | F.col("closes") | F.col("leaps")))
     )
 
 
+def _leaps(marks: DataFrame) -> DataFrame:
+    """The leaps, each with the ends of its unbroken track: ``seen_from`` and ``seen_until``."""
+    stretch = ["game_id", "player_id", "stretch_no"]
+    tracks = Sequences.numbered_by(marks, stretch[:2], "frame_seq")
+    numbered = stage(tracks.running_totals(marks, stretch_no=F.col("opens").cast("long")))
+    ends = numbered.groupBy(stretch).agg(
+        F.min("frame_seq").alias("seen_from"), F.max("frame_seq").alias("seen_until")
+    )
+    return numbered.where("leaps").join(ends, stretch)
+
+
+def _passages(marks: DataFrame) -> DataFrame:
+    """The ``passage_no`` of each marked frame. A passage ends when no track is left open."""
+    change = F.sum(F.col("opens").cast("long") - F.col("closes").cast("long"))
+    frames = marks.groupBy(_FRAME).agg(change.alias("change"))
+    games = Sequences.numbered_by(frames, ["game_id"], "frame_seq")
+    counted = stage(games.running_totals(frames, open_tracks=F.col("change")))
+    none_before = F.col("open_tracks") == F.col("change")
+    numbered = games.running_totals(counted, passage_no=none_before.cast("long"))
+    return numbered.select(*_FRAME, "passage_no")
+
+
 def crossings(tracking: Tracking) -> DataFrame:
     """The frames in which two team-mates each turn up within running distance of the other."""
+    marks = stage(_marks(tracking))
     origin = F.struct("player_id", "team_id", "was.x_m", "was.y_m")
     same_moment = frame_order("team_id").rangeBetween(0, 0)
     others = F.filter("origins", lambda other: other["player_id"] != F.col("player_id"))
     return (
-        _leaps(tracking)
+        _leaps(marks)
         .withColumn("origins", F.collect_list(origin).over(same_moment))
         .withColumn("source", nearest_player(others, POSITION))
         .where(F.col("source.gap_m") < F.col("reach_m"))
         .groupBy(
-            *BLOCK,
-            "frame_seq",
+            *_FRAME,
             "team_id",
             F.least("player_id", "source.player_id").alias("player_id"),
             F.greatest("player_id", "source.player_id").alias("other_id"),
@@ -86,51 +95,44 @@ def crossings(tracking: Tracking) -> DataFrame:
             F.max("seen_until").alias("seen_until"),
         )
         .where(F.col("sides") == 2)
-        .drop("block", "sides")
+        .drop("sides")
+        .join(_passages(marks), _FRAME)
     )
 
 
 def swap_spells(tracking: Tracking) -> DataFrame:
     """The spells in which two players carried each other's ids.
 
-    ``is_closed`` tells that both the mix-up and its end were seen.
+    An even number of crossings is explained with the fewest mix-ups if the two began right. With
+    an odd number, a mix-up was there when tracking began or lasted until it ended, whichever
+    changes fewer frames. ``is_closed`` tells that both a mix-up and its end were seen.
     """
     found = stage(crossings(tracking))
-    frame = F.col("frame_seq")
+    series = [*_PAIR, "passage_no"]
+    numbered = stage(Sequences.numbered_by(found, series, "frame_seq").ranked(found))
 
-    def follows_soon(window: WindowSpec) -> Column:
-        return frame - F.lag(frame).over(window) <= MAX_SPELL_FRAMES
+    frame, row_no = F.col("frame_seq"), F.col("row_no")
+    start, stop = F.min("seen_from"), F.max("seen_until") + 1
+    if_began_right = stop + F.sum(F.when(row_no % 2 == 0, frame).otherwise(-frame))
+    began_swapped = (F.count("*") % 2 == 1) & (2 * if_began_right > stop - start)
+    beginnings = numbered.groupBy(series).agg(began_swapped.cast("int").alias("unseen"))
 
-    # In a quick series of crossings, the first and second enclose a spell, and so on.
-    of_pair = Sequences.numbered_by(found, _PAIR, "frame_seq")
-    series = stage(of_pair.number_runs(found, follows_soon, "series_no"))
-    spells = (
-        of_pair.split_by("series_no")
-        .running_totals(series, crossing_no=F.lit(1))
-        .groupBy(*_PAIR, "series_no", F.ceil(F.col("crossing_no") / 2))
-        .agg(
-            F.min("team_id").alias("team_id"),
-            F.min(frame).alias("opening"),
-            F.max(frame).alias("closing"),
-            F.min("seen_from").alias("seen_from"),
-            F.max("seen_until").alias("seen_until"),
-        )
-    )
-    opening, closing, seen_from, seen_until = map(
-        F.col, ("opening", "closing", "seen_from", "seen_until")
-    )
-    began_swapped = seen_from.isNotNull() & ~holds(seen_until - opening < opening - seen_from)
+    opening, closing = F.min(frame), F.max(frame)
     bounds = (
         F.when(closing > opening, F.array(opening, closing - 1))
-        .when(began_swapped, F.array(seen_from, opening - 1))
-        .when(seen_until.isNotNull(), F.array(opening, seen_until))
+        .when(F.max("unseen") == 1, F.array(start, opening - 1))
+        .otherwise(F.array(opening, stop - 1))
     )
-    return spells.where(bounds.isNotNull()).select(
-        *_PAIR,
-        "team_id",
-        bounds[0].alias("first_frame"),
-        bounds[1].alias("last_frame"),
-        (closing > opening).alias("is_closed"),
+    return (
+        numbered.join(beginnings, series)
+        .groupBy(*series, F.ceil((row_no + F.col("unseen")) / 2).alias("spell_no"))
+        .agg(
+            F.min("team_id").alias("team_id"),
+            bounds[0].alias("first_frame"),
+            bounds[1].alias("last_frame"),
+            (closing > opening).alias("is_closed"),
+        )
+        .drop("passage_no", "spell_no")
     )
 
 

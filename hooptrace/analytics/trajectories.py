@@ -1,30 +1,26 @@
-"""Tracks made fit for other uses: filled, resampled, compressed and filtered.
+"""Tracks made fit for other uses: filled, resampled and compressed.
 
 A piece is a stretch of one player's or the ball's positions with no frame missing.
 """
 
+from functools import reduce
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooptrace import court, settings
-from hooptrace.functions.geometry import POSITION
+from hooptrace.functions.geometry import POSITION, distance, position_of
 from hooptrace.operators.blocks import Arrays, frame_order, map_track_blocks, unbroken
 from hooptrace.operators.sequences import Sequences
 from hooptrace.operators.tracking import Tracking
+from hooptrace.storage import stage
 
-# The Kalman filter's variances: of acceleration, of a measured position, and of the first velocity.
-_ACCELERATION_VARIANCE = 25.0
-_MEASUREMENT_VARIANCE = 0.01
-_START_VELOCITY_VARIANCE = 25.0
-
-# The filter forgets 18 percent of its past per frame. After this many frames, where it started is
-# far below what a double can show, so each block can start afresh that far before its own frames.
-_WARM_UP_FRAMES = 256
-
-# Compression must keep a point at every block border, so it uses longer blocks.
+# Compression has to look at every block border a second time, so it uses longer blocks.
 _COMPRESSION_BLOCK_FACTOR = 16
 
+_TRACK = ["game_id", "player_id"]
 _POINT_COLUMNS = ("game_id", "player_id", "frame_seq", "x_m", "y_m")
 _POINT_SCHEMA = "game_id long, player_id long, frame_seq long, x_m double, y_m double"
 
@@ -125,30 +121,89 @@ def compress_tracks(tracking: Tracking, tolerance_m: float = 0.1) -> DataFrame:
     """The few points from which straight lines replay every position within ``tolerance_m``.
 
     No line leads to a point that ``opens_piece``. ``error_m`` is the greatest error up to the next
-    point.
+    point. Blocks are thinned out apart, and their borders then go unless the tolerance needs them.
     """
     length = _COMPRESSION_BLOCK_FACTOR * settings.BLOCK_LENGTH.of(tracking.rows.sparkSession)
 
-    def thin(rows: Arrays) -> Arrays:
-        opens = rows["opens_piece"] | (rows["frame_seq"] == rows["block"])
-        kept, errors = _simplify(_points(rows), opens, tolerance_m)
+    def thin(rows: Arrays) -> dict:
+        opens, at_border = rows["opens_piece"], rows["frame_seq"] == rows["block"]
+        goes_on = np.r_[~opens[1:], False]
+        kept, errors = _simplify(_points(rows), opens | at_border, tolerance_m)
         own = rows["is_own"][kept]
-        points = {name: rows[name][kept[own]] for name in (*_POINT_COLUMNS, "opens_piece")}
-        return points | {"error_m": errors[own]}
+        starts, ends = kept[own], np.roll(kept, -1)[own]
+        forced = (at_border & ~opens & goes_on)[starts]
+        loose = forced | (goes_on[starts] & ~rows["is_own"][ends])
+
+        sizes = np.where(loose, ends - starts + 1, 0)
+        offsets = np.r_[0, np.cumsum(sizes)]
+        passed = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+        positions = pa.StructArray.from_arrays([rows[axis][passed] for axis in POSITION], POSITION)
+        return {name: rows[name][starts] for name in (*_POINT_COLUMNS, "opens_piece")} | {
+            "error_m": errors[own],
+            "is_forced": forced,
+            "path": pa.ListArray.from_arrays(offsets, positions),
+        }
+
+    rows = tracking.tracks(before=1, after=1, length=length)
+    schema = f"""
+        {_POINT_SCHEMA}, opens_piece boolean, error_m double, is_forced boolean,
+        path array<struct<x_m: double, y_m: double>>
+    """
+    points = stage(map_track_blocks(rows.select(*_POINT_COLUMNS, "block", "is_own"), thin, schema))
+    settled, loose = [points.where(F.size("path") == 0)], points.where(F.size("path") > 0)
+    while not loose.isEmpty():
+        judged = stage(_bridge_borders(loose, tolerance_m))
+        settled.append(judged.where("fits AND NOT is_forced").drop("fits"))
+        loose = judged.where("NOT fits").drop("fits")
+    return reduce(DataFrame.unionByName, settled).drop("is_forced", "path")
+
+
+def _bridge_borders(segments: DataFrame, tolerance_m: float) -> DataFrame:
+    """Try one straight line across each series of points that only a block border has forced.
+
+    Each segment has the ``path`` from its point to the next. Where the line ``fits``, ``error_m``
+    becomes the line's. Where it does not, the border at the worst miss is no longer just forced.
+    """
+    frame, forced, stretch = F.col("frame_seq"), F.col("is_forced"), [*_TRACK, "stretch_no"]
+    tracks = Sequences.numbered_by(segments, _TRACK, "frame_seq")
+    numbered = stage(tracks.running_totals(segments, stretch_no=(~forced).cast("long")))
+    end_frame = frame + F.size("path") - 1
+    lines = numbered.groupBy(stretch).agg(
+        F.min(frame).alias("first_frame"),
+        F.max(end_frame).alias("last_frame"),
+        F.min_by(F.element_at("path", 1), frame).alias("start"),
+        F.max_by(F.element_at("path", -1), frame).alias("end"),
+    )
 
-    rows = tracking.tracks(before=1, after=1, length=length).select(
-        *_POINT_COLUMNS, "block", "is_own"
+    def miss(position: Column, step: Column) -> Column:
+        first, last, start, end = map(F.col, ("first_frame", "last_frame", "start", "end"))
+        share = (frame + step - first) / (last - first)
+        x, y = (start[axis] + (end[axis] - start[axis]) * share for axis in POSITION)
+        return distance(position_of(position), (x, y))
+
+    border = F.when(forced, frame).otherwise(end_frame).alias("border")
+    worst = F.max(F.struct(F.array_max(F.transform("path", miss)).alias("miss_m"), border))
+    verdicts = (
+        numbered.join(lines, stretch)
+        .groupBy(stretch)
+        .agg(worst.alias("worst"), F.bool_or(forced).alias("bridges"))
     )
-    return map_track_blocks(rows, thin, f"{_POINT_SCHEMA}, opens_piece boolean, error_m double")
+    error = F.when(F.col("bridges"), F.col("worst.miss_m")).otherwise(F.col("error_m"))
+    fits = error <= tolerance_m
+    judged = {
+        "fits": fits,
+        "error_m": F.when(fits, error).otherwise(F.col("error_m")),
+        "is_forced": forced & (fits | (frame != F.col("worst.border"))),
+    }
+    return numbered.join(verdicts, stretch).withColumns(judged).select(*segments.columns, "fits")
 
 
 def compressed_pieces(points: DataFrame) -> DataFrame:
     """One row per piece of :func:`compress_tracks`: the frames kept and the greatest error."""
-    track = ["game_id", "player_id"]
     return (
-        Sequences.numbered_by(points, track, "frame_seq")
+        Sequences.numbered_by(points, _TRACK, "frame_seq")
         .running_totals(points, piece_no=F.col("opens_piece").cast("long"))
-        .groupBy(*track, "piece_no")
+        .groupBy(*_TRACK, "piece_no")
         .agg(
             F.min("frame_seq").alias("first_frame"),
             F.max("frame_seq").alias("last_frame"),
@@ -158,44 +213,3 @@ def compressed_pieces(points: DataFrame) -> DataFrame:
         )
         .drop("piece_no")
     )
-
-
-def _kalman_filter(measured: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and velocities under a constant-velocity model, stepping all pieces together.
-
-    The gain depends only on how far into its piece a row lies, so pieces and axes share it.
-    """
-    period = 1 / court.FRAMES_PER_SECOND
-    motion = np.array([[1, period], [0, 1]])
-    push = np.array([period**2 / 2, period])
-    drift = _ACCELERATION_VARIANCE * np.outer(push, push)
-    covariance = np.diag([_MEASUREMENT_VARIANCE, _START_VELOCITY_VARIANCE])
-
-    position, velocity = measured.copy(), np.zeros_like(measured)
-    has_next = np.r_[~opens[1:], False]
-    rows = np.flatnonzero(opens)
-    while len(rows := rows[has_next[rows]] + 1):
-        covariance = motion @ covariance @ motion.T + drift
-        gain = covariance[0] / (covariance[0, 0] + _MEASUREMENT_VARIANCE)
-        covariance = covariance - np.outer(gain, covariance[0])
-        expected = position[rows - 1] + velocity[rows - 1] * period
-        surprise = measured[rows] - expected
-        position[rows] = expected + gain[0] * surprise
-        velocity[rows] = velocity[rows - 1] + gain[1] * surprise
-    return position, velocity
-
-
-def kalman_tracks(tracking: Tracking) -> DataFrame:
-    """Each player's position and speed in every frame, estimated from it and earlier frames."""
-
-    def estimate(rows: Arrays) -> Arrays:
-        position, velocity = _kalman_filter(_points(rows), rows["opens_piece"])
-        estimates = rows | dict(zip(POSITION, position.T)) | {"speed": np.hypot(*velocity.T)}
-        return {name: estimates[name][rows["is_own"]] for name in (*_POINT_COLUMNS, "speed")}
-
-    rows = (
-        tracking.of_players()
-        .tracks(before=_WARM_UP_FRAMES)
-        .select(*_POINT_COLUMNS, "block", "is_own")
-    )
-    return map_track_blocks(rows, estimate, f"{_POINT_SCHEMA}, speed double")

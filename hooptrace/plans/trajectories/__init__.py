@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hooptrace.analytics import similarity, swaps, trajectories
+from hooptrace.analytics import kalman, similarity, swaps, trajectories
 from hooptrace.sources.season import read_tracking
 from hooptrace.storage import scratch_folder, write_table
 
@@ -39,7 +39,7 @@ def compress_tracks(spark: SparkSession, season: str, output: str | None = None)
 
 def kalman_tracks(spark: SparkSession, season: str) -> DataFrame:
     """Every player's position and speed, estimated from noisy frames using only the past."""
-    return trajectories.kalman_tracks(read_tracking(spark, season))
+    return kalman.kalman_tracks(read_tracking(spark, season))
 
 
 def similar_plays(spark: SparkSession, season: str) -> DataFrame:

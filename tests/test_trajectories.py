@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from hooptrace import settings
-from hooptrace.analytics import swaps, trajectories
+from hooptrace.analytics import kalman, swaps, trajectories
 from hooptrace.operators.tracking import Tracking
 from hooptrace.plans import trajectories as plans
 from hooptrace.plans.statements import statement
@@ -45,10 +45,11 @@ def textbook_kalman(measured, step=0.04):
         yield *state[0], np.hypot(*state[1])
 
 
-def test_kalman_tracks_equal_one_pass_over_each_whole_piece(spark):
+@pytest.mark.parametrize("block_length", [1, 100, 2048])
+def test_kalman_tracks_equal_one_pass_over_each_whole_piece(spark, block_length):
     positions = tracking(spark, wandering([*range(-30, 900), 902, *range(950, 960)], (7, 8, BALL)))
-    with session_settings(spark, {settings.BLOCK_LENGTH.key: 100}):
-        found = tuples(trajectories.kalman_tracks(positions))
+    with session_settings(spark, {settings.BLOCK_LENGTH.key: block_length}):
+        found = tuples(kalman.kalman_tracks(positions))
     expected = [
         (game_id, player_id, first_frame + offset, *estimate)
         for (game_id, player_id, first_frame), piece in pieces(
@@ -112,6 +113,29 @@ def test_compressed_pieces_run_on_across_blocks(spark):
     assert_replays(found, pieces(positions.positions().toPandas()))
 
 
+def compressed(positions):
+    return trajectories.compressed_pieces(trajectories.compress_tracks(positions)).collect()
+
+
+def test_a_long_motionless_piece_keeps_only_its_ends(spark):
+    frames = spark.range(100_000).selectExpr(
+        "1L AS game_id", "7L AS player_id", "id AS frame_seq", "3D AS x_m", "4D AS y_m"
+    )
+    (piece,) = compressed(Tracking.from_positions(frames))
+    assert (piece.kept_frames, piece.max_error_m) == ([0, 99_999], 0)
+
+
+def test_tiny_blocks_add_no_points_that_the_tolerance_does_not_need(spark):
+    curve = [spot(frame, 7, frame / 100, (frame / 300) ** 2) for frame in range(-64, 385)]
+    corner = [spot(frame, 8, min(frame, 5), 0) for frame in range(300)]
+    positions = tracking(spark, curve + corner)
+    with session_settings(spark, {settings.BLOCK_LENGTH.key: 1}):
+        found = compressed(positions)
+    originals = pieces(positions.positions().toPandas())
+    assert_replays(found, originals)
+    assert sum(row.kept for row in found) <= 1.5 * sum(map(fewest_points, originals.values()))
+
+
 def test_repaired_tracks_hold_measured_and_filled_rows(spark, tiny_tasks):
     rows = [spot(0, 7, 0, 0), spot(1, 7, 5, 0, y_loc=None), spot(11, 7, 11, 0), spot(23, 7, 0, 0)]
     repaired = trajectories.repair_tracks(tracking(spark, rows))
@@ -162,6 +186,36 @@ def test_mixed_up_players_get_their_positions_back(spark, spells):
         )
 
 
+def test_spells_of_any_length_are_found_from_the_right_starting_state(spark):
+    scenes = [
+        (range(1000), [range(100, 400)]),
+        (range(1000), [range(300, 600)]),
+        (range(120), [range(15), range(40, 50)]),
+        (range(120), [range(70, 80), range(105, 120)]),
+        (range(5200), [range(100, 5100)]),
+        # Two passages, each with one crossing, which must not be paired with the other.
+        ([*range(1000), *range(1100, 2000)], [range(700, 1000), range(1100, 1400)]),
+    ]
+    truth, rows, expected = [], [], []
+    for game_id, (frames, spells) in enumerate(scenes):
+        scene = [row | {"game_id": game_id} for row in jogging(frames)]
+        truth += scene
+        rows += mixed_up(scene, *((1, 2, spell) for spell in spells))
+        expected += [(game_id, 1, 2, spell[0], spell[-1]) for spell in spells]
+
+    recorded = tracking(spark, rows)
+    found = swaps.swap_spells(recorded)
+    assert tuples(found.drop("team_id", "is_closed")) == expected
+    repaired = swaps.repair_identities(recorded, found).drop("recorded_as")
+    assert_same_rows(repaired, tracking(spark, truth).positions())
+
+
+def test_a_spell_outlasts_a_dropout_of_its_two_players(spark):
+    rows = [row for row in jogging() if row["player_id"] > 2 or not 50 <= row["frame_seq"] < 70]
+    found = swaps.swap_spells(tracking(spark, mixed_up(rows, (1, 2, range(10, 110)))))
+    assert tuples(found, "first_frame", "last_frame", "is_closed") == [(10, 109, True)]
+
+
 def test_other_glitches_are_no_mix_ups(spark):
     later = {"received_at": pd.Timestamp("2030-01-01", tz="UTC")}
     onto_a_team_mate = [spot(30, 1, 3.0, 3, **later)]
