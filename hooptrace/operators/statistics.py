@@ -50,9 +50,10 @@ def bootstrap_mean(
     """Per group its ``size``, its ``mean``, and the named ``levels`` of the resampled mean.
 
     Rows of a group that agree in ``identity`` must agree in ``value``. They are held once, with a
-    weight, and the identity fixes their order and so the random draws. A group of more than
-    ``chunk_size`` identities is cut into chunks that are resampled in separate tasks, each drawing
-    a Poisson number of rows, which at that size is as good as a fixed total.
+    weight, and the identity fixes their order and so the random draws. A group is cut into chunks
+    of about ``chunk_size`` identities, which are resampled in separate tasks. One multinomial,
+    seeded by the group, tells each chunk how many of a resample's draws fall to it, so this is the
+    ordinary bootstrap at every size.
     """
     weighted = stage(
         rows.groupBy(*keys, *identity).agg(
@@ -66,32 +67,38 @@ def bootstrap_mean(
         F.min("value").alias("least"),
         F.max("value").alias("most"),
     )
+    members = F.sort_array(F.collect_list(F.struct(F.struct(*identity), "value", "weight")))
+    chunks = stage(
+        weighted.join(groups.select(*keys, "chunks"), list(keys))
+        .groupBy(*keys, F.pmod(F.xxhash64(*identity), "chunks").alias("chunk"))
+        .agg(
+            members["value"].alias("values"),
+            members["weight"].alias("weights"),
+            F.sum("weight").alias("size"),
+        )
+    )
+    listed = F.sort_array(F.collect_list(F.struct("chunk", "size")))
+    layouts = chunks.groupBy(*keys).agg(listed["chunk"].alias("all"), listed["size"].alias("sizes"))
 
-    def resample(key: tuple, chunk: pd.DataFrame) -> pd.DataFrame:
-        chunk = chunk.sort_values(list(identity))
-        random = np.random.default_rng(int(chunk["seed"].iloc[0]) % 2**64)
-        size = chunk["weight"].sum()
-        is_whole_group = chunk["chunks"].iloc[0] == 1
-        drawn = np.full(resamples, size) if is_whole_group else random.poisson(size, resamples)
-        total = random.multinomial(drawn, chunk["weight"] / size) @ chunk["value"].to_numpy()
-        draws = {"resample_no": np.arange(resamples), "drawn": drawn, "total": total}
+    def resample(key: tuple, one_row: pd.DataFrame) -> pd.DataFrame:
+        chunk = one_row.iloc[0]
+        seed, sizes = int(chunk["seed"]) % 2**64, chunk["sizes"]
+        shared = np.random.default_rng(seed).multinomial(sum(sizes), sizes / sum(sizes), resamples)
+        drawn = shared[:, np.searchsorted(chunk["all"], chunk["chunk"])]
+        random = np.random.default_rng([seed, 1 + int(chunk["chunk"])])
+        total = random.multinomial(drawn, chunk["weights"] / chunk["size"]) @ chunk["values"]
+        draws = {"resample_no": np.arange(resamples), "part": total / sum(sizes)}
         return pd.DataFrame({**dict(zip(keys, key)), **draws})
 
-    schema = (
-        weighted.select(*keys)
-        .schema.add("resample_no", "long")
-        .add("drawn", "long")
-        .add("total", "double")
-    )
+    schema = weighted.select(*keys).schema.add("resample_no", "long").add("part", "double")
     resampled_means = (
-        weighted.join(groups.select(*keys, "chunks"), list(keys))
-        .withColumn("chunk", F.pmod(F.xxhash64(*identity), "chunks"))
-        .withColumn("seed", F.xxhash64(*keys, "chunk"))
+        chunks.join(layouts, list(keys))
+        .withColumn("seed", F.xxhash64(*keys))
         .repartition(*keys, "chunk")
         .groupBy(*keys, "chunk")
         .applyInPandas(resample, schema)
         .groupBy(*keys, "resample_no")
-        .agg(F.try_divide(F.sum("total"), F.sum("drawn")).alias("resampled"))
+        .agg(F.sum("part").alias("resampled"))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("resampled")).alias("means"))
     )
