@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from hooptrace import court
 from hooptrace.functions.columns import array_sum
 from hooptrace.functions.geometry import POSITION
+from hooptrace.operators.forest import approximate_neighbours
 from hooptrace.operators.nearest import nearest_neighbours
 from hooptrace.operators.sequences import Sequences
 from hooptrace.operators.tracking import Tracking
@@ -58,12 +59,20 @@ def _cosine_coefficients(samples: Column) -> Column:
     return F.concat(*(coefficients(samples[axis]) for axis in POSITION))
 
 
-def similar_plays(tracking: Tracking, count: int = 5) -> DataFrame:
-    """For each play, the ``count`` plays of any game with the nearest ball paths, found exactly."""
+def similar_plays(tracking: Tracking, count: int = 5, exact: bool = False) -> DataFrame:
+    """For each play, the ``count`` plays of any game with the nearest ball paths.
+
+    Distances are true, and at least nine in ten of the plays named are among the truly nearest. An
+    ``exact`` search misses none, but its work per play grows with the number of plays.
+    """
     shapes = play_shapes(tracking).select(
         F.struct(*PLAY).alias("item"), _cosine_coefficients(F.col("samples")).alias("point")
     )
-    return nearest_neighbours(shapes, 2 * SHAPE_POINTS, count).select(
+    if exact:
+        found = nearest_neighbours(shapes, 2 * SHAPE_POINTS, count)
+    else:
+        found = approximate_neighbours(shapes, count)
+    return found.select(
         "item.*",
         "place",
         F.col("neighbour.game_id").alias("other_game_id"),

@@ -1,111 +1,151 @@
 """Discovering the set plays that teams run again and again.
 
-An attack is described by where the ball and the five attackers are at a few moments of its clip.
-Attacks are turned to face the same basket, and attackers are told apart by where they end up and
-not by who they are, so the same play looks the same whoever runs it and at whichever end.
+An attack is described by where the ball and the attackers are, on average, in each phase of its
+clip. Attacks are turned to face the same basket, and the attackers' places are sorted along and
+across the court, so the same play looks the same whoever runs it and at whichever end. A set play
+is a tight group of such attacks that recurs over several games. Their number is not given, and
+attacks that resemble no others stay unassigned.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooptrace import court
-from hooptrace.analytics.similarity import PLAY, sample_plays
+from hooptrace.analytics.similarity import PLAY
 from hooptrace.court import EventType
-from hooptrace.functions.geometry import (
-    POSITION,
-    find_player,
-    half_turn,
-    in_far_half,
-    position_of,
-    team_of,
-)
-from hooptrace.models.fitting import k_means
+from hooptrace.functions.columns import array_sum
+from hooptrace.functions.geometry import POSITION, team_of
+from hooptrace.operators.forest import approximate_neighbours
+from hooptrace.operators.graphs import components_by_joins
 from hooptrace.operators.plays import filter_event_type
+from hooptrace.operators.sequences import Sequences
 from hooptrace.operators.tracking import Tracking
 from hooptrace.storage import stage
 
-_MOMENTS = 4
-_NUMBERS_PER_MOMENT = 2 * (1 + court.TEAM_SIZE)
+_PHASES = 4
+_PLACES = 1 + court.TEAM_SIZE
+_NUMBERS = _PHASES * _PLACES * len(POSITION)
+_LINKS_PER_ATTACK = 8
 
 
 def attack_shapes(events: DataFrame, tracking: Tracking) -> DataFrame:
-    """Each tracked attack that ends in a shot or a turnover, with its movement as ``point``."""
+    """Every attack that ends in a shot or a turnover, with its movement as ``point``.
+
+    All frames that show the ball and an attacker count, whoever is missing or substituted. The
+    point is null for an attack with less than a second of them.
+    """
     endings = (EventType.MADE_SHOT, EventType.MISSED_SHOT, EventType.TURNOVER)
-    attacks = filter_event_type(events, *endings).select(
-        "game_id",
-        F.col("eventnum").alias("event_id"),
-        F.col("player1_team_id").alias("team_id"),
-        (F.col("eventmsgtype") == EventType.MADE_SHOT.value).alias("scored"),
+    attacks = stage(
+        filter_event_type(events, *endings).select(
+            "game_id",
+            F.col("eventnum").alias("event_id"),
+            F.col("player1_team_id").alias("team_id"),
+            (F.col("eventmsgtype") == EventType.MADE_SHOT.value).alias("scored"),
+        )
     )
-    frames = (
+    frames = stage(
         tracking.frames()
         .withColumnRenamed("ball_event_id", "event_id")
         .join(attacks, PLAY)
         .withColumn("attackers", team_of("players", "team_id"))
-        .where(F.size("attackers") == court.TEAM_SIZE)
-    )
-    ball = F.struct(*(F.col(f"ball_{axis}").alias(axis) for axis in POSITION)).alias("ball")
-    moment = F.struct("team_id", "scored", ball, "attackers")
-    end = F.col("samples")[_MOMENTS - 1]
-
-    def facing_basket(entity: Column) -> Column:
-        return F.array(*half_turn(position_of(entity), F.col("is_turned")))
-
-    def placed(player: Column) -> Column:
-        return F.struct(facing_basket(player)[1].alias("across"), player["player_id"].alias("id"))
-
-    def numbers(sample: Column) -> Column:
-        five = F.transform(
-            "slots", lambda slot: facing_basket(find_player(sample["attackers"], slot))
-        )
-        return F.concat(facing_basket(sample["ball"]), F.flatten(five))
-
-    lineups = F.transform("samples", lambda sample: sample["attackers"]["player_id"])
-    same_five = F.size(F.array_distinct(lineups)) == 1
-    return (
-        sample_plays(frames, moment, _MOMENTS, court.FRAMES_PER_SECOND)
-        .where(same_five)
-        .withColumn("is_turned", in_far_half(position_of(end["ball"])))
-        .withColumn("slots", F.sort_array(F.transform(end["attackers"], placed))["id"])
+        .where(F.size("attackers") > 0)
         .select(
             *PLAY,
-            end["team_id"].alias("team_id"),
-            end["scored"].alias("scored"),
-            F.flatten(F.transform("samples", numbers)).alias("point"),
+            "frame_seq",
+            *(f"ball_{axis}" for axis in POSITION),
+            *(F.sort_array(F.col("attackers")[axis]).alias(axis) for axis in POSITION),
         )
     )
 
+    def mean_places(axis: str) -> Column:
+        """The ball's mean coordinate, and those of five evenly spaced ranks of the attackers."""
+        shares = [(rank + 0.5) / court.TEAM_SIZE for rank in range(court.TEAM_SIZE)]
+        ranked = [F.avg(F.get(axis, (F.size(axis) * share).cast("int"))) for share in shares]
+        return F.array(F.array(F.avg(f"ball_{axis}")), F.array(ranked)).alias(axis)
+
+    is_turned = F.element_at("phases", -1)["x_m"][0][0] > court.CENTRE_M[0]
+
+    def facing_basket(places: Column, centre: float) -> Column:
+        def mirrored(ranked: Column) -> Column:
+            return F.reverse(F.transform(ranked, lambda value: 2 * centre - value))
+
+        return F.flatten(F.when(is_turned, F.transform(places, mirrored)).otherwise(places))
+
+    def numbers(phase: Column) -> Column:
+        return F.concat(*map(facing_basket, (phase[axis] for axis in POSITION), court.CENTRE_M))
+
+    shapes = (
+        Sequences.numbered_by(frames, PLAY, "frame_seq")
+        .ranked(frames)
+        .where(F.col("group_size") >= court.FRAMES_PER_SECOND)
+        .withColumn("phase", F.floor((F.col("row_no") - 1) * _PHASES / F.col("group_size")))
+        .groupBy(*PLAY, "phase")
+        .agg(*map(mean_places, POSITION))
+        .groupBy(PLAY)
+        .agg(F.sort_array(F.collect_list(F.struct("phase", *POSITION))).alias("phases"))
+        .select(*PLAY, F.flatten(F.transform("phases", numbers)).alias("point"))
+    )
+    return attacks.join(shapes, PLAY, "left")
+
 
-def classify_attacks(shapes: DataFrame, types: int = 12) -> DataFrame:
-    """Add ``play_type``, from 1, out of one league-wide catalogue that makes teams comparable."""
-    grouped = k_means(stage(shapes), PLAY, types)
-    return grouped.withColumn("play_type", F.col("cluster") + 1).drop("cluster")
+def classify_attacks(
+    shapes: DataFrame, tolerance_m: float = 1.0, min_plays: int = 5, min_games: int = 3
+) -> DataFrame:
+    """Add ``play_type`` and ``deviation_m``, both null for an attack that is no set play.
+
+    Attacks whose places are within ``tolerance_m`` of each other, as a root mean square, are
+    linked. Of each linked group those stay that are as close to its mean, and they form a type if
+    they are enough plays from enough games. Types are league-wide, which makes teams comparable,
+    and are named after the game and event of their group's first attack.
+    """
+    shapes = stage(shapes.withColumn("item", F.struct(*PLAY)))
+    shaped = shapes.where(F.col("point").isNotNull()).select("item", "point")
+    scale = math.sqrt(_PHASES * _PLACES)
+    alike = approximate_neighbours(shaped, _LINKS_PER_ATTACK, within=tolerance_m * scale)
+    groups = components_by_joins(alike.select("item", "neighbour").toDF("source", "target"))
+    members = stage(shaped.join(groups.withColumnRenamed("node", "item"), "item"))
+
+    centre = F.array([F.avg(F.col("point")[index]) for index in range(_NUMBERS)])
+    squares = F.zip_with("point", "centre", lambda value, mean: (value - mean) * (value - mean))
+    close = stage(
+        members.join(members.groupBy("component").agg(centre.alias("centre")), "component")
+        .select("item", "component", (F.sqrt(array_sum(squares)) / scale).alias("deviation_m"))
+        .where(F.col("deviation_m") <= tolerance_m)
+    )
+    recurs = (F.count("*") >= min_plays) & (F.count_distinct("item.game_id") >= min_games)
+    types = close.groupBy("component").agg(recurs.alias("recurs")).where("recurs")
+    name = F.concat_ws("-", *(F.col("component")[key] for key in PLAY))
+    assigned = close.join(types, "component").select("item", name.alias("play_type"), "deviation_m")
+    return shapes.join(assigned, "item", "left").drop("item")
 
 
 def team_playbooks(attacks: DataFrame) -> DataFrame:
     """How often each team runs each play type, how well it works, and its most typical clip.
 
-    ``lift`` is the team's share of attacks of the type over the league's: above 1, it is a habit.
+    A team's row without a type counts its unassigned attacks, and among them the ``untracked``
+    ones. ``share`` is of the team's tracked attacks, and ``lift`` is that over the league's share.
     """
-
-    def plays_of(*keys: str) -> Column:
-        return F.sum("plays").over(Window.partitionBy(*keys))
-
-    last = (_MOMENTS - 1) * _NUMBERS_PER_MOMENT
-    ball_path = {"start_x_m": 0, "start_y_m": 1, "end_x_m": last, "end_y_m": last + 1}
-    typical = F.min(F.struct("centre_distance", *PLAY))
-    return (
-        attacks.groupBy("team_id", "play_type")
-        .agg(
-            F.count("*").alias("plays"),
-            F.count_distinct("game_id").alias("n_games"),
-            F.avg(F.col("scored").cast("double")).alias("scoring_rate"),
-            *(
-                F.avg(F.col("point")[index]).alias(f"ball_{name}")
-                for name, index in ball_path.items()
-            ),
-            *(typical[key].alias(f"typical_{key}") for key in PLAY),
-        )
-        .withColumn("share", F.col("plays") / plays_of("team_id"))
-        .withColumn("lift", F.col("share") / (plays_of("play_type") / plays_of()))
+    tracked = F.col("plays") - F.col("untracked")
+
+    def tracked_of(*keys: str) -> Column:
+        return F.sum(tracked).over(Window.partitionBy(*keys))
+
+    last = _NUMBERS - _PLACES * len(POSITION)
+    ball_path = {"start_x_m": 0, "start_y_m": _PLACES, "end_x_m": last, "end_y_m": last + _PLACES}
+    typical = F.min(F.when(F.col("play_type").isNotNull(), F.struct("deviation_m", *PLAY)))
+    playbooks = attacks.groupBy("team_id", "play_type").agg(
+        F.count("*").alias("plays"),
+        F.count_if(F.col("point").isNull()).alias("untracked"),
+        F.count_distinct("game_id").alias("n_games"),
+        F.avg(F.col("scored").cast("double")).alias("scoring_rate"),
+        F.avg("deviation_m").alias("deviation_m"),
+        *(F.avg(F.col("point")[index]).alias(f"ball_{name}") for name, index in ball_path.items()),
+        *(typical[key].alias(f"typical_{key}") for key in PLAY),
+    )
+    playbooks = stage(playbooks)
+    (league,) = playbooks.agg(F.coalesce(F.sum(tracked), F.lit(0))).first()
+    return playbooks.withColumn("share", F.try_divide(tracked, tracked_of("team_id"))).withColumn(
+        "lift", F.try_divide(F.col("share") * league, tracked_of("play_type"))
     )

@@ -6,6 +6,7 @@ import pytest
 from hooptrace import court
 from hooptrace.analytics.floor import court_control, nearest_areas
 from hooptrace.operators.density import density_clusters
+from hooptrace.operators.forest import approximate_neighbours
 from hooptrace.operators.nearest import nearest_neighbours, nearest_point
 from tests.support import BALL, spot, tracking, tuples
 
@@ -71,6 +72,26 @@ def test_nearest_neighbours(spark, count):
     ) == expected
 
 
+@pytest.mark.parametrize("count", [0, 1, 3, 3000])
+def test_a_forest_finds_nine_in_ten_neighbours(spark, count):
+    points = np.random.default_rng(5).normal(size=(count, 16)) / np.arange(1, 17)
+    points[: count // 3] = 0.25
+    points[-1:] = 1e6
+    items = spark.createDataFrame(list(enumerate(points.tolist())), "item int, point array<double>")
+    found = approximate_neighbours(items, 5, leaf_size=96, task_size=500)
+    found = tuples(found, "item", "place", "neighbour", "distance")
+
+    wanted = min(5, count - 1)
+    assert [row[:2] for row in found] == [(i, n + 1) for i in range(count) for n in range(wanted)]
+    hits = []
+    for item, _, neighbour, distance in found:
+        gaps = np.linalg.norm(points - points[item], axis=1)
+        assert item != neighbour and distance == pytest.approx(gaps[neighbour])
+        hits.append(gaps[neighbour] <= np.partition(gaps, wanted)[wanted])
+    distinct = hits[len(hits) // 3 :]
+    assert sum(distinct) >= 0.9 * len(distinct)
+
+
 def plain_dbscan(points, radius, min_neighbours):
     gaps = np.sqrt(((points[:, None] - points) ** 2).sum(axis=2))
     near = gaps <= radius

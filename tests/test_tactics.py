@@ -69,39 +69,52 @@ def test_screens_are_found_with_the_answer_of_the_defence(spark, tiny_tasks):
     ]
 
 
-def test_set_plays_are_recognized_at_either_end_whoever_runs_them(spark):
-    rng = np.random.default_rng(1)
-    lanes = np.array([1.0, 4, 7, 10, 13, 7])
-    playbook = [np.stack([np.c_[rng.uniform(1, 12, 6), lanes] for _ in range(2)]) for _ in range(3)]
-    calls = [(1, 0)] * 6 + [(1, 1)] * 2 + [(101, 1)] * 2 + [(101, 2)] * 6
-    rows, log = [], []
-    for number, (first_player, play) in enumerate(calls):
-        start, end = playbook[play] + rng.normal(0, 0.2, (2, 6, 2))
-        cast = [*(first_player + rng.permutation(5)), BALL]
-        log.append(
-            event(number, EventType.MADE_SHOT if play == 0 else EventType.TURNOVER, first_player)
-        )
+def classified(spark, calls):
+    """Classify attacks, each a first player, six start and end places and whether it scores.
+
+    Every other attack is run at the far end, and each has a substitution and a missing player.
+    """
+    rng = np.random.default_rng(2)
+    rows, log = [], [event(999, EventType.TURNOVER, 1)]
+    for number, (first_player, places, scores) in enumerate(calls):
+        start, end = places + rng.normal(0, 0.2, (2, 6, 2))
+        cast, clip = [*(first_player + rng.permutation(5)), BALL], {"game_id": number % 5}
+        ending = EventType.MADE_SHOT if scores else EventType.TURNOVER
+        log.append(event(number, ending, first_player, **clip))
         for frame in range(30):
-            places = start + (end - start) * frame / 29
-            places = 2 * np.array(CENTRE_M) - places if number % 2 else places
+            now = start + (end - start) * frame / 29
+            now = 2 * np.array(CENTRE_M) - now if number % 2 else now
+            cast[0] = first_player + 9 if frame == 15 else cast[0]
             rows += [
-                spot(100 * number + frame, int(player), *place, event_id=number)
-                for player, place in zip(cast, places)
-            ]
-
+                spot(100 * number + frame, int(player), *place, event_id=number, **clip)
+                for player, place in zip(cast, now)
+            ][frame == 7 :]
     shapes = play_types.attack_shapes(table(spark, "play_by_play", log), tracking(spark, rows))
-    attacks = play_types.classify_attacks(shapes, types=3)
+    return play_types.classify_attacks(shapes)
+
+
+def test_set_plays_are_found_among_random_attacks_at_either_end_whoever_runs_them(spark):
+    rng = np.random.default_rng(1)
+    playbook = rng.uniform(1, 12, (24, 2, 6, 2))
+    # Three plays recur, the fourth is run too seldom, and the others only once.
+    calls = [(1, 0)] * 6 + [(1, 1)] * 3 + [(101, 1)] * 3 + [(101, 2)] * 6 + [(1, 3), (101, 3)]
+    calls += [(1 + 100 * (play % 2), play) for play in range(4, 24)]
+    attacks = classified(spark, [(first, playbook[play], play == 0) for first, play in calls])
 
     labels = [label for _, label in tuples(attacks, "event_id", "play_type")]
-    assert (
-        len({(play, label) for (_, play), label in zip(calls, labels, strict=True)})
-        == len(set(labels))
-        == 3
-    )
-    playbooks = play_types.team_playbooks(attacks)
-    assert tuples(playbooks, "team_id", "plays", "scoring_rate", "share", "lift") == [
-        (1, 2, 0.0, 0.25, pytest.approx(1)),
-        (1, 6, 1.0, 0.75, pytest.approx(2)),
-        (2, 2, 0.0, 0.25, pytest.approx(1)),
-        (2, 6, 0.0, 0.75, pytest.approx(2)),
+    assert labels == ["0-0"] * 6 + ["0-10"] * 6 + ["0-15"] * 6 + [None] * 23
+    columns = ("team_id", "play_type", "plays", "untracked", "scoring_rate", "share", "lift")
+    assert tuples(play_types.team_playbooks(attacks), *columns) == [
+        (1, None, 12, 1, 0.0, 0.55, pytest.approx(1)),
+        (1, "0-0", 6, 0, 1.0, 0.3, pytest.approx(2)),
+        (1, "0-10", 3, 0, 0.0, 0.15, pytest.approx(1)),
+        (2, None, 11, 0, 0.0, 0.55, pytest.approx(1)),
+        (2, "0-10", 3, 0, 0.0, 0.15, pytest.approx(1)),
+        (2, "0-15", 6, 0, 0.0, 0.3, pytest.approx(2)),
     ]
+
+
+def test_random_movement_yields_no_set_play(spark):
+    movements = np.random.default_rng(3).uniform(1, 12, (150, 2, 6, 2))
+    attacks = classified(spark, [(1, places, False) for places in movements])
+    assert tuples(play_types.team_playbooks(attacks), "play_type", "plays") == [(None, 151)]
