@@ -33,14 +33,19 @@ def rebound_events(events: DataFrame) -> DataFrame:
     return plays.filter_described_events(plays.filter_event_type(events, EventType.REBOUND))
 
 
-def rebound_clips(moments: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rebounders' rows in their clips, flagged as reset candidates, and the ball's rows there.
+def rebounders_and_ball(moments: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rebounders' rows in their clips, and the ball's rows there.
 
     This is the only pass over the camera feed. It leaves a few percent of the rows.
     """
     clips = stage(plays.join_actor_and_ball(plays.play_rows(moments), rebound_events(events)))
-    ball = plays.select_ball(clips)
-    return plays.flag_reset_candidates(clips.where("is_actor"), ball), ball
+    return clips.where("is_actor").drop("is_actor"), plays.select_ball(clips)
+
+
+def rebound_clips(moments: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`rebounders_and_ball`, with the rebounders' rows flagged as reset candidates."""
+    rebounders, ball = rebounders_and_ball(moments, events)
+    return plays.flag_reset_candidates(rebounders, ball), ball
 
 
 def measured_candidates(moments: DataFrame, events: DataFrame) -> DataFrame:
@@ -119,8 +124,9 @@ def farthest_rebound_location(locations: DataFrame) -> DataFrame:
 def rebound_loss_audit(moments: DataFrame, events: DataFrame) -> DataFrame:
     """Per game, how many logged rebounds are placed on the floor and why the others are not."""
     logged = plays.filter_event_type(events, EventType.REBOUND)
-    filmed = moments.groupBy(*PLAY_TRACK).agg(F.count("shot_clock").alias("timed_rows"))
-    paired = rebound_locations(moments, events).select(
+    clips = stage(plays.join_actor_and_ball(moments.select(*plays.CLIP_COLUMNS), logged))
+    filmed = clips.groupBy(*PLAY_TRACK).agg(F.count("shot_clock").alias("timed_rows"))
+    paired = rebound_locations(clips, events).select(
         *PLAY_TRACK, F.col("basket_m").isNotNull().alias("is_located")
     )
     outcome = (

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hooptrace.analytics.events import EVENT, clip_frames
-from hooptrace.analytics.possession import held_frames
+from hooptrace.analytics.events import EVENT
+from hooptrace.analytics.possession import MIN_TOUCH_FRAMES, held_frames
 from hooptrace.court import EventType
 from hooptrace.functions.columns import floor_to
 from hooptrace.functions.geometry import POSITION, basket_distance, nearest_player, opponents_of
@@ -18,22 +18,22 @@ from hooptrace.storage import stage
 def shot_releases(events: DataFrame, moments: DataFrame, tracking: Tracking) -> DataFrame:
     """Each tracked shot at its release, with everyone on court in that frame as ``players``.
 
-    The release is the end of the shooter's last touch that ends within the shot's clip.
+    The release is the end of the shooter's last touch that ends within the shot's clip. Possession
+    is worked out for those clips only.
     """
     shots = filter_event_type(events, EventType.MADE_SHOT, EventType.MISSED_SHOT).select(
         *EVENT,
         (F.col("eventmsgtype") == EventType.MADE_SHOT.value).alias("made"),
         F.col("player1_id").alias("player_id"),
     )
+    frames = moments.select("game_id", F.col("event_id").alias("eventnum"), "frame_seq")
+    clips = stage(frames.join(shots, EVENT).distinct())
     touch_ends = (
-        held_frames(tracking)
+        held_frames(tracking.around_frames(clips, MIN_TOUCH_FRAMES))
         .where("closes_touch")
         .select("game_id", "frame_seq", "holder.*", "players")
     )
-    clips = clip_frames(moments).withColumnRenamed("event_id", "eventnum")
-    candidates = shots.join(clips, EVENT).join(
-        touch_ends, ["game_id", "frame_seq", "player_id"]
-    )
+    candidates = clips.join(touch_ends, ["game_id", "frame_seq", "player_id"])
     defender = nearest_player(opponents_of("players", "team_id"), POSITION)
     return first_per_key(candidates, EVENT, [F.desc("frame_seq")]).select(
         *EVENT,

@@ -1,14 +1,13 @@
 """Loading and auditing delivered CSV files."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import NumericType, StructType
 
-from hooptrace.functions.columns import computed_once, holds
+from hooptrace.functions.columns import holds
 from hooptrace.functions.text import parse_as
 from hooptrace.sources import deliveries, schemas
+from hooptrace.sources.csv_folder import bound_fields, column_places
 from hooptrace.sources.season import empty_table
 from hooptrace.storage import Location, stage, write_table
 
@@ -83,15 +82,42 @@ def with_minutes_status(minutes: DataFrame) -> DataFrame:
     )
 
 
-def _faulty_lines_of(files: DataFrame, schema: StructType) -> DataFrame:
-    numbers = [field for field in schema if isinstance(field.dataType, NumericType)]
+def _expected_columns() -> Column:
+    """The sorted names that a file's feed expects; none for an unknown feed."""
+    feeds = schemas.FEEDS.items()
+    known = (F.when(F.col("feed") == name, F.lit(sorted(schema.names))) for name, schema in feeds)
+    return F.coalesce(*known, F.array().cast("array<string>"))
+
 
-    def name_if_unreadable(field: StructField) -> Column:
-        number = parse_as(field.name, field.dataType)
-        return F.when((F.col(field.name) != "") & number.isNull(), field.name)
+def checked_lines(files: DataFrame) -> DataFrame:
+    """Every line of every feed's files, each split once, with what is wrong with it.
 
-    unreadable = map(name_if_unreadable, numbers)
+    Only a faulty line keeps its text and has a ``reason``. Line 1 has its file's ``outline``.
+    """
+    numbers = {
+        field.name: field.dataType
+        for schema in schemas.FEEDS.values()
+        for field in schema
+        if isinstance(field.dataType, NumericType)
+    }
+    expected = _expected_columns()
+    own_names = F.transform("header", lambda name: F.when(F.array_contains(expected, name), name))
+    outline = F.struct(
+        *deliveries.FILE_NAME,
+        F.when(F.col("is_readable"), deliveries.delivery_rank()).alias("rank"),
+        F.concat_ws(",", F.array_except(expected, "header")).alias("missing_columns"),
+    )
+    bodies = files.withColumn("is_readable", F.col("body").isNotNull()).fillna("", "body")
+    lines = deliveries.split_lines(
+        bodies, column_places(own_names, list(numbers)), "file_name", outline.alias("outline")
+    )
+
+    unreadable = [
+        F.when(F.col("is_data") & (F.col(name) != "") & parse_as(name, kind).isNull(), name)
+        for name, kind in numbers.items()
+    ]
     has_bad_number = F.size("bad_columns") > 0
+    is_faulty = F.col("is_ragged") | has_bad_number
     bad_numbers = F.concat(F.lit("bad number in "), F.array_join("bad_columns", ", "))
     reason = F.concat_ws(
         "; ",
@@ -99,57 +125,33 @@ def _faulty_lines_of(files: DataFrame, schema: StructType) -> DataFrame:
         F.when(has_bad_number, bad_numbers),
     )
     return (
-        deliveries.text_rows(files, schema.fieldNames())
-        .withColumn("bad_columns", F.array_compact(F.array(*unreadable).cast("array<string>")))
-        .withColumn("reason", computed_once(reason, where=F.col("is_ragged") | has_bad_number))
-        .select("file_id", "file_name", "line_no", "line", "is_ragged", "bad_columns", "reason")
-    )
-
-
-def faulty_lines(files: DataFrame) -> DataFrame:
-    """The lines that are ragged or hold text where their feed expects a number, with the reason."""
-    feed = F.col("feed")
-    known = (
-        _faulty_lines_of(files.where(feed == name), schema)
-        for name, schema in schemas.FEEDS.items()
-    )
-    unknown = _faulty_lines_of(files.where(~feed.isin(list(schemas.FEEDS))), StructType())
-    return reduce(DataFrame.unionByName, known, unknown)
-
-
-def _missing_columns() -> Column:
-    expected = F.coalesce(
-        *(
-            F.when(F.col("feed") == name, F.lit(sorted(schema.fieldNames())))
-            for name, schema in schemas.FEEDS.items()
+        lines.select("*", *bound_fields(list(numbers)))
+        .withColumn("bad_columns", F.array_compact(F.array(unreadable)))
+        .withColumns(
+            {
+                "outline": F.when(F.col("line_no") == 1, F.col("outline")),
+                "line": F.when(is_faulty, F.col("line")),
+                "reason": F.when(is_faulty, reason),
+            }
         )
+        .drop("fields", "places", *numbers)
     )
-    return F.concat_ws(",", F.array_except(expected, "header"))
 
 
 def audit_files(files: DataFrame, folder: str) -> DataFrame:
     """A verdict on every delivered file. Faulty lines are kept in ``quarantine`` in ``folder``."""
-    faults = (
-        write_table(faulty_lines(files), folder, "quarantine")
-        .groupBy("file_id")
-        .agg(
-            F.count_if("is_ragged").alias("ragged_lines"),
-            F.sum(F.size("bad_columns")).alias("bad_numbers"),
-        )
-    )
-    data_lines = F.filter(deliveries.body_lines(), deliveries.is_data_line)
-    outlines = stage(
-        files.withColumn("is_readable", F.col("body").isNotNull())
-        .fillna("", "body")
-        .transform(deliveries.with_header)
-        .select(
-            "file_id",
-            *deliveries.FILE_NAME,
-            F.when(F.col("is_readable"), deliveries.delivery_rank()).alias("rank"),
-            F.size(data_lines).cast("long").alias("data_lines"),
-            _missing_columns().alias("missing_columns"),
-        )
+    lines = stage(checked_lines(files))
+    faulty = lines.where(F.col("reason").isNotNull()).select(
+        "file_id", "file_name", "line_no", "line", "is_ragged", "bad_columns", "reason"
     )
+    write_table(faulty, folder, "quarantine")
+    counts = {
+        "data_lines": F.count_if("is_data"),
+        "ragged_lines": F.count_if("is_ragged"),
+        "bad_numbers": F.sum(F.size("bad_columns")),
+    }
+    totals = lines.groupBy("file_id").agg(*(count.alias(name) for name, count in counts.items()))
+    outlines = lines.where(F.col("line_no") == 1).select("file_id", "outline.*")
     latest = outlines.groupBy(*deliveries.FILE_NAME).agg(F.max("rank").alias("latest"))
     status = (
         F.when(F.col("rank").isNull(), "unreadable")
@@ -158,15 +160,6 @@ def audit_files(files: DataFrame, folder: str) -> DataFrame:
     )
     return (
         outlines.join(latest, list(deliveries.FILE_NAME))
-        .join(faults, "file_id", "left")
-        .fillna(0, ["ragged_lines", "bad_numbers"])
-        .select(
-            "file_id",
-            "feed",
-            status.alias("status"),
-            "data_lines",
-            "ragged_lines",
-            "bad_numbers",
-            "missing_columns",
-        )
+        .join(totals, "file_id")
+        .select("file_id", "feed", status.alias("status"), *counts, "missing_columns")
     )

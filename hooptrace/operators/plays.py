@@ -9,16 +9,20 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hooptrace import court
-from hooptrace.functions.columns import holds
+from hooptrace.functions.columns import holds, nulls_last
+from hooptrace.functions.geometry import lenient_distance, position_of
 from hooptrace.functions.text import merge_descriptions
-from hooptrace.functions.units import metre_columns
+from hooptrace.functions.units import LOCATION_FT, in_metres, metre_columns
 from hooptrace.operators.nearest import nearest_point
 from hooptrace.operators.ranking import Order, first_per_key
 from hooptrace.operators.sequences import Sequences, along
-from hooptrace.operators.tracks import is_ball
+from hooptrace.operators.tracks import filter_players, is_ball
 
 PLAY_TRACK = ("game_id", "event_id", "player_id")
 
+# The columns of the camera feed that play tracks are made of.
+CLIP_COLUMNS = (*PLAY_TRACK, "frame_seq", "game_clock", "shot_clock", "x_loc", "y_loc")
+
 # One reading of the game clock in one clip. In a stoppage, hundreds of frames share it.
 TICK = ("game_id", "event_id", "game_clock")
 
@@ -96,6 +100,21 @@ def join_ball_position(rows: DataFrame, ball: DataFrame) -> DataFrame:
     )
 
 
+def frame_ball_distance(moments: DataFrame) -> DataFrame:
+    """Each camera row of a player with ``ball_m``, to the last ball delivered for its frame.
+
+    An axis that either lacks adds nothing. The distance is null only if the frame has no ball row.
+    """
+    frame = ["game_id", "frame_seq"]
+    order = [F.desc("received_at"), *nulls_last(*LOCATION_FT)]
+    ball = first_per_key(moments.where(is_ball()), frame, order).select(
+        *frame, F.struct(*metre_columns()).alias("ball")
+    )
+    gap = F.when(F.col("ball").isNotNull(), lenient_distance(in_metres(), position_of("ball")))
+    players = filter_players(moments).join(ball, frame, "left")
+    return players.select(*frame, "event_id", "player_id", gap.alias("ball_m"))
+
+
 def flag_reset_candidates(rows: DataFrame, ball: DataFrame) -> DataFrame:
     """Keep the rows whose tick has the ball, and mark shot-clock resets as ``is_candidate``.
 

@@ -11,9 +11,8 @@ from hooptrace.functions.columns import nulls_last
 from hooptrace.functions.units import metre_columns
 from hooptrace.operators import plays
 from hooptrace.operators.plays import PLAY_TRACK
-from hooptrace.operators.tracking import BALL
 from hooptrace.operators.tracks import filter_players
-from hooptrace.sources.season import read_table, read_tables, read_tracking
+from hooptrace.sources.season import read_table, read_tables
 
 
 def filter_shot_clock_present(spark: SparkSession, season: str) -> DataFrame:
@@ -70,14 +69,13 @@ def sort_rows(spark: SparkSession, season: str) -> DataFrame:
 
 def join_ball_position(spark: SparkSession, season: str) -> DataFrame:
     """The rebounders' rows with the nearest ball of the same clip and game clock, if any."""
-    return plays.join_ball_position(join_event_actor(spark, season), select_ball(spark, season))
+    tables = read_tables(spark, season, "moments", "play_by_play")
+    return plays.join_ball_position(*rebounds.rebounders_and_ball(*tables))
 
 
 def euclidean_distance(spark: SparkSession, season: str) -> DataFrame:
-    """Every player's distance to the ball in every frame; null where the ball is missing."""
-    ball_m = geometry.distance(geometry.POSITION, BALL).alias("ball_m")
-    positions = read_tracking(spark, season).players_with_ball()
-    return positions.select("game_id", "frame_seq", "player_id", ball_m)
+    """The distance to the ball on every camera row of a player. A missing axis adds nothing."""
+    return plays.frame_ball_distance(read_table(spark, season, "moments"))
 
 
 def nearest_basket_distance(spark: SparkSession, season: str) -> DataFrame:

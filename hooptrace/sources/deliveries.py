@@ -4,8 +4,6 @@ The files are dirty: headers vary, lines are ragged and numbers can be junk. Fie
 but never span lines. A name can be delivered again, and then the later delivery counts.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,52 +35,44 @@ def body_lines(limit: int = -1) -> Column:
     return F.split("body", "\r?\n", limit)
 
 
-def is_data_line(line: Column, index: Column) -> Column:
-    """Whether the line at this index, counted from 0, is neither the header nor empty."""
-    return (index > 0) & (line != "")
-
-
 def with_header(files: DataFrame) -> DataFrame:
     """Add ``header``, the lower-cased names on each file's first line."""
     return files.withColumn("header", header_names(body_lines(limit=2)[0]))
 
 
-def text_rows(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per non-empty data line of the files, with the columns ``names`` as text.
+def split_lines(files: DataFrame, places: Column, *kept: Column | str) -> DataFrame:
+    """Every ``line`` of the files with its ``fields``, its file's ``places`` and further columns.
 
-    ``line_no`` counts from the header, which is line 1. ``line`` is the line as delivered, and
-    ``is_ragged`` tells whether it has more or fewer fields than the header. The lines of a large
-    file are shared out among tasks before they are parsed.
+    ``places`` and ``kept`` may use the file's ``header``. ``line_no`` counts from the header, which
+    is line 1. ``is_data`` marks the later lines that are not empty, and ``is_ragged`` those with
+    more or fewer fields than the header. The lines of a large file are shared out among tasks
+    before they are parsed.
     """
 
     def lines_of(some_files: DataFrame) -> DataFrame:
-        layouts = with_header(some_files).withColumns(
-            {"places": column_places("header", names), "width": F.size("header")}
+        layouts = with_header(some_files).select(
+            *kept, places.alias("places"), F.size("header").alias("width"), "file_id", "body"
         )
-        numbered = F.posexplode(body_lines()).alias("index", "line")
-        return layouts.select("file_id", "file_name", "places", "width", numbered)
+        return layouts.select("*", F.posexplode(body_lines()).alias("index", "line")).drop("body")
 
     is_large = F.octet_length("body") > settings.LARGE_FILE_BYTES.of(files.sparkSession)
     shared_out = lines_of(files.where(is_large)).repartition("file_id", "index")
     return (
         lines_of(files.where(~is_large))
         .unionByName(shared_out)
-        .where(is_data_line(F.col("line"), F.col("index")))
+        .withColumn("line_no", F.col("index").cast("long") + 1)
+        .withColumn("is_data", (F.col("index") > 0) & (F.col("line") != ""))
         .withColumn("fields", split_fields("line"))
-        .select(
-            "file_id",
-            "file_name",
-            (F.col("index").cast("long") + 1).alias("line_no"),
-            "line",
-            (F.size("fields") != F.col("width")).alias("is_ragged"),
-            *bound_fields(names),
-        )
+        .withColumn("is_ragged", F.col("is_data") & (F.size("fields") != F.col("width")))
+        .drop("index", "width")
     )
 
 
 def typed_rows(files: DataFrame, schema: StructType) -> DataFrame:
     """One row per non-empty data line of the files, with the columns and types of ``schema``."""
-    return cast_schema(text_rows(files, schema.fieldNames()), schema).drop("line", "is_ragged")
+    lines = split_lines(files, column_places("header", schema.names), "file_name").where("is_data")
+    text = lines.select("file_id", "file_name", "line_no", *bound_fields(schema.names))
+    return cast_schema(text, schema)
 
 
 def line_order() -> Column:

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from hooptrace.plans import floor, possession, reports, workload
+from hooptrace import storage
+from hooptrace.plans import feeds, floor, play_steps, possession, rebounds, reports, workload
 
 
 @pytest.fixture
@@ -16,6 +17,41 @@ def plan_of(spark, seasons, capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(spark, seasons, capsys, monkeypatch):
+    """The one-line-per-operator plans of a query's intermediate tables, and then its own."""
+
+    def explain(query):
+        plans, write_table = [], storage.write_table
+
+        def record(rows):
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+
+        def record_and_write(rows, *place):
+            record(rows)
+            return write_table(rows, *place)
+
+        monkeypatch.setattr(storage, "write_table", record_and_write)
+        record(query(spark, f"{seasons}/sf0.001"))
+        return plans
+
+    return explain
+
+
+def steps_above_scans(plans, table):
+    """For each scan of a table, the operators that its rows pass, from the scan upwards."""
+    chains = []
+    for plan in plans:
+        above = []
+        for indent, name, rest in re.findall(r"^([ :+-]*)(\w+)(.*)", plan, re.MULTILINE):
+            above = [step for step in above if step[0] < len(indent)]
+            if name == "FileScan" and f"{table}.parquet" in rest:
+                chains.append([step for _, step in reversed(above)])
+            above.append((len(indent), name))
+    return chains
+
+
 def shuffle_keys(plan):
     """The key columns of each hash shuffle, from the scan upwards."""
     keys = re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", plan)
@@ -63,3 +99,22 @@ def test_the_rebound_report_has_only_equi_joins_and_no_python(plan_of):
     assert not re.search(
         "Cartesian|NestedLoop|Python|Arrow|SinglePartition", plan_of(reports.rebound_report)
     )
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (rebounds.shot_locations, 2),
+        (rebounds.rebound_loss_audit, 1),
+        (play_steps.join_ball_position, 1),
+    ],
+)
+def test_the_feed_is_cut_down_to_the_wanted_clips_before_any_shuffle(all_plans_of, query, scans):
+    chains = steps_above_scans(all_plans_of(query), "moments")
+    assert len(chains) == scans
+    for steps in chains:
+        assert "Exchange" not in steps[: steps.index("BroadcastHashJoin")]
+
+
+def test_the_audit_scans_small_and_large_files_once_each(all_plans_of):
+    assert len(steps_above_scans(all_plans_of(feeds.csv_file_audit), "csv_files")) == 2
