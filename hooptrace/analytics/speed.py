@@ -23,9 +23,11 @@ SMOOTHING_WIDTH = 10
 _TRACK_KEY = ("game_id", "quarter", "player_id")
 
 
-def smoothed_speeds(rows: DataFrame, tracks: Sequences) -> DataFrame:
+def smoothed_speeds(
+    rows: DataFrame, tracks: Sequences, frames_per_second: float = court.FRAMES_PER_SECOND
+) -> DataFrame:
     """The rows after which the clock runs, with their ``speed`` and ``smoothed_speed``."""
-    speeds = live_speeds(rows, tracks)
+    speeds = live_speeds(rows, tracks, frames_per_second)
     return forward_moving_average(speeds, tracks, "speed", SMOOTHING_WIDTH, "smoothed_speed")
 
 
@@ -52,11 +54,15 @@ def smoothed_speed_frames(moments: DataFrame) -> DataFrame:
     )
 
 
-def zone_frames(moments: DataFrame) -> DataFrame:
+def zone_frames(
+    moments: DataFrame, frames_per_second: float = court.FRAMES_PER_SECOND
+) -> DataFrame:
     """The rows of :func:`smoothed_speed_frames` unnumbered, for totals that need no order."""
-    return along_live_tracks(
-        moments, lambda rows, tracks: assign_zones(smoothed_speeds(rows, tracks), tracks)
-    )
+
+    def zoned(rows: DataFrame, tracks: Sequences) -> DataFrame:
+        return assign_zones(smoothed_speeds(rows, tracks, frames_per_second), tracks)
+
+    return along_live_tracks(moments, zoned)
 
 
 def _runs_in(zone: str) -> Column:
@@ -84,12 +90,14 @@ def zone_totals(frames: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def speed_zones(moments: DataFrame) -> DataFrame:
+def speed_zones(
+    moments: DataFrame, frames_per_second: float = court.FRAMES_PER_SECOND
+) -> DataFrame:
     """The season's zone report: each player's runs and metres in each zone.
 
     A run counts when it ends in another zone, so the last run of a track never does.
     """
-    totals = zone_totals(zone_frames(moments), ["player_id"])
+    totals = zone_totals(zone_frames(moments, frames_per_second), ["player_id"])
     return totals.withColumn("total_distance", round_metric("total_distance"))
 
 

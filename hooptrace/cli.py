@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from hooptrace import court
 from hooptrace.jobs import reports, tables
 from hooptrace.jobs.incremental import catch_up
 from hooptrace.plans.catalog import all_queries
@@ -47,7 +48,7 @@ def _distance(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _speed_zones(spark: SparkSession, options: argparse.Namespace) -> None:
-    reports.run_speed_zone_report(spark, options.moments, options.report)
+    reports.run_speed_zone_report(spark, options.moments, options.report, options.frame_rate)
 
 
 def _rebounds(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,7 +89,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("distance", _distance, "metres per 12 minutes played", "moments", "minutes", "report")
-    command("speed-zones", _speed_zones, "runs and metres per speed zone", "moments", "report")
+    zones = command("speed-zones", _speed_zones, "runs and metres per zone", "moments", "report")
+    zones.add_argument(
+        "--frame-rate", type=float, default=court.FRAMES_PER_SECOND, help="frames a second"
+    )
     command("rebounds", _rebounds, "rebounds and the farthest catch", "moments", "events", "report")
     command("list", None, "name and describe the ready-made queries")
 

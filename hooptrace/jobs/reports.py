@@ -8,28 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hooptrace import court
 from hooptrace.analytics import distance, profiles, rebounds, speed
 from hooptrace.jobs.file_loads import FeedTable
+from hooptrace.operators.plays import CLIP_COLUMNS
 from hooptrace.operators.ranking import Order
-from hooptrace.operators.tracks import TRACK_COLUMNS
+from hooptrace.operators.tracks import TRACK_COLUMNS, track_rows
 from hooptrace.sources import schemas
 from hooptrace.sources.csv_folder import read_csv
 from hooptrace.sources.deliveries import line_order
 from hooptrace.sources.report_files import read_delimited, write_delimited
 from hooptrace.storage import stage
 
-# The columns of the camera feed that the rebound report reads.
-CLIP_COLUMNS = (
-    "game_id",
-    "event_id",
-    "player_id",
-    "frame_seq",
-    "game_clock",
-    "shot_clock",
-    "x_loc",
-    "y_loc",
-)
-
 
 def _publish(report: DataFrame, path: str, order: Order, player_header: str) -> DataFrame:
     write_delimited(report.withColumnRenamed("player_id", player_header), path, order)
@@ -43,9 +33,12 @@ def publish_distance(moments: DataFrame, minutes: DataFrame, path: str) -> DataF
     )
 
 
-def publish_speed_zones(moments: DataFrame, path: str) -> DataFrame:
+def publish_speed_zones(
+    moments: DataFrame, path: str, frames_per_second: float = court.FRAMES_PER_SECOND
+) -> DataFrame:
     """Write the speed-zone report to the file ``path``."""
-    return _publish(speed.speed_zones(moments), path, speed.report_order(), "player_ID")
+    report = speed.speed_zones(moments, frames_per_second)
+    return _publish(report, path, speed.report_order(), "player_ID")
 
 
 def publish_rebounds(moments: DataFrame, events: DataFrame, path: str) -> DataFrame:
@@ -57,20 +50,27 @@ def _read_moments(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     return read_csv(spark, path, schemas.only(schemas.MOMENTS, columns))
 
 
+def _read_tracks(spark: SparkSession, path: str) -> DataFrame:
+    # Tracks are read twice, first to find crowded ones, and parsing text twice would cost more.
+    return stage(track_rows(_read_moments(spark, path, TRACK_COLUMNS)))
+
+
 def run_distance_report(
     spark: SparkSession, moments_path: str, minutes_path: str, report_path: str
 ) -> DataFrame:
     """From a folder of tracking CSV files and a minutes CSV file to the distance report."""
-    # Tracks are read twice, first to find crowded ones, and parsing text twice would cost more.
-    moments = stage(_read_moments(spark, moments_path, TRACK_COLUMNS))
     minutes = read_csv(spark, minutes_path, schemas.FEEDS["minutes"])
-    return publish_distance(moments, minutes, report_path)
+    return publish_distance(_read_tracks(spark, moments_path), minutes, report_path)
 
 
-def run_speed_zone_report(spark: SparkSession, moments_path: str, report_path: str) -> DataFrame:
+def run_speed_zone_report(
+    spark: SparkSession,
+    moments_path: str,
+    report_path: str,
+    frames_per_second: float = court.FRAMES_PER_SECOND,
+) -> DataFrame:
     """From a folder of tracking CSV files to the speed-zone report."""
-    moments = stage(_read_moments(spark, moments_path, TRACK_COLUMNS))
-    return publish_speed_zones(moments, report_path)
+    return publish_speed_zones(_read_tracks(spark, moments_path), report_path, frames_per_second)
 
 
 def run_rebound_report(

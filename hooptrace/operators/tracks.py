@@ -116,6 +116,8 @@ def instant_speed(
     rows: DataFrame, tracks: Sequences, frames_per_second: float = court.FRAMES_PER_SECOND
 ) -> DataFrame:
     """Add ``step_m`` and ``speed``, taking every step to last one single-precision frame period."""
+    if frames_per_second <= 0:
+        raise ValueError(f"the frame rate must be positive, not {frames_per_second}")
     period = F.lit(1 / frames_per_second).cast("float").cast("double")
     return step_distance(rows, tracks).withColumn("speed", F.col("step_m") / period)
 
@@ -153,9 +155,11 @@ def live_steps(rows: DataFrame, tracks: Sequences) -> DataFrame:
     return gate_stopped_clock(step_distance(rows, tracks), tracks, "zero")
 
 
-def live_speeds(rows: DataFrame, tracks: Sequences) -> DataFrame:
+def live_speeds(
+    rows: DataFrame, tracks: Sequences, frames_per_second: float = court.FRAMES_PER_SECOND
+) -> DataFrame:
     """The rows after which the clock runs, with their ``speed``."""
-    return gate_stopped_clock(instant_speed(rows, tracks), tracks, "drop")
+    return gate_stopped_clock(instant_speed(rows, tracks, frames_per_second), tracks, "drop")
 
 
 def assign_zones(rows: DataFrame, tracks: Sequences) -> DataFrame:

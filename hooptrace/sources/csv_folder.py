@@ -4,19 +4,21 @@ Spark's own reader takes the names from one file and applies them by position to
 which silently mixes columns up. Here each file's columns are bound by its own header.
 """
 
-import re
+import csv
 import string
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hooptrace.functions.columns import Operand, column, computed_once
 from hooptrace.functions.text import parse_as, split_fields
-from hooptrace.storage import stage
+from hooptrace.storage import first_lines
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def header_names(line: Operand) -> Column:
@@ -44,54 +46,49 @@ def cast_schema(text: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _file_layouts(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """The ``places`` of ``names`` in each ``file``, from its first line that is not blank."""
-    line = F.col("value")
-    # Lines that name no column are all alike here, so a file shrinks to a few rows before the
-    # shuffle. The test for a letter spares lines of numbers the slower one for the names.
-    names_a_column = line.rlike("[A-Za-z]") & line.rlike("(?i)" + "|".join(map(re.escape, names)))
-    first_line = F.replace(F.min_by("text", "line_id"), F.lit(_BYTE_ORDER_MARK))
-    return (
-        spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.trim(line) != ""))
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.when(names_a_column, line).otherwise("").alias("text"),
-            F.monotonically_increasing_id().alias("line_id"),
-        )
-        .groupBy("file", "text")
-        .agg(F.min("line_id").alias("line_id"))
-        .groupBy("file")
-        .agg(header_names(first_line).alias("header"))
-        .select("file", column_places("header", names).alias("places"))
-    )
+def _header_places(line: str, names: Sequence[str]) -> tuple[int, ...]:
+    """Where each of ``names`` first occurs in a header line, from 0; -1 if nowhere."""
+    header = next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK).translate(_LOWER_CASE)]))
+    return tuple(header.index(name) if name in header else -1 for name in names)
+
 
+def _file_at(uri: str) -> Column:
+    """A file's URI in one spelling. Spark writes an empty host in two ways."""
+    return F.replace(F.col(uri), F.lit(":///"), F.lit(":/")).alias("file")
 
-def scan_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+
+def scan_csv(
+    spark: SparkSession, path: str, names: Sequence[str], multi_line: bool = False
+) -> DataFrame:
     """Read the columns ``names``, as text, from one headered CSV file or a folder of them.
 
     ``names`` are lower-case and headers match in any case. A column that a file lacks, and a field
-    that a line lacks or leaves empty, is null. Other columns are ignored.
+    that a line lacks or leaves empty, is null. Other columns are ignored. Finding the headers costs
+    one line per file. With ``multi_line``, quoted fields may hold line breaks, but a file can then
+    not be split among tasks.
     """
-    layouts = stage(_file_layouts(spark, path, names))
-    lowest, highest, last_place = layouts.agg(
-        F.min("places"), F.max("places"), F.max(F.array_max("places"))
-    ).first()
-    slots = [f"_c{place}" for place in range(max(last_place or 0, 0) + 1)]
+    files = spark.read.text(path).inputFiles()
+    layouts = [_header_places(line, names) for line in first_lines(spark, files)]
+    distinct = set(layouts) or {_header_places("", names)}
+    slots = [f"_c{place}" for place in range(max(0, *map(max, distinct)) + 1)]
     by_position = StructType([StructField(slot, StringType()) for slot in slots])
-    lines = spark.read.csv(path, schema=by_position, header=True, escape='"')
+    lines = spark.read.csv(path, by_position, header=True, escape='"', multiLine=multi_line)
 
-    if lowest == highest:
-        places = lowest or [-1] * len(names)
-        picked = [F.col(slots[place]) if place >= 0 else F.lit(None) for place in places]
+    if len(distinct) == 1:
+        picked = [F.col(slots[place]) if place >= 0 else F.lit(None) for place in distinct.pop()]
         return lines.select([text.cast("string").alias(name) for text, name in zip(picked, names)])
+    places = pa.table({"uri": files, "places": pa.array(layouts, pa.list_(pa.int32()))})
     return (
-        lines.select(F.col("_metadata.file_path").alias("file"), F.array(*slots).alias("fields"))
-        .join(layouts, "file", "left")
+        lines.select(_file_at("_metadata.file_path"), F.array(*slots).alias("fields"))
+        .join(spark.createDataFrame(places).select(_file_at("uri"), "places"), "file", "left")
         .select(bound_fields(names))
     )
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read headered CSV files as a typed table. Unreadable values become null."""
-    return cast_schema(scan_csv(spark, path, schema.fieldNames()), schema)
+    """Read headered CSV files as a typed table. Unreadable values become null.
+
+    Text columns may hold quoted line breaks. Files of numbers alone stay splittable.
+    """
+    has_text = any(isinstance(field.dataType, StringType) for field in schema)
+    return cast_schema(scan_csv(spark, path, schema.fieldNames(), multi_line=has_text), schema)

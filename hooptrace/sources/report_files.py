@@ -10,7 +10,7 @@ from hooptrace.storage import Location, TemporaryFolder, table_path
 
 
 def write_delimited(rows: DataFrame, path: str, order: Order, separator: str = " ") -> None:
-    """Write a report, sorted by ``order``, as the single file ``path``.
+    """Write a report, sorted by ``order`` unless that is empty, as the single file ``path``.
 
     The file is finished under a hidden name and then renamed, so it replaces an earlier report in
     one step and a stopped run leaves nothing half-written. One task writes it, which suits reports
@@ -19,9 +19,8 @@ def write_delimited(rows: DataFrame, path: str, order: Order, separator: str = "
     spark = rows.sparkSession
     with TemporaryFolder(spark, posixpath.dirname(path) or ".", "_draft") as folder:
         draft = f"{folder}/report"
-        rows.repartition(1).sortWithinPartitions(*order).write.csv(
-            draft, sep=separator, header=True, escape='"'
-        )
+        lines = rows.repartition(1).sortWithinPartitions(*order) if order else rows.repartition(1)
+        lines.write.csv(draft, sep=separator, header=True, escape='"')
         (part,) = (name for name in Location(spark, draft).names() if name.startswith("part-"))
         Location(spark, f"{draft}/{part}").move_onto(path)
 

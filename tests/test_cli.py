@@ -31,11 +31,11 @@ def inputs(tmp_path):
     return tmp_path
 
 
-def report_lines(folder, command, **paths):
+def report_lines(folder, *command, **paths):
     options = [
         f"--{option}={folder / name}" for option, name in (paths | {"report": "report.csv"}).items()
     ]
-    main([command, *options])
+    main([*command, *options])
     return (folder / "report.csv").read_text().splitlines()
 
 
@@ -56,6 +56,11 @@ def test_speed_zones(inputs):
     ]
 
 
+def test_a_lower_frame_rate_makes_the_same_steps_slower(inputs):
+    lines = report_lines(inputs, "speed-zones", "--frame-rate=4", moments="moments")
+    assert lines[1:3] == ["9 slow 0 3.05", "9 normal 0 0.0"]
+
+
 def test_rebounds(inputs):
     assert report_lines(inputs, "rebounds", moments="moments", events="events") == [
         "player_id nb_offensive_rebounds nb_defensive_rebounds dist_farthest_rebound",

@@ -1,5 +1,6 @@
 """CSV files in and report files out. All file contents are made up for the tests."""
 
+import gzip
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -71,6 +72,30 @@ def test_a_file_that_is_split_among_tasks_keeps_its_header(spark, tmp_path):
     assert found == sorted(pair for n in range(500) for pair in ((n, n + 1), (n + 1, n)))
 
 
+def test_a_quoted_line_break_stays_in_its_field(spark, tmp_path):
+    folder = write_files(
+        tmp_path / "events",
+        a='eventnum,homedescription\r\n1,"Doe\n(Off:1 Def:0)"\r\n2,plain\r\n',
+        b='homedescription,eventnum\n"""two""\nlines",3\n',
+    )
+    found = read_csv(spark, folder, schemas.FEEDS["events"])
+    assert tuples(found, "eventnum", "homedescription") == [
+        (1, "Doe\n(Off:1 Def:0)"),
+        (2, "plain"),
+        (3, '"two"\nlines'),
+    ]
+
+
+def test_headers_are_found_without_a_job_in_any_file_name_and_compression(spark, tmp_path):
+    folder = write_files(tmp_path / "odd name", **{"50% é+": "game_id,sec\n1,2\n"})
+    Path(folder, "packed.csv.gz").write_bytes(gzip.compress(b"sec,game_id\n3,4\n"))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = jobs()
+    found = read_csv(spark, folder, schemas.FEEDS["minutes"])
+    assert jobs() == before
+    assert tuples(found, "game_id", "sec") == [(1, 2), (4, 3)]
+
+
 def test_a_report_is_one_sorted_file_that_is_replaced_whole_or_not_at_all(spark, tmp_path):
     path = tmp_path / "report.csv"
     rows = spark.range(3, numPartitions=3).select("id", F.nullif("id", F.lit(1)).alias("value"))
