@@ -51,7 +51,9 @@ def document_key(*more: Column) -> Column:
 
     Rows have the same key if they agree in id, text and the further columns given.
     """
-    return F.struct("doc_id", F.xxhash64(whole_text(), *more).alias("content")).alias("key")
+    # This is the type that a stored key comes back with. Joining two types would cost a shuffle.
+    key = F.struct("doc_id", F.xxhash64(whole_text(), *more))
+    return key.cast("struct<doc_id: bigint, content: bigint>").alias("key")
 
 
 def distinct_documents(docs: DataFrame, key: Column, without: Iterable[str] = ()) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hooptrace.functions.columns import column
 from hooptrace.llm.corpus import WORD, distinct_documents, document_key, whole_text
 from hooptrace.llm.groups import with_group_totals, with_total_before
 from hooptrace.storage import stage
@@ -58,7 +59,7 @@ class Recipe:
 
     def path(self) -> Column:
         """A document's branches from the top down."""
-        return F.array([F.concat(level.branch).cast("string") for level in self.levels])
+        return F.array([column(level.branch).cast("string") for level in self.levels])
 
     def token_count(self) -> Column:
         """A document's tokens."""
