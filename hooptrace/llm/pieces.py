@@ -11,10 +11,11 @@ time is linear in its length.
 import math
 import os
 import re
+import string
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache, partial
 from itertools import pairwise
 
 import ahocorasick
@@ -27,20 +28,24 @@ from sentencepiece import SentencePieceProcessor
 from hooptrace.llm.batches import map_values, text_bytes
 
 _SPACE_MARK = "▁"
-_CACHED_WORDS = 2**18
-_CACHED_PAIRS = 2**18
+_CACHED_WORDS = 2**19
+_CACHED_PAIRS = 2**20
 _LONGEST_CACHED_WORD = 48
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What a model file says. Pieces are written with a plain space for the space mark."""
+    """What a model file says. Pieces are written with a plain space for the space mark.
+
+    No piece reaches across the ends of a match of ``word_pattern``, so the table can restart there.
+    """
 
     ids: dict[str, int]
     scores: dict[str, float]
     byte_ids: list[int]
     end_id: int
     surfaces: list[bytes]
+    word_pattern: str
 
     @classmethod
     def load(cls, model: str = "piece_bpe_32k.model", folder: str | None = None) -> "Vocabulary":
@@ -70,53 +75,51 @@ class Vocabulary:
         if any(" " in piece.lstrip(" ") for piece in ids) or not set("".join(ids)) <= ids.keys():
             raise ValueError(f"{path} has pieces that span words or hold unknown characters")
         scores = {piece: file.get_score(number) for piece, number in ids.items()}
-        return cls(ids, scores, byte_ids, file.eos_id(), surfaces)
+        return cls(ids, scores, byte_ids, file.eos_id(), surfaces, _word_pattern(ids))
 
 
-class Encoder:
-    """Turns texts into ids. It remembers a bounded number of short words and of piece pairs."""
+def _word_pattern(pieces: Iterable[str]) -> str:
+    """Spaces, and then either the characters that pieces connect with a-z or only others."""
+    spellings = [set(piece) - {" "} for piece in pieces]
+    letters, reached = set(), set(string.ascii_lowercase)
+    while reached != letters:
+        letters, reached = reached, reached.union(*(one for one in spellings if one & reached))
+    listed = re.escape("".join(sorted(letters)))
+    return f" *+(?:[{listed}]+|[^ {listed}]+)| +"
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._automaton = ahocorasick.Automaton()
-        for piece in vocabulary.ids:
-            self._automaton.add_word(piece, (piece, len(piece)))
-        self._automaton.make_automaton()
-        self._merges = cache(self._merges)
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._compatible)
-        self._short_word = lru_cache(_CACHED_WORDS)(self._word)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The text's ids, followed by the end id."""
-        # No piece reaches over the start of a word, so the table restarts there.
-        words = re.findall(" +[^ ]*", " " + text.replace(_SPACE_MARK, " ")) if text else []
-        short, long = self._short_word, self._word
-        ids = [short(word) if len(word) <= _LONGEST_CACHED_WORD else long(word) for word in words]
-        ids.append(array("i", [self._vocabulary.end_id]))
-        return np.frombuffer(b"".join(ids), np.int32)
+def _pack(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
 
-    def last_pieces(self, word: str) -> list[str]:
-        """The last piece of each prefix, by its length; empty after an unknown character."""
-        table, compatible = [""] * (len(word) + 1), self._compatible
-        for last, (piece, length) in self._automaton.iter(word):
-            end = last + 1
-            if not table[end] and compatible(table[end - length], piece):
-                table[end] = piece
-        return table
 
-    def _word(self, word: str) -> bytes:
-        """A word's ids, packed as 32-bit numbers."""
-        table, vocabulary = self.last_pieces(word), self._vocabulary
-        ids, end = array("i"), len(word)
-        while end:
-            if piece := table[end]:
-                ids.append(vocabulary.ids[piece])
-                end -= len(piece)
-            else:
-                end -= 1
-                ids.extend(vocabulary.byte_ids[byte] for byte in reversed(word[end].encode()))
-        ids.reverse()
-        return ids.tobytes()
+class _Memo(dict):
+    """A dictionary that has ``fill`` work out and enter what it lacks. A hit costs no call."""
+
+    __slots__ = ("_fill",)
+
+    def __init__(self, fill: Callable[[dict, str], object]):
+        self._fill = fill
+
+    def __missing__(self, key: str) -> object:
+        return self._fill(self, key)
+
+
+class _Pairs:
+    """``may_follow[right][left]``: whether two pieces are compatible. A bounded number is kept."""
+
+    def __init__(self, scores: dict[str, float]):
+        self._scores = scores
+        self._merges = cache(self._merges)
+        self._tested = 0
+        self.may_follow = {piece: _Memo(partial(self._remember, piece)) for piece in scores}
+
+    def _remember(self, right: str, known: dict, left: str) -> bool:
+        self._tested += 1
+        if self._tested % _CACHED_PAIRS == 0:
+            for memo in self.may_follow.values():
+                memo.clear()
+        known[left] = self._compatible(left, right)
+        return known[left]
 
     def _compatible(self, left: str, right: str) -> bool:
         """Replay the merges of both pieces side by side, and see that none across them comes first.
@@ -131,7 +134,7 @@ class Encoder:
         i = j = 0
         while True:
             (next_left, _, inner_left), (next_right, inner_right, _) = ours[i], theirs[j]
-            across = self._vocabulary.scores.get(inner_left + inner_right, -math.inf)
+            across = self._scores.get(inner_left + inner_right, -math.inf)
             if across > next_left and across >= next_right:
                 return False
             if next_left == next_right == -math.inf:
@@ -145,7 +148,7 @@ class Encoder:
         """How a piece forms from its characters: per step the next score, first and last part."""
         parts, steps = list(piece) or [""], []
         while True:
-            scores = [self._vocabulary.scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
+            scores = [self._scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
             best = max(scores, default=-math.inf)
             steps.append((best, parts[0], parts[-1]))
             if best == -math.inf:
@@ -154,6 +157,64 @@ class Encoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
+class PrefixTable:
+    """Encodes one word, or any other stretch of text, through the table of its prefixes."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._byte_ids = vocabulary.byte_ids
+        self._packed = {piece: _pack([number]) for piece, number in vocabulary.ids.items()}
+        self._automaton = ahocorasick.Automaton()
+        for piece, may_follow in _Pairs(vocabulary.scores).may_follow.items():
+            self._automaton.add_word(piece, (piece, len(piece), may_follow))
+        self._automaton.make_automaton()
+
+    def last_pieces(self, word: str) -> list[str]:
+        """The last piece of the prefix that ends at each character; empty at an unknown one."""
+        # The spare entry, at index -1, stands for the empty prefix.
+        table = [""] * (len(word) + 1)
+        for last, (piece, length, may_follow) in self._automaton.iter(word):
+            if not table[last] and may_follow[table[last - length]]:
+                table[last] = piece
+        table.pop()
+        return table
+
+    def packed_ids(self, word: str) -> bytes:
+        """The ids as 32-bit numbers, recovered from the end. Unknown characters become bytes."""
+        table, ids, last = self.last_pieces(word), [], len(word) - 1
+        while last >= 0:
+            if piece := table[last]:
+                ids.append(self._packed[piece])
+            else:
+                ids.append(_pack([self._byte_ids[byte] for byte in word[last].encode()]))
+            last -= len(piece) or 1
+        ids.reverse()
+        return b"".join(ids)
+
+
+class Encoder:
+    """Turns texts into ids, word by word. It remembers a bounded number of short words."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        packed_ids = PrefixTable(vocabulary).packed_ids
+
+        def remember(words: dict, word: str) -> bytes:
+            ids = packed_ids(word)
+            if len(words) >= _CACHED_WORDS:
+                words.clear()
+            if len(word) <= _LONGEST_CACHED_WORD:
+                words[word] = ids
+            return ids
+
+        self._words = _Memo(remember)
+        self._pattern = re.compile(vocabulary.word_pattern)
+        self._end = _pack([vocabulary.end_id])
+
+    def encode(self, text: str) -> np.ndarray:
+        """The text's ids, followed by the end id."""
+        words = self._pattern.findall(" " + text.replace(_SPACE_MARK, " ")) if text else []
+        return np.frombuffer(b"".join(map(self._words.__getitem__, words)) + self._end, np.int32)
+
+
 class Decoder:
     """Turns ids back into text."""
 

@@ -47,10 +47,11 @@ def test_every_piece_between_two_others_and_long_runs(vocabulary, encoder, libra
     assert [encoder.encode(text).tolist() for text in texts] == library.encode(texts, add_eos=True)
 
 
-def test_the_table_holds_the_last_piece_of_each_prefix(encoder, library):
+def test_the_table_holds_the_last_piece_of_each_prefix(vocabulary, library):
     word = "uncharacteristically"
     last = [library.encode(word[:end], out_type=str)[-1] for end in range(1, len(word) + 1)]
-    assert encoder.last_pieces(f" {word}")[2:] == [piece.replace("▁", " ") for piece in last]
+    table = pieces.PrefixTable(vocabulary).last_pieces(f" {word}")
+    assert table[1:] == [piece.replace("▁", " ") for piece in last]
 
 
 @many_examples
