@@ -116,9 +116,8 @@ def leaf_quotas(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
     budget = F.floor(F.sum("supply") * recipe.share) if recipe.tokens is None else recipe.tokens
-    quotas = leaves.agg(F.lit(budget).cast("long").alias("quota")).select(
-        F.array().cast("array<string>").alias("path"), "quota"
-    )
+    root = leaves.groupBy(F.slice(path, 1, 0).alias("path"))
+    quotas = root.agg(F.lit(budget).cast("long").alias("quota"))
     for depth, level in enumerate(recipe.levels, 1):
         children = nodes.where(F.size(path) == depth).withColumns(
             {"parent": F.slice(path, 1, depth - 1), "weight": level.weight_of(path)}

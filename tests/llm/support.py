@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts in this folder are made up for them."""
 
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -59,6 +60,6 @@ def bag(rows, *columns):
 
 
 def assert_native(rows):
-    """No Python runs on the executors."""
+    """No Python runs on the executors, and every join is on keys."""
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert not any(node in plan for node in ("Python", "InPandas", "InArrow", "ExistingRDD"))
+    assert not re.search("Python|InPandas|InArrow|ExistingRDD|Cartesian|NestedLoop", plan)

@@ -6,7 +6,8 @@ from dataclasses import replace
 import pytest
 
 from hooptrace.llm.mixing import Level, Recipe, leaf_quotas, mix, mixing_plan
-from tests.llm.support import bag, clashing_corpus, corpus, odd_rows, prose
+from hooptrace.storage import stage
+from tests.llm.support import assert_native, bag, clashing_corpus, corpus, odd_rows, prose
 
 SUPPLIES = {"web/en/a": 10, "web/en/b": 500, "web/de/a": 500, "books/en/c": 1000, "spam/en/d": 90}
 LEVELS = [Level("domain", {"spam": 0}), Level("lang", {("web", "en"): 3}), Level("source")]
@@ -30,9 +31,11 @@ LEVELS = [Level("domain", {"spam": 0}), Level("lang", {("web", "en"): 3}), Level
 )
 def test_shortages_go_to_siblings_before_ancestors(spark, budget, expected):
     rows = [(path.split("/"), supply) for path, supply in SUPPLIES.items()]
-    leaves = spark.createDataFrame(rows, "path array<string>, supply long")
-    quotas = leaf_quotas(leaves, Recipe(LEVELS, tokens=budget, max_epochs=1)).collect()
-    assert {"/".join(path): quota for path, quota in quotas} == dict(zip(SUPPLIES, expected))
+    leaves = stage(spark.createDataFrame(rows, "path array<string>, supply long"))
+    quotas = leaf_quotas(leaves, Recipe(LEVELS, tokens=budget, max_epochs=1))
+    assert_native(quotas)
+    found = {"/".join(path): quota for path, quota in quotas.collect()}
+    assert found == dict(zip(SUPPLIES, expected))
 
 
 def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark):
