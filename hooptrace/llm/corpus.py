@@ -56,9 +56,13 @@ def document_key(*more: Column) -> Column:
     return key.cast("struct<doc_id: bigint, content: bigint>").alias("key")
 
 
+def all_but_text(docs: DataFrame) -> Column:
+    """A row's other columns, of whatever types, as one value that can be hashed."""
+    return F.to_json(F.struct(*columns_named(docs.columns, without=["text"])))
+
+
 def distinct_documents(docs: DataFrame, key: Column, without: Iterable[str] = ()) -> DataFrame:
     """One row of ``key`` and ``fields`` per key. Repeats are dropped before they are shuffled."""
-    others = F.to_json(F.struct(*columns_named(docs.columns, without=["text"])))
-    keyed = docs.select(key, packed(docs, without), F.xxhash64(others).alias("tie"))
+    keyed = docs.select(key, packed(docs, without), F.xxhash64(all_but_text(docs)).alias("tie"))
     place = F.row_number().over(Window.partitionBy("key").orderBy("tie"))
     return keyed.withColumn("place", place).where(F.col("place") == 1).select("key", "fields")

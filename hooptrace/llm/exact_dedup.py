@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hooptrace.llm.corpus import packed, whole_text
+from hooptrace.llm.corpus import distinct_documents, document_key, packed, whole_text
 from hooptrace.llm.groups import with_group_totals
 from hooptrace.storage import stage
 
@@ -50,6 +50,13 @@ def exact_duplicates(docs: DataFrame, first_digit: int = 128) -> DataFrame:
     return settled.select("fields.*", "keep_id", "group_size", kept.alias("kept"))
 
 
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """Exactly one row, with all its columns, of each group of ``exact_duplicates``."""
+    groups = exact_duplicates(docs.select("doc_id", "text", document_key()))
+    kept = distinct_documents(docs, document_key()).join(groups.where("kept"), "key", "left_semi")
+    return kept.select("fields.*")
+
+
 def _split(rows: DataFrame, width: int) -> DataFrame:
     """Move each row down to the child for its next digit; ``node`` is null where that is closed."""
     digits = rows.withColumns(

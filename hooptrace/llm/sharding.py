@@ -7,7 +7,7 @@ Graphs" (2013), with quotas from swaps and free room in place of their linear pr
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hooptrace.llm.corpus import packed
+from hooptrace.llm.corpus import all_but_text, distinct_documents, document_key, packed
 from hooptrace.llm.groups import salt, with_group_totals, with_total_before
 from hooptrace.storage import stage
 
@@ -30,7 +30,7 @@ def assign_shards(
     ``source`` and ``target``) run between shards. Linked documents are dealt out evenly. In each
     pass they ask for the shard that holds most of their neighbours, and the largest gains are
     granted as far as the quotas allow. Documents without links then take the seats that are left.
-    All columns of ``docs`` are shuffled, so leave out the wide ones.
+    All columns of ``docs`` are shuffled, so leave wide ones to ``write_shards``.
 
     Repeated links count once; loops and links to unknown or null ids are ignored. Rows with a null
     id are unlinked, and so are all but one of the rows that share an id. Ties fall by a hash of
@@ -58,6 +58,20 @@ def assign_shards(
     )
 
 
+def write_shards(docs: DataFrame, links: DataFrame, shards: int, path: str) -> DataFrame:
+    """Store whole rows by ``assign_shards`` as a new Parquet table at ``path``, and return it.
+
+    Each shard is a partition of the table. Texts are fetched only once the seats are settled, and
+    a large shard is written by many tasks.
+    """
+    key = document_key(all_but_text(docs))
+    seats = assign_shards(docs.select("doc_id", key), links, shards)
+    rows = distinct_documents(docs, key, without=["shard", "slot"]).join(stage(seats), "key")
+    rows = rows.select("fields.*", "slot", "shard").hint("rebalance", "shard")
+    rows.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _draw(seed: int, column: str = "doc_id") -> Column:
     return F.xxhash64(F.lit(seed), column)
 

@@ -3,13 +3,13 @@
 import random
 from collections import Counter, defaultdict
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from hooptrace.llm import queries
-from hooptrace.llm.exact_dedup import exact_duplicates, single_spaced
+from hooptrace.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, single_spaced
 from tests.llm.support import bag, clashing_corpus, corpus, odd_rows
+from tests.support import assert_same_rows, run_sql
 
 
 def expected(rows):
@@ -43,6 +43,12 @@ def test_odd_rows_and_long_texts_that_differ_only_at_the_end(spark):
     assert bag(groups, "node", "fields", "`odd.name`") == {("mine",) * 3: len(rows)}
 
 
+def test_one_row_of_each_text_stays(spark):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "b"), (None, "c"), (3, None), (4, "")]
+    kept = drop_exact_duplicates(clashing_corpus(spark, rows))
+    assert bag(kept, "doc_id", "text") == Counter([(1, "a"), (2, "b"), (None, "c"), (3, None)])
+
+
 def test_an_empty_corpus(spark):
     assert exact_duplicates(corpus(spark, [])).isEmpty()
 
@@ -54,7 +60,5 @@ def test_only_ascii_white_space_is_collapsed_and_none_is_trimmed(spark):
 
 def test_the_query_agrees_with_its_sql(spark, seasons):
     folder = f"{seasons}/sf0.01"
-    database = duckdb.connect()
-    database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
-    stated = Counter(database.sql(queries.EXACT_DUPLICATES_SQL).fetchall())
-    assert bag(queries.exact_duplicates(spark, folder), "*") == stated
+    stated = run_sql(folder, queries.EXACT_DUPLICATES_SQL)
+    assert_same_rows(queries.exact_duplicates(spark, folder), stated)

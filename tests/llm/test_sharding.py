@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 from hooptrace.llm import queries
-from hooptrace.llm.sharding import assign_shards, group_links
+from hooptrace.llm.sharding import assign_shards, group_links, write_shards
 from tests.llm.support import assert_native, clashing_corpus, corpus, odd_rows
 
 
@@ -36,9 +36,10 @@ def test_swaps_lower_the_cut_when_no_shard_has_room(spark):
     assert cut(moved, pairs) < cut(dealt, pairs) / 2
 
 
-def test_a_group_larger_than_a_shard_fills_one_and_no_more(spark):
+def test_a_group_larger_than_a_shard_fills_one_and_no_more(spark, tmp_path):
     docs = corpus(spark, [(i, "same" if i % 3 == 0 else str(i)) for i in range(102)])
-    rows = assign_shards(docs, group_links(docs, "text"), 5).collect()
+    rows = write_shards(docs, group_links(docs, "text"), 5, f"{tmp_path}/out").collect()
+    assert len(rows) == 102 and len(list(tmp_path.glob("out/shard=*"))) == 5
     assert_even_and_gapless(rows, 5)
     assert max(Counter(row.shard for row in rows if row.text == "same").values()) >= 20
 
