@@ -45,13 +45,14 @@ def learned_speed_zones(frames: DataFrame, players: DataFrame) -> DataFrame:
         .fillna("unknown", "listed_role")
         .select("listed_role", speed)
     )
+    # A few roles hold all the rows, so the tables with one row per role are broadcast.
     ranges = stage(
         speeds.groupBy("listed_role").agg(F.min(speed).alias("low"), F.max(speed).alias("high"))
     )
     # Both extremes get a bin to themselves, and no bin straddles a limit of the fixed zones.
     bin_no = F.floor(F.try_divide(speed - F.col("low"), F.col("high") - F.col("low")) * _BINS)
     histogram = (
-        speeds.join(ranges, "listed_role")
+        speeds.join(F.broadcast(ranges), "listed_role")
         .groupBy("listed_role", bin_no, speed == F.col("low"), classify_speed_zone(speed))
         .agg(F.min(speed).alias("start"), F.count("*").alias("count"), F.sum(speed).alias("total"))
         .select("listed_role", "start", "count", "total")
@@ -71,7 +72,7 @@ def learned_speed_zones(frames: DataFrame, players: DataFrame) -> DataFrame:
     limits = F.array(F.lit(0.0), (centres[0] + centres[1]) / 2, (centres[1] + centres[2]) / 2)
     zone_no = 1 + (speed > limits[1]).cast("int") + (speed > limits[2]).cast("int")
     return (
-        speeds.join(learned, "listed_role")
+        speeds.join(F.broadcast(learned), "listed_role")
         .groupBy(
             "listed_role",
             zone_no.alias("zone_no"),

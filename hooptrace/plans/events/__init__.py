@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hooptrace.analytics import events
-from hooptrace.sources.season import read_table, read_tracking
+from hooptrace.plans.inputs import read_tracking
+from hooptrace.sources.season import read_table
 
 
 def latest_events(spark: SparkSession, season: str) -> DataFrame:

@@ -6,8 +6,9 @@ from hooptrace.analytics.speed import zone_frames
 from hooptrace.analytics.workload import live_moves
 from hooptrace.models import forecast, play_types, players, shots, speed_zones
 from hooptrace.plans.events import latest_events, miss_rebound_pairs
+from hooptrace.plans.inputs import read_tracking
 from hooptrace.plans.rebounds import shot_releases
-from hooptrace.sources.season import read_table, read_tracking
+from hooptrace.sources.season import read_table
 
 
 def movement_profiles(spark: SparkSession, season: str) -> DataFrame:

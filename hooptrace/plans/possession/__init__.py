@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hooptrace.analytics import possession, screens
-from hooptrace.sources.season import read_tracking
+from hooptrace.plans.inputs import read_tracking
 
 
 def play_ball_distance(spark: SparkSession, season: str) -> DataFrame:

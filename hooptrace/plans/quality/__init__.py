@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hooptrace.analytics import quality
-from hooptrace.sources.season import read_table, read_tables, read_tracking
+from hooptrace.plans.inputs import read_tracking
+from hooptrace.sources.season import read_table, read_tables
 
 
 def frame_completeness(spark: SparkSession, season: str) -> DataFrame:

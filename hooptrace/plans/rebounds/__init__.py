@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hooptrace.analytics import rebounds, shots
 from hooptrace.analytics.events import rebound_box_score
 from hooptrace.plans.events import latest_events, miss_rebound_pairs
-from hooptrace.sources.season import read_table, read_tables, read_tracking
+from hooptrace.plans.inputs import read_tracking
+from hooptrace.sources.season import read_table, read_tables
 
 
 def shot_releases(spark: SparkSession, season: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hooptrace.analytics import kalman, similarity, swaps, trajectories
-from hooptrace.sources.season import read_tracking
+from hooptrace.plans.inputs import read_tracking
 from hooptrace.storage import scratch_folder, write_table
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hooptrace.analytics import distance, workload
+from hooptrace.plans.inputs import read_tracking
 from hooptrace.plans.reports import distance_report
-from hooptrace.sources.season import read_table, read_tracking
+from hooptrace.sources.season import read_table
 from hooptrace.storage import scratch_folder, write_table
 
 

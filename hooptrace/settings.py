@@ -32,6 +32,9 @@ LISTED_KEYS = Setting("spark.hooptrace.listedKeys", 10_000)
 # A delivered file of more bytes than this is parsed by many tasks.
 LARGE_FILE_BYTES = Setting("spark.hooptrace.largeFileBytes", 2 * 1024 * 1024)
 
+# A folder that ``refresh`` keeps. Queries then use its positions and do not clean the feed again.
+STORED_TABLES = "spark.hooptrace.storedTables"
+
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Otherwise a skewed join stays unsplit whenever splitting it costs a further shuffle.

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hooptrace.operators.tracking import Tracking
 from hooptrace.sources import schemas
 
 
@@ -18,11 +17,6 @@ def read_tables(spark: SparkSession, season: str, *names: str) -> list[DataFrame
     return [read_table(spark, season, name) for name in names]
 
 
-def read_tracking(spark: SparkSession, season: str) -> Tracking:
-    """The season's camera feed, cleaned on the fly."""
-    return Tracking.from_moments(read_table(spark, season, "moments"))
-
-
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with these columns and no rows, which the optimizer can see is empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -3,9 +3,10 @@
 import pandas as pd
 import pytest
 
+from hooptrace import settings
 from hooptrace.cli import main
 from tests.messy_season import write_season
-from tests.support import BALL, moment, table
+from tests.support import BALL, moment, session_settings, table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -77,6 +78,17 @@ def test_queries_are_listed_and_stored(tmp_path, capsys):
         assert len(pd.read_parquet(tmp_path / "out" / name)) == 1
 
 
+def test_queries_can_start_from_the_stored_positions(spark, tmp_path):
+    season = write_season(tmp_path, {"moments": [moment(0), moment(0), moment(1)]})
+    query = ["query", "live_moves", "--season", f"{season}/absent", "--output", f"{season}/out"]
+    with session_settings(spark, {settings.STORED_TABLES: f"{season}/tables"}):
+        with pytest.raises(FileNotFoundError):
+            main(query)
+        main(["refresh", "canonical_positions", "--season", season, "--output", f"{season}/tables"])
+        main(query)
+    assert len(pd.read_parquet(tmp_path / "out" / "live_moves")) == 1
+
+
 def test_tables_are_refreshed_and_streamed(spark, tmp_path):
     rows = [moment(0), moment(0), moment(1)]
     season = write_season(tmp_path, {"moments": rows})
