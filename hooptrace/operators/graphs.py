@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hooptrace.operators.skew import split_crowded
+from hooptrace.operators.skew import split_crowded, with_group_totals
 from hooptrace.storage import stage
 
 
@@ -144,8 +144,8 @@ def _shrink_to_stars(links: DataFrame, keys: Sequence[str]) -> DataFrame:
         return edges.unionByName(edges.withColumns({"source": target, "target": source}))
 
     def with_lowest(edges: DataFrame) -> DataFrame:
-        least = edges.groupBy(node).agg(F.min(F.least(source, target)).alias("lowest"))
-        return edges.join(least, node)
+        least = F.min(F.least(source, target)).alias("lowest")
+        return with_group_totals(edges, node, [least], spread_by=["target"])
 
     while True:
         large = with_lowest(both_ways(links)).where(target > source)
