@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooptrace.llm.corpus import distinct_documents, document_key, packed, whole_text
-from hooptrace.llm.groups import with_group_totals
+from hooptrace.operators.skew import with_group_totals
 from hooptrace.storage import stage
 
 _RESULT = ("keep_id", "group_size", "kept")

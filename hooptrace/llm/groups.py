@@ -1,37 +1,10 @@
-"""Totals and running totals over groups, any one of which may hold most of the rows."""
+"""Running totals over groups, any one of which may hold most of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SALTS = 1024
-
-
-def salt(*columns: Column | str) -> Column:
-    """One of a fixed number of parts, picked by the hash of ``columns``."""
-    return F.pmod(F.hash(*columns), F.lit(_SALTS))
-
-
-def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    totals: Sequence[Column],
-    spread_by: Sequence[str],
-    finish: Callable[[DataFrame], DataFrame] = lambda groups: groups,
-    how: str = "inner",
-) -> DataFrame:
-    """Put the aggregates ``totals`` of each group on its rows, without gathering the group.
-
-    Rows are aggregated before the shuffle. A group's totals are then copied to the salts that its
-    rows use, so the join spreads a hot group by ``spread_by`` and costs a small one nothing extra.
-    ``finish`` may filter or extend the table of groups first. The keys must not be null.
-    """
-    salted = rows.withColumn("_salt", salt(*spread_by))
-    groups = finish(salted.groupBy(*keys).agg(*totals, F.collect_set("_salt").alias("_salt")))
-    copies = groups.withColumn("_salt", F.explode("_salt"))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
 
 def with_total_before(
     rows: DataFrame,

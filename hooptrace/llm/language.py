@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooptrace.llm.batches import map_values, small_parts, text_bytes
-from hooptrace.llm.groups import with_group_totals
+from hooptrace.operators.skew import with_group_totals
 from hooptrace.storage import stage
 
 UNDETERMINED = "und"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hooptrace.functions.columns import column
 from hooptrace.llm.corpus import WORD, distinct_documents, document_key, whole_text
-from hooptrace.llm.groups import with_group_totals, with_total_before
+from hooptrace.llm.groups import with_total_before
+from hooptrace.operators.skew import with_group_totals
 from hooptrace.storage import stage
 
 

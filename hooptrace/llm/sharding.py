@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooptrace.llm.corpus import all_but_text, distinct_documents, document_key, packed
-from hooptrace.llm.groups import salt, with_group_totals, with_total_before
+from hooptrace.llm.groups import with_total_before
+from hooptrace.operators.skew import salt, with_group_totals
 from hooptrace.storage import stage
 
 _UNLINKED = -1

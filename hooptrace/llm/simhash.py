@@ -23,8 +23,8 @@ from xxhash import xxh64_intdigest
 
 from hooptrace.llm.batches import map_values, small_parts, text_bytes
 from hooptrace.llm.corpus import distinct_documents, document_key
-from hooptrace.llm.groups import with_group_totals
 from hooptrace.operators.graphs import components_by_joins, lowest_connected
+from hooptrace.operators.skew import with_group_totals
 from hooptrace.storage import stage
 
 _HASH_SEED = 42

@@ -4,7 +4,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from hooptrace.llm.groups import with_group_totals, with_total_before
+from hooptrace.llm.groups import with_total_before
+from hooptrace.operators.skew import with_group_totals
 from tests.support import session_settings
 
 AS_ON_A_CLUSTER = {
