@@ -1,4 +1,4 @@
--- uses: rebound_locations, canonical_positions, euclidean_distance
+-- uses: rebound_locations, canonical_positions, ball_distances
 WITH contenders AS (
     SELECT p.player_id, p.player_id = l.player_id AS wins,
            bool_or(p.team_id <> taker.team_id) OVER (
@@ -8,7 +8,7 @@ WITH contenders AS (
     JOIN canonical_positions taker USING (game_id, frame_seq, player_id)
     JOIN (
         SELECT *
-        FROM canonical_positions JOIN euclidean_distance USING (game_id, frame_seq, player_id)
+        FROM canonical_positions JOIN ball_distances USING (game_id, frame_seq, player_id)
     ) p USING (game_id, frame_seq)
     WHERE p.ball_m IS NOT NULL AND (p.ball_m <= 1.5 OR p.player_id = l.player_id)
 )
