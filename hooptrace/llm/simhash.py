@@ -97,7 +97,10 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 2
             found = [_close_links(*tile, max_distance) for tile in zip(*sides)]
             yield pa.record_batch(list(_forest(np.hstack(found))), ["source", "target"])
 
-    tiles = _tiles(_anchor_copies(fingerprints, max_distance // 2), tile_size)
+    # Spark sizes tasks by the bytes that they read, and each fingerprint becomes dozens of rows.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fingerprints.repartition(tasks, F.xxhash64("fingerprint"))
+    tiles = _tiles(_anchor_copies(spread, max_distance // 2), tile_size)
     return tiles.mapInArrow(link, "source long, target long")
 
 
