@@ -27,6 +27,9 @@ MIN_TOUCH_FRAMES = 5
 MAX_PASS_FRAMES = 50
 SHOT_HEIGHT_M = 3.0
 
+# A team keeps possession of a ball that nobody holds for up to this long.
+LOOSE_SECONDS = 5.0
+
 
 def possession_frames(tracking: Tracking, before: int = 0, after: int = 0) -> DataFrame:
     """:meth:`Tracking.frames` with the ``holder`` of the touch that each frame lies in, or null.
@@ -103,8 +106,8 @@ def touches_in(held: DataFrame) -> DataFrame:
     )
 
 
-def team_possessions(touches: DataFrame, max_loose_seconds: float = 5.0) -> DataFrame:
-    """The spells for which one team keeps the ball, from its :func:`ball_touches`.
+def number_possessions(touches: DataFrame, max_loose_seconds: float = LOOSE_SECONDS) -> DataFrame:
+    """:func:`ball_touches` with the ``possession_no`` that each lies in, from 1 in every game.
 
     An opponent's touch ends a possession, and so does a ball that is loose or unseen for too long.
     """
@@ -115,10 +118,15 @@ def team_possessions(touches: DataFrame, max_loose_seconds: float = 5.0) -> Data
         return same_team & (loose_frames <= max_loose_seconds * court.FRAMES_PER_SECOND)
 
     touches = stage(touches)
+    in_games = Sequences.numbered_by(touches, ["game_id"], "first_frame")
+    return in_games.number_runs(touches, stays_with_team, "possession_no")
+
+
+def team_possessions(touches: DataFrame, max_loose_seconds: float = LOOSE_SECONDS) -> DataFrame:
+    """The spells for which one team keeps the ball, as :func:`number_possessions` draws them."""
     frames_held = F.sum(F.col("last_frame") - F.col("first_frame") + 1)
     return (
-        Sequences.numbered_by(touches, ["game_id"], "first_frame")
-        .number_runs(touches, stays_with_team, "possession_no")
+        number_possessions(touches, max_loose_seconds)
         .groupBy("game_id", "possession_no", "team_id")
         .agg(
             F.min("first_frame").alias("first_frame"),

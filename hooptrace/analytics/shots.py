@@ -1,6 +1,6 @@
 """The shot chart, and where the misses end up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooptrace.analytics.events import EVENT
@@ -15,27 +15,36 @@ from hooptrace.operators.tracking import Tracking
 from hooptrace.storage import stage
 
 
+def shot_clips(events: DataFrame, moments: DataFrame, *kept: Column) -> DataFrame:
+    """Each shot, with its ``player_id`` and the ``kept`` columns, once per frame of its clip."""
+    shots = filter_event_type(events, EventType.MADE_SHOT, EventType.MISSED_SHOT).select(
+        *EVENT, *kept, F.col("player1_id").alias("player_id")
+    )
+    frames = moments.select("game_id", F.col("event_id").alias("eventnum"), "frame_seq")
+    return frames.join(shots, EVENT).distinct()
+
+
+def released_at(clips: DataFrame, touch_ends: DataFrame) -> DataFrame:
+    """Of each shot's :func:`shot_clips`, the last frame in which a touch of the shooter ends."""
+    candidates = clips.join(touch_ends, ["game_id", "frame_seq", "player_id"])
+    return first_per_key(candidates, EVENT, [F.desc("frame_seq")])
+
+
 def shot_releases(events: DataFrame, moments: DataFrame, tracking: Tracking) -> DataFrame:
     """Each tracked shot at its release, with everyone on court in that frame as ``players``.
 
     The release is the end of the shooter's last touch that ends within the shot's clip. Possession
     is worked out for those clips only.
     """
-    shots = filter_event_type(events, EventType.MADE_SHOT, EventType.MISSED_SHOT).select(
-        *EVENT,
-        (F.col("eventmsgtype") == EventType.MADE_SHOT.value).alias("made"),
-        F.col("player1_id").alias("player_id"),
-    )
-    frames = moments.select("game_id", F.col("event_id").alias("eventnum"), "frame_seq")
-    clips = stage(frames.join(shots, EVENT).distinct())
+    made = (F.col("eventmsgtype") == EventType.MADE_SHOT.value).alias("made")
+    clips = stage(shot_clips(events, moments, made))
     touch_ends = (
         held_frames(tracking.around_frames(clips, MIN_TOUCH_FRAMES))
         .where("closes_touch")
         .select("game_id", "frame_seq", "holder.*", "players")
     )
-    candidates = clips.join(touch_ends, ["game_id", "frame_seq", "player_id"])
     defender = nearest_player(opponents_of("players", "team_id"), POSITION)
-    return first_per_key(candidates, EVENT, [F.desc("frame_seq")]).select(
+    return released_at(clips, touch_ends).select(
         *EVENT,
         "made",
         "frame_seq",

@@ -10,12 +10,14 @@ LENGTH_M = LENGTH_FT * METRES_PER_FOOT
 WIDTH_M = WIDTH_FT * METRES_PER_FOOT
 BASKETS_M = ((1.65, 7.62), (27.0, 7.62))
 CENTRE_M = (14.325, 7.62)
+RIM_HEIGHT_M = 3.05
 
 # The cameras track the ball as if it were one more player.
 FRAMES_PER_SECOND = 25
 BALL_ID = -1
 
 TEAM_SIZE = 5
+QUARTERS_PER_HALF = 2
 QUARTER_MINUTES = 12
 QUARTER_SECONDS = 60 * QUARTER_MINUTES
 FULL_SHOT_CLOCK = 24.0

@@ -87,6 +87,7 @@ class Tracking:
 
     rows: DataFrame
     is_clean: bool
+    player_fields: tuple[str, ...] = ("player_id", "team_id", "x_m", "y_m")
 
     @classmethod
     def from_moments(cls, moments: DataFrame) -> Tracking:
@@ -113,6 +114,10 @@ class Tracking:
         """The same tracking without the players."""
         return replace(self, rows=self.rows.where(is_ball()))
 
+    def with_player_fields(self, *names: str) -> Tracking:
+        """The same tracking, whose :meth:`frames` hold these further columns of each player."""
+        return replace(self, player_fields=(*self.player_fields, *names))
+
     def only_frames(self, condition: Column) -> Tracking:
         """Only the frames that meet a condition on ``game_id`` and ``frame_seq``."""
         return replace(self, rows=self.rows.where(condition))
@@ -141,6 +146,15 @@ class Tracking:
         """One row per game, frame and player or ball, in metres."""
         return self.tracks().drop("block", "is_own")
 
+    def positions_with(self, per_game: DataFrame) -> DataFrame:
+        """:meth:`positions` with the columns of their game's row in ``per_game``, or nulls.
+
+        That row is copied to each block of its game. The join then reuses the blocks' shuffle, and
+        neither gathers a game in one task nor needs a broadcast.
+        """
+        blocks = assign_blocks(self.rows).select(*BLOCK).distinct().join(per_game, "game_id")
+        return self.tracks().join(blocks, list(BLOCK), "left").drop("block", "is_own")
+
     def tracks(self, before: int = 0, after: int = 0, length: int | None = None) -> DataFrame:
         """Positions in blocks, ready for windows over ``frame_order("player_id")``.
 
@@ -154,7 +168,7 @@ class Tracking:
         ``players`` is an array sorted by id. It has one element per player, so the register bounds
         its size. The ball's columns start with ``ball_`` and are null if the frame lacks it.
         """
-        player = F.when(is_player(), F.struct("player_id", "team_id", "x_m", "y_m"))
+        player = F.when(is_player(), F.struct(*self.player_fields))
         ball = [
             F.max(F.when(is_ball(), F.col(name))).alias(f"ball_{name}") for name in _BALL_FIELDS
         ]

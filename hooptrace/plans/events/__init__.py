@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hooptrace.analytics import events
+from hooptrace.analytics import box_scores, events
 from hooptrace.plans.inputs import read_tracking
 from hooptrace.sources.season import read_table
+from hooptrace.storage import scratch_folder, write_table
 
 
 def latest_events(spark: SparkSession, season: str) -> DataFrame:
@@ -35,3 +36,9 @@ def event_frame_alignment(spark: SparkSession, season: str) -> DataFrame:
 def overlapping_event_groups(spark: SparkSession, season: str) -> DataFrame:
     """Events whose clips share frames, stitched into passages of play."""
     return events.overlapping_event_groups(read_table(spark, season, "moments"))
+
+
+def game_box_scores(spark: SparkSession, season: str, output: str | None = None) -> DataFrame:
+    """Publish every player's box score in every game, with the scorer's corrections applied."""
+    lines = box_scores.game_box_scores(latest_events(spark, season))
+    return write_table(lines, output or scratch_folder(spark, "tables"), "game_box_scores")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hooptrace.analytics import rebounds, shots
+from hooptrace.analytics import arcs, rebounds, shots
 from hooptrace.analytics.events import rebound_box_score
 from hooptrace.plans.events import latest_events, miss_rebound_pairs
 from hooptrace.plans.inputs import read_tracking
@@ -20,6 +20,11 @@ def shot_locations(spark: SparkSession, season: str) -> DataFrame:
     return shot_releases(spark, season).drop("players")
 
 
+def shot_arcs(spark: SparkSession, season: str) -> DataFrame:
+    """How high each tracked shot peaked, and how steeply it came down at the rim."""
+    return arcs.shot_arcs(shot_locations(spark, season), read_tracking(spark, season))
+
+
 def rebound_locations(spark: SparkSession, season: str) -> DataFrame:
     """Where each tracked rebound was caught, and how far from ball and basket."""
     return rebounds.rebound_locations(*read_tables(spark, season, "moments", "play_by_play"))

@@ -1,9 +1,12 @@
-"""Tracks repaired, thinned out and compared."""
+"""Tracks repaired, turned, thinned out, exported and compared."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hooptrace.analytics import kalman, similarity, swaps, trajectories
+from hooptrace.analytics import kalman, orientation, similarity, swaps, trajectories
+from hooptrace.jobs import replays
+from hooptrace.plans.events import latest_events
 from hooptrace.plans.inputs import read_tracking
+from hooptrace.sources.season import read_table, read_tables
 from hooptrace.storage import scratch_folder, write_table
 
 
@@ -45,3 +48,24 @@ def kalman_tracks(spark: SparkSession, season: str) -> DataFrame:
 def similar_plays(spark: SparkSession, season: str) -> DataFrame:
     """For each play, the five in which the ball moved most alike."""
     return similarity.similar_plays(read_tracking(spark, season))
+
+
+def attack_oriented_tracks(
+    spark: SparkSession, season: str, output: str | None = None
+) -> DataFrame:
+    """Publish the players' tracks, turned so that every team attacks the left basket."""
+    moments, games = read_tables(spark, season, "moments", "games")
+    tracking = read_tracking(spark, season)
+    ends = orientation.starting_ends(latest_events(spark, season), moments, tracking, games)
+    turned = orientation.attack_oriented_tracks(tracking, ends)
+    return write_table(turned, output or scratch_folder(spark, "tables"), "attack_oriented_tracks")
+
+
+def play_replay_export(spark: SparkSession, season: str, output: str | None = None) -> DataFrame:
+    """Export every tracked play as one JSON document, and list what the documents hold."""
+    documents = replays.play_documents(
+        read_table(spark, season, "moments"),
+        latest_events(spark, season),
+        read_tracking(spark, season),
+    )
+    return replays.export_plays(documents, output or scratch_folder(spark, "exports"))

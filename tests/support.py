@@ -134,8 +134,17 @@ def run_sql(season, sql):
     return pa.table(plain_sql(season).sql(sql))
 
 
+def _lists_as_text(rows):
+    """Lists cannot be sorted by, so they are spelled out together with their element type."""
+    for index, field in enumerate(rows.schema):
+        if pa.types.is_list(field.type):
+            spelled = [f"{field.type.value_type} {value}" for value in rows[index].to_pylist()]
+            rows = rows.set_column(index, field.name, pa.array(spelled, pa.string()))
+    return rows
+
+
 def _comparable(result):
-    arrow = result if isinstance(result, pa.Table) else result.toArrow()
+    arrow = _lists_as_text(result if isinstance(result, pa.Table) else result.toArrow())
     plain = pa.schema(
         pa.field(field.name, pa.int64() if pa.types.is_timestamp(field.type) else field.type)
         for field in arrow.schema
