@@ -7,11 +7,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from hooptrace.functions.columns import Operand, array_sum, column
+from hooptrace.functions.columns import Operand, add_up, array_sum, column
 
 
 def is_held_out(key: str) -> Column:
@@ -111,3 +112,15 @@ def least_squares(rows: DataFrame, features: Sequence[Column], target: Column) -
         system[row, col] = system[col, row] = total or 0.0
     weights, *_ = np.linalg.lstsq(system[:size, :size], system[:size, size], rcond=1e-10)
     return weights.tolist()
+
+
+def ridge_prediction(
+    training: DataFrame, features: Sequence[Column], target: Operand, penalty: float
+) -> Column:
+    """An expression for ``target`` from a ridge regression, fitted in one pass; 0 without rows."""
+    if training.isEmpty():
+        return F.lit(0.0)
+    examples = training.select(dense_vector(features), column(target)).toDF("features", "label")
+    model = LinearRegression(solver="normal", regParam=penalty).fit(examples)
+    weights = model.coefficients.toArray().tolist()
+    return model.intercept + add_up(weight * feature for weight, feature in zip(weights, features))

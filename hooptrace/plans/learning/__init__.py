@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hooptrace.analytics.speed import zone_frames
 from hooptrace.analytics.workload import live_moves
-from hooptrace.models import forecast, play_types, players, shots, speed_zones
+from hooptrace.models import forecast, play_types, players, possession_value, shots, speed_zones
 from hooptrace.plans.events import latest_events, miss_rebound_pairs
 from hooptrace.plans.inputs import read_tracking
 from hooptrace.plans.rebounds import shot_releases
@@ -49,6 +49,16 @@ def adjusted_rebound_impact(spark: SparkSession, season: str) -> DataFrame:
     return shots.adjusted_rebound_impact(misses, shot_releases(spark, season))
 
 
+def possession_value_model(spark: SparkSession, season: str) -> DataFrame:
+    """The points that the team with the ball can still expect, frame by frame."""
+    states = possession_value.possession_states(
+        latest_events(spark, season),
+        read_table(spark, season, "moments"),
+        read_tracking(spark, season),
+    )
+    return possession_value.possession_value_model(states)
+
+
 def position_forecast(spark: SparkSession, season: str) -> DataFrame:
     """Where each player is predicted to be, and really is, one second later."""
     return forecast.position_forecast(read_tracking(spark, season))
