@@ -31,18 +31,26 @@ class FeedTable:
         )
 
     def load(self, files: DataFrame) -> DataFrame:
-        """Store the files that are newer than what is stored under their name; return all rows."""
+        """Store the files that are newer than what is stored under their name; return all rows.
+
+        Deliveries are ranked without their bodies, which are then fetched by their unique id.
+        """
         rank = deliveries.delivery_rank()
         receipts = self._stored("receipts", _RECEIPT)
         loaded = receipts.groupBy("file_name").agg(F.max(rank).alias("latest"))
         news = stage(
             deliveries.current_files(files, self._feed)
+            .select(_RECEIPT.fieldNames())
             .join(loaded, "file_name", "left")
             .where(~holds(rank <= F.col("latest")))
         )
-        if not news.isEmpty():
+        lowest_id = news.agg(F.min("file_id")).first()[0]
+        if lowest_id is not None:
             load_no = str(len(self._finished_loads()))
-            rows = deliveries.typed_rows(news, schemas.FEEDS[self._feed])
+            # The bound reaches the scan, which can then skip the bodies of earlier loads.
+            recent = files.where((F.col("feed") == self._feed) & (F.col("file_id") >= lowest_id))
+            bodies = recent.join(news, "file_id", "left_semi")
+            rows = deliveries.typed_rows(bodies, schemas.FEEDS[self._feed])
             parts = {
                 "rows": rows.select(self._columns.fieldNames()),
                 "receipts": news.select(_RECEIPT.fieldNames()),

@@ -5,7 +5,19 @@ import re
 import pytest
 
 from hooptrace import storage
-from hooptrace.plans import feeds, floor, play_steps, possession, rebounds, reports, workload
+from hooptrace.plans import (
+    feeds,
+    floor,
+    learning,
+    play_steps,
+    possession,
+    rebounds,
+    reports,
+    workload,
+)
+from hooptrace.plans.inputs import read_tracking
+from hooptrace.sources.season import read_table
+from tests.support import session_settings
 
 
 @pytest.fixture
@@ -118,3 +130,23 @@ def test_the_feed_is_cut_down_to_the_wanted_clips_before_any_shuffle(all_plans_o
 
 def test_the_audit_scans_small_and_large_files_once_each(all_plans_of):
     assert len(steps_above_scans(all_plans_of(feeds.csv_file_audit), "csv_files")) == 2
+
+
+def test_facts_about_games_reach_the_positions_without_another_shuffle(all_plans_of, spark):
+    def scheduled(spark, season):
+        return read_tracking(spark, season).positions_with(read_table(spark, season, "games"))
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        positions, _ = steps_above_scans(all_plans_of(scheduled), "moments")
+    assert positions.count("Exchange") == 1 and "SortMergeJoin" in positions
+
+
+def test_possession_values_assemble_the_frames_once(all_plans_of):
+    frames, clips = steps_above_scans(all_plans_of(learning.possession_value_model), "moments")
+    assert frames.count("Exchange") == 1
+    assert "Exchange" not in clips[: clips.index("BroadcastHashJoin")]
+
+
+def test_deliveries_are_ranked_without_their_bodies(all_plans_of):
+    ranking = all_plans_of(feeds.load_moment_files)[0]
+    assert "body#" not in ranking[: ranking.index("Filter ((isnotnull(feed")]
