@@ -106,7 +106,7 @@ class Scanner:
         known = list(self._known(text))
         covered = _merged(span[1:] for span in known)
         added = []
-        for start, end in _merged(self._random_windows(text)):
+        for start, end in _merged(self._random_stretches(text)):
             nearest = bisect_right(covered, (start, math.inf)) - 1
             if nearest < 0 or covered[nearest][1] < end:
                 added.append(Span(ENTROPY, start, end))
@@ -119,14 +119,14 @@ class Scanner:
                 if end - start >= min_length:
                     yield Span(kind, start, end)
 
-    def _random_windows(self, text: str) -> Iterator[tuple[int, int]]:
+    def _random_stretches(self, text: str) -> Iterator[tuple[int, int]]:
+        """Random windows, joined as they come so that a long blob takes no memory per character."""
         for candidate in self._candidates(text):
             for characters, window, min_bits in self.classes:
                 runs = re.compile(f"[{characters}]{{{window},}}")
                 for run in runs.finditer(text, *candidate.span()):
-                    for start, bits in enumerate(window_entropies(run[0], window), run.start()):
-                        if bits >= min_bits:
-                            yield start, start + window
+                    scored = enumerate(window_entropies(run[0], window), run.start())
+                    yield from _joined((at, at + window) for at, bits in scored if bits >= min_bits)
 
     def _candidates(self, text: str) -> Iterator[re.Match]:
         """The longest strings over all classes' characters, unless one is allowed as a whole."""
@@ -173,8 +173,13 @@ def redact_secrets(
 
 def _merged(stretches: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """The union of stretches, as sorted ones that do not touch."""
+    return _joined(sorted(stretches))
+
+
+def _joined(in_order: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``_merged`` for stretches that already come in order of their starts."""
     merged = []
-    for start, end in sorted(stretches):
+    for start, end in in_order:
         if merged and start <= merged[-1][1]:
             merged[-1] = (merged[-1][0], max(merged[-1][1], end))
         else:

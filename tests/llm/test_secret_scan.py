@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import string
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -96,3 +97,14 @@ def test_the_query_lists_spans(spark, tmp_path):
         (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},entropy:25:53", 1),
         (2, 0, 0, 0, hashlib.sha256().hexdigest(), "", 0),
     }
+
+
+def test_a_long_random_blob_is_one_finding_and_takes_little_memory():
+    blob = RANDOM_KEY * 2_000
+    Scanner().spans(RANDOM_KEY)
+    tracemalloc.start()
+    spans = Scanner().spans(blob)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert spans == [("entropy", 0, len(blob))]
+    assert peak < 4 * len(blob)
