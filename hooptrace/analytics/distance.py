@@ -32,10 +32,15 @@ def join_minutes_played(distances: DataFrame, minutes: DataFrame) -> DataFrame:
     )
 
 
-def game_rates(moments: DataFrame, minutes: DataFrame) -> DataFrame:
+def with_rates(distances: DataFrame, minutes: DataFrame) -> DataFrame:
     """Metres per 12 minutes as ``rate``, once per statement of playing time; null for no time."""
     rate = normalize_per_period("metres", seconds_to_minutes("sec"))
-    return join_minutes_played(game_distance(moments), minutes).withColumn("rate", rate)
+    return join_minutes_played(distances, minutes).withColumn("rate", rate)
+
+
+def game_rates(moments: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Each player's metres in each game, with their ``rate``."""
+    return with_rates(game_distance(moments), minutes)
 
 
 def season_average(rates: DataFrame) -> DataFrame:

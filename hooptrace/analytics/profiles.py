@@ -4,7 +4,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooptrace import court
+from hooptrace.analytics.distance import PLAYER_GAME, season_average, with_rates
+from hooptrace.analytics.speed import smoothed_speeds, zone_totals
 from hooptrace.functions.columns import add_up
+from hooptrace.functions.units import round_metric
+from hooptrace.operators.sequences import Sequences
+from hooptrace.operators.tracks import along_live_tracks, assign_zones, live_steps
+from hooptrace.storage import stage
+
+
+def track_reports(moments: DataFrame, minutes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distance report and the zone report, for one scan and one shuffle of the camera feed.
+
+    Their totals are the two branches of one plan, which lets Spark feed both from the same shuffle.
+    """
+
+    def both_totals(rows: DataFrame, tracks: Sequences) -> DataFrame:
+        games = live_steps(rows, tracks).groupBy(PLAYER_GAME).agg(F.sum("step_m").alias("metres"))
+        zones = zone_totals(assign_zones(smoothed_speeds(rows, tracks), tracks), ["player_id"])
+        return games.unionByName(zones, allowMissingColumns=True)
+
+    # A player's ordinary and crowded tracks are totalled apart, and meet here.
+    sums = [F.sum(name).alias(name) for name in ("metres", "number_of_runs", "total_distance")]
+    partial = along_live_tracks(moments, both_totals)
+    totals = stage(partial.groupBy(*PLAYER_GAME, "speed_zone").agg(*sums))
+    zone = F.col("speed_zone")
+    zone_report = totals.where(zone.isNotNull()).select(
+        "player_id", zone, "number_of_runs", round_metric("total_distance").alias("total_distance")
+    )
+    return season_average(with_rates(totals.where(zone.isNull()), minutes)), zone_report
 
 
 def line_up_reports(distance: DataFrame, zones: DataFrame, rebounds: DataFrame) -> DataFrame:

@@ -41,11 +41,8 @@ def speed_zones_first_rows(spark: SparkSession, season: str) -> DataFrame:
 
 def player_season_profile(spark: SparkSession, season: str) -> DataFrame:
     """One named profile per player from all three reports, ranked within their role."""
-    lined_up = profiles.line_up_reports(
-        distance_report(spark, season),
-        speed_zone_report(spark, season),
-        rebound_report(spark, season),
-    )
+    travel, zones = profiles.track_reports(*read_tables(spark, season, "moments", "minutes_played"))
+    lined_up = profiles.line_up_reports(travel, zones, rebound_report(spark, season))
     return profiles.player_season_profile(lined_up, read_table(spark, season, "players"))
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from hooptrace import storage
+from hooptrace.analytics import profiles
 from hooptrace.plans import (
     feeds,
     floor,
@@ -16,7 +17,7 @@ from hooptrace.plans import (
     workload,
 )
 from hooptrace.plans.inputs import read_tracking
-from hooptrace.sources.season import read_table
+from hooptrace.sources.season import read_table, read_tables
 from tests.support import session_settings
 
 
@@ -147,6 +148,18 @@ def test_possession_values_assemble_the_frames_once(all_plans_of):
     assert "Exchange" not in clips[: clips.index("BroadcastHashJoin")]
 
 
+def test_both_track_reports_are_fed_from_one_shuffle(spark, seasons, capsys, monkeypatch):
+    def run_and_explain(rows):
+        rows.collect()
+        rows.explain()
+        return rows
+
+    monkeypatch.setattr(profiles, "stage", run_and_explain)
+    profiles.track_reports(*read_tables(spark, f"{seasons}/sf0.001", "moments", "minutes_played"))
+    final_plan, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
+
+
 def test_deliveries_are_ranked_without_their_bodies(all_plans_of):
     ranking = all_plans_of(feeds.load_moment_files)[0]
     assert "body#" not in ranking[: ranking.index("Filter ((isnotnull(feed")]

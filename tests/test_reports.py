@@ -5,10 +5,13 @@ from itertools import accumulate
 import pytest
 
 from hooptrace.analytics.distance import distance_per_player, game_distance
+from hooptrace.analytics.profiles import track_reports
 from hooptrace.analytics.rebounds import rebound_locations, rebounds
 from hooptrace.analytics.speed import speed_zones
 from hooptrace.court import EventType
-from tests.support import BALL, event, minutes, moment, table, tuples
+from hooptrace.plans.statements import statement
+from hooptrace.sources.season import read_tables
+from tests.support import BALL, assert_same_rows, event, minutes, moment, run_sql, table, tuples
 
 TALLY = "Player REBOUND (Off:1 Def:2)"
 
@@ -127,3 +130,9 @@ def test_a_long_stoppage_at_a_full_shot_clock_is_searched_exactly(spark):
     ]
     catch = rebound_locations(*rebound_inputs(spark, player + ball)).first()
     assert (catch.frame_seq, catch.ball_m) == (1234, pytest.approx(0.3048))
+
+
+def test_track_reports_made_together_equal_those_made_apart(spark, messy_season, tiny_tasks):
+    together = track_reports(*read_tables(spark, messy_season, "moments", "minutes_played"))
+    for report, name in zip(together, ("distance_report", "speed_zone_report")):
+        assert_same_rows(report.toArrow(), run_sql(messy_season, statement(name)))
