@@ -26,24 +26,19 @@ def _publish(report: DataFrame, path: str, order: Order, player_header: str) ->
     return read_delimited(report.sparkSession, path, report.schema)
 
 
-def publish_distance(moments: DataFrame, minutes: DataFrame, path: str) -> DataFrame:
+def publish_distance(report: DataFrame, path: str) -> DataFrame:
     """Write the distance report to the file ``path``."""
-    return _publish(
-        distance.distance_per_player(moments, minutes), path, ["player_id"], "player_ID"
-    )
+    return _publish(report, path, ["player_id"], "player_ID")
 
 
-def publish_speed_zones(
-    moments: DataFrame, path: str, frames_per_second: float = court.FRAMES_PER_SECOND
-) -> DataFrame:
+def publish_speed_zones(report: DataFrame, path: str) -> DataFrame:
     """Write the speed-zone report to the file ``path``."""
-    report = speed.speed_zones(moments, frames_per_second)
     return _publish(report, path, speed.report_order(), "player_ID")
 
 
-def publish_rebounds(moments: DataFrame, events: DataFrame, path: str) -> DataFrame:
+def publish_rebounds(report: DataFrame, path: str) -> DataFrame:
     """Write the rebound report to the file ``path``."""
-    return _publish(rebounds.rebounds(moments, events), path, ["player_id"], "player_id")
+    return _publish(report, path, ["player_id"], "player_id")
 
 
 def _read_moments(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -60,7 +55,8 @@ def run_distance_report(
 ) -> DataFrame:
     """From a folder of tracking CSV files and a minutes CSV file to the distance report."""
     minutes = read_csv(spark, minutes_path, schemas.FEEDS["minutes"])
-    return publish_distance(_read_tracks(spark, moments_path), minutes, report_path)
+    report = distance.distance_per_player(_read_tracks(spark, moments_path), minutes)
+    return publish_distance(report, report_path)
 
 
 def run_speed_zone_report(
@@ -70,7 +66,8 @@ def run_speed_zone_report(
     frames_per_second: float = court.FRAMES_PER_SECOND,
 ) -> DataFrame:
     """From a folder of tracking CSV files to the speed-zone report."""
-    return publish_speed_zones(_read_tracks(spark, moments_path), report_path, frames_per_second)
+    report = speed.speed_zones(_read_tracks(spark, moments_path), frames_per_second)
+    return publish_speed_zones(report, report_path)
 
 
 def run_rebound_report(
@@ -78,7 +75,8 @@ def run_rebound_report(
 ) -> DataFrame:
     """From folders of tracking and play-by-play CSV files to the rebound report."""
     events = stage(rebounds.rebound_events(read_csv(spark, events_path, schemas.FEEDS["events"])))
-    return publish_rebounds(_read_moments(spark, moments_path, CLIP_COLUMNS), events, report_path)
+    report = rebounds.rebounds(_read_moments(spark, moments_path, CLIP_COLUMNS), events)
+    return publish_rebounds(report, report_path)
 
 
 def run_reports_from_deliveries(files: DataFrame, folder: str) -> DataFrame:
@@ -96,10 +94,10 @@ def run_reports_from_deliveries(files: DataFrame, folder: str) -> DataFrame:
         )
 
     moments = stage(loaded("moments").withColumn("frame_seq", line_order()))
+    travel, zones = profiles.track_reports(moments, loaded("minutes"))
+    events = stage(rebounds.rebound_events(loaded("events")))
     return profiles.line_up_reports(
-        publish_distance(moments, loaded("minutes"), f"{folder}/distance_per_player.csv"),
-        publish_speed_zones(moments, f"{folder}/speed_zones.csv"),
-        publish_rebounds(
-            moments, stage(rebounds.rebound_events(loaded("events"))), f"{folder}/rebounds.csv"
-        ),
+        publish_distance(travel, f"{folder}/distance_per_player.csv"),
+        publish_speed_zones(zones, f"{folder}/speed_zones.csv"),
+        publish_rebounds(rebounds.rebounds(moments, events), f"{folder}/rebounds.csv"),
     )
