@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from hooptrace.operators.skew import split_crowded, with_group_totals
 from hooptrace.storage import stage
 
+# Each step of a walk reads the last one once, so a few can share a plan before it is written out.
+_STEPS_PER_TABLE = 6
+
 
 def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Label each linked ``node`` with its ``component``, the lowest node that it is connected to.
@@ -91,13 +94,13 @@ def _rank_by_joins(
     )
     ends = F.explode(F.array("source", "target")).alias("node")
     visits = starts = stage(edges.select(*keys, ends, F.lit(1.0).alias("visits")).distinct())
-    for _ in range(math.ceil(math.log(tolerance, damping))):
+    for steps_left in reversed(range(math.ceil(math.log(tolerance, damping)))):
         arrivals = visits.join(steps, node).select(
             *keys, F.col("target").alias("node"), (F.col("visits") * F.col("share")).alias("visits")
         )
-        visits = stage(
-            starts.unionByName(arrivals).groupBy(node).agg(F.sum("visits").alias("visits"))
-        )
+        visits = starts.unionByName(arrivals).groupBy(node).agg(F.sum("visits").alias("visits"))
+        if steps_left % _STEPS_PER_TABLE == 0:
+            visits = stage(visits)
     totals = visits.groupBy(keys).agg(F.sum("visits").alias("total"))
     return visits.join(totals, keys).select(
         *node, (F.col("visits") / F.col("total")).alias("score")
