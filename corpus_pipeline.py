@@ -6,12 +6,16 @@ texts pass the filters like any other text, count as copies of each other, and a
 mix because they have no tokens. An empty input gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooptrace.llm import line_dedup, mixing, pieces, queries, simhash, toxicity
-from hooptrace.llm.corpus import DOCUMENT_COLUMNS, WORD, read_documents
-from hooptrace.storage import stage
+from hooptrace.llm.corpus import DOCUMENT_COLUMNS, WORD
+from hooptrace.llm.runs import run_stages
+from hooptrace.settings import session_builder
+from hooptrace.storage import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +61,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages over the folder's documents. Each reads what the one before wrote."""
-    docs = read_documents(spark, sf_dir)
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Run all stages over the folder's documents. Each reads the Parquet that the one before wrote.
+
+    Given an ``output`` folder, the stages' tables stay there, and a run that stopped goes on after
+    the last one it finished. Otherwise they are scratch space.
+    """
+    results = run_stages(spark, STAGES, sf_dir, output or scratch_folder(spark, "corpus"))
+    last_name, _ = STAGES[-1]
+    return results[last_name]
+
+
+def main() -> None:
+    """Run or resume the pipeline from the command line, and print the rows that each stage left."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a corpus.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that gets one table per stage")
+    arguments = parser.parse_args()
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    for name, rows in run_stages(spark, STAGES, arguments.corpus, arguments.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
