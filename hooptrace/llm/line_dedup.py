@@ -26,14 +26,18 @@ class _RunRule:
         return (F.size(stretch) >= self.min_lines) | (size >= self.min_bytes)
 
 
-def drop_repeated_runs(docs: DataFrame, min_lines: int = 3, min_bytes: int = 200) -> DataFrame:
+def drop_repeated_runs(
+    docs: DataFrame, min_lines: int = 2, min_bytes: int = 200, min_documents: int = 5
+) -> DataFrame:
     """Every row with its repeated runs cut from ``text``, and ``removed_lines``, ``removed_runs``.
 
-    A run is a stretch of lines that has at least ``min_lines`` lines or ``min_bytes`` bytes. It is
-    deleted wherever the same lines also start earlier: in a document with a smaller id, or further
-    up in the same one. The first occurrence of every line therefore stays. Lines are compared by a
-    64-bit hash, without the white space around them. Blank lines are passed over, and go only from
-    between deleted lines. ``removed_runs`` holds ``first`` and ``last`` line numbers, from 0.
+    A run is a stretch of lines that has at least ``min_lines`` lines or ``min_bytes`` bytes. So is
+    a single line of any length that ``min_documents`` documents or more hold, which tells
+    boilerplate from a line that a few documents share by chance. A run is deleted wherever the same
+    lines also start earlier: in a document with a smaller id, or further up in the same one. The
+    first occurrence of every line therefore stays. Lines are compared by a 64-bit hash, without the
+    white space around them. Blank lines are passed over, and go only from between deleted lines.
+    ``removed_runs`` holds ``first`` and ``last`` line numbers, from 0.
 
     1. The smallest hash of each shortest run is a fingerprint, so all copies of a run share one.
     2. Positions are joined on their fingerprint, and those that share it with no other drop out.
@@ -41,20 +45,22 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 3, min_bytes: int = 200
        Positions whose extensions still agree are set against the earliest of them, never against
        each other, so the work stays linear however often a line occurs.
     4. The extensions that came later overlap into whole runs, which are deleted.
+    5. The documents of every line are counted exactly, and later copies of common lines go too.
 
     Null and empty texts are returned as they are. Rows that repeat both id and text are one
     document and get the same answer. Null ids come first, and a hash orders texts that share an id.
     Columns with the result's names are replaced.
     """
-    if min_lines < 1 or min_bytes < 1:
-        raise ValueError("a run needs at least one line and one byte")
+    if min(min_lines, min_bytes, min_documents) < 1:
+        raise ValueError("a run needs at least one line, one byte and one document")
     rule = _RunRule(min_lines, min_bytes)
     hashed = stage(docs.select(document_key(), _hashed_lines(whole_text()).alias("lines")))
     extensions = stage(_extended(hashed.join(_shared_positions(hashed, rule), "key"), rule))
+    later = _later_run_lines(extensions).unionByName(_later_common_lines(hashed, min_documents))
     result = ["text", "removed_lines", "removed_runs"]
     rows = docs.select(document_key(), packed(docs, without=result), "text")
     removed = F.coalesce("removed", F.array().cast("array<int>"))
-    cleaned = rows.join(_later_lines(extensions), "key", "left").select(
+    cleaned = rows.join(_removed_numbers(later), "key", "left").select(
         "fields",
         F.when(F.isnull("removed"), F.col("text")).otherwise(_without(removed)).alias("text"),
         F.size(removed).alias("removed_lines"),
@@ -125,8 +131,8 @@ def _extended(matches: DataFrame, rule: _RunRule) -> DataFrame:
     return matches.select("key", F.inline(F.flatten(F.transform("places", around)))).distinct()
 
 
-def _later_lines(extensions: DataFrame) -> DataFrame:
-    """Per document, the sorted numbers of the lines in runs that start earlier elsewhere."""
+def _later_run_lines(extensions: DataFrame) -> DataFrame:
+    """``key``, ``place`` and ``number`` of the lines in runs that start earlier elsewhere."""
     position = F.struct("key", "first")
     repeated = with_group_totals(
         extensions,
@@ -135,15 +141,32 @@ def _later_lines(extensions: DataFrame) -> DataFrame:
         ["key", "first"],
         lambda runs: runs.where(F.col("copies") > 1),
     )
-    later = F.struct((F.col("first") + F.col("step")).alias("place"), "number")
     return (
         repeated.where(position != F.col("earliest"))
         .select("key", "first", F.posexplode("numbers").alias("step", "number"))
-        .groupBy("key")
-        .agg(bind(F.sort_array(F.collect_set(later)), _with_blanks).alias("removed"))
+        .select("key", (F.col("first") + F.col("step")).alias("place"), "number")
     )
 
 
+def _later_common_lines(hashed: DataFrame, min_documents: int) -> DataFrame:
+    """``key``, ``place`` and ``number`` of the later copies of lines that many documents hold."""
+    position = F.struct("key", "place")
+    common = with_group_totals(
+        hashed.select("key", F.inline("lines")).drop("bytes"),
+        ["hash"],
+        [F.min(position).alias("earliest"), F.count_distinct("key").alias("documents")],
+        ["key", "place"],
+        lambda lines: lines.where(F.col("documents") >= min_documents),
+    )
+    return common.where(position != F.col("earliest")).select("key", "place", "number")
+
+
+def _removed_numbers(later: DataFrame) -> DataFrame:
+    """Per document, the sorted numbers of these lines and of the blank ones between them."""
+    lines = F.sort_array(F.collect_set(F.struct("place", "number")))
+    return later.groupBy("key").agg(bind(lines, _with_blanks).alias("removed"))
+
+
 def _with_blanks(lines: Column) -> Column:
     """The numbers of these sorted lines, and of the blank lines that alone part two of them."""
 

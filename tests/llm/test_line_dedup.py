@@ -1,6 +1,7 @@
 """Winnowing against a search through every stretch of lines."""
 
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -9,7 +10,8 @@ from hooptrace.llm.line_dedup import drop_repeated_runs
 from tests.llm.support import assert_native, bag, clashing_corpus, corpus, odd_rows, prose
 
 
-def brute_force(rows, min_lines, min_bytes):
+def brute_force(rows, min_lines, min_bytes, min_documents=5):
+    holders = Counter(line for _, text in rows for line in set(map(str.strip, text.split("\n"))))
     seen, cleaned = set(), {}
     for doc_id, text in sorted(rows):
         lines = text.split("\n")
@@ -18,7 +20,9 @@ def brute_force(rows, min_lines, min_bytes):
         for start in range(len(filled)):
             for stop in range(start + 1, len(filled) + 1):
                 run = tuple(lines[number].strip() for number in filled[start:stop])
-                if run in seen and (len(run) >= min_lines or len("".join(run)) >= min_bytes):
+                long = len(run) >= min_lines or len("".join(run)) >= min_bytes
+                common = len(run) == 1 and holders[run[0]] >= min_documents
+                if run in seen and (long or common):
                     removed.update(filled[start:stop])
                 seen.add(run)
         for pair in pairwise(filled):
@@ -28,7 +32,7 @@ def brute_force(rows, min_lines, min_bytes):
     return cleaned
 
 
-@pytest.mark.parametrize("min_lines, min_bytes", [(1, 99), (3, 99), (3, 9), (5, 14)])
+@pytest.mark.parametrize("min_lines, min_bytes", [(1, 99), (2, 99), (3, 99), (3, 9), (5, 14)])
 def test_every_later_run_goes_even_where_its_lines_are_common(spark, min_lines, min_bytes):
     draws = random.Random(min_lines + min_bytes)
     lines = ["a", " a\r", "b", "cc", "ddd", "eeeee", "a long line", "", " "]
@@ -37,18 +41,34 @@ def test_every_later_run_goes_even_where_its_lines_are_common(spark, min_lines,
     assert dict(cleaned.select("doc_id", "text").collect()) == brute_force(
         rows, min_lines, min_bytes
     )
+    # With no line counted as common, winnowing alone has to find every run.
+    rule = (min_lines, min_bytes, len(rows) + 1)
+    winnowed = drop_repeated_runs(corpus(spark, rows), *rule)
+    assert dict(winnowed.select("doc_id", "text").collect()) == brute_force(rows, *rule)
 
 
-def test_runs_are_reported_and_short_repeats_stay(spark):
+def test_runs_of_two_lines_or_more_go_and_are_reported(spark):
     rows = [(1, "a\nb\nc\nd\nx\ny\nz"), (2, "new\na\nb\n\nc\nd\nown\nx\ny\nz"), (3, "a\nb\nend")]
     cleaned = drop_repeated_runs(corpus(spark, rows))
     assert_native(cleaned)
     first, second, third = cleaned.orderBy("doc_id").collect()
-    assert (first.text, third.text, third.removed_runs) == (rows[0][1], rows[2][1], [])
+    assert (first.text, third.text, third.removed_runs) == (rows[0][1], "end", [(0, 1)])
     assert (second.text, second.removed_lines) == ("new\nown", 8)
     assert second.removed_runs == [(1, 5), (7, 9)]
 
 
+def test_a_short_line_of_many_documents_stays_only_where_it_came_first(spark):
+    rows = [(i, f"top {i}\n Share this page \nend {i}") for i in (None, 1, 2, 3, 4)]
+    cleaned = drop_repeated_runs(corpus(spark, rows))
+    expected = [(*rows[0], 0), *((i, f"top {i}\nend {i}", 1) for i, _ in rows[1:])]
+    assert bag(cleaned, "doc_id", "text", "removed_lines") == Counter(expected)
+
+
+def test_a_short_line_of_few_documents_stays_however_often_their_rows_repeat(spark):
+    rows = [(i, f"Yes.\nown {i}\nYes.") for i in range(4)] * 3
+    assert bag(drop_repeated_runs(corpus(spark, rows)), "doc_id", "text") == Counter(rows)
+
+
 def test_odd_rows(spark):
     long_id, long = odd_rows()[-1]
     rows = [*odd_rows(), (9, f"top\n{long}\nbottom")]
