@@ -8,16 +8,19 @@ after training, and a text belongs to the language that codes it in the fewest b
 A context and its next byte are packed into one number, a gram, whose lowest byte is the newest.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooptrace.llm.batches import map_values, small_parts, text_bytes
+from hooptrace.llm.corpus import columns_named
 from hooptrace.operators.skew import with_group_totals
 from hooptrace.storage import stage
 
@@ -27,6 +30,7 @@ UNDETERMINED = "und"
 _PADDING = b"\xff"
 _BLOCK_BYTES = 2**20
 _HIGHEST_ORDER = 6
+_RESULT = ("lang_pred", "score", "code_bits")
 
 
 class ContextTree:
@@ -79,19 +83,31 @@ class _Level:
         return [self.counts[gram] * (self.grams[gram] == grams), *of_context]
 
 
+class _LevelTables(NamedTuple):
+    """What ``_Level`` holds, as tables over all languages."""
+
+    grams: DataFrame
+    contexts: DataFrame
+
+
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """Per language, the grams of ``order`` + 1 bytes and their counts."""
+    """Per language, the grams of ``order`` + 1 bytes and their counts.
+
+    If they are too many to hold in memory, ``statistics`` has the commonest, and ``table`` has all
+    of them as ``lang``, ``gram`` and ``n``. The table lasts as long as its scratch space.
+    """
 
     order: int
     statistics: dict[str, tuple[np.ndarray, np.ndarray]]
+    table: DataFrame | None = None
 
 
 def train(docs: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> LanguageModel:
     """Count the grams of every whole text by its ``lang``.
 
-    Rows with a null language or without text add nothing, and repeated rows count again. The model
-    is bounded: of more than ``max_grams`` grams, those stay that are commonest in their language.
+    Rows with a null language or without text add nothing, and repeated rows count again. Every gram
+    is kept: ``max_grams`` bounds only how many are held in memory, and changes no result.
     """
     if not 0 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"the order must be from 0 to {_HIGHEST_ORDER}")
@@ -118,11 +134,12 @@ def train(docs: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> Langua
         .limit(max_grams)
         .toArrow()
     )
+    sizes = dict(counted.groupBy("lang").count().collect())
     statistics = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
+    for lang in sorted(sizes):
         own = kept.filter(pc.equal(kept["lang"], lang))
         statistics[lang] = (own["gram"].to_numpy(), own["n"].to_numpy())
-    return LanguageModel(order, statistics)
+    return LanguageModel(order, statistics, counted if sum(sizes.values()) > max_grams else None)
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -133,6 +150,8 @@ def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_
     that is null or has no letter is ``und`` with score 0, as is every text under an empty model.
     Only the text is an input. Kept columns with the result's names are replaced.
     """
+    if model.table is not None:
+        return _identify_by_join(docs, model, keep)
     order, languages = model.order, list(model.statistics)
     statistics = docs.sparkSession.sparkContext.broadcast(model.statistics)
 
@@ -146,9 +165,129 @@ def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_
         trees = [ContextTree(*statistics.value[lang], order) for lang in languages]
         return lambda texts: map(verdict, texts, text_code_lengths(texts, trees, order))
 
-    lettered = F.when(F.col("text").rlike(r"\p{L}"), text_bytes()).otherwise(F.lit(b""))
     schema = "lang_pred string, score double, code_bits double"
-    return map_values(docs, lettered, start, schema, keep)
+    return map_values(docs, _lettered_bytes(), start, schema, keep)
+
+
+def _lettered_bytes() -> Column:
+    """The whole text as UTF-8, or no bytes if it has no letter."""
+    return F.when(F.col("text").rlike(r"\p{L}"), text_bytes()).otherwise(F.lit(b""))
+
+
+def _identify_by_join(docs: DataFrame, model: LanguageModel, keep: Sequence[str]) -> DataFrame:
+    """``identify`` under a model of any size.
+
+    The code lengths of the commonest grams are broadcast and summed where the texts are. The other
+    grams of each text get theirs by a join. Both come from the counts of the whole table.
+    """
+    languages, levels = list(model.statistics), _level_tables(model.table, model.order)
+    kept = columns_named(keep, without=_RESULT)
+    slots = [f"kept{index}" for index in range(len(kept))]
+    texts = docs.select(*kept, "text").toDF(*slots, "text")
+    # Once written, the row numbers no longer depend on how a task is run.
+    rows = stage(
+        _with_common_bits(texts, model, levels, slots).withColumn(
+            "row", F.monotonically_increasing_id()
+        )
+    )
+    coded = with_group_totals(
+        rows.select("row", F.inline(F.arrays_zip("gram", "uses"))),
+        ["gram"],
+        [],
+        ["row"],
+        lambda grams: grams.join(stage(_gram_bits(grams, levels, languages)), "gram"),
+    )
+    sums = [F.sum(F.col("uses") * F.col("bits")[column]) for column in range(len(languages))]
+    rare = coded.groupBy("row").agg(F.array(sums).alias("rare"))
+    bits = F.coalesce(F.zip_with("common", "rare", lambda one, other: one + other), "common")
+    totals = rows.join(rare, "row", "left").select(
+        *slots, bits.alias("bits"), F.array_min(bits).alias("least")
+    )
+    best = F.get(F.lit(languages), (F.array_position("bits", F.col("least")) - 1).cast("int"))
+    odds = F.aggregate("bits", F.lit(0.0), lambda odd, own: odd + F.pow(2.0, F.col("least") - own))
+    verdicts = [F.coalesce(best, F.lit(UNDETERMINED)), F.coalesce(1 / odds, F.lit(0.0)), "least"]
+    return totals.select(*slots, *verdicts).toDF(*docs.select(*kept).columns, *_RESULT)
+
+
+def _with_common_bits(
+    docs: DataFrame, model: LanguageModel, levels: list[_LevelTables], keep: Sequence[str]
+) -> DataFrame:
+    """Per text, the bits of its ``common`` grams by language, and the other grams' ``uses``."""
+    spark, order, languages = docs.sparkSession, model.order, list(model.statistics)
+    # A gram has a code length in every language, so a share of the grams fills the same memory.
+    shares = [grams[: len(grams) // len(languages)] for grams, _ in model.statistics.values()]
+    listed = spark.createDataFrame(pa.table({"gram": np.unique(np.concatenate(shares))}))
+    known = _gram_bits(listed, levels, languages).toArrow()
+    lengths = pc.list_flatten(known["bits"]).to_numpy().reshape(-1, len(languages))
+    shared = spark.sparkContext.broadcast((known["gram"].to_numpy(), lengths))
+
+    def split(texts: list[bytes]) -> Iterator[tuple]:
+        common, common_bits = shared.value
+        bits, rare = np.zeros((len(texts), len(languages))), [Counter() for _ in texts]
+        for owners, grams in _gram_blocks(texts, order):
+            places = pc.index_in(grams, pa.array(common)).fill_null(-1).to_numpy()
+            found = places >= 0
+            for column, own in enumerate(common_bits.T):
+                bits[:, column] += np.bincount(owners[found], own[places[found]], len(texts))
+            for owner, gram in zip(owners[~found].tolist(), grams[~found].tolist()):
+                rare[owner][gram] += 1
+        for text, own, uses in zip(texts, bits, rare):
+            yield own if text else None, list(uses), list(uses.values())
+
+    schema = "common array<double>, gram array<long>, uses array<long>"
+    return map_values(docs, _lettered_bytes(), lambda: split, schema, keep)
+
+
+def _suffix(gram: str, length: int) -> Column:
+    """A gram's last byte with the ``length`` bytes before it."""
+    return F.col(gram).bitwiseAND(256 ** (length + 1) - 1)
+
+
+def _level_tables(counted: DataFrame, order: int) -> list[_LevelTables]:
+    """The levels of all languages' trees, from the shortest context to the longest."""
+    levels = []
+    for length in range(order + 1):
+        suffix = _suffix("gram", length).alias("suffix")
+        grams = stage(counted.groupBy("lang", suffix).agg(F.sum("n").alias("n")))
+        followers = grams.withColumn("context", F.shiftright("suffix", 8))
+        if length:
+            shorter = levels[-1].grams.withColumnRenamed("n", "ruled_out")
+            followers = followers.withColumn("suffix", _suffix("suffix", length - 1))
+            followers = followers.join(shorter, ["lang", "suffix"])
+        contexts = followers.groupBy("lang", "context").agg(
+            F.count("*").alias("escapes"),
+            F.sum("n").alias("total"),
+            F.sum("ruled_out" if length else F.lit(0)).alias("ruled_out"),
+        )
+        levels.append(_LevelTables(grams, stage(contexts)))
+    return levels
+
+
+def _gram_bits(grams: DataFrame, levels: list[_LevelTables], languages: list[str]) -> DataFrame:
+    """``ContextTree.code_lengths`` on tables: these distinct grams' ``bits`` by language."""
+    coded = grams.select("gram", F.posexplode(F.lit(languages)).alias("place", "lang"))
+    coded = coded.withColumns({"bits": F.lit(0.0), "excluded": F.lit(0), "waiting": F.lit(True)})
+    for length, level in reversed(list(enumerate(levels))):
+        suffix, escapes = _suffix("gram", length), F.col("escapes")
+        step = F.log2((F.col("total") - F.col("excluded") + escapes) / F.coalesce("n", escapes))
+        if not length:
+            step += F.when(F.isnull("n"), F.log2(F.greatest(256 - escapes, F.lit(1)))).otherwise(0)
+        paid = F.when(F.col("waiting") & escapes.isNotNull(), step).otherwise(0)
+        coded = (
+            coded.withColumns({"suffix": suffix, "context": F.shiftright(suffix, 8)})
+            .join(level.grams, ["lang", "suffix"], "left")
+            .join(level.contexts, ["lang", "context"], "left")
+            .select(
+                "gram",
+                "place",
+                "lang",
+                (F.col("bits") + paid).alias("bits"),
+                F.coalesce("ruled_out", F.lit(0)).alias("excluded"),
+                F.isnull("n").alias("waiting"),
+            )
+        )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "bits")))
+    return coded.groupBy("gram").agg(in_order["bits"].alias("bits"))
 
 
 def text_code_lengths(texts: list[bytes], trees: list[ContextTree], order: int) -> np.ndarray:

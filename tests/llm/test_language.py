@@ -85,6 +85,26 @@ def test_a_bounded_model_keeps_every_language(spark):
     assert len(statistics) == 2 and sum(len(grams) for grams, _ in statistics.values()) == 30
 
 
+@pytest.mark.parametrize("order, max_grams", [(3, 30), (1, 1)])
+def test_the_memory_bound_changes_no_result(spark, order, max_grams):
+    texts = ["the cat said abba", "zürich der Dächer", "t", "hat hat hat 🙂🙂", "12 + 3", "", None]
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
+    model = trained(spark, order, max_grams=max_grams)
+    found = language.identify(clashing_corpus(spark, rows), model, ["text", "odd.name", "score"])
+    assert found.columns == ["text", "odd.name", "lang_pred", "score", "code_bits"]
+    verdicts = found.collect()
+    assert Counter(row.text for row in verdicts) == Counter(text for _, text in rows)
+    lessons = {lang: [text for text in LESSONS if LESSONS[text] == lang] for lang in ("de", "en")}
+    for text, _, lang_pred, *figures in verdicts:
+        if any(map(str.isalpha, text or "")):
+            bits = {lang: textbook_bits(own, text, order) for lang, own in lessons.items()}
+            best = min(bits, key=bits.get)
+            score = 1 / sum(2 ** (bits[best] - own) for own in bits.values())
+            assert lang_pred == best and figures == pytest.approx([score, bits[best]], rel=1e-9)
+        else:
+            assert (lang_pred, *figures) == ("und", 0, None)
+
+
 def test_an_empty_corpus(spark):
     model = language.train(corpus(spark, [], lang=[]))
     assert language.identify(corpus(spark, []), model).isEmpty()
