@@ -48,8 +48,12 @@ FORMATS = (
     Format("hex", r"[0-9a-f]{16,}", 16),
 )
 
-# Hexadecimal, base 36 in capitals, and base 64. Nine in ten random windows reach each threshold.
+# Hexadecimal, base 36 in capitals, and base 64. Nine in ten random windows of 20 characters reach
+# their threshold, and over 99 in 100 of 16, since the shortest keys have only one window to go by.
 CHARACTER_CLASSES = (
+    CharacterClass("0-9a-fA-F", window=16, min_bits=2.6),
+    CharacterClass("0-9A-Z", window=16, min_bits=3.05),
+    CharacterClass(r"0-9A-Za-z+/_\-", window=16, min_bits=3.3),
     CharacterClass("0-9a-fA-F", window=20, min_bits=3.0),
     CharacterClass("0-9A-Z", window=20, min_bits=3.55),
     CharacterClass(r"0-9A-Za-z+/_\-", window=20, min_bits=3.8),

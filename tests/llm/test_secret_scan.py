@@ -42,6 +42,9 @@ def test_incremental_entropies_equal_counting_each_window(window):
         (f"Bearer {RANDOM_KEY}.", [("entropy", RANDOM_KEY)]),
         (f"secret={RANDOM_KEY}", [("assign", RANDOM_KEY)]),
         ("id 9F3A61C07BE24D85A1F6C39E", [("entropy", "9F3A61C07BE24D85A1F6C39E")]),
+        (f"Bearer {RANDOM_KEY[:16]}.", [("entropy", RANDOM_KEY[:16])]),
+        ("id 9F3A61C07BE24D85", [("entropy", "9F3A61C07BE24D85")]),
+        ("id 0A0B0A0B0A0B0A0B", []),
     ],
 )
 def test_findings(text, expected):
@@ -78,6 +81,14 @@ def test_nearly_all_random_keys_are_found(alphabet):
     assert sum(bool(found("".join(draws.choices(alphabet, k=32)))) for _ in range(500)) >= 490
 
 
+@pytest.mark.parametrize("length", range(16, 21))
+@pytest.mark.parametrize("letters", ["ABCDEF", string.ascii_uppercase, string.ascii_letters + "+/"])
+def test_nearly_all_short_random_keys_are_found_whole(letters, length):
+    draws = random.Random(length)
+    keys = ["".join(draws.choices(string.digits + letters, k=length)) for _ in range(500)]
+    assert sum(("entropy", key) in found(f"Bearer {key}") for key in keys) >= 485
+
+
 def test_odd_rows_and_redaction(spark):
     rows = [*odd_rows(), (40, odd_rows()[-1][1] + f" é token={'ab' * 8}z {RANDOM_KEY}!")]
     docs = clashing_corpus(spark, rows)
