@@ -76,8 +76,8 @@ def drop_near_duplicates(
     The row with the smallest id stays. Among rows that share it, a hash of their content decides.
     """
     groups = _grouped(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("key") == F.col("first")).select("key")
-    kept = distinct_documents(docs, document_key()).join(stage(firsts), "key", "left_semi")
+    firsts = stage(groups.where(F.col("key") == F.col("first")).select("key"))
+    kept = distinct_documents(docs, document_key()).join(firsts.hint("merge"), "key", "left_semi")
     return kept.select("fields.*")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hooptrace.llm.groups import with_total_before
 from hooptrace.operators.skew import with_group_totals
+from hooptrace.storage import stage
 from tests.support import session_settings
 
 AS_ON_A_CLUSTER = {
@@ -32,6 +33,14 @@ def test_group_totals_reach_every_row_without_gathering_a_group(spark):
     assert_spread(rows)
 
 
+def test_group_totals_broadcast_no_rows_exploded_from_a_small_file(spark, capsys):
+    exploded = stage(spark.range(100)).withColumn("group", F.explode(F.sequence(F.lit(0), "id")))
+    totals = with_group_totals(exploded, ["group"], [F.count("*").alias("n")], ["id"])
+    assert Counter(row.n + row.group for row in totals.collect()) == {100: 5050}
+    totals.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_running_totals_follow_priority_hash_and_ties(spark):
     numbered = skewed(spark).withColumns(
         {"urgency": F.col("id") % 3, "draw": F.xxhash64(F.col("id") % 700)}
