@@ -118,7 +118,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     components = components_by_joins(links).withColumnRenamed("node", "fingerprint")
 
     def label(fingerprints: DataFrame) -> DataFrame:
-        labelled = fingerprints.join(components, "fingerprint", "left")
+        labelled = fingerprints.join(components.hint("merge"), "fingerprint", "left")
         return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
 
     members = stage(with_group_totals(rows, ["fingerprint"], [], ["key"], label))

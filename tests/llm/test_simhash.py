@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
+from hooptrace import storage
 from hooptrace.llm import simhash
 from tests.llm.support import bag, clashing_corpus, corpus, odd_rows, prose
 
@@ -77,3 +78,17 @@ def test_groups_of_edited_texts_and_odd_rows(spark):
 
 def test_an_empty_corpus(spark):
     assert simhash.drop_near_duplicates(corpus(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("operator", [simhash.near_duplicate_groups, simhash.drop_near_duplicates])
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark, capsys, monkeypatch, operator):
+    write_table = storage.write_table
+
+    def explain_and_write(rows, *place):
+        rows.explain()
+        return write_table(rows, *place)
+
+    monkeypatch.setattr(storage, "write_table", explain_and_write)
+    operator(corpus(spark, [(number, prose(number, 20)) for number in range(9)])).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin [anchor" in plans and "Broadcast" not in plans
