@@ -96,11 +96,16 @@ def window_entropies(string: str, window: int) -> Iterator[float]:
 
 @dataclass(frozen=True)
 class Scanner:
-    """What counts as a secret. The allow-list suppresses only findings by entropy."""
+    """What counts as a secret. The allow-list suppresses only findings by entropy.
+
+    With ``whole_matches``, a known format's span covers all that its pattern matched, such as the
+    name before an assigned value. Otherwise it covers the secret alone, which suits redaction.
+    """
 
     formats: Sequence[Format] = FORMATS
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
     def spans(self, text: str) -> list[Span]:
         """The findings by start, then in the order of the formats, with ``entropy`` last.
@@ -121,7 +126,7 @@ class Scanner:
             for match in re.finditer(pattern, text, re.ASCII):
                 start, end = match.span(match.re.groups)
                 if end - start >= min_length:
-                    yield Span(kind, start, end)
+                    yield Span(kind, *(match.span() if self.whole_matches else (start, end)))
 
     def _random_stretches(self, text: str) -> Iterator[tuple[int, int]]:
         """Random windows, joined as they come so that a long blob takes no memory per character."""

@@ -51,6 +51,14 @@ def test_findings(text, expected):
     assert found(text) == expected
 
 
+def test_a_whole_match_starts_at_the_name_but_only_its_value_counts_for_the_length():
+    text = f"🙂 API_Key' : '{'ab' * 8}' password=elevenchars"
+    assert found(text, Scanner(whole_matches=True)) == [
+        ("assign", f"API_Key' : '{'ab' * 8}"),
+        ("hex", "ab" * 8),
+    ]
+
+
 def test_the_window_finds_a_key_inside_a_dull_string():
     ((kind, stretch),) = found("x" * 300 + RANDOM_KEY + "x" * 300)
     assert kind == "entropy" and RANDOM_KEY in stretch and len(stretch) < len(RANDOM_KEY) + 12
@@ -103,7 +111,7 @@ def test_the_query_lists_spans(spark, tmp_path):
     rows = [(1, f"é token={'ab' * 8} {RANDOM_KEY}"), (2, None)]
     docs = corpus(spark, rows, lang=[None] * 2, source=[None] * 2, n_chars=[None] * 2)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    base = "assign:8:24,hex:8:24"
+    base = "assign:2:24,hex:8:24"
     assert set(bag(queries.secret_spans(spark, str(tmp_path)), "*")) == {
         (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},entropy:25:53", 1),
         (2, 0, 0, 0, hashlib.sha256().hexdigest(), "", 0),
