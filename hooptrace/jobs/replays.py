@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooptrace import court
-from hooptrace.functions.columns import array_sum
+from hooptrace.functions.columns import array_sum, floor_to
 from hooptrace.functions.geometry import distance, position_of
 from hooptrace.functions.text import merge_descriptions
-from hooptrace.operators.blocks import BLOCK
+from hooptrace.operators.blocks import BLOCK, assign_blocks
+from hooptrace.operators.tasks import shuffled
 from hooptrace.operators.tracking import Tracking
 from hooptrace.storage import table_path
 
 _PLAY = ["game_id", "event_id"]
 _SHOWN = ("player_id", "team_id", "quarter", "game_clock", "shot_clock", "x_m", "y_m", "height_m")
 
+# A clip's frame numbers are listed in stretches this long, so that each list is quick to search.
+_STRETCH = 64
+
 # The parts of a document that the index needs. The reader skips the others.
 _INDEXED = """
     game_id bigint, event_id bigint, description string,
@@ -36,13 +40,21 @@ def play_documents(moments: DataFrame, events: DataFrame, tracking: Tracking) ->
         .groupBy("frame_seq", *BLOCK)
         .agg(F.sort_array(F.collect_list(F.struct(*_SHOWN))).alias("positions"))
     )
-    clips = moments.select(*_PLAY, "frame_seq").dropna(subset="event_id").distinct()
+    stretch = floor_to("frame_seq", _STRETCH)
+    clips = (
+        assign_blocks(moments.select(*_PLAY, "frame_seq").dropna(subset="event_id").distinct())
+        .groupBy(*BLOCK, "event_id", stretch.alias("stretch"))
+        .agg(F.collect_list("frame_seq").alias("clip"))
+    )
+    # Joined by block alone, the frames stay in the tasks that packed them.
+    in_stretch = (F.col("frame_seq") - F.col("stretch")).between(0, _STRETCH - 1)
+    in_clip = in_stretch & F.array_contains("clip", F.col("frame_seq"))
+    shown = frames.join(clips, list(BLOCK)).where(in_clip).select(*_PLAY, "frame_seq", "positions")
     texts = events.select(
         "game_id", F.col("eventnum").alias("event_id"), merge_descriptions().alias("description")
     )
     return (
-        frames.join(clips, ["game_id", "frame_seq"])
-        .repartition(*_PLAY)
+        shuffled(shown, _PLAY, tracking.tasks)
         .groupBy(_PLAY)
         .agg(F.sort_array(F.collect_list(F.struct("frame_seq", "positions"))).alias("frames"))
         .join(texts, _PLAY, "left")
@@ -50,14 +62,18 @@ def play_documents(moments: DataFrame, events: DataFrame, tracking: Tracking) ->
     )
 
 
-def export_plays(documents: DataFrame, folder: str, name: str = "play_replays") -> DataFrame:
+def export_plays(
+    documents: DataFrame, folder: str, name: str = "play_replays", compression: str = "gzip"
+) -> DataFrame:
     """Write :func:`play_documents` as JSON lines, and return the index of what the files hold.
 
-    They go to ``name`` in ``folder``, in place of an earlier export of that name.
+    They go to ``name`` in ``folder``, in place of an earlier export of that name. Every position
+    repeats its field names, so plain files (``compression="none"``) are several times as large.
     """
     spark = documents.sparkSession
     path = table_path(spark, folder, name)
-    documents.write.json(path, mode="overwrite", ignoreNullFields=False)
+    writer = documents.write.option("zlib.compress.level", "THREE")
+    writer.json(path, mode="overwrite", compression=compression, ignoreNullFields=False)
     return replay_index(spark.read.json(path, _INDEXED, mode="FAILFAST"))
 
 

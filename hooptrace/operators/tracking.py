@@ -19,6 +19,7 @@ from hooptrace.functions.units import feet_to_metres, metre_columns
 from hooptrace.operators.blocks import BLOCK, assign_blocks
 from hooptrace.operators.ranking import first_per_key
 from hooptrace.operators.skew import split_crowded
+from hooptrace.operators.tasks import shuffled, tasks_by_rows
 from hooptrace.operators.tracks import is_ball, is_player
 
 BALL: Point = ("ball_x_m", "ball_y_m")
@@ -83,11 +84,15 @@ def as_positions(winners: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class Tracking:
-    """Clean positions, to be read row by row, along tracks, or frame by frame."""
+    """Clean positions, to be read row by row, along tracks, or frame by frame.
+
+    Their blocks are shared among ``tasks`` tasks, or as many as Spark sees fit.
+    """
 
     rows: DataFrame
     is_clean: bool
     player_fields: tuple[str, ...] = ("player_id", "team_id", "x_m", "y_m")
+    tasks: int | None = None
 
     @classmethod
     def from_moments(cls, moments: DataFrame) -> Tracking:
@@ -99,7 +104,7 @@ class Tracking:
         rows = rows.where(is_usable())
         if crowded is not None:
             rows = rows.unionByName(winning_rows(crowded.where(is_usable())))
-        return cls(rows.drop("block"), is_clean=False)
+        return cls(rows.drop("block"), is_clean=False, tasks=tasks_by_rows(moments))
 
     @classmethod
     def from_positions(cls, positions: DataFrame) -> Tracking:
@@ -192,7 +197,7 @@ class Tracking:
     ) -> DataFrame:
         """Shuffle into blocks and drop superseded rows, sorting by ``major`` and then ``minor``."""
         length = length or settings.BLOCK_LENGTH.of(self.rows.sparkSession)
-        rows = assign_blocks(self.rows, before, after, length).repartition(*BLOCK)
+        rows = shuffled(assign_blocks(self.rows, before, after, length), BLOCK, self.tasks)
         if not self.is_clean:
             window = Window.partitionBy(major, *BLOCK).orderBy(minor, *_precedence())
             rows = (

@@ -1,5 +1,6 @@
 """Box scores, shot arcs, turned tracks and replays, on scenes that are made up for the tests."""
 
+import gzip
 import json
 import math
 from datetime import date
@@ -46,7 +47,8 @@ def fixture(game_id, home=1, visitor=2):
 
 
 def documents_in(folder):
-    lines = (line for part in folder.glob("*/part-*") for line in part.read_bytes().splitlines())
+    parts = (gzip.decompress(part.read_bytes()) for part in folder.glob("*/part-*"))
+    lines = (line for part in parts for line in part.splitlines())
     return sorted(map(json.loads, lines), key=lambda document: document["event_id"])
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from hooptrace import storage
 from hooptrace.analytics import profiles
+from hooptrace.jobs import replays
 from hooptrace.plans import (
     feeds,
     floor,
@@ -20,6 +21,8 @@ from hooptrace.plans.inputs import read_tracking
 from hooptrace.sources.season import read_table, read_tables
 from tests.support import session_settings
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @pytest.fixture
 def plan_of(spark, seasons, capsys):
@@ -163,3 +166,13 @@ def test_both_track_reports_are_fed_from_one_shuffle(spark, seasons, capsys, mon
 def test_deliveries_are_ranked_without_their_bodies(all_plans_of):
     ranking = all_plans_of(feeds.load_moment_files)[0]
     assert "body#" not in ranking[: ranking.index("Filter ((isnotnull(feed")]
+
+
+def test_replay_frames_are_shuffled_only_by_block_and_by_play(all_plans_of, spark):
+    def documents(spark, season):
+        tables = read_tables(spark, season, "moments", "play_by_play")
+        return replays.play_documents(*tables, read_tracking(spark, season))
+
+    with session_settings(spark, NO_BROADCASTS):
+        positions, _ = steps_above_scans(all_plans_of(documents), "moments")
+    assert positions.count("Exchange") == 2
