@@ -10,6 +10,7 @@ from hooptrace.functions.columns import floor_to
 from hooptrace.functions.geometry import POSITION, basket_distance, nearest_player, opponents_of
 from hooptrace.operators.plays import filter_event_type
 from hooptrace.operators.ranking import first_per_key
+from hooptrace.operators.sieve import possible_matches
 from hooptrace.operators.statistics import exact_quantiles
 from hooptrace.operators.tracking import Tracking
 from hooptrace.storage import stage
@@ -21,7 +22,7 @@ def shot_clips(events: DataFrame, moments: DataFrame, *kept: Column) -> DataFram
         *EVENT, *kept, F.col("player1_id").alias("player_id")
     )
     frames = moments.select("game_id", F.col("event_id").alias("eventnum"), "frame_seq")
-    return frames.join(shots, EVENT).distinct()
+    return possible_matches(frames, shots, EVENT).distinct().join(shots.distinct(), EVENT)
 
 
 def released_at(clips: DataFrame, touch_ends: DataFrame) -> DataFrame:

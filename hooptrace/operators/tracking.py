@@ -18,6 +18,7 @@ from hooptrace.functions.geometry import POSITION, Point
 from hooptrace.functions.units import feet_to_metres, metre_columns
 from hooptrace.operators.blocks import BLOCK, assign_blocks
 from hooptrace.operators.ranking import first_per_key
+from hooptrace.operators.sieve import possible_matches
 from hooptrace.operators.skew import split_crowded
 from hooptrace.operators.tasks import shuffled, tasks_by_rows
 from hooptrace.operators.tracks import is_ball, is_player
@@ -139,9 +140,9 @@ class Tracking:
         """
         keys, length = ["game_id", "_stretch"], 8 * (reach + 1)
         ends = [floor_to(F.col("frame_seq") + offset, length) for offset in (-reach, reach)]
-        stretches = wanted.select("game_id", F.explode(F.array(ends)).alias("_stretch")).distinct()
+        stretches = wanted.select("game_id", F.explode(F.array(ends)).alias("_stretch"))
         rows = self.rows.withColumn("_stretch", floor_to("frame_seq", length))
-        return replace(self, rows=rows.join(stretches, keys, "left_semi").drop("_stretch"))
+        return replace(self, rows=possible_matches(rows, stretches, keys).drop("_stretch"))
 
     def frame_numbers(self) -> DataFrame:
         """The distinct ``game_id`` and ``frame_seq`` of the frames that have any position."""

@@ -176,3 +176,17 @@ def test_replay_frames_are_shuffled_only_by_block_and_by_play(all_plans_of, spar
     with session_settings(spark, NO_BROADCASTS):
         positions, _ = steps_above_scans(all_plans_of(documents), "moments")
     assert positions.count("Exchange") == 2
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        rebounds.rebound_distance_by_shot_range,
+    ],
+)
+def test_the_feed_is_cut_down_even_if_the_log_is_too_long_to_broadcast(all_plans_of, spark, query):
+    with session_settings(spark, NO_BROADCASTS):
+        chains = steps_above_scans(all_plans_of(query), "moments")
+    assert chains
+    for steps in chains:
+        assert "BroadcastHashJoin" in steps[: steps.index("Exchange")]
