@@ -18,6 +18,7 @@ from hooptrace.operators.blocks import (
 )
 from hooptrace.operators.sequences import Sequences
 from hooptrace.operators.skew import split_crowded
+from hooptrace.operators.tasks import shuffled, tasks_by_rows
 from hooptrace.operators.tracking import Tracking
 from hooptrace.operators.tracks import filter_players, is_ball, is_player
 from hooptrace.storage import stage
@@ -66,7 +67,7 @@ def frame_completeness(moments: DataFrame, games: DataFrame) -> DataFrame:
 
     # Ordinary blocks do all their grouping in one shuffle. Crowded ones shrink before each shuffle.
     ordinary, crowded = split_crowded(assign_blocks(moments), BLOCK)
-    frames = per_frame(ordinary.repartition(*BLOCK))
+    frames = per_frame(shuffled(ordinary, BLOCK, tasks_by_rows(moments)))
     if crowded is not None:
         frames = frames.unionByName(per_frame(crowded))
     per_game = frames.groupBy("game_id").agg(

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from hooptrace import storage
+from hooptrace import settings, storage
 from hooptrace.analytics import profiles
 from hooptrace.jobs import replays
 from hooptrace.plans import (
@@ -13,6 +13,7 @@ from hooptrace.plans import (
     learning,
     play_steps,
     possession,
+    quality,
     rebounds,
     reports,
     workload,
@@ -190,3 +191,15 @@ def test_the_feed_is_cut_down_even_if_the_log_is_too_long_to_broadcast(all_plans
     assert chains
     for steps in chains:
         assert "BroadcastHashJoin" in steps[: steps.index("Exchange")]
+
+
+@pytest.fixture
+def needed_tasks(spark, seasons):
+    """How many tasks the sample feed needs when each takes 100 rows and nothing is broadcast."""
+    with session_settings(spark, {settings.TASK_ROWS.key: 100, **NO_BROADCASTS}):
+        yield -(-read_table(spark, f"{seasons}/sf0.001", "moments").count() // 100)
+
+
+def test_a_longer_feed_is_graded_by_more_tasks(plan_of, needed_tasks):
+    plan = plan_of(quality.frame_completeness)
+    assert re.findall(r"hashpartitioning\(.*block#\w+, (\d+)\)", plan) == [str(needed_tasks)]
