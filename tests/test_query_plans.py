@@ -185,6 +185,7 @@ def test_replay_frames_are_shuffled_only_by_block_and_by_play(all_plans_of, spar
         rebounds.rebound_distance_by_shot_range,
         rebounds.farthest_rebound_location,
         play_steps.join_event_actor,
+        rebounds.rebound_locations,
     ],
 )
 def test_the_feed_is_cut_down_even_if_the_log_is_too_long_to_broadcast(all_plans_of, spark, query):
