@@ -18,7 +18,7 @@ from hooptrace.functions.geometry import POSITION, Point
 from hooptrace.functions.units import feet_to_metres, metre_columns
 from hooptrace.operators.blocks import BLOCK, assign_blocks
 from hooptrace.operators.ranking import first_per_key
-from hooptrace.operators.sieve import possible_matches
+from hooptrace.operators.sieve import matching, possible_matches
 from hooptrace.operators.skew import split_crowded
 from hooptrace.operators.tasks import shuffled, tasks_by_rows
 from hooptrace.operators.tracks import is_ball, is_player
@@ -131,7 +131,7 @@ class Tracking:
     def at_frames(self, wanted: DataFrame) -> Tracking:
         """Only the frames whose ``game_id`` and ``frame_seq`` occur in ``wanted``."""
         keys = ["game_id", "frame_seq"]
-        return replace(self, rows=self.rows.join(wanted.select(keys).distinct(), keys, "left_semi"))
+        return replace(self, rows=matching(self.rows, wanted.select(keys).distinct(), keys))
 
     def around_frames(self, wanted: DataFrame, reach: int) -> Tracking:
         """The frames up to ``reach`` away from those in ``wanted``, and a few more.
