@@ -196,6 +196,7 @@ def test_replay_frames_are_shuffled_only_by_block_and_by_play(all_plans_of, spar
         play_steps.season_rebound_totals,
         rebounds.rebound_shortfall,
         rebounds.rebound_loss_audit,
+        play_steps.shot_clock_candidates,
     ],
 )
 def test_the_feed_is_cut_down_even_if_the_log_is_too_long_to_broadcast(all_plans_of, spark, query):
