@@ -1,6 +1,7 @@
 """Slow, normal and fast running: the speed-zone report and the frames and runs behind it."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -162,18 +163,19 @@ def top_sprints(runs: DataFrame, count: int = 3) -> DataFrame:
 
 
 def speed_zone_sensitivity(moments: DataFrame, widths: Sequence[int] = (1, 5, 10, 25)) -> DataFrame:
-    """The league's zone totals under each of several smoothing ``widths``, from one shuffle."""
+    """The league's zone totals under each of several smoothing ``widths``, from one shuffle.
+
+    Each width is a branch of one plan that reads this shuffle, so no task sorts a row per width.
+    """
 
     def zones_per_width(rows: DataFrame, tracks: Sequences) -> DataFrame:
-        rows = live_speeds(rows, tracks)
-        for width in widths:
-            rows = forward_moving_average(rows, tracks, "speed", width, f"mean_{width}")
-        variants = [
-            F.struct(F.lit(width).alias("width"), F.col(f"mean_{width}").alias("smoothed_speed"))
-            for width in widths
-        ]
-        per_width = rows.select("*", F.inline(F.array(*variants)))
-        return assign_zones(per_width, tracks.split_by("width"))
+        speeds = live_speeds(rows, tracks)
+
+        def zones(width: int) -> DataFrame:
+            smoothed = forward_moving_average(speeds, tracks, "speed", width, "smoothed_speed")
+            return assign_zones(smoothed, tracks).withColumn("width", F.lit(width))
+
+        return reduce(DataFrame.unionByName, map(zones, widths))
 
     totals = (
         along_live_tracks(moments, zones_per_width)

@@ -16,6 +16,7 @@ from hooptrace.plans import (
     quality,
     rebounds,
     reports,
+    speed,
     workload,
 )
 from hooptrace.plans.inputs import read_tracking
@@ -217,3 +218,12 @@ def needed_tasks(spark, seasons):
 def test_a_longer_feed_is_graded_by_more_tasks(plan_of, needed_tasks):
     plan = plan_of(quality.frame_completeness)
     assert re.findall(r"hashpartitioning\(.*block#\w+, (\d+)\)", plan) == [str(needed_tasks)]
+
+
+def test_smoothing_widths_share_one_shuffle_and_multiply_no_rows(spark, seasons, capsys):
+    totals = speed.speed_zone_sensitivity(spark, f"{seasons}/sf0.001")
+    totals.collect()
+    totals.explain()
+    final_plan, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert final_plan.count("FileScan") == 1 and final_plan.count("ReusedExchange") == 3
+    assert "Generate inline" not in final_plan
