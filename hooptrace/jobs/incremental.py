@@ -15,11 +15,12 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hooptrace.jobs.batches import Tally, pending_batches
+from hooptrace.operators.sieve import not_matching
 from hooptrace.sources.batch_log import UNIT, BatchLog, Touched
 from hooptrace.storage import Location, scratch_scope, stage, write_table
 
@@ -96,7 +97,10 @@ class IncrementalTable(ABC):
 
     def _stored(self, entries: DataFrame) -> DataFrame:
         """The rows of the result that these entries of its log amount to."""
-        return _latest(entries).where("is_real").select(StructType.fromDDL(self.columns).names)
+        return self._real_rows(_unreplaced(entries))
+
+    def _real_rows(self, latest: DataFrame) -> DataFrame:
+        return latest.where("is_real").select(StructType.fromDDL(self.columns).names)
 
     def _log(self, part: str, schema: StructType, batch_no: int) -> BatchLog:
         """One of the table's logs, under the restatements up to this batch."""
@@ -112,6 +116,9 @@ class IncrementalTable(ABC):
 class MergedTable(IncrementalTable):
     """A table of one feed that needs no history, because a batch merges with the stored rows."""
 
+    # Whether merged rows need a further shuffle to bring each partition's rows together.
+    regroup: ClassVar[bool] = True
+
     @abstractmethod
     def condense(self, rows: DataFrame) -> DataFrame:
         """One batch in the stored columns."""
@@ -123,9 +130,9 @@ class MergedTable(IncrementalTable):
     def _take_in(self, batch_no: int, batch: Mapping[str, DataFrame]) -> None:
         news = stage(self._with_unit(self.condense(*batch.values())))
         current = self._current(batch_no)
-        stored = self._stored(current.read(batch_no, Touched.by(news)))
+        stored = stage(self._real_rows(_latest(current.read(batch_no, Touched.by(news)))))
         merged = self.merge(stored.unionByName(news.drop("unit")))
-        current.append(batch_no, self._entries(merged), tidy=_latest)
+        current.append(batch_no, self._entries(merged), tidy=_latest, regroup=self.regroup)
 
 
 class DerivedTable(IncrementalTable):
@@ -179,3 +186,11 @@ def _latest(entries: DataFrame) -> DataFrame:
     """Of each unit, the entries of the last batch that touched it."""
     versions = entries.groupBy(UNIT).agg(F.max("batch_no").alias("batch_no"))
     return entries.join(versions, [*UNIT, "batch_no"], "left_semi")
+
+
+def _unreplaced(entries: DataFrame) -> DataFrame:
+    """``_latest`` for a whole stored log. Entries that nothing replaced need no shuffle."""
+    version = [*UNIT, "batch_no"]
+    last = F.max("batch_no").over(Window.partitionBy(UNIT))
+    versions = entries.select(version).distinct().withColumn("last", last)
+    return not_matching(entries, versions.where(F.col("batch_no") < F.col("last")), version)

@@ -7,7 +7,11 @@ from pyspark.sql.types import StructType
 
 from hooptrace.analytics.distance import game_distance_table
 from hooptrace.analytics.events import versioned_events
+from hooptrace.functions.columns import floor_to
 from hooptrace.jobs.incremental import DerivedTable, MergedTable
+from hooptrace.operators.blocks import BLOCK, assign_blocks
+from hooptrace.operators.skew import split_crowded
+from hooptrace.operators.tasks import shuffled, tasks_by_rows
 from hooptrace.operators.tracking import as_positions, is_usable, rejection_reason, winning_rows
 from hooptrace.operators.tracks import TRACK_COLUMNS, filter_players
 from hooptrace.sources import schemas
@@ -28,12 +32,27 @@ class CanonicalPositions(MergedTable):
         shot_clock float, received_at timestamp
     """
     unit = ("frame_seq div 256",)
+    regroup = False
 
     def condense(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_usable()).drop("captured_at")
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return winning_rows(rows)
+        """Pick the winners in the same shuffle that lays them out for their files.
+
+        The small games of a partition meet in one task, and so in one file. Large games are shared
+        out block by block, and blocks that are flooded with copies lose them first.
+        """
+        place = ["games"]
+        grouped = rows.withColumn("games", floor_to("game_id", self.games_per_partition))
+        placed, large = split_crowded(grouped, ["game_id"])
+        if large is not None:
+            place.append("block")
+            blocks, flooded = split_crowded(assign_blocks(large), BLOCK)
+            placed = placed.unionByName(blocks, allowMissingColumns=True)
+            if flooded is not None:
+                placed = placed.unionByName(winning_rows(flooded))
+        return winning_rows(shuffled(placed, place, tasks_by_rows(rows)), *place).drop(*place)
 
     def read(self) -> DataFrame:
         return as_positions(super().read())

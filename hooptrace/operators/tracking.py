@@ -73,9 +73,12 @@ def _position_columns() -> list[Column | str]:
     ]
 
 
-def winning_rows(usable: DataFrame) -> DataFrame:
-    """Of the usable camera rows for each position, the one that counts."""
-    return first_per_key(usable, ["frame_seq", "player_id", "game_id"], _precedence())
+def winning_rows(usable: DataFrame, *placed_by: str) -> DataFrame:
+    """Of the usable camera rows for each position, the one that counts.
+
+    Rows partitioned by columns ``placed_by``, which follow from game and frame, are not shuffled.
+    """
+    return first_per_key(usable, ["frame_seq", "player_id", "game_id", *placed_by], _precedence())
 
 
 def as_positions(winners: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from hooptrace import settings
 from hooptrace.functions.columns import floor_to
+from hooptrace.operators.sieve import matching
 from hooptrace.sources.season import empty_table
 from hooptrace.storage import Location, table_path
 
@@ -86,7 +87,7 @@ class BatchLog:
         """
         rows = self._open(list(_segment_ends(batches)), touched and touched.games)
         if touched is not None:
-            rows = rows.join(touched.units, UNIT, "left_semi")
+            rows = matching(rows, touched.units, UNIT)
         if self.restatements is not None:
             restated = self.restatements.withColumnRenamed("game_id", "game")
             voids = [F.col("game_id") == F.col("game"), F.col("batch_no") < F.col("restated_in")]

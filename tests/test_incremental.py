@@ -1,9 +1,11 @@
 """Stored and live tables under late rows, repeated batches and stops."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hooptrace import settings, storage
 from hooptrace.court import EventType
@@ -55,6 +57,24 @@ def test_positions_are_upserted_and_unusable_rows_quarantined(spark, tmp_path):
     assert rejected == [(1, "player_id,y_loc", 1)]
 
 
+def test_positions_are_shuffled_once_to_be_stored_and_only_if_replaced_to_be_read(
+    spark, tmp_path, capsys, monkeypatch
+):
+    def explain_and_write(writer, *arguments):
+        writer._df.explain("formatted")
+        write(writer, *arguments)
+
+    stored, write = CanonicalPositions(spark, str(tmp_path)), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        current = apply(stored, 0, moments=[moment(1000 * n, game_id=n % 3) for n in range(12)])
+        assert len(re.findall(r"Exchange\nInput.*x_loc", capsys.readouterr().out)) == 1
+        current.explain()
+    unreplaced = capsys.readouterr().out.split("FileScan")[0]
+    assert "Exchange" not in unreplaced and current.count() == 12
+    assert len(list(Path(stored.path).glob("current/**/*.parquet"))) == 1
+
+
 def test_a_repeated_line_is_no_new_version_of_an_event(spark, tmp_path):
     stored = CurrentEvents(spark, str(tmp_path))
     line = event(1, REBOUND, 7, "first")
