@@ -17,6 +17,7 @@ from hooptrace.plans import (
     rebounds,
     reports,
     speed,
+    trajectories,
     workload,
 )
 from hooptrace.plans.inputs import read_tracking
@@ -227,3 +228,10 @@ def test_smoothing_widths_share_one_shuffle_and_multiply_no_rows(spark, seasons,
     final_plan, _ = capsys.readouterr().out.split("== Initial Plan ==")
     assert final_plan.count("FileScan") == 1 and final_plan.count("ReusedExchange") == 3
     assert "Generate inline" not in final_plan
+
+
+def test_a_longer_feed_is_turned_by_more_tasks_in_one_shuffle(plan_of, monkeypatch, needed_tasks):
+    monkeypatch.setattr(trajectories, "write_table", lambda rows, *place: rows)
+    plan = plan_of(trajectories.attack_oriented_tracks)
+    of_positions = r"x_(?:loc|m)#.*\nArguments: hashpartitioning\(.*, (\d+)\)"
+    assert re.findall(of_positions, plan) == [str(needed_tasks)]
