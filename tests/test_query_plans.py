@@ -235,3 +235,8 @@ def test_a_longer_feed_is_turned_by_more_tasks_in_one_shuffle(plan_of, monkeypat
     plan = plan_of(trajectories.attack_oriented_tracks)
     of_positions = r"x_(?:loc|m)#.*\nArguments: hashpartitioning\(.*, (\d+)\)"
     assert re.findall(of_positions, plan) == [str(needed_tasks)]
+
+
+def test_rebound_clips_are_shuffled_and_stored_in_feet(all_plans_of):
+    (clips,) = (plan for plan in all_plans_of(rebounds.rebound_locations) if "moments" in plan)
+    assert "x_loc#" in clips and "x_m#" not in clips
