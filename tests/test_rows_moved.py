@@ -4,7 +4,7 @@ import pytest
 
 from hooptrace.court import EventType
 from hooptrace.operators import plays
-from hooptrace.plans import rebounds
+from hooptrace.plans import play_steps, rebounds
 from tests.messy_season import write_season
 from tests.support import BALL, event, spot, table, tuples
 
@@ -43,6 +43,7 @@ def calls_of(monkeypatch):
     "query",
     [
         rebounds.farthest_rebound_location,
+        play_steps.min_ball_distance,
     ],
 )
 def test_the_ball_is_searched_only_at_the_ticks_of_candidates(spark, season, calls_of, query):

@@ -21,3 +21,10 @@ def test_few_other_keys_pass(spark):
     rows = spark.range(200_000).selectExpr("id div 500 AS game", "id % 500 AS number")
     assert 20_000 <= sieve.possible_matches(rows, rows.where("number < 50"), KEYS).count() < 20_200
     assert sieve.possible_matches(rows, rows.limit(0), KEYS).isEmpty()
+
+
+def test_few_other_keys_pass_with_a_dozen_listed_keys_to_a_word(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "_WORD_BITS", 10)
+    rows = spark.range(120_000).selectExpr("id div 500 AS game", "id % 500 AS number")
+    listed, others = rows.where("number < 50"), rows.where("number >= 50")
+    assert sieve.possible_matches(others, listed, KEYS).count() < others.count() / 100
