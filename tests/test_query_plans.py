@@ -240,3 +240,8 @@ def test_a_longer_feed_is_turned_by_more_tasks_in_one_shuffle(plan_of, monkeypat
 def test_rebound_clips_are_shuffled_and_stored_in_feet(all_plans_of):
     (clips,) = (plan for plan in all_plans_of(rebounds.rebound_locations) if "moments" in plan)
     assert "x_loc#" in clips and "x_m#" not in clips
+
+
+def test_the_balls_of_short_ticks_are_deduplicated_in_the_shuffle_that_packs_them(plan_of):
+    keys = shuffle_keys(plan_of(play_steps.join_ball_position))
+    assert keys and not any("point" in key for key in keys)
