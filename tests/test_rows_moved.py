@@ -4,7 +4,7 @@ import pytest
 
 from hooptrace.court import EventType
 from hooptrace.operators import plays
-from hooptrace.plans import play_steps, rebounds
+from hooptrace.plans import play_steps, rebounds, reports
 from tests.messy_season import write_season
 from tests.support import BALL, event, spot, table, tuples
 
@@ -47,6 +47,7 @@ def calls_of(monkeypatch):
         play_steps.mask_non_candidates,
         play_steps.game_rebound_totals,
         rebounds.rebound_hot_zones,
+        reports.rebound_report,
     ],
 )
 def test_the_ball_is_searched_only_at_the_ticks_of_candidates(spark, season, calls_of, query):
