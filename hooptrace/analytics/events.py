@@ -10,6 +10,7 @@ from hooptrace.operators.graphs import connected_components
 from hooptrace.operators.plays import filter_event_type
 from hooptrace.operators.ranking import first_per_key
 from hooptrace.operators.sequences import Sequences
+from hooptrace.operators.sieve import possible_matches
 from hooptrace.operators.tracking import Tracking
 from hooptrace.storage import stage
 
@@ -41,6 +42,14 @@ def current_events(log: DataFrame) -> DataFrame:
     return first_per_key(log, EVENT, [F.desc("received_at"), *nulls_last(*_CONTENT)])
 
 
+def versions_around(log: DataFrame, *types: EventType) -> DataFrame:
+    """Every version of the events that were ever logged as one of ``types``, and of a few more.
+
+    :func:`current_events` finds all current events of those types without shuffling the others.
+    """
+    return possible_matches(log, filter_event_type(log, *types), EVENT)
+
+
 def versioned_events(log: DataFrame) -> DataFrame:
     """:func:`current_events` with the number of distinct ``versions`` each event has had."""
     distinct = log.select(*EVENT, *_CONTENT, "received_at").distinct()

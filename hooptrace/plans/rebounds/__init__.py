@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hooptrace.analytics import arcs, rebounds, shots
-from hooptrace.analytics.events import rebound_box_score
+from hooptrace.analytics.events import current_events, rebound_box_score, versions_around
+from hooptrace.court import EventType
 from hooptrace.plans.events import latest_events, miss_rebound_pairs
 from hooptrace.plans.inputs import read_tracking
 from hooptrace.sources.season import read_table, read_tables
@@ -42,8 +43,9 @@ def rebound_loss_audit(spark: SparkSession, season: str) -> DataFrame:
 
 def rebound_shortfall(spark: SparkSession, season: str) -> DataFrame:
     """How many of each player's logged rebounds the rebound report accounts for."""
-    report = rebounds.rebounds(*read_tables(spark, season, "moments", "play_by_play"))
-    return rebounds.rebound_shortfall(report, rebound_box_score(latest_events(spark, season)))
+    moments, log = read_tables(spark, season, "moments", "play_by_play")
+    box_score = rebound_box_score(current_events(versions_around(log, EventType.REBOUND)))
+    return rebounds.rebound_shortfall(rebounds.rebounds(moments, log), box_score)
 
 
 def rebound_chances(spark: SparkSession, season: str) -> DataFrame:

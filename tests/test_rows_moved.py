@@ -2,11 +2,12 @@
 
 import pytest
 
+from hooptrace.analytics import events
 from hooptrace.court import EventType
 from hooptrace.operators import plays
 from hooptrace.plans import play_steps, rebounds, reports
 from tests.messy_season import write_season
-from tests.support import BALL, event, spot, table, tuples
+from tests.support import BALL, at, event, spot, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +64,18 @@ def test_ticks_are_found_whatever_the_clock_reads(spark):
 
     found = plays.around_ticks(ball_at(0.0, 1.25, 1.5, 2.0**100), ball_at(-0.0, 1.5, 2.0**100))
     assert tuples(found, "game_clock") == [(0.0,), (1.5,), (2.0**100,)]
+
+
+def test_the_shortfall_ranks_only_the_versions_of_rebounds(spark, season, calls_of):
+    box_scores = calls_of(rebounds, "rebound_box_score")
+    assert tuples(rebounds.rebound_shortfall(spark, season), "logged", "reported") == [(21, 1)]
+    assert [current.count() for (current,) in box_scores] == [21]
+
+
+def test_a_correction_that_changes_the_type_is_not_sifted_out(spark):
+    rebound, turnover = EventType.REBOUND, EventType.TURNOVER
+    first = [event(1, rebound), event(2, turnover), event(3, turnover)]
+    corrected = [event(1, turnover, received_at=at(60)), event(2, rebound, received_at=at(60))]
+    versions = events.versions_around(table(spark, "play_by_play", first + corrected), rebound)
+    current = events.current_events(versions)
+    assert tuples(current, "eventnum", "eventmsgtype") == [(1, turnover), (2, rebound)]
