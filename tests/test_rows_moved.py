@@ -79,3 +79,10 @@ def test_a_correction_that_changes_the_type_is_not_sifted_out(spark):
     versions = events.versions_around(table(spark, "play_by_play", first + corrected), rebound)
     current = events.current_events(versions)
     assert tuples(current, "eventnum", "eventmsgtype") == [(1, turnover), (2, rebound)]
+
+
+def test_the_audit_locates_only_the_filmed_rebounds(spark, season, calls_of):
+    joins = calls_of(plays, "join_actor_and_ball")
+    audit = rebounds.rebound_loss_audit(spark, season)
+    assert tuples(audit, "outcome", "n_rebounds") == [("located", 1), ("no_actor_rows", 20)]
+    assert [logged.count() for _, logged in joins] == [21, 1]
