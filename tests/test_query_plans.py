@@ -237,8 +237,9 @@ def test_a_longer_feed_is_turned_by_more_tasks_in_one_shuffle(plan_of, monkeypat
     assert re.findall(of_positions, plan) == [str(needed_tasks)]
 
 
-def test_rebound_clips_are_shuffled_and_stored_in_feet(all_plans_of):
-    (clips,) = (plan for plan in all_plans_of(rebounds.rebound_locations) if "moments" in plan)
+@pytest.mark.parametrize("query", [rebounds.rebound_locations, play_steps.shot_clock_candidates])
+def test_rebound_clips_are_shuffled_and_stored_in_feet(all_plans_of, query):
+    (clips,) = (plan for plan in all_plans_of(query) if "moments" in plan)
     assert "x_loc#" in clips and "x_m#" not in clips
 
 
