@@ -35,7 +35,8 @@ def starting_ends(
     Every tracked shot votes for the half of the court that it was released in. Games with a tied
     vote or none, and games of a team against itself, are left out.
     """
-    shots = shot_releases(events, moments, tracking.with_player_fields("quarter"))
+    with_quarters = tracking.with_player_fields("quarter")
+    shots = shot_releases(events, moments, with_quarters, shooters_first=True)
     fixtures = games.where(F.col("home_team_id") != F.col("visitor_team_id"))
     quarter = find_player("players", "player_id")["quarter"]
     vote = _sign(in_far_half(POSITION)) * _relative_end(F.col("quarter"))

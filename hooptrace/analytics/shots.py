@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hooptrace.analytics.events import EVENT
 from hooptrace.analytics.possession import MIN_TOUCH_FRAMES, held_frames
-from hooptrace.court import EventType
+from hooptrace.court import BALL_ID, EventType
 from hooptrace.functions.columns import floor_to
 from hooptrace.functions.geometry import POSITION, basket_distance, nearest_player, opponents_of
 from hooptrace.operators.plays import filter_event_type
@@ -18,11 +18,10 @@ from hooptrace.storage import stage
 
 def shot_clips(events: DataFrame, moments: DataFrame, *kept: Column) -> DataFrame:
     """Each shot, with its ``player_id`` and the ``kept`` columns, once per frame of its clip."""
-    shots = filter_event_type(events, EventType.MADE_SHOT, EventType.MISSED_SHOT).select(
-        *EVENT, *kept, F.col("player1_id").alias("player_id")
-    )
+    logged = filter_event_type(events, EventType.MADE_SHOT, EventType.MISSED_SHOT)
+    shots = stage(logged.select(*EVENT, *kept, F.col("player1_id").alias("player_id")).distinct())
     frames = moments.select("game_id", F.col("event_id").alias("eventnum"), "frame_seq")
-    return possible_matches(frames, shots, EVENT).distinct().join(shots.distinct(), EVENT)
+    return possible_matches(frames, shots, EVENT).distinct().join(shots, EVENT)
 
 
 def released_at(clips: DataFrame, touch_ends: DataFrame) -> DataFrame:
@@ -31,21 +30,47 @@ def released_at(clips: DataFrame, touch_ends: DataFrame) -> DataFrame:
     return first_per_key(candidates, EVENT, [F.desc("frame_seq")])
 
 
-def shot_releases(events: DataFrame, moments: DataFrame, tracking: Tracking) -> DataFrame:
+def _search_frames(clips: DataFrame, tracking: Tracking) -> DataFrame:
+    """The releases among these frames of :func:`shot_clips`, from all positions around them."""
+    touch_ends = (
+        held_frames(tracking.around_frames(clips, MIN_TOUCH_FRAMES))
+        .where("closes_touch")
+        .select("game_id", "frame_seq", "holder.*", "players")
+    )
+    return released_at(clips, touch_ends)
+
+
+def _search_shooters_first(clips: DataFrame, tracking: Tracking) -> DataFrame:
+    """The rows of :func:`_search_frames`, with the other players brought in for few frames only.
+
+    Others can take the ball from a shooter but cannot bring it within reach, so a release lies in
+    a frame that the shooter would hold without them. The last such frame is tried first, and the
+    rest only for the shots that were not released there.
+    """
+    wanted = clips.withColumn("player_id", F.explode(F.array("player_id", F.lit(BALL_ID))))
+    unopposed = held_frames(tracking.around_frames(wanted, MIN_TOUCH_FRAMES, "player_id"))
+    held = unopposed.select("game_id", "frame_seq", "holder.player_id")
+    possible = stage(clips.join(held, held.columns, "left_semi"))
+    last = stage(first_per_key(possible, EVENT, [F.desc("frame_seq")]))
+    found = stage(_search_frames(last, tracking))
+    rest = stage(possible.join(found, EVENT, "left_anti"))
+    return found.unionByName(_search_frames(rest, tracking))
+
+
+def shot_releases(
+    events: DataFrame, moments: DataFrame, tracking: Tracking, shooters_first: bool = False
+) -> DataFrame:
     """Each tracked shot at its release, with everyone on court in that frame as ``players``.
 
     The release is the end of the shooter's last touch that ends within the shot's clip. Possession
-    is worked out for those clips only.
+    is worked out for those clips only. ``shooters_first`` gives the same rows for less shuffle and
+    two more scans of the positions, which suits jobs that are short of disk.
     """
     made = (F.col("eventmsgtype") == EventType.MADE_SHOT.value).alias("made")
     clips = stage(shot_clips(events, moments, made))
-    touch_ends = (
-        held_frames(tracking.around_frames(clips, MIN_TOUCH_FRAMES))
-        .where("closes_touch")
-        .select("game_id", "frame_seq", "holder.*", "players")
-    )
+    search = _search_shooters_first if shooters_first else _search_frames
     defender = nearest_player(opponents_of("players", "team_id"), POSITION)
-    return released_at(clips, touch_ends).select(
+    return search(clips, tracking).select(
         *EVENT,
         "made",
         "frame_seq",

@@ -136,14 +136,15 @@ class Tracking:
         keys = ["game_id", "frame_seq"]
         return replace(self, rows=matching(self.rows, wanted.select(keys).distinct(), keys))
 
-    def around_frames(self, wanted: DataFrame, reach: int) -> Tracking:
+    def around_frames(self, wanted: DataFrame, reach: int, *finer: str) -> Tracking:
         """The frames up to ``reach`` away from those in ``wanted``, and a few more.
 
-        Frames are asked for in short stretches, which keeps the list of them small.
+        Frames are asked for in short stretches, which keeps the list of them small. Columns
+        ``finer``, such as the player, narrow a stretch to the rows that agree with ``wanted``.
         """
-        keys, length = ["game_id", "_stretch"], 8 * (reach + 1)
+        keys, length = ["game_id", "_stretch", *finer], 2 * (reach + 1)
         ends = [floor_to(F.col("frame_seq") + offset, length) for offset in (-reach, reach)]
-        stretches = wanted.select("game_id", F.explode(F.array(ends)).alias("_stretch"))
+        stretches = wanted.select("game_id", *finer, F.explode(F.array(ends)).alias("_stretch"))
         rows = self.rows.withColumn("_stretch", floor_to("frame_seq", length))
         return replace(self, rows=possible_matches(rows, stretches, keys).drop("_stretch"))
 

@@ -1,13 +1,15 @@
 """How many rows reach the costly steps, on scenes that are made up for the tests."""
 
+from datetime import date
+
 import pytest
 
-from hooptrace.analytics import events
+from hooptrace.analytics import events, orientation, shots
 from hooptrace.court import EventType
 from hooptrace.operators import plays
 from hooptrace.plans import play_steps, rebounds, reports
 from tests.messy_season import write_season
-from tests.support import BALL, at, event, spot, table, tuples
+from tests.support import BALL, at, event, spot, table, tracking, tuples
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +88,38 @@ def test_the_audit_locates_only_the_filmed_rebounds(spark, season, calls_of):
     audit = rebounds.rebound_loss_audit(spark, season)
     assert tuples(audit, "outcome", "n_rebounds") == [("located", 1), ("no_actor_rows", 20)]
     assert [logged.count() for _, logged in joins] == [21, 1]
+
+
+def guarded_shot(number, stolen=(), held=range(200)):
+    """A clip of 200 frames. The shooter has the ball in reach, but a guard is nearer in some."""
+    rows = []
+    for n in range(210):
+        places = {BALL: 5.0, 7: 5.5 if n in held else 9.0, 101: 5.1 if n in stolen else 8.0}
+        clip = number if n < 200 else None
+        rows += [spot(1000 * number + n, who, x, 7, event_id=clip) for who, x in places.items()]
+    return rows
+
+
+def test_the_ends_are_found_from_few_positions_of_other_players(spark, calls_of):
+    rows = guarded_shot(1)
+    game = {"game_id": 1, "game_date": date(2024, 10, 31), "home_team_id": 1, "visitor_team_id": 2}
+    searches = calls_of(shots, "held_frames")
+    ends = orientation.starting_ends(
+        table(spark, "play_by_play", [event(1, EventType.MADE_SHOT)]),
+        table(spark, "moments", rows),
+        tracking(spark, rows),
+        table(spark, "games", [game]),
+    )
+    assert tuples(ends, "home_end") == [(-1,)]
+    assert 0 < sum(seen.rows.where("player_id = 101").count() for (seen,) in searches) <= 24
+
+
+def test_following_the_shooters_first_finds_the_same_releases(spark):
+    rows = guarded_shot(1) + guarded_shot(2, stolen=range(50, 200))
+    rows += guarded_shot(3, stolen=[197]) + guarded_shot(4, stolen=range(200))
+    rows += guarded_shot(5, held=[*range(20), *range(100, 210)])
+    log = table(spark, "play_by_play", [event(n, EventType.MISSED_SHOT) for n in range(1, 6)])
+    inputs = log, table(spark, "moments", rows), tracking(spark, rows)
+    releases = tuples(shots.shot_releases(*inputs, shooters_first=True))
+    assert [frame for _, _, _, frame, *_ in releases] == [1199, 2049, 3196, 5019]
+    assert releases == tuples(shots.shot_releases(*inputs))
