@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from hooptrace import court
 from hooptrace.jobs import reports, tables
-from hooptrace.jobs.incremental import catch_up
+from hooptrace.jobs.incremental import apply_pending
 from hooptrace.plans.catalog import all_queries
 from hooptrace.settings import session_builder
 from hooptrace.sources.season import read_table
@@ -68,7 +68,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     table = STORED_TABLES[options.table](spark, options.output)
     sources = {feed: read_table(spark, options.season, feed) for feed in table.feeds}
-    catch_up(table, sources, options.batches)
+    apply_pending(table, sources, options.batches)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

canonical_positions: stop re-reading each batch and the stored table

Symptom: Filling and returning the table read about 13 times as many rows as the camera feed has.
Evidence: On 10.8 M camera rows, each batch was copied to scratch space and scanned six to eight times for its games, units, crowded groups, size and merge; read() then scanned the stored table four times.
Fix: Stage the small facts instead of finding them again. One count per block and unit plans a batch's merge, and the replaced units are listed once; a list within spark.hooptrace.listedKeys is applied in a single scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1977 -> 1403 s, shuffle 2.22 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 2.78 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7407 -> 5269 s, shuffle 13.34 -> 13.34 GB, spill 11.79 -> 0.00 GB, read 40.44 -> 23.31 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 1577 -> 671 MB; with hot keys, at 1 GB of input CPU 1802 -> 1275 s, shuffle 2.39 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 2.95 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -53,6 +53,7 @@ class IncrementalTable(ABC):
         """Take in new rows of each feed. Batches count from 0; one that is done changes nothing.
 
         For each ``game_id`` in ``restated``, the batch brings all rows and voids the earlier ones.
+        A batch must give the same rows each time it is read.
         """
         due = self.applied.value()
         if batch_no > due:
@@ -128,12 +129,20 @@ class MergedTable(IncrementalTable):
         """Combine stored rows and condensed ones."""
 
     def _take_in(self, batch_no: int, batch: Mapping[str, DataFrame]) -> None:
-        news = stage(self._with_unit(self.condense(*batch.values())))
         current = self._current(batch_no)
-        stored = stage(self._real_rows(_latest(current.read(batch_no, Touched.by(news)))))
-        merged = self.merge(stored.unionByName(news.drop("unit")))
+        merged = self._merged(current, batch_no, *batch.values())
         current.append(batch_no, self._entries(merged), tidy=_latest, regroup=self.regroup)
 
+    def _merged(self, current: BatchLog, batch_no: int, arrived: DataFrame) -> DataFrame:
+        """The new rows of the units that a batch touches."""
+        news = stage(self._with_unit(self.condense(arrived)))
+        stored = self._touched_rows(current, batch_no, news)
+        return self.merge(stored.unionByName(news.drop("unit")))
+
+    def _touched_rows(self, current: BatchLog, batch_no: int, units: DataFrame) -> DataFrame:
+        """What the table holds for these units before a batch."""
+        return stage(self._real_rows(_latest(current.read(batch_no, Touched.by(units)))))
+
 
 class DerivedTable(IncrementalTable):
     """A table whose rows for a unit follow from that unit's history."""
@@ -167,7 +176,13 @@ class DerivedTable(IncrementalTable):
 def catch_up(
     table: IncrementalTable, sources: Mapping[str, DataFrame], batches: int = 3
 ) -> DataFrame:
-    """Apply what ``sources`` have gained since the last run, in order, and return the table.
+    """Bring the table up to date with :func:`apply_pending`, and return what it holds."""
+    apply_pending(table, sources, batches)
+    return table.read()
+
+
+def apply_pending(table: IncrementalTable, sources: Mapping[str, DataFrame], batches: int) -> None:
+    """Apply what ``sources`` have gained since the last run, in order.
 
     A restart goes on after the last finished batch. A game that gained rows with stamps that an
     earlier run had already passed is taken in afresh, so the table always equals one full run.
@@ -179,7 +194,6 @@ def catch_up(
             for feed, source in sources.items()
         }
         table.apply(batch.number, rows, batch.restated)
-    return table.read()
 
 
 def _latest(entries: DataFrame) -> DataFrame:
@@ -193,4 +207,5 @@ def _unreplaced(entries: DataFrame) -> DataFrame:
     version = [*UNIT, "batch_no"]
     last = F.max("batch_no").over(Window.partitionBy(UNIT))
     versions = entries.select(version).distinct().withColumn("last", last)
-    return not_matching(entries, versions.where(F.col("batch_no") < F.col("last")), version)
+    replaced = stage(versions.where(F.col("batch_no") < F.col("last")).select(version))
+    return not_matching(entries, replaced, version)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hooptrace.analytics.distance import game_distance_table
@@ -10,12 +11,13 @@ from hooptrace.analytics.events import versioned_events
 from hooptrace.functions.columns import floor_to
 from hooptrace.jobs.incremental import DerivedTable, MergedTable
 from hooptrace.operators.blocks import BLOCK, assign_blocks
-from hooptrace.operators.skew import split_crowded
+from hooptrace.operators.skew import in_crowded_group, split_crowded
 from hooptrace.operators.tasks import shuffled, tasks_by_rows
 from hooptrace.operators.tracking import as_positions, is_usable, rejection_reason, winning_rows
 from hooptrace.operators.tracks import TRACK_COLUMNS, filter_players
 from hooptrace.sources import schemas
 from hooptrace.sources.batch_log import BatchLog
+from hooptrace.storage import stage
 
 
 class CanonicalPositions(MergedTable):
@@ -37,22 +39,23 @@ class CanonicalPositions(MergedTable):
     def condense(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_usable()).drop("captured_at")
 
-    def merge(self, rows: DataFrame) -> DataFrame:
+    def merge(self, rows: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
         """Pick the winners in the same shuffle that lays them out for their files.
 
         The small games of a partition meet in one task, and so in one file. Large games are shared
-        out block by block, and blocks that are flooded with copies lose them first.
+        out block by block, and blocks that are flooded with copies lose them first. ``sizes`` has
+        the ``count`` of rows by block, if it is known already.
         """
-        place = ["games"]
-        grouped = rows.withColumn("games", floor_to("game_id", self.games_per_partition))
-        placed, large = split_crowded(grouped, ["game_id"])
-        if large is not None:
-            place.append("block")
-            blocks, flooded = split_crowded(assign_blocks(large), BLOCK)
-            placed = placed.unionByName(blocks, allowMissingColumns=True)
+        sizes = stage(self._sizes(rows)) if sizes is None else sizes
+        place = {"games": floor_to("game_id", self.games_per_partition)}
+        is_large = in_crowded_group(sizes, ["game_id"], "count")
+        if is_large is not None:
+            place["block"] = F.when(is_large, F.col("block"))
+            rows, flooded = split_crowded(assign_blocks(rows), BLOCK, sizes)
             if flooded is not None:
-                placed = placed.unionByName(winning_rows(flooded))
-        return winning_rows(shuffled(placed, place, tasks_by_rows(rows)), *place).drop(*place)
+                rows = rows.unionByName(winning_rows(flooded))
+        placed = shuffled(rows.withColumns(place), list(place), tasks_by_rows(sizes, "count"))
+        return winning_rows(placed, *place).drop(*place)
 
     def read(self) -> DataFrame:
         return as_positions(super().read())
@@ -67,6 +70,19 @@ class CanonicalPositions(MergedTable):
         self._quarantine(batch_no).append(batch_no, rejected, regroup=False)
         super()._take_in(batch_no, batch)
 
+    def _merged(self, current: BatchLog, batch_no: int, arrived: DataFrame) -> DataFrame:
+        """Condensing hardly shrinks a batch, so only its counts are staged to plan the merge."""
+        rows, sizes = self.condense(arrived), stage(self._sizes(arrived))
+        if batch_no == 0:
+            return self.merge(rows, sizes)
+        stored = self._touched_rows(current, batch_no, sizes)
+        stored_sizes = assign_blocks(stored).select(*BLOCK, F.lit(1).alias("count"))
+        return self.merge(stored.unionByName(rows), stored_sizes.unionByName(sizes.drop("unit")))
+
+    def _sizes(self, rows: DataFrame) -> DataFrame:
+        """Rows per block and unit. Unusable ones count too, so that only key columns are read."""
+        return assign_blocks(self._with_unit(rows)).groupBy(*BLOCK, "unit").count()
+
     def _quarantine(self, batch_no: int) -> BatchLog:
         schema = StructType([*schemas.MOMENTS]).add("reason", "string")
         return self._log("quarantine", schema, batch_no)

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hooptrace import settings
+
 # The filter is a table of at most 2^20 words, each of three 64-bit parts. A key sets one bit in
 # every part of one word.
 _WORD_BITS = 20
@@ -27,7 +29,13 @@ def matching(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def not_matching(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exactly the rows that :func:`matching` leaves out. ``rows`` are read twice."""
+    """Exactly the rows that :func:`matching` leaves out.
+
+    ``listed`` is counted first. A short list needs no filter, and ``rows`` are then read once
+    instead of twice.
+    """
+    if listed.count() <= settings.LISTED_KEYS.of(rows.sparkSession):
+        return rows.join(F.broadcast(listed), list(keys), "left_anti").select(rows.columns)
     cleared = possible_matches(rows, listed, keys).join(listed, list(keys), "left_anti")
     return _sift(rows, listed, keys, "left_anti").unionByName(cleared)
 

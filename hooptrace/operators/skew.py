@@ -10,27 +10,44 @@ from hooptrace import settings
 _SALTS = 1024
 
 
-def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the rows of ordinary groups from those of crowded ones; ``None`` if there are none.
+def in_crowded_group(
+    rows: DataFrame, keys: Sequence[str], weight: str | None = None
+) -> Column | None:
+    """A condition on ``keys`` that the rows of crowded groups meet; ``None`` if there are none.
 
-    Operators use this to give ordinary groups the cheapest plan and pay for extra shuffles only
-    where a group needs them. It runs one job, which reads just the key columns and shuffles only
-    counts. If the crowded groups are too many to list, all rows are treated as crowded.
+    It runs one job, which reads just the key columns and shuffles only counts. A row counts once,
+    or ``weight`` times. If the crowded groups are too many to list, all are treated as crowded.
     """
     spark = rows.sparkSession
     most_listed = settings.LISTED_KEYS.of(spark)
     fingerprint = F.xxhash64(*keys)
+    size = F.sum(weight) if weight else F.count("*")
     found = (
         rows.groupBy(fingerprint.alias("fingerprint"))
-        .count()
+        .agg(size.alias("count"))
         .where(F.col("count") > settings.CROWDED_ROWS.of(spark))
         .take(most_listed + 1)
     )
     if not found:
-        return rows, None
+        return None
     if len(found) > most_listed:
-        return rows.where(F.lit(False)), rows
-    crowded = fingerprint.isin([group.fingerprint for group in found])
+        return F.lit(True)
+    return fingerprint.isin([group.fingerprint for group in found])
+
+
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Separate the rows of ordinary groups from those of crowded ones; ``None`` if there are none.
+
+    Operators use this to give ordinary groups the cheapest plan and pay for extra shuffles only
+    where a group needs them. The rows are not read for it if ``sizes`` already has their ``count``
+    by ``keys``, or by finer groups.
+    """
+    counted, weight = (rows, None) if sizes is None else (sizes, "count")
+    crowded = in_crowded_group(counted, keys, weight)
+    if crowded is None:
+        return rows, None
     return rows.where(~crowded), rows.where(crowded)
 
 

@@ -8,14 +8,19 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hooptrace import settings
 
 
-def tasks_by_rows(rows: DataFrame) -> int | None:
-    """How many tasks these rows need, by one count of them; ``None`` if one per core is enough."""
+def tasks_by_rows(rows: DataFrame, weight: str | None = None) -> int | None:
+    """How many tasks these rows need, by one count of them; ``None`` if one per core is enough.
+
+    With a column ``weight``, each row stands for that many.
+    """
     spark = rows.sparkSession
-    tasks = math.ceil(rows.count() / settings.TASK_ROWS.of(spark))
+    size = (rows.agg(F.sum(weight)).first()[0] or 0) if weight else rows.count()
+    tasks = math.ceil(size / settings.TASK_ROWS.of(spark))
     if tasks <= spark.sparkContext.defaultParallelism:
         return None
     # A later join would shuffle the rows again if they were in fewer partitions than it wants.

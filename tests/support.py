@@ -1,6 +1,8 @@
 """Builders for small tables, and comparisons of results."""
 
-from contextlib import contextmanager
+import io
+import re
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -9,7 +11,9 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from hooptrace import court
@@ -120,6 +124,33 @@ def failing_once(monkeypatch, owner, method, call_no=1):
         yield
 
 
+def _rows_scanned(rows):
+    """For each Parquet scan in a plan, how many rows its files hold."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    scans = re.findall(r"FileScan parquet .* paths\)\[(.*?)\]", plan.getvalue())
+    return [sum(ds.dataset(path).count_rows() for path in scan.split(", ")) for scan in scans]
+
+
+def scans_of(spark, work):
+    """Run ``work`` and list the size in rows of every Parquet scan in the plans that it runs."""
+
+    def recorded(action):
+        def run(owner, *arguments, **options):
+            scans.extend(_rows_scanned(owner._df if isinstance(owner, DataFrameWriter) else owner))
+            return action(owner, *arguments, **options)
+
+        return run
+
+    scans, frame = [], type(spark.range(0))
+    whole_paths = {"spark.sql.maxMetadataStringLength": 100_000}
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, whole_paths):
+        for owner, name in [(frame, "collect"), (frame, "count"), (DataFrameWriter, "parquet")]:
+            patch.setattr(owner, name, recorded(getattr(owner, name)))
+        work()
+    return scans
+
+
 def plain_sql(season):
     """An in-process DuckDB connection with a season's tables as views."""
     connection = duckdb.connect()

@@ -24,6 +24,7 @@ from tests.support import (
     failing_once,
     minutes,
     moment,
+    scans_of,
     session_settings,
     spot,
     table,
@@ -75,6 +76,46 @@ def test_positions_are_shuffled_once_to_be_stored_and_only_if_replaced_to_be_rea
     assert len(list(Path(stored.path).glob("current/**/*.parquet"))) == 1
 
 
+def test_positions_are_read_three_times_to_be_stored_and_twice_to_be_returned(spark, tmp_path):
+    def delivered(name, rows):
+        return {"moments": storage.write_table(table(spark, "moments", rows), str(tmp_path), name)}
+
+    first = delivered("first", [moment(n, game_id=1 + n // 900) for n in range(1000)])
+    late = delivered("late", [moment(899 + n, received_at=at(99)) for n in range(5000)])
+    stored = CanonicalPositions(spark, str(tmp_path))
+    with session_settings(spark, {settings.CROWDED_ROWS.key: 500, settings.BLOCK_LENGTH.key: 256}):
+        assert 1000 <= sum(scans_of(spark, lambda: stored.apply(0, first))) < 3.5 * 1000
+        assert 5000 <= sum(scans_of(spark, lambda: stored.apply(1, late))) < 4 * 5000
+    assert 5999 <= sum(scans_of(spark, lambda: stored.read().collect())) < 2.5 * 5999
+    assert stored.read().count() == 5999
+
+
+@pytest.mark.parametrize("listed_keys", [1, 100])
+def test_odd_rows_and_empty_batches_are_merged_however_games_are_cut(
+    spark, tmp_path, tiny_tasks, listed_keys
+):
+    def later(frame, **other):
+        return moment(frame, received_at=at(99), **other)
+
+    odd = [moment(0, game_id=2, frame_seq=None), moment(0, game_id=2, event_id=None), moment(600)]
+    batches = [
+        [],
+        [moment(0)] * 30 + [moment(10)] * 30 + odd * 2,
+        [later(0, event_id=5), later(0, game_id=2, frame_seq=None, event_id=6), later(600, x=None)],
+        [later(10, player=None)] * 30,
+    ]
+    stored = CanonicalPositions(spark, str(tmp_path))
+    with session_settings(spark, {settings.LISTED_KEYS.key: listed_keys}):
+        held = [
+            tuples(apply(stored, number, moments=rows), "game_id", "frame_seq", "event_id")
+            for number, rows in enumerate(batches)
+        ]
+    first = [(1, 0, 1), (1, 10, 1), (1, 600, 1), (2, None, 1), (2, 0, None)]
+    corrected = [(1, 0, 5), (1, 10, 1), (1, 600, 1), (2, None, 6), (2, 0, None)]
+    assert held == [[], first, corrected, corrected]
+    assert stored.quarantined().count() == 31
+
+
 def test_a_repeated_line_is_no_new_version_of_an_event(spark, tmp_path):
     stored = CurrentEvents(spark, str(tmp_path))
     line = event(1, REBOUND, 7, "first")

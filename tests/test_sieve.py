@@ -2,12 +2,20 @@
 
 import pytest
 
+from hooptrace import settings
 from hooptrace.operators import sieve
-from tests.support import tuples
+from tests.support import session_settings, tuples
 
 KEYS = ["game", "number"]
 
 
+@pytest.fixture(params=[1, 10_000], ids=["long list", "short list"])
+def listed_keys(request, spark):
+    with session_settings(spark, {settings.LISTED_KEYS.key: request.param}):
+        yield
+
+
+@pytest.mark.usefixtures("listed_keys")
 @pytest.mark.parametrize("word_bits", [1, 20])
 def test_matches_are_exact_however_full_the_filter_is(spark, monkeypatch, word_bits):
     monkeypatch.setattr(sieve, "_WORD_BITS", word_bits)
