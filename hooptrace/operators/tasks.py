@@ -30,3 +30,9 @@ def tasks_by_rows(rows: DataFrame, weight: str | None = None) -> int | None:
 def shuffled(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
     """The rows partitioned by ``keys`` among ``tasks`` tasks, or as many as Spark sees fit."""
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark finds these rows small enough to join them without a shuffle. Runs no job."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit

@@ -20,7 +20,7 @@ from hooptrace.operators.blocks import BLOCK, assign_blocks
 from hooptrace.operators.ranking import first_per_key
 from hooptrace.operators.sieve import matching, possible_matches
 from hooptrace.operators.skew import split_crowded
-from hooptrace.operators.tasks import shuffled, tasks_by_rows
+from hooptrace.operators.tasks import fits_broadcast, shuffled, tasks_by_rows
 from hooptrace.operators.tracks import is_ball, is_player
 
 BALL: Point = ("ball_x_m", "ball_y_m")
@@ -159,9 +159,14 @@ class Tracking:
     def positions_with(self, per_game: DataFrame) -> DataFrame:
         """:meth:`positions` with the columns of their game's row in ``per_game``, or nulls.
 
-        That row is copied to each block of its game. The join then reuses the blocks' shuffle, and
-        neither gathers a game in one task nor needs a broadcast.
+        If Spark finds the table too large to broadcast, that row is copied to each block of its
+        game. Listing the blocks takes one more scan, but the join then reuses their shuffle and
+        gathers no game in one task. A position without a frame number gets nulls either way.
         """
+        if fits_broadcast(per_game):
+            games = F.broadcast(per_game.withColumnRenamed("game_id", "_game"))
+            in_game = [F.col("game_id") == F.col("_game"), F.col("frame_seq").isNotNull()]
+            return self.positions().join(games, in_game, "left").drop("_game")
         blocks = assign_blocks(self.rows).select(*BLOCK).distinct().join(per_game, "game_id")
         return self.tracks().join(blocks, list(BLOCK), "left").drop("block", "is_own")
 

@@ -7,9 +7,11 @@ import pytest
 from hooptrace.analytics import events, orientation, shots
 from hooptrace.court import EventType
 from hooptrace.operators import plays
+from hooptrace.operators.tracking import Tracking, as_positions, winning_rows
 from hooptrace.plans import play_steps, rebounds, reports
+from hooptrace.storage import stage
 from tests.messy_season import write_season
-from tests.support import BALL, at, event, spot, table, tracking, tuples
+from tests.support import BALL, at, event, scans_of, session_settings, spot, table, tracking, tuples
 
 
 @pytest.fixture(scope="module")
@@ -123,3 +125,35 @@ def test_following_the_shooters_first_finds_the_same_releases(spark):
     releases = tuples(shots.shot_releases(*inputs, shooters_first=True))
     assert [frame for _, _, _, frame, *_ in releases] == [1199, 2049, 3196, 5019]
     assert releases == tuples(shots.shot_releases(*inputs))
+
+
+def ends_of(spark, *home_ends):
+    """Pairs of a game and the end that team 1, at home against team 2, attacks first."""
+    ends = spark.createDataFrame(list(home_ends), "game_id bigint, home_end int")
+    return ends.selectExpr("*", "1L AS home_team_id", "2L AS visitor_team_id")
+
+
+def test_tracks_are_turned_in_one_scan_of_the_feed(spark):
+    feed = Tracking.from_moments(stage(table(spark, "moments", guarded_shot(1))))
+    turned = orientation.attack_oriented_tracks(feed, ends_of(spark, (1, 1)))
+    assert sorted(scans_of(spark, lambda: turned.collect())) == [1, 630]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_odd_rows_are_turned_alike_with_and_without_a_broadcast(spark, broadcast_limit):
+    def attacks(feed, *home_ends):
+        turned = orientation.attack_oriented_tracks(feed, ends_of(spark, *home_ends))
+        return tuples(turned, "game_id", "frame_seq", "attacks")
+
+    rows = [spot(0, 7, 1, 1, game_id=game) for game in (1, 1, 2, 3, None)]
+    rows += [spot(5000, 101, 1, 1), spot(1, None, 1, 1)]
+    rows += [spot(0, 7, 1, 1, game_id=4, frame_seq=None)]
+    raw = tracking(spark, rows)
+    stored = Tracking.from_positions(as_positions(winning_rows(raw.rows)))
+    ends = [(1, 1), (2, 1), (2, -1), (4, 1), (None, 1)]
+    expected = [(None, 0, None), (1, 0, "right"), (1, 5000, "left")]
+    expected += [(2, 0, "left"), (2, 0, "right"), (3, 0, None)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert [end for *_, end in attacks(raw)] == [None] * 5
+        assert attacks(raw, *ends) == expected
+        assert attacks(stored, *ends) == [*expected, (4, None, None)]
